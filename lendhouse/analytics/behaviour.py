@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.functions.conditions import has_status
-from lendhouse.functions.dates import days_between, epoch_micros, micros
+from lendhouse.functions.dates import calendar_date, days_between, epoch_micros, micros
 from lendhouse.functions.exact import money_total
 from lendhouse.model.statuses import APPROVED, REJECTED
 from lendhouse.operators.ordered import first_following, trailing_sums
@@ -41,8 +41,10 @@ def velocity(applications: DataFrame) -> DataFrame:
 def after_rejection(applications: DataFrame) -> DataFrame:
     """For each rejection, the client's next application and their next approval, however far away."""
     followers = {
-        "next": F.struct("applicationid", "status"),
-        "approval": F.when(has_status(APPROVED), F.struct("applicationid", "applicationdate")),
+        "next_applicationid": F.col("applicationid"),
+        "next_status": F.col("status"),
+        "approved_applicationid": F.when(has_status(APPROVED), F.col("applicationid")),
+        "approved_on": F.when(has_status(APPROVED), calendar_date("applicationdate")),
     }
     return (
         first_following(applications, ["clientid"], ["applicationdate", "applicationid"], followers)
@@ -50,9 +52,9 @@ def after_rejection(applications: DataFrame) -> DataFrame:
         .select(
             "applicationid",
             "clientid",
-            F.col("next.applicationid").alias("next_applicationid"),
-            F.col("next.status").alias("next_status"),
-            F.col("approval.applicationid").alias("approved_applicationid"),
-            days_between("applicationdate", "approval.applicationdate").alias("days_to_approval"),
+            "next_applicationid",
+            "next_status",
+            "approved_applicationid",
+            days_between("applicationdate", "approved_on").alias("days_to_approval"),
         )
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,8 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """A column given either as such or by name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def number_array(numbers: Iterable[int | Decimal], element_type: str) -> Column:
+    """A constant array, sent to Spark as one text rather than with one call per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")

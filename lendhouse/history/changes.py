@@ -1,7 +1,6 @@
 """What changed between loads, and between the warehouse and the source.
 
-An `archive` is stage rows of several loads, with repeats. These are removed before any window, which
-then sees at most one row per key and load.
+An `archive` is stage rows of several loads, with the repeats that retried writes left.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ from pyspark.sql import functions as F
 from lendhouse.functions.clients import score_band
 from lendhouse.functions.conditions import changed_columns, differs, first_label
 from lendhouse.functions.dates import days_between, instant
-from lendhouse.functions.exact import percentage, ratio
+from lendhouse.functions.exact import mean, percentage
 from lendhouse.model.spec import LOAD_DTTM, Table
 from lendhouse.model.tables import APPLICATIONS
 from lendhouse.operators.batches import earliest_rows, latest_rows, loaded_by
 from lendhouse.operators.joins import lookup
+from lendhouse.operators.skew import thin_repeats
 
 
 def pending_changes(source_rows: DataFrame, archive: DataFrame, table: Table) -> DataFrame:
@@ -62,37 +62,41 @@ def application_drift(applications: DataFrame, archive: DataFrame) -> DataFrame:
 def attribute_churn(archive: DataFrame, table: Table) -> DataFrame:
     """Per load and attribute: rows compared with their predecessor, and those changed, cleared or changed back."""
     by_load = Window.partitionBy(table.key).orderBy(LOAD_DTTM)
-    values = F.struct(*table.attributes)
-    compared = archive.distinct().withColumns(
-        {"previous": F.lag(values).over(by_load), "before": F.lag(values, 2).over(by_load)}
-    )
+    earlier = {
+        f"{label}_{name}": F.lag(name, loads_ago).over(by_load)
+        for loads_ago, label in ((1, "previous"), (2, "before"))
+        for name in (*table.attributes, LOAD_DTTM)
+    }
 
     def counts(name: str) -> str:
-        changed = f"previous IS NOT NULL AND {name} IS DISTINCT FROM previous.{name}"
+        changed = f"previous_{LOAD_DTTM} IS NOT NULL AND {name} IS DISTINCT FROM previous_{name}"
         return (
-            f"struct('{name}' AS attribute, count(previous) AS compared, count_if({changed}) AS changed, "
+            f"struct('{name}' AS attribute, count(previous_{LOAD_DTTM}) AS compared, count_if({changed}) AS changed, "
             f"count_if({changed} AND {name} IS NULL) AS cleared, "
-            f"count_if({changed} AND before IS NOT NULL AND {name} <=> before.{name}) AS reverted)"
+            f"count_if({changed} AND before_{LOAD_DTTM} IS NOT NULL AND {name} <=> before_{name}) AS reverted)"
         )
 
-    per_attribute = F.array(*(F.expr(counts(name)) for name in table.attributes))
-    return compared.groupBy(LOAD_DTTM).agg(per_attribute.alias("attributes")).select(LOAD_DTTM, F.inline("attributes"))
+    return (
+        _distinct_loads(archive, table.key)
+        .withColumns(earlier)
+        .groupBy(LOAD_DTTM)
+        .agg(F.array(*(F.expr(counts(name)) for name in table.attributes)).alias("attributes"))
+        .select(LOAD_DTTM, F.inline("attributes"))
+    )
 
 
 def status_transitions(archive: DataFrame) -> DataFrame:
     """Per pair of statuses in an application's consecutive loads: steps, applications and the mean days between."""
     by_load = Window.partitionBy("applicationid").orderBy(LOAD_DTTM)
-    loads = archive.select("applicationid", LOAD_DTTM, "status").distinct()
-    steps = loads.select(
-        "applicationid",
-        F.lag("status").over(by_load).alias("from_status"),
-        F.col("status").alias("to_status"),
-        days_between(F.lag(LOAD_DTTM).over(by_load), LOAD_DTTM).alias("days"),
-    ).where("days IS NOT NULL")
+    steps = (
+        thin_repeats(archive.selectExpr("applicationid", LOAD_DTTM, "status AS to_status"), "applicationid")
+        .withColumns({"from_status": F.lag("to_status").over(by_load), "since": F.lag(LOAD_DTTM).over(by_load)})
+        .where(F.col("since") < F.col(LOAD_DTTM))
+    )
     return steps.groupBy("from_status", "to_status").agg(
         F.count("*").alias("step_count"),
         F.count_distinct("applicationid").alias("application_count"),
-        ratio(F.sum("days"), F.count("*"), 12).alias("avg_days"),
+        mean(days_between("since", LOAD_DTTM), 12).alias("avg_days"),
     )
 
 
@@ -117,3 +121,10 @@ def band_migration(client_archive: DataFrame, scores: DataFrame, start: datetime
         .agg(F.count("*").alias("client_count"))
         .withColumn("share", percentage("client_count", F.sum("client_count").over(Window.partitionBy("from_band"))))
     )
+
+
+def _distinct_loads(archive: DataFrame, key: str) -> DataFrame:
+    """One row per key and load, in the order that a further window by load needs, so that it adds no shuffle."""
+    previous_load = F.lag(LOAD_DTTM).over(Window.partitionBy(key).orderBy(LOAD_DTTM))
+    marked = thin_repeats(archive, key).withColumn("is_first_copy", differs(previous_load, F.col(LOAD_DTTM)))
+    return marked.where("is_first_copy").drop("is_first_copy")

@@ -6,7 +6,6 @@ the batches that it has not had yet. Histories are returned with their ends as t
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,33 +20,30 @@ from lendhouse.sources.scratch import output_folder
 from lendhouse.sources.source import FolderSource
 from lendhouse.warehouse.detail import DetailTable, InsertOnlyTable, LatestStateTable, VersionedTable
 
-logger = logging.getLogger(__name__)
-
 
 def merge_insert_only(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Add each batch's new applications to a stored table, never changing a stored one, and return the table."""
     applications = InsertOnlyTable(spark, output_folder(spark, table_dir, "applications"), APPLICATIONS)
-    return _merge_one_by_one(applications, FolderSource(spark, data_dir))
+    return _merge_archive(applications, FolderSource(spark, data_dir))
 
 
 def upsert_latest_applications(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each application's latest state, so that decisions and corrections arrive."""
     latest = LatestStateTable(spark, output_folder(spark, table_dir, "latest-applications"), APPLICATIONS)
-    for batch in Batches.of_archive(FolderSource(spark, data_dir).archive(APPLICATIONS)).in_order():
-        latest.merge(batch)
+    latest.merge(FolderSource(spark, data_dir).archive(APPLICATIONS))
     return latest.read()
 
 
 def scd2_client_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge each batch of clients into a stored history with one version per change, and return the history."""
     history = VersionedTable(spark, output_folder(spark, table_dir, "clients"), CLIENTS)
-    return with_end_as_text(_merge_one_by_one(history, FolderSource(spark, data_dir)))
+    return with_end_as_text(_merge_archive(history, FolderSource(spark, data_dir)))
 
 
 def scd2_insert_all(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Build the client history in the older way, where every loaded row is a version, to compare with one."""
     history = VersionedTable(spark, output_folder(spark, table_dir, "clients"), CLIENTS, keep_unchanged=True)
-    return with_end_as_text(_merge_one_by_one(history, FolderSource(spark, data_dir)))
+    return with_end_as_text(_merge_archive(history, FolderSource(spark, data_dir)))
 
 
 def scd2_job_history(
@@ -56,7 +52,7 @@ def scd2_job_history(
     """Catch up on the earlier batches of job categories, merge tonight's valid ones and return the history."""
     source = FolderSource(spark, data_dir)
     history = VersionedTable(spark, output_folder(spark, table_dir, "job-categories"), JOB_CATEGORIES)
-    archived = Batches.of_archive(source.archive(JOB_CATEGORIES)).without(history.merged_loads())
+    archived = history.pending(Batches.of_archive(source.archive(JOB_CATEGORIES)))
     history.merge(archived.only(earlier for earlier in archived.load_times if earlier < load_time))
     history.merge(Batches.of_snapshot(only_valid(source.read)(JOB_CATEGORIES), load_time))
     return with_end_as_text(history.read())
@@ -112,9 +108,6 @@ def application_status_transitions(spark: SparkSession, data_dir: str) -> DataFr
     return changes.status_transitions(FolderSource(spark, data_dir).archive(APPLICATIONS))
 
 
-def _merge_one_by_one(target: DetailTable, source: FolderSource) -> DataFrame:
-    pending = Batches.of_archive(source.archive(target.table)).without(target.merged_loads())
-    for batch in pending.in_order():
-        (count,) = target.merge(batch)
-        logger.info("%s, batch of %s: %d of %d rows inserted", target.table.name, count.load_time, count.inserted, count.extracted)
+def _merge_archive(target: DetailTable, source: FolderSource) -> DataFrame:
+    target.merge(target.pending(Batches.of_archive(source.archive(target.table))))
     return target.read()

@@ -1,7 +1,8 @@
 """The applications and loans marts: one row for each month of application that has rows.
 
 Both reduce their rows to one cell per month and product before looking anything up. Names, types and
-rates are joined to those few cells, and the most popular ones are found among them.
+rates are joined to those few cells, and the most popular ones are found among them. Distinct clients
+don't add up over products, so they are counted apart and credited to a cell without a product.
 """
 
 from __future__ import annotations
@@ -42,7 +43,10 @@ def applications_monthly(
         "avg_payment_ratio": ("paymentratio", 5),
     }
     parts = [F.expr(f"{part}({value}) AS {part}_{value}") for value, _ in means.values() for part in ("sum", "count")]
-    cells = _product_cells(with_month(applications), [*status_counts(outcomes), *parts])
+    dated = with_month(applications)
+    totals = dated.groupBy("month", "loanproductid").agg(_row_count(), *status_counts(outcomes), *parts)
+    applicants = dated.groupBy("month").agg(F.count_distinct("clientid").alias("clients"))
+    cells = totals.unionByName(applicants, allowMissingColumns=True)
     named = cells.join(products.select("loanproductid", "productname"), "loanproductid", "left")
     return (
         _with_votes(named, "productname")
@@ -76,7 +80,7 @@ def loans_monthly(
     applied = with_month(applications).select("applicationid", "month", "clientid", "loanproductid")
     issued = lookup(loans, applied, "applicationid", "inner")
     amounts = [F.sum("amount").alias("sum_amount"), F.count("amount").alias("count_amount")]
-    cells = _product_cells(issued, [*status_counts(states), *amounts])
+    cells = _cells_in_one_pass(issued, [*status_counts(states), *amounts])
     named = cells.join(products, "loanproductid", "left").join(types, "loantypeid", "left")
     rated_loans = F.sum(F.when(F.isnotnull("interestrate"), F.col("row_count")))
     return (
@@ -110,15 +114,15 @@ def application_volume(applications: DataFrame) -> DataFrame:
     )
 
 
-def _product_cells(rows: DataFrame, measures: Sequence[Column]) -> DataFrame:
-    """Per month and product: `row_count` and the additive `measures`. `clients` sums to a month's clients.
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
 
-    Distinct clients don't add up over products, so a second grouping set finds them in the same pass
-    over the rows, and credits them to the month's cell without a product.
-    """
+
+def _cells_in_one_pass(rows: DataFrame, measures: Sequence[Column]) -> DataFrame:
+    """The cells of joined rows, which cost too much to compute twice: `row_count`, `measures` and `clients`."""
     grouped = rows.groupingSets(
         [["month", "loanproductid"], ["month", "clientid"]], "month", "loanproductid", "clientid"
-    ).agg((F.grouping("clientid") == 1).alias("is_product"), F.count("*").alias("row_count"), *measures)
+    ).agg((F.grouping("clientid") == 1).alias("is_product"), _row_count(), *measures)
     additive = grouped.columns[grouped.columns.index("row_count") :]
     return grouped.groupBy("month", "loanproductid").agg(
         F.count("clientid").alias("clients"),

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import falls_on, instant
 from lendhouse.model.spec import LOAD_DTTM
+from lendhouse.operators.skew import thin_repeats
 
 
 @dataclass(frozen=True)
 class Batches:
-    """Stage rows without repeats, their load times in ascending order, and the table they come from.
+    """Stage rows, their load times in ascending order, and the table they come from.
 
-    `unique_keys` says that no key comes twice, which spares a merge the check. Batches are not
-    `complete` when a stream has cut them, so that more rows of the last one may follow.
+    Retried writes may have repeated rows, unless `unique_keys` says that no key comes twice. Batches are
+    not `complete` when a stream has cut them, so that more rows of the last one may follow.
     """
 
     rows: DataFrame
@@ -29,9 +30,9 @@ class Batches:
 
     @classmethod
     def of_archive(cls, archive: DataFrame, origin: str = "stage", complete: bool = True) -> Batches:
-        """The batches in rows that may hold several loads and repeats of retried writes."""
+        """The batches in rows that may hold several loads."""
         loads = archive.select(LOAD_DTTM).distinct().collect()
-        return cls(archive.distinct(), tuple(sorted(load[LOAD_DTTM] for load in loads)), origin, complete=complete)
+        return cls(archive, tuple(sorted(load[LOAD_DTTM] for load in loads)), origin, complete=complete)
 
     @classmethod
     def of_snapshot(cls, rows: DataFrame, load_time: datetime, origin: str = "stage") -> Batches:
@@ -49,6 +50,10 @@ class Batches:
         """Those of these batches that were loaded at other times."""
         return self.only(set(self.load_times) - set(load_times))
 
+    def thinned(self, key: str) -> DataFrame:
+        """The rows, with few enough repeats for a window per key."""
+        return self.rows if self.unique_keys else thin_repeats(self.rows, key)
+
     def in_order(self, at_a_time: int = 1) -> Iterator[Batches]:
         """The batches oldest first, singly or in runs of `at_a_time`."""
         for start in range(0, len(self.load_times), at_a_time):

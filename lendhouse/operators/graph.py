@@ -12,7 +12,6 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from lendhouse.operators import union_all
 from lendhouse.operators.joins import lookup
 from lendhouse.sources.scratch import materialize
 
@@ -38,19 +37,19 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     A breadth-first search from all origins at once. A pass keeps only the memberships of nodes that
     were still unreached, and links that nobody shares are dropped before the first.
     """
-    origins = materialize(origins.selectExpr("node", "node AS origin"))
+    origins = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))
     shared = _with_lowest_node(memberships).select("node", "link")
-    remaining = materialize(shared.join(origins, "node", "left"))
-    reached = [origins.withColumn("hops", F.lit(0))]
+    remaining = materialize(shared.join(origins.drop("hops"), "node", "left"))
+    reached = origins.limit(0)
     for hops in count(1):
         offers = remaining.where("origin IS NOT NULL").groupBy("link").agg(F.min("origin").alias("offer"))
         best_offer = F.min("offer").over(Window.partitionBy("node"))
-        offered = lookup(remaining.where("origin IS NULL"), offers, "link").select("node", "link", best_offer.alias("origin"))
+        offered = lookup(remaining.where("origin IS NULL"), offers, "link").withColumn("origin", best_offer)
         progress = Observation()
-        remaining = materialize(offered.observe(progress, F.count("origin").alias("reached")))
+        remaining = materialize(offered.drop("offer").observe(progress, F.count("origin").alias("reached")))
         if not progress.get["reached"]:
-            return union_all(reached).select("node", "hops", "origin")
-        reached.append(remaining.where("origin IS NOT NULL").selectExpr("node", "origin", f"{hops} AS hops").distinct())
+            return origins.union(reached.distinct())
+        reached = reached.union(remaining.where("origin IS NOT NULL").select("node", F.lit(hops), "origin"))
 
 
 def _with_lowest_node(memberships: DataFrame) -> DataFrame:

@@ -1,15 +1,11 @@
-"""Joins from many rows to their parents that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or one side is a long history."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.session import shuffle_partitions
-
-# A hot key is spread over at most this many tasks, and a key is hot above one such share of the rows.
-MAX_SPREAD = 1024
-HOT_KEY_SAMPLE_ROWS = 200_000
+from lendhouse.operators.skew import hot_keys, is_small, spread
 
 _PARENT_KEY = "_parent_key"
 _PARENT_SALT = "_parent_salt"
@@ -33,41 +29,37 @@ def lookup(
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti', and `where` is a further join condition. Hot
     keys are found in a sample of `rows`, or of `keys_like` if a cheaper table has the same hot keys.
-    The sample affects only the spread of the work, never the result.
     """
     parents = parents.withColumnRenamed(key, _PARENT_KEY)
     matches = F.col(key) == F.col(_PARENT_KEY)
     if where is not None:
         matches &= where
     if not (is_small(parents) or is_small(rows)):
-        spread = min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
-        hot = hot_keys(rows if keys_like is None else keys_like, key, min_share=1 / spread)
-        if hot:
-            rows, parents = _salted(rows, parents, key, hot, spread)
+        hot = hot_keys(rows if keys_like is None else keys_like, key)
+        # An earlier outer join may have left many keys null, which `keys_like` does not show.
+        if hot or (keys_like is not None and how == "left"):
+            rows, parents = _salted(rows, parents, key, hot)
             matches &= F.col(_SALT) == F.col(_PARENT_SALT)
     return rows.join(parents, matches, how).drop(_PARENT_KEY, _PARENT_SALT, _SALT)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
-
-def hot_keys(rows: DataFrame, key: str, min_share: float) -> list:
-    """The values of `key`, null included, that hold about `min_share` of the rows or more.
+def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows that share a key with `arrivals`, and possibly others.
 
-    There can be only about 1 / min_share of them, whatever the size of the table.
+    A small delivery is broadcast against the stored table, so that only its own keys are shuffled later,
+    and its key range lets the scan skip most files. For a large one that would only add a shuffle.
     """
-    total = rows.count()
-    sampled = min(total, HOT_KEY_SAMPLE_ROWS)
-    counts = rows.select(key).sample(sampled / max(total, 1), seed=0).groupBy(key).count()
-    return [row[key] for row in counts.where(F.col("count") > max(sampled * min_share, 1)).collect()]
+    keys = arrivals.select(key)
+    if is_small(stored) or not is_small(keys):
+        return stored
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
 
 
-def _salted(rows: DataFrame, parents: DataFrame, key: str, hot: list, spread: int) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, parents: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
+    tasks = spread(rows.sparkSession)
     values = [value for value in hot if value is not None]
     is_hot = F.col(key).isNull() | F.col(key).isin(values)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(rows.columns[0]), spread).cast("int")).otherwise(0)
-    last_salt = F.when(F.col(_PARENT_KEY).isin(values), spread - 1).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(rows.columns[0]), tasks).cast("int")).otherwise(0)
+    last_salt = F.when(F.col(_PARENT_KEY).isin(values), tasks - 1).otherwise(0)
     return rows.withColumn(_SALT, salt), parents.withColumn(_PARENT_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

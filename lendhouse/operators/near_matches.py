@@ -23,9 +23,10 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -
     variants = spellings.withColumn("position", positions).select(
         "spelling", F.xxhash64(block, F.overlay(text, F.lit(""), "position", 1)).alias("variant")
     )
+    # Spark's size estimate overlooks how many variants a text has, so without the hint it might broadcast them.
     similar = (
         variants.toDF("spelling_a", "variant")
-        .join(variants.toDF("spelling_b", "variant"), "variant")
+        .join(variants.toDF("spelling_b", "variant").hint("merge"), "variant")
         .where("spelling_a < spelling_b")
         .drop("variant")
     )

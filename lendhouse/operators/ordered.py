@@ -1,14 +1,11 @@
 """Exact window calculations over ordered groups that are too large for one task.
 
 A plain window sends a whole group to one task: the whole table when numbering rows, or a third of it
-when one client is a shared point-of-sale account. These operators cut the order into slices of similar
-size, run the window inside each slice, and add what the other slices of the same group carry over.
-
-The cuts come from a sample, but are then fixed in the plan. A row's slice is thus a function of its own
-values, so a repeated task gives the same answer, and the sample affects only the balance of the work.
+when one client is a shared point-of-sale account. These operators cut the order into slices, run the
+window inside each slice, and add what the other slices of the same group carry over.
 
 Each operator reads its input several times: pass a table scan or a materialized result. Order columns
-ascend and should not be null.
+ascend, should not be null and should together identify a row within its group.
 """
 
 from __future__ import annotations
@@ -21,56 +18,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhouse.session import shuffle_partitions
-
-ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 16_384
-SAMPLE_ROWS_PER_SLICE = 32
+from lendhouse.functions import number_array
+from lendhouse.operators.slices import CARRIED, SLICE, Slices
 
-_SLICE = "_slice"
-_PIECE = "_piece"
-_CARRIED = "_carried"
 _LAST_ID = 2**63 - 1
-
-
-class _Slices:
-    """At most about MAX_SLICES cuts through the rows, sorted by a hash of the group and then by the order."""
-
-    def __init__(self, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> None:
-        self._partition_by = partition_by
-        self._group = F.xxhash64(*partition_by) if partition_by else F.lit(0)
-        total = rows.count()
-        wanted = min(max(4 * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE), MAX_SLICES)
-        fraction = min(1.0, wanted * SAMPLE_ROWS_PER_SLICE / max(total, 1))
-        sample = rows.select(*partition_by, *order_by).sample(fraction, seed=0)
-        positions = F.sort_array(F.collect_list(self._position(order_by)))
-        cuts = sample.agg(F.filter(positions, lambda _, at: (at + 1) % SAMPLE_ROWS_PER_SLICE == 0).alias("cuts"))
-        text, groups = cuts.select(F.to_json("cuts"), "cuts.group").first()
-        self._cuts = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType))
-        self.count = len(groups) + 1
-        # Only groups with a cut span several slices. Together they have at most 2 × count pieces.
-        self.in_cut_group = self._group.isin(sorted(set(groups)))
-
-    def index(self, order_values: Sequence[Column | str]) -> Column:
-        """The slice in which a row of this group with these order values lies, by binary search."""
-        position = self._position(order_values)
-
-        def advance(passed: Column, step: Column) -> Column:
-            further = passed + step
-            return F.when(F.try_element_at(self._cuts, further) < position, further).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
-        return F.when(self.in_cut_group, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
-
-    def attach(self, rows: DataFrame, pieces: DataFrame, carried: Sequence[Column]) -> DataFrame:
-        """Give each row the struct of values `carried` into its piece: its group's part of its slice."""
-        piece = F.struct(*self._partition_by, _SLICE)
-        carries = pieces.select(piece.alias(_PIECE), F.struct(*carried).alias(_CARRIED))
-        return rows.join(F.broadcast(carries), piece == F.col(_PIECE), "left")
-
-    def _position(self, order_values: Sequence[Column | str]) -> Column:
-        values = (F.col(value) if isinstance(value, str) else value for value in order_values)
-        return F.struct(self._group.alias("group"), *(value.alias(f"order{n}") for n, value in enumerate(values)))
+_SO_FAR = (Window.unboundedPreceding, 0)
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -83,20 +36,20 @@ class RunningTotals:
 
 def running_totals(rows: DataFrame, order_by: Sequence[str], sums: Mapping[str, Column]) -> RunningTotals:
     """Add each of `sums` summed over this and all earlier rows of the whole table."""
-    slices = _Slices(rows, [], order_by)
-    sliced = rows.withColumn(_SLICE, slices.index(order_by))
-    summary = sliced.groupBy(_SLICE).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    per_slice = {row[_SLICE]: row.asDict() for row in summary.collect()}
-    so_far = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    slices = Slices(rows, [], order_by)
+    sliced = slices.locate(rows, order_by)
+    summary = sliced.groupBy(SLICE).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    per_slice = {row[SLICE]: row.asDict() for row in summary.collect()}
+    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(*_SO_FAR)
     running, totals = {}, {}
     for name, value in sums.items():
         with localcontext(prec=38):
             offsets = list(accumulate((per_slice.get(n, {}).get(name) or 0 for n in range(slices.count)), initial=0))
         kind = summary.schema[name].dataType.simpleString()
-        offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{kind}>")[F.col(_SLICE)]
+        offset = number_array(offsets, kind)[F.col(SLICE)]
         running[name] = (offset + F.coalesce(F.sum(value).over(so_far), F.lit(0))).cast(kind)
         totals[name] = offsets[-1]
-    return RunningTotals(sliced.withColumns(running).drop(_SLICE), totals)
+    return RunningTotals(sliced.withColumns(running).drop(SLICE), totals)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -114,15 +67,15 @@ def running_sums(
     rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add each of `sums` summed over this and all earlier rows of the same group."""
-    slices = _Slices(rows, partition_by, order_by)
-    sliced = rows.withColumn(_SLICE, slices.index(order_by))
+    slices = Slices(rows, partition_by, order_by)
+    sliced = slices.locate(rows, order_by)
     pieces = (
         sliced.where(slices.in_cut_group)
-        .groupBy(*partition_by, _SLICE)
+        .groupBy(*partition_by, SLICE)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     )
-    earlier_pieces = Window.partitionBy(*partition_by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*partition_by, _SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_pieces = Window.partitionBy(*partition_by).orderBy(SLICE).rowsBetween(*_BEFORE)
+    so_far = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by).rowsBetween(*_SO_FAR)
     local = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
     carried = [F.sum(name).over(earlier_pieces).alias(name) for name in sums]
     return slices.attach(local, pieces, carried).select(*rows.columns, *(_plus_carried(name) for name in sums))
@@ -132,21 +85,20 @@ def first_following(
     rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add each of `values` from the first later row of the same group where it is not null."""
-    slices = _Slices(rows, partition_by, order_by)
-    sliced = rows.withColumn(_SLICE, slices.index(order_by))
+    slices = Slices(rows, partition_by, order_by)
+    sliced = slices.locate(rows, order_by)
     position = F.struct(*order_by)
     pieces = (
         sliced.where(slices.in_cut_group)
-        .groupBy(*partition_by, _SLICE)
+        .groupBy(*partition_by, SLICE)
         .agg(*(F.min_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in values.items()))
     )
     # Looking back through a descending order takes one pass; looking ahead would rescan for every row.
-    behind = (Window.unboundedPreceding, -1)
-    later_pieces = Window.partitionBy(*partition_by).orderBy(F.desc(_SLICE)).rowsBetween(*behind)
-    later_rows = Window.partitionBy(*partition_by, _SLICE).orderBy(*map(F.desc, order_by)).rowsBetween(*behind)
+    later_pieces = Window.partitionBy(*partition_by).orderBy(F.desc(SLICE)).rowsBetween(*_BEFORE)
+    later_rows = Window.partitionBy(*partition_by, SLICE).orderBy(*map(F.desc, order_by)).rowsBetween(*_BEFORE)
     local = sliced.withColumns({name: F.last(value, True).over(later_rows) for name, value in values.items()})
     carried = [F.last(name, True).over(later_pieces).alias(name) for name in values]
-    found = (F.coalesce(name, f"{_CARRIED}.{name}").alias(name) for name in values)
+    found = (F.coalesce(name, f"{CARRIED}.{name}").alias(name) for name in values)
     return slices.attach(local, pieces, carried).select(*rows.columns, *found)
 
 
@@ -160,30 +112,31 @@ def trailing_sums(
     A row enters the sum that lags by `lag` just after `time + lag`. Where that lies in a later slice
     than the row itself, a copy of the row goes there, so only groups with a cut have rows copied.
     """
-    slices = _Slices(rows, partition_by, [time, row_id])
+    slices = Slices(rows, partition_by, [time, row_id])
     growing = {f"_{column}_{lag}": (column, lag) for column, span in sums.values() for lag in (0, span)}
     enters = {lag: f"_enters_{lag}" for _, lag in growing.values()}
-    places = {name: slices.index([F.col(time) + lag, F.lit(_LAST_ID)]) for lag, name in enters.items()}
-    places["_home"] = slices.index([time, row_id])
-    copies = rows.withColumns(places).withColumn(_SLICE, F.explode(F.array_distinct(F.array(*places))))
+    located = slices.locate(rows, [time, row_id], "_home")
+    for lag, name in enters.items():
+        located = slices.locate(located, [F.col(time) + lag, F.lit(_LAST_ID)], name)
+    copies = located.withColumn(SLICE, F.explode(F.array_distinct(F.array("_home", *enters.values()))))
 
     entering = {
-        name: F.sum(F.when(F.col(enters[lag]) == F.col(_SLICE), F.col(column)))
+        name: F.sum(F.when(F.col(enters[lag]) == F.col(SLICE), F.col(column)))
         for name, (column, lag) in growing.items()
     }
     pieces = (
         copies.where(slices.in_cut_group)
-        .groupBy(*partition_by, _SLICE)
+        .groupBy(*partition_by, SLICE)
         .agg(*(total.alias(name) for name, total in entering.items()))
     )
-    earlier_pieces = Window.partitionBy(*partition_by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    by_time = Window.partitionBy(*partition_by, _SLICE).orderBy(time)
-    local = copies.withColumns(
-        {
-            name: entering[name].over(by_time.rangeBetween(Window.unboundedPreceding, -lag - 1))
-            for name, (_, lag) in growing.items()
-        }
-    ).where(F.col("_home") == F.col(_SLICE))
+    earlier_pieces = Window.partitionBy(*partition_by).orderBy(SLICE).rowsBetween(*_BEFORE)
+    by_time = Window.partitionBy(*partition_by, SLICE).orderBy(time)
+    so_far = {
+        name: entering[name].over(by_time.rangeBetween(Window.unboundedPreceding, -lag - 1))
+        for name, (_, lag) in growing.items()
+    }
+    # Shuffling first keeps the windows' inputs, one per sum, out of the shuffle.
+    local = copies.repartition(*partition_by, SLICE).withColumns(so_far).where(F.col("_home") == F.col(SLICE))
     carried = [F.sum(name).over(earlier_pieces).alias(name) for name in growing]
     differences = (
         (_plus_carried(f"_{column}_0") - _plus_carried(f"_{column}_{span}")).alias(name)
@@ -193,4 +146,4 @@ def trailing_sums(
 
 
 def _plus_carried(name: str) -> Column:
-    return F.expr(f"coalesce({name}, 0) + coalesce({_CARRIED}.{name}, 0)").alias(name)
+    return F.expr(f"coalesce({name}, 0) + coalesce({CARRIED}.{name}, 0)").alias(name)

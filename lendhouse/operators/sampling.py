@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.draws import Draws
+from lendhouse.operators.joins import lookup
+from lendhouse.sources.scratch import materialize
 
 # The low tickets, among which the sample nearly always lies, are divided into this many buckets.
 LOW_BUCKETS = 256
@@ -23,25 +25,28 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     tickets share a last bucket, which only small strata have any real chance of reaching.
     """
     bucket_width = 4 * _TICKETS // (one_in * LOW_BUCKETS)
-    ticketed = rows.withColumn("_ticket", Draws(seed, row_id).integer("ticket", 0, _TICKETS - 1)).selectExpr(
-        "*", f"struct({', '.join(strata)}) AS _stratum", f"least(_ticket div {bucket_width}, {LOW_BUCKETS}) AS _bucket"
-    )
+    ticket = Draws(seed, row_id).integer("ticket", 0, _TICKETS - 1)
+    bucket = F.expr(f"least(_ticket div {bucket_width}, {LOW_BUCKETS})")
+    ticketed = rows.select(ticket.alias("_ticket"), "*").withColumn("_bucket", bucket)
+
+    # As a struct, a null stratum equals a null stratum. The hash gives the join a key that can be salted.
+    cell, fingerprint = F.struct(*strata, "_bucket"), F.xxhash64(*strata, "_bucket").alias("_fingerprint")
     stratum = Window.partitionBy(*strata)
-    winning_buckets = (
+    winning_cells = materialize(
         ticketed.groupBy(*strata, "_bucket")
         .count()
         .select(
-            F.struct(*strata).alias("_stratum"),
-            "_bucket",
+            fingerprint,
+            cell.alias("_cell"),
             F.sum("count").over(stratum).alias("stratum_size"),
             (F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")).alias("_before"),
         )
         .withColumn("_wanted", F.expr(f"(stratum_size + {one_in - 1}) div {one_in} - _before"))
         .where("_wanted > 0")
     )
-    place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket", row_id))
+    place = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_ticket", row_id))
     return (
-        ticketed.join(winning_buckets, ["_stratum", "_bucket"])
+        lookup(ticketed.select("*", fingerprint), winning_cells, "_fingerprint", "inner", where=cell == F.col("_cell"))
         .withColumn("_place", place)
         .where("_place <= _wanted")
         .select(*rows.columns, "stratum_size")

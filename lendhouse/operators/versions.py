@@ -1,7 +1,7 @@
 """Version histories (slowly changing dimensions of type 2).
 
 A version is valid from its start inclusive to its end exclusive, and an open one ends at OPEN_END. The
-windows here run per key over rows without repeats, so a group has at most one row per load.
+windows here run per key, whose group has one row per load and the repeats that `thin_repeats` leaves.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhouse.functions.conditions import differs, first_label
+from lendhouse.functions.conditions import any_of, differs, first_label
 from lendhouse.functions.dates import instant, timestamp_text
 from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, VALID_TO
+from lendhouse.operators.skew import thin_repeats
 
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 
 # Columns that `trace_changes` adds.
 IS_CHANGE = "_is_change"
-PREVIOUS_START = "_previous_start"
+PREVIOUS = "_previous"
+
+FOLDED_VERSIONS = "folded_versions"
 
 
 def is_open() -> Column:
@@ -41,18 +44,18 @@ def with_end_as_text(history: DataFrame) -> DataFrame:
 def trace_changes(states: DataFrame, key: str, attributes: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
     """Compare each key's successive states, which are ordered by VALID_FROM and `then_by`.
 
-    Adds IS_CHANGE (the state is the key's first or differs from the one before), PREVIOUS_START, and
-    VALID_TO: the start of the next change, or OPEN_END. Going from newest to oldest finds all three
-    with one shuffle and one sort.
+    Adds IS_CHANGE (the state is the key's first or differs from the one before), PREVIOUS (a struct of
+    that one's order columns) and VALID_TO (the start of the next change, or OPEN_END). Going from
+    newest to oldest finds all three with one shuffle and one sort.
     """
-    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, [VALID_FROM, *then_by]))
-    values = F.struct(*attributes)
-    compared = states.withColumns(
-        {
-            IS_CHANGE: differs(values, F.lead(values).over(newest_first)),
-            PREVIOUS_START: F.lead(VALID_FROM).over(newest_first),
-        }
-    )
+    order = [VALID_FROM, *then_by]
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, order))
+
+    def previous(name: str) -> Column:
+        return F.lead(name).over(newest_first)
+
+    is_change = previous(VALID_FROM).isNull() | any_of(differs(F.col(name), previous(name)) for name in attributes)
+    compared = states.withColumns({IS_CHANGE: is_change, PREVIOUS: F.struct(*(previous(n).alias(n) for n in order))})
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     next_change = F.min(F.when(F.col(IS_CHANGE), F.col(VALID_FROM))).over(later)
     return compared.withColumn(VALID_TO, F.coalesce(next_change, instant(OPEN_END)))
@@ -60,24 +63,19 @@ def trace_changes(states: DataFrame, key: str, attributes: Sequence[str], then_b
 
 def versions_of(stage: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The history of some attributes in stage rows, which may hold repeats: one version per change."""
-    states = stage.select(key, *attributes, F.col(LOAD_DTTM).alias(VALID_FROM)).distinct()
+    states = thin_repeats(stage.select(key, *attributes, F.col(LOAD_DTTM).alias(VALID_FROM)), key)
     return trace_changes(states, key, attributes).where(IS_CHANGE).select(key, *attributes, VALID_FROM, VALID_TO)
 
 
 def fold_versions(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Fold each key's consecutive equal versions into one; `folded_versions` tells how many they were."""
-    by_start = Window.partitionBy(key).orderBy(VALID_FROM)
-    values = F.struct(*attributes)
+    """Fold each key's consecutive equal versions into one; FOLDED_VERSIONS tells how many they were."""
+    newest_first = Window.partitionBy(key).orderBy(F.desc(VALID_FROM))
+    folded = F.col("_age") - F.lag("_age", default=0).over(newest_first)
     return (
-        history.withColumn(IS_CHANGE, differs(values, F.lag(values).over(by_start)))
-        .withColumn("_run", F.count_if(IS_CHANGE).over(by_start))
-        .groupBy(key, "_run", *attributes)
-        .agg(
-            F.min(VALID_FROM).alias(VALID_FROM),
-            F.max(VALID_TO).alias(VALID_TO),
-            F.count("*").alias("folded_versions"),
-        )
-        .drop("_run")
+        trace_changes(history, key, attributes)
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(IS_CHANGE)
+        .select(*history.columns, folded.cast("long").alias(FOLDED_VERSIONS))
     )
 
 

@@ -41,8 +41,7 @@ def merge_batch(warehouse: Warehouse, batches: Mapping[Table, Batches], load_tim
 
 def merge_pending(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> None:
     """Merge those of the batches that each table has not had yet."""
-    pending = {table: offered.without(warehouse.detail(table).merged_loads()) for table, offered in batches.items()}
-    merge_all(warehouse, pending)
+    merge_all(warehouse, {table: warehouse.detail(table).pending(offered) for table, offered in batches.items()})
 
 
 def merge_all(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> None:

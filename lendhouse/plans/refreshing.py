@@ -39,7 +39,7 @@ def rebuild_marts(warehouse: Warehouse, as_of: datetime) -> None:
 def replace_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> None:
     """Write the named marts in month order, side by side, and publish them together."""
     with warehouse.marts.revise() as revision:
-        writes = (partial(revision.replace, rows.orderBy(F.asc_nulls_last("month")), name) for name, rows in marts.items())
+        writes = (partial(revision.replace, _in_month_order(rows), name) for name, rows in marts.items())
         run_together(warehouse.spark, *writes)
 
 
@@ -65,11 +65,16 @@ def refresh_touched_months(
     with mart.revise() as revision:
         untouched = revision.read(name).where(~F.col("month").isin([*map(instant, gains)]))
         rebuilt = build(stored.where(is_touched).drop(LOAD_DTTM))
-        revision.replace(untouched.unionByName(rebuilt).orderBy("month"), name)
+        revision.replace(_in_month_order(untouched.unionByName(rebuilt)), name)
         revision.facts[name] = seen + [load_time.isoformat() for load_time in unseen]
     return gains
 
 
+def _in_month_order(mart: DataFrame) -> DataFrame:
+    """A mart has a row per month, so it is stored as one file, which every reader finds in order."""
+    return mart.repartition(1).sortWithinPartitions(F.asc_nulls_last("month"))
+
+
 def _spans(months: list[datetime]) -> list[tuple[datetime, datetime]]:
     """Ascending months as half-open ranges, with neighbours joined."""
     spans = []

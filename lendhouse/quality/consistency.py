@@ -13,6 +13,7 @@ from lendhouse.model.spec import LOAD_DTTM
 from lendhouse.model.statuses import APPROVED
 from lendhouse.operators.constraints import repeated_values
 from lendhouse.operators.joins import lookup
+from lendhouse.sources.scratch import materialize
 
 # Applications that agree in these columns are one submission entered several times.
 SUBMISSION = ("clientid", "applicationdate", "requestedamount", "loanproductid")
@@ -41,7 +42,9 @@ def loan_mismatches(applications: DataFrame, loans: DataFrame) -> DataFrame:
 
 def surplus_copies(applications: DataFrame) -> DataFrame:
     """The applications that repeat a submission, each with the copy to keep: the one with the lowest key."""
-    repeated = repeated_values(applications, SUBMISSION, F.min("applicationid").alias("kept_applicationid"))
+    # Once stored, the repeated submissions have a known size, which usually spares the join its shuffle.
+    kept = F.min("applicationid").alias("kept_applicationid")
+    repeated = materialize(repeated_values(applications, SUBMISSION, kept))
     # As a struct, a null product equals a null product. The hash gives the join a key that can be salted.
     submission, fingerprint = F.struct(*SUBMISSION), F.xxhash64(*SUBMISSION).alias("fingerprint")
     entries = applications.select("applicationid", "clientid", fingerprint, submission.alias("entered"))

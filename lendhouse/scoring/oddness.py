@@ -6,15 +6,18 @@ the outliers being sought do not shift them. Values that cannot be right get a f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import age_years
 from lendhouse.model.tables import MAX_SCORE, MIN_SCORE
 from lendhouse.operators.joins import lookup
+from lendhouse.sources.scratch import materialize
 
 # A signal from this size is named as a reason, and a score from REVIEW_SCORE puts the row in the queue.
-NOTABLE_SIGNAL = 3.0
+NOTABLE_SIGNAL = 3
 REVIEW_SCORE = 4.5
 
 # A client's habit is trusted by half once they have this many other applications.
@@ -23,16 +26,28 @@ HABIT_PRIOR = 3
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPREAD = 1.349
 
-# The measures compared within a product, each with the smallest deviation that is taken as its spread.
-_MEASURES = {"log_amount": 0.1, "ratio": 0.02, "log_seconds": 0.25}
+
+class _Measure(NamedTuple):
+    """A value compared within a product, the step to which it is rounded, and its least standard deviation."""
+
+    value: str
+    step: float
+    least_deviation: float
+
+
+_MEASURES = {
+    "amount": _Measure("ln(requestedamount)", 0.05, 0.1),
+    "ratio": _Measure("if(paymentratio BETWEEN 0 AND 1, double(paymentratio), NULL)", 0.01, 0.02),
+    "seconds": _Measure("if(processingtime >= 0, log1p(processingtime), NULL)", 0.05, 0.25),
+}
 
 # Faults, each with its signal and condition.
 _FAULTS = {
     "impossible_amount": (8, "requestedamount <= 0"),
     "impossible_ratio": (8, "paymentratio NOT BETWEEN 0 AND 1"),
-    "impossible_processing_time": (5, "processingtime < 0"),
     "unknown_client": (6, "registrationdate IS NULL"),
-    "unknown_product": (5, "productname IS NULL"),
+    "unknown_product": (5, "is_offered IS NULL"),
+    "impossible_processing_time": (5, "processingtime < 0"),
     "before_registration": (5, "applicationdate < registrationdate"),
     "implausible_age": (5, "age NOT BETWEEN 18 AND 100"),
     "unusable_score": (3, f"registrationdate IS NOT NULL AND (score BETWEEN {MIN_SCORE} AND {MAX_SCORE}) IS NOT TRUE"),
@@ -40,59 +55,71 @@ _FAULTS = {
 
 
 def oddness(applications: DataFrame, clients: DataFrame, scores: DataFrame, products: DataFrame) -> DataFrame:
-    """Each application's `unusual_score`, its notable `reasons`, strongest first, and whether it `needs_review`.
+    """Each application's `unusual_score`, its notable `reasons`, faults first, and whether it `needs_review`.
 
     The score is the length of the vector of signals, so one strong signal or several mild ones raise it.
     """
-    measured = applications.selectExpr(
-        "*",
-        "ln(requestedamount) AS log_amount",
-        "if(paymentratio BETWEEN 0 AND 1, double(paymentratio), NULL) AS ratio",
-        "if(processingtime >= 0, log1p(processingtime), NULL) AS log_seconds",
-    )
-    compared = _against_product(measured)
-    habits = compared.groupBy("clientid").agg(
-        F.sum("capped_z").alias("habit_sum"), F.count("capped_z").alias("habit_count")
+    offered = products.select("loanproductid", F.lit(True).alias("is_offered"))
+    norms = materialize(product_norms(applications).join(offered, "loanproductid", "left"))
+    habits = (
+        _against_product(applications, norms, keys_like=applications)
+        .groupBy("clientid")
+        .agg(F.sum("capped_z").alias("habit_sum"), F.count("capped_z").alias("habit_count"))
     )
     borrowers = lookup(clients, scores, "creditscoreid").select("clientid", "dateofbirth", "registrationdate", "score")
-    described = lookup(compared, habits.join(borrowers, "clientid", "left"), "clientid", keys_like=applications)
-    described = lookup(described, products, "loanproductid", keys_like=applications)
+    described = lookup(applications, habits.join(borrowers, "clientid", "left"), "clientid")
 
     # How much more than others the client asks for on their other applications.
     habit = f"(habit_sum - capped_z) / (habit_count - 1 + {HABIT_PRIOR})"
     signals = {
-        "amount_for_product": "abs(log_amount_z)",
-        "amount_for_client": f"if(habit_count > {HABIT_PRIOR}, abs(log_amount_z - {habit}), 0)",
-        "ratio_for_product": "abs(ratio_z)",
-        "slow_decision": "greatest(log_seconds_z, 0)",
         **{name: f"if({condition}, {signal}, 0)" for name, (signal, condition) in _FAULTS.items()},
+        "amount_for_product": "abs(amount_z)",
+        "amount_for_client": f"if(habit_count > {HABIT_PRIOR}, abs(amount_z - {habit}), 0)",
+        "ratio_for_product": "abs(ratio_z)",
+        "slow_decision": "greatest(seconds_z, 0)",
     }
-    named = ", ".join(f"struct({name} AS signal, '{name}' AS reason)" for name in signals)
+    reasons = F.concat_ws(",", *(F.when(F.col(name) >= NOTABLE_SIGNAL, name) for name in signals))
     return (
-        described.withColumn("age", age_years("dateofbirth", "applicationdate"))
+        _against_product(described, norms, keys_like=applications)
+        .withColumn("age", age_years("dateofbirth", "applicationdate"))
         .selectExpr("*", *(f"coalesce(double({signal}), 0) AS {name}" for name, signal in signals.items()))
-        .selectExpr(
+        .select(
             "applicationid",
             "clientid",
             "loanproductid",
             "requestedamount",
-            f"round(sqrt({' + '.join(f'{name} * {name}' for name in signals)}), 2) AS unusual_score",
-            f"sort_array(filter(array({named}), s -> s.signal >= {NOTABLE_SIGNAL}), false).reason AS reasons",
+            (F.rint(100 * F.sqrt(sum(F.col(name) * F.col(name) for name in signals))) / 100).alias("unusual_score"),
+            F.nullif(reasons, F.lit("")).alias("reasons"),
         )
-        .withColumn("reasons", F.nullif(F.array_join("reasons", ","), F.lit("")))
         .withColumn("needs_review", F.col("unusual_score") >= REVIEW_SCORE)
     )
 
 
-def _against_product(measured: DataFrame) -> DataFrame:
-    """Add `<measure>_z`, and the amount's as `capped_z`. Applications without a product are compared with each other."""
-    grouped = measured.withColumn("peers", F.coalesce(F.col("loanproductid").cast("string"), F.lit("none")))
-    norms = grouped.groupBy("peers").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 200).alias(f"{name}_q") for name in _MEASURES)
-    )
-    deviations = (
-        f"({name} - {name}_q[1]) / greatest(({name}_q[2] - {name}_q[0]) / {_QUARTILE_SPREAD}, {floor}) AS {name}_z"
-        for name, floor in _MEASURES.items()
+def product_norms(applications: DataFrame) -> DataFrame:
+    """Per product, each measure's `<name>_median` and `<name>_deviation`, from a histogram of a few hundred bars."""
+    bars = (F.rint(F.expr(value) / step).cast("int").alias(name) for name, (value, step, _) in _MEASURES.items())
+    of_measure = Window.partitionBy("loanproductid", "measure")
+    histogram = (
+        applications.select("loanproductid", *bars)
+        .unpivot("loanproductid", list(_MEASURES), "measure", "bar")
+        .groupBy("loanproductid", "measure", "bar")
+        .agg(F.count("bar").alias("height"))
+        .where("height > 0")
+        .withColumn("share", F.sum("height").over(of_measure.orderBy("bar")) / F.sum("height").over(of_measure))
     )
-    capped = f"sign(log_amount_z) * least(abs(log_amount_z), {NOTABLE_SIGNAL})"
-    return lookup(grouped, norms, "peers").selectExpr(*measured.columns, *deviations).withColumn("capped_z", F.expr(capped))
+    norms = []
+    for name, (_, step, least_deviation) in _MEASURES.items():
+        lower, median, upper = (
+            F.expr(f"min(bar) FILTER (WHERE measure = '{name}' AND share >= {share})") * step
+            for share in (0.25, 0.5, 0.75)
+        )
+        deviation = F.greatest((upper - lower) / _QUARTILE_SPREAD, F.lit(least_deviation))
+        norms += [median.alias(f"{name}_median"), deviation.alias(f"{name}_deviation")]
+    return histogram.groupBy("loanproductid").agg(*norms)
+
+
+def _against_product(applications: DataFrame, norms: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Add each measure's `<name>_z`, and the amount's as `capped_z`, which a single outlier cannot make large."""
+    deviations = (f"({value} - {name}_median) / {name}_deviation {name}_z" for name, (value, *_) in _MEASURES.items())
+    compared = lookup(applications, norms, "loanproductid", keys_like=keys_like).selectExpr("*", *deviations)
+    return compared.withColumn("capped_z", F.sign("amount_z") * F.least(F.abs("amount_z"), F.lit(NOTABLE_SIGNAL)))

@@ -1,135 +1,89 @@
-"""Predicting a yes-or-no outcome of an application or loan from its terms and its borrower.
+"""Predicting the yes-or-no outcome of a case; see `lendhouse.scoring.cases`.
 
-A case has `amount`, `paymentratio`, `loanproductid`, `interestrate`, and the borrower's `age`,
-`jobcategoryid` and `score`, any of which may be null or absurd. The model is a logistic regression with
-a ridge penalty, which keeps the effect of a rare product or job near zero until it has enough cases.
+A logistic regression on the numeric measures gives a case's log-odds. Each job category or product then
+shifts them by what the regression leaves unexplained among its cases. That effect is shrunk toward zero,
+so a rare category has little until it has enough cases, and an unseen one has none.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhouse.functions.conditions import has_status
-from lendhouse.functions.dates import age_years
-from lendhouse.model.statuses import ACTIVE, APPROVED, CLOSED, OVERDUE, REJECTED
-from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, LOAN_PRODUCTS, LOANS, MAX_SCORE, MIN_SCORE
+from lendhouse.model.tables import MAX_SCORE, MIN_SCORE
 from lendhouse.operators.joins import lookup
-from lendhouse.operators.validation import Reader
 from lendhouse.sources.store import Store
 
-HASHED_FEATURES = 2**14
+# The standard deviation, in log-odds, that the effects of categories are expected to have.
+EFFECT_DEVIATION = 0.15
 
-# The penalty is that of a normal prior with this standard deviation on every coefficient.
-PRIOR_DEVIATION = 0.15
+# Keeps a coefficient finite when its input separates the labels, as can happen in a short history.
+RIDGE_PENALTY = 1e-4
 
-# For each measure: when it is believable, and how it is then centred and scaled. The units are small,
-# so that the penalty restrains the categories but hardly the measures.
+EFFECTS = "effects"
+
+# For each measure: when it is believable, and its distance from a typical value.
 _MEASURES = {
-    "score": (f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", "(score - 650) / 10"),
-    "amount": ("amount BETWEEN 1 AND 1e8", "3 * ln(amount / 2e4)"),
-    "paymentratio": ("paymentratio BETWEEN 0 AND 1", "30 * (paymentratio - 0.3)"),
-    "interestrate": ("interestrate BETWEEN 1 AND 50", "(interestrate - 15) / 3"),
-    "age": ("age BETWEEN 14 AND 100", "(age - 40) / 5"),
-    "youth": ("age BETWEEN 14 AND 100", "greatest(28 - age, 0) / 3"),
+    "score": (f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", "score - 650"),
+    "amount": ("amount BETWEEN 1 AND 100000000", "ln(amount) - ln(20000)"),
+    "paymentratio": ("paymentratio BETWEEN 0 AND 1", "double(paymentratio) - 0.3"),
+    "interestrate": ("interestrate BETWEEN 1 AND 50", "double(interestrate) - 15"),
+    "age": ("age BETWEEN 14 AND 100", "age - 40"),
 }
 
-
-def decided_applications(read: Reader) -> DataFrame:
-    """Approved (`label` 1) and rejected (0) applications as cases, dated by `happened_at`."""
-    applications = read(APPLICATIONS)
-    decided = applications.where(F.col("status").isin(APPROVED, REJECTED)).select(
-        "applicationid",
-        has_status(APPROVED).cast("int").alias("label"),
-        F.col("applicationdate").alias("happened_at"),
-        F.col("requestedamount").alias("amount"),
-        "paymentratio",
-        "clientid",
-        "loanproductid",
-    )
-    return with_product_and_borrower(decided, read, keys_like=applications)
-
-
-def issued_loans(read: Reader) -> DataFrame:
-    """Overdue (`label` 1), closed (0) and active (null) loans as cases, dated by `happened_at`."""
-    applications = read(APPLICATIONS)
-    loans = read(LOANS).where(F.col("status").isin(OVERDUE, CLOSED, ACTIVE))
-    issued = loans.select(
-        "loanid",
-        F.when(has_status(OVERDUE), 1).when(has_status(CLOSED), 0).alias("label"),
-        F.col("startdate").alias("happened_at"),
-        "amount",
-        "applicationid",
-    )
-    terms = applications.select("applicationid", "paymentratio", "clientid", "loanproductid")
-    return with_product_and_borrower(lookup(issued, terms, "applicationid"), read, keys_like=applications)
-
-
-def with_product_and_borrower(cases: DataFrame, read: Reader, keys_like: DataFrame) -> DataFrame:
-    """Add the product's rate and the client's job, score and age at `happened_at`; null where unknown."""
-    borrowers = lookup(read(CLIENTS), read(CREDIT_SCORES), "creditscoreid")
-    rates = read(LOAN_PRODUCTS).select("loanproductid", "interestrate")
-    cases = lookup(cases, rates, "loanproductid", keys_like=keys_like)
-    cases = lookup(
-        cases, borrowers.select("clientid", "dateofbirth", "jobcategoryid", "score"), "clientid", keys_like=keys_like
-    )
-    return cases.withColumn("age", age_years("dateofbirth", "happened_at")).drop("dateofbirth")
+# An unbelievable measure counts as typical, and sets a flag whose effect is learned instead.
+_INPUTS = {
+    **{name: f"if({believable}, {distance}, 0)" for name, (believable, distance) in _MEASURES.items()},
+    **{f"unknown_{name}": f"if({believable}, 0, 1)" for name, (believable, _) in _MEASURES.items()},
+    "youth": "if(age BETWEEN 14 AND 28, 28 - age, 0)",
+}
 
 
 class OutcomeModel:
-    """A trained model that scores cases, and can be stored for scoring later ones."""
+    """The model that was last trained at `path`: coefficients by input, and a table of effects by category."""
 
-    def __init__(self, model: PipelineModel) -> None:
-        self.model = model
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.store = Store(spark, path, {EFFECTS: "category string, value bigint, effect double"})
 
-    @classmethod
-    def train(cls, cases: DataFrame, categories: Sequence[str]) -> OutcomeModel:
-        """Learn from labelled cases, with an effect for each value of the `categories` columns."""
+    def train(self, cases: DataFrame, categories: Sequence[str]) -> None:
+        """Learn from labelled cases, with an effect for each value of the `categories` columns, and store the model."""
         # A blank case of each label keeps the fit defined when the history has one label only, or none.
         blanks = cases.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS int) AS label")
-        examples = _with_inputs(cases.unionByName(blanks, allowMissingColumns=True))
-        inputs = [*categories, *(f"{kind}_{name}" for name in _MEASURES for kind in ("scaled", "unknown"))]
-        hasher = FeatureHasher(
-            inputCols=inputs, categoricalCols=list(categories), numFeatures=HASHED_FEATURES, outputCol="features"
+        features = array_to_vector(F.array(*(F.expr(f"double({value})") for value in _INPUTS.values())))
+        examples = cases.unionByName(blanks, allowMissingColumns=True).select("label", features.alias("features"))
+        fitted = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(examples)
+        intercept, coefficients = fitted.intercept, dict(zip(_INPUTS, map(float, fitted.coefficients)))
+
+        chance = F.col("chance")
+        effect = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + EFFECT_DEVIATION**-2)
+        effects = (
+            cases.withColumn("chance", _chance(_log_odds(intercept, coefficients)))
+            .unpivot(["label", "chance"], list(categories), "category", "value")
+            .groupBy("category", "value")
+            .agg(effect.alias("effect"))
         )
-        regression = LogisticRegression(
-            regParam=1 / (PRIOR_DEVIATION**2 * (cases.count() + 2)),
-            standardization=False,
-            maxIter=50,
-            tol=1e-5,
-            probabilityCol="chances",
-        )
-        return cls(Pipeline(stages=[hasher, regression]).fit(examples))
+        with self.store.revise() as revision:
+            revision.replace(effects, EFFECTS)
+            revision.facts.update(intercept=intercept, coefficients=coefficients, categories=list(categories))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> OutcomeModel:
-        """The model that was last saved at `path`."""
-        store = Store(spark, path, {})
-        return cls(PipelineModel.load(store.folder.child(store.facts()["model"])))
+    def score(self, cases: DataFrame) -> DataFrame:
+        """Add `probability`, the chance of label 1, from the stored model."""
+        facts, effects = self.store.facts(), self.store.read(EFFECTS)
+        scored = cases.withColumn("log_odds", _log_odds(facts["intercept"], facts["coefficients"]))
+        for category in facts["categories"]:
+            known = effects.where(F.col("category") == category).select(F.col("value").alias(category), "effect")
+            scored = lookup(scored, known, category, keys_like=cases)
+            scored = scored.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("effect")
+        return scored.select(*cases.columns, _chance(F.col("log_odds")).alias("probability"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model beside any earlier ones at `path`, and make it the one that `load` returns."""
-        store = Store(spark, path, {})
-        with store.revise() as revision:
-            revision.facts["model"] = f"models/{uuid.uuid4().hex}"
-            self.model.save(store.folder.child(revision.facts["model"]))
 
-    def score(self, cases: DataFrame) -> DataFrame:
-        """Add `probability`, the chance of label 1."""
-        chances = self.model.transform(_with_inputs(cases))
-        return chances.select(*cases.columns, vector_to_array("chances")[1].alias("probability"))
+def _log_odds(intercept: float, coefficients: Mapping[str, float]) -> Column:
+    return sum((F.expr(_INPUTS[name]) * weight for name, weight in coefficients.items()), F.lit(intercept))
 
 
-def _with_inputs(cases: DataFrame) -> DataFrame:
-    """An unbelievable measure counts as typical, and sets a flag whose effect is learned instead."""
-    inputs = []
-    for name, (believable, scaled) in _MEASURES.items():
-        inputs += [f"if({believable}, double({scaled}), 0) AS scaled_{name}", f"if({believable}, 0, 3) AS unknown_{name}"]
-    return cases.selectExpr("*", *inputs)
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

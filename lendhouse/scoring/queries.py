@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import instant
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, LOAN_PRODUCTS, LOAN_TYPES
+from lendhouse.scoring.cases import decided_applications, issued_loans
 from lendhouse.scoring.forecast import daily_forecast
 from lendhouse.scoring.oddness import oddness
-from lendhouse.scoring.outcomes import OutcomeModel, decided_applications, issued_loans
+from lendhouse.scoring.outcomes import OutcomeModel
 from lendhouse.scoring.segments import applicant_summaries, with_segments
 from lendhouse.sources.scratch import materialize, output_folder
 from lendhouse.sources.source import FolderSource, read_tables
@@ -55,8 +56,9 @@ def unusual_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_score(cases: DataFrame, categories: Sequence[str], cutoff: datetime, model_dir: str | None) -> DataFrame:
     """Train on the labelled cases before `cutoff`, store the model, and score all other cases."""
-    spark, cases = cases.sparkSession, materialize(cases)
+    spark = cases.sparkSession
     is_history = F.isnotnull("label") & (F.col("happened_at") < instant(cutoff))
-    model = OutcomeModel.train(cases.where(is_history), categories)
-    model.save(spark, output_folder(spark, model_dir, "model"))
-    return model.score(cases.where(~is_history))
+    cases = materialize(cases.withColumn("is_history", is_history).drop("happened_at"))
+    model = OutcomeModel(spark, output_folder(spark, model_dir, "model"))
+    model.train(cases.where("is_history"), categories)
+    return model.score(cases.where("NOT is_history"))

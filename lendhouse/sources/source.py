@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from lendhouse.model.spec import Table
 from lendhouse.model.tables import EXPORT_NAME, EXPORT_SCHEMA, LEDGER_NAME, LEDGER_SCHEMA
+from lendhouse.operators import union_all
 from lendhouse.sources.files import Folder
 
 
@@ -103,6 +104,25 @@ class FolderSource(Source):
         return posixpath.join(self.folder, f"{name}.parquet")
 
 
+class Overlay(Source):
+    """A source that may only be read, together with the rows appended to it, which are kept in a second one."""
+
+    def __init__(self, base: Source, additions: Source) -> None:
+        super().__init__(base.spark)
+        self.base = base
+        self.additions = additions
+
+    def load(self, name: str, schema: StructType, key: str | None = None) -> DataFrame:
+        parts = (layer.load(name, schema, key) for layer in (self.base, self.additions) if layer.has(name))
+        return union_all([no_rows(self.spark, schema), *parts])
+
+    def has(self, name: str) -> bool:
+        return self.base.has(name) or self.additions.has(name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.additions.append(name, rows)
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Some entities of a data folder, in the order asked for."""
     source = FolderSource(spark, folder)

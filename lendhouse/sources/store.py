@@ -4,7 +4,7 @@ Spark's overwrite mode removes the old files before the new ones exist, and cann
 the same job reads. Here every write goes to a new folder, and a small manifest names the folders that
 make up each table. A job that fails or is killed therefore leaves the last published state intact:
 
-    <path>/manifests/00000007.json    the current folders of each table, and facts about the last load
+    <path>/manifests/00000007.json    each table's schema and folders, and facts about the last load
     <path>/data/<id>/                 Parquet files, never changed once written
 
 A store has one writer at a time. Published folders are never removed; see `Store.unused_folders`.
@@ -28,7 +28,6 @@ ROWS = "rows"
 
 _MANIFESTS = "manifests"
 _DATA = "data"
-_ROUTE = "table"
 
 
 class Store:
@@ -37,7 +36,12 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, StructType | str]) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schemas = dict(schemas)
+        self.schemas = {table: _as_ddl(schema) for table, schema in schemas.items()}
+
+    def create(self) -> None:
+        """Publish the tables, empty and with their declared schemas, unless the store exists."""
+        if not self._manifest()["number"]:
+            self._publish(Revision(self, {}, {}), number=1)
 
     def read(self, table: str = ROWS, *alike: str) -> DataFrame:
         """A table as published now, together with any others of the same schema.
@@ -47,6 +51,10 @@ class Store:
         folders = self._manifest()["folders"]
         return self.scan(table, [folder for name in (table, *alike) for folder in folders.get(name, [])])
 
+    def folders(self, table: str = ROWS) -> list[str]:
+        """The full paths of a table's published folders, for readers other than this library."""
+        return [self.folder.child(name) for name in self._manifest()["folders"].get(table, [])]
+
     def facts(self) -> dict[str, Any]:
         """What the published revision recorded about itself."""
         return self._manifest()["facts"]
@@ -61,9 +69,7 @@ class Store:
         except BaseException:
             revision.discard()
             raise
-        number = manifest["number"] + 1
-        text = json.dumps({"number": number, "folders": revision.folders, "facts": revision.facts}, indent=1)
-        self.folder.create_text(f"{_MANIFESTS}/{number:08d}.json", text, via=f"_{uuid.uuid4().hex}.json")
+        self._publish(revision, manifest["number"] + 1)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the published tables no longer use, for a retention job to expire."""
@@ -82,6 +88,11 @@ class Store:
             return {"number": 0, "folders": {}, "facts": {}}
         return json.loads(self.folder.read_text(f"{_MANIFESTS}/{name}"))
 
+    def _publish(self, revision: Revision, number: int) -> None:
+        manifest = {"number": number, "schemas": self.schemas, "folders": revision.folders, "facts": revision.facts}
+        text = json.dumps(manifest, indent=1)
+        self.folder.create_text(f"{_MANIFESTS}/{number:08d}.json", text, via=f"_{uuid.uuid4().hex}.json")
+
 
 class Revision:
     """The next state of a store. `facts` holds small JSON values that are published with the rows."""
@@ -113,14 +124,14 @@ class Revision:
         self.clear(table)
         return self.append(rows, table)
 
-    def route(self, rows: DataFrame, table_of_row: Column) -> None:
-        """Add each row to the table that `table_of_row` names, computing the rows only once."""
-        name = self._new_folder()
-        rows.withColumn(_ROUTE, table_of_row).write.partitionBy(_ROUTE).parquet(self._store.folder.child(name))
-        for table, folders in self.folders.items():
-            partition = f"{name}/{_ROUTE}={table}"
+    def split(self, rows: DataFrame, condition: Column, into: str, otherwise: str) -> None:
+        """Add the rows that meet `condition` to one table and the rest to another, computing them only once."""
+        name, flag = self._new_folder(), f"in_{into}"
+        flagged = rows.withColumn(flag, condition.eqNullSafe(True))
+        flagged.write.partitionBy(flag).parquet(self._store.folder.child(name))
+        for table, partition in ((into, f"{name}/{flag}=true"), (otherwise, f"{name}/{flag}=false")):
             if self._store.folder.exists(partition):
-                folders.append(partition)
+                self.folders[table].append(partition)
 
     def added(self, table: str = ROWS) -> DataFrame:
         """The rows that this revision has added to a table."""
@@ -141,3 +152,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the single table stored at `path` with `rows`, and return it as stored."""
     with Store(rows.sparkSession, path, {ROWS: rows.schema}).revise() as revision:
         return revision.replace(rows)
+
+
+def _as_ddl(schema: StructType | str) -> str:
+    if isinstance(schema, str):
+        return " ".join(schema.split())
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

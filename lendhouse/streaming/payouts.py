@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhouse.functions.conditions import has_status
+from lendhouse.functions.dates import epoch_micros, micros
 from lendhouse.model.statuses import APPROVED
-from lendhouse.operators.joins import lookup
+from lendhouse.operators.joins import lookup, narrowed_to
 from lendhouse.sources.store import Revision, Store
 from lendhouse.streaming.job import StreamJob
 
@@ -47,9 +48,10 @@ class Payouts(StreamJob):
 
     def apply(self, delivery: DataFrame, revision: Revision) -> None:
         earlier_loans = revision.read(LOANS)
-        revision.route(delivery, F.when(F.isnull("loanid"), APPROVALS).otherwise(LOANS))
-        of_new_loans = self._match(revision.added(LOANS), revision.read(APPROVALS))
-        of_new_approvals = self._match(earlier_loans, revision.added(APPROVALS))
+        revision.split(delivery, F.isnull("loanid"), into=APPROVALS, otherwise=LOANS)
+        new_loans, new_approvals = revision.added(LOANS), revision.added(APPROVALS)
+        of_new_loans = self._match(new_loans, narrowed_to(revision.read(APPROVALS), new_loans, "applicationid"))
+        of_new_approvals = self._match(narrowed_to(earlier_loans, new_approvals, "applicationid"), new_approvals)
         revision.append(of_new_loans.unionByName(of_new_approvals), MATCHES)
 
     def unpaid(self) -> DataFrame:
@@ -61,6 +63,6 @@ class Payouts(StreamJob):
         return self.store.read(MATCHES).unionByName(self.unpaid(), allowMissingColumns=True)
 
     def _match(self, loans: DataFrame, approvals: DataFrame) -> DataFrame:
-        applied = F.col("applicationdate")
-        in_time = F.col("startdate").between(applied, applied + F.expr(f"INTERVAL {self.window.total_seconds()} SECONDS"))
+        wait = epoch_micros("startdate") - epoch_micros("applicationdate")
+        in_time = wait.between(0, micros(self.window))
         return lookup(loans, approvals, "applicationid", "inner", where=in_time)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendhouse.model.spec import LOAD_DTTM
+from lendhouse.operators.joins import narrowed_to
+from lendhouse.operators.skew import thin_repeats
 from lendhouse.sources.store import Revision, Store
 from lendhouse.streaming.job import StreamJob
 
@@ -28,8 +30,8 @@ class StatusChanges(StreamJob):
         super().__init__(Store(spark, path, {EVENTS: _SCHEMA, FIRST_SIGHTINGS: _SCHEMA}))
 
     def apply(self, delivery: DataFrame, revision: Revision) -> None:
-        arrivals = delivery.selectExpr("applicationid", LOAD_DTTM, "status AS to_status").distinct()
-        known = revision.read(EVENTS, FIRST_SIGHTINGS).join(arrivals, "applicationid", "left_semi")
+        arrivals = thin_repeats(delivery.selectExpr("applicationid", LOAD_DTTM, "status AS to_status"), "applicationid")
+        known = narrowed_to(revision.read(EVENTS, FIRST_SIGHTINGS), arrivals, "applicationid")
         # A late repeat of a stored row has its load time, and must come after it.
         in_order = Window.partitionBy("applicationid").orderBy(LOAD_DTTM, F.asc_nulls_last("change_number"))
         changes = (
@@ -47,7 +49,7 @@ class StatusChanges(StreamJob):
             )
         )
         new = changes.where("is_new").drop("is_new").withColumnRenamed("number", "change_number")
-        revision.route(new, F.when(F.col("change_number") > 0, EVENTS).otherwise(FIRST_SIGHTINGS))
+        revision.split(new, F.col("change_number") > 0, into=EVENTS, otherwise=FIRST_SIGHTINGS)
 
     def result(self) -> DataFrame:
         return self.store.read(EVENTS)

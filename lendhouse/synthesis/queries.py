@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from lendhouse.defaults import LOAD_TIME
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, LOAN_PRODUCTS, LOANS, TABLES
 from lendhouse.session import run_together
 from lendhouse.sources.scratch import output_folder
-from lendhouse.sources.source import FolderSource, read_tables
+from lendhouse.sources.source import FolderSource, Overlay, read_tables
 from lendhouse.synthesis.generation import Sizes, grow_source
 from lendhouse.synthesis.register import ClientRegister, candidates_in
 from lendhouse.synthesis.rows import RowMaker
@@ -44,11 +45,21 @@ def top_up_unique_clients(
 
 
 def build_source(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0, now: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    growth: float = 0.25,
+    seed: int = 0,
+    now: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Make a stand-in for the source with tables of the same sizes and none of its data, and return its ledger."""
-    source, stand_in = FolderSource(spark, data_dir), FolderSource(spark, output_folder(spark, output_dir, "source"))
+    """Grow all seven tables by the share `growth`, and return the ledger rows that report it.
+
+    The new rows continue the folder's keys, avoid its emails and type names, and refer to its rows as
+    well as to each other. They are written to `output_dir`; the data folder stays as it is.
+    """
+    source, additions = FolderSource(spark, data_dir), FolderSource(spark, output_folder(spark, output_dir, "source"))
     sized = [table for table in TABLES if table is not LOANS]
     counts = run_together(spark, *(source.read(table).count for table in sized))
-    grow_source(stand_in, Sizes(**{table.name: count for table, count in zip(sized, counts)}), seed, now)
-    return stand_in.ledger()
+    sizes = Sizes(**{table.name: math.ceil(growth * count) for table, count in zip(sized, counts)})
+    grow_source(Overlay(source, additions), sizes, seed, now)
+    return additions.ledger()

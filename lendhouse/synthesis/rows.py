@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -42,7 +43,9 @@ MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 # Belarusian mobile numbers: the country code with an operator's code, then seven digits.
 PHONE_PREFIXES = ("+37529", "+37533", "+37544")
 
-ATTEMPTS_PER_CLIENT = 3
+# Drawn emails are rarely taken, so a few spare attempts per hundred clients make up for those that are.
+SPARE_ATTEMPTS = 0.03
+
 ROWS_PER_TASK = 2_000_000
 
 
@@ -71,7 +74,7 @@ class RowMaker:
 
     def clients(self, existing: DataFrame, count: int, jobs: DataFrame, scores: DataFrame) -> TopUp:
         """Clients aged 18 to 70 who registered in this decade, with emails not yet in use."""
-        attempts, draw = self._next_keys(CLIENTS, existing, ATTEMPTS_PER_CLIENT * count)
+        attempts, draw = self._next_keys(CLIENTS, existing, math.ceil((1 + SPARE_ATTEMPTS) * count))
         mailbox = F.lower(F.hex(draw.integer(f"mailbox of {self.now}", 0, 2**48)))
         email = F.concat(F.lit("client."), mailbox, F.lit("@"), draw.choice("domain", MAIL_DOMAINS))
         candidates = attempts.select(F.col(CLIENTS.key).alias("attempt"), email.alias("email"))

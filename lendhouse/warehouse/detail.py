@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from lendhouse.errors import BatchRefused
 from lendhouse.functions.dates import instant
-from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, VALID_TO, Table
+from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, Table
+from lendhouse.operators import merges
 from lendhouse.operators.batches import Batches
-from lendhouse.operators.versions import IS_CHANGE, PREVIOUS_START, fold_versions, in_force_at, is_open, trace_changes
+from lendhouse.operators.merges import FIRST_LOAD, IS_CONFLICT, IS_INSERT, IS_REPEAT, LAST_LOAD
+from lendhouse.operators.versions import FOLDED_VERSIONS, IS_CHANGE, PREVIOUS, fold_versions, in_force_at, is_open
+from lendhouse.sources.scratch import materialize
 from lendhouse.sources.store import ROWS, Revision, Store
 
+logger = logging.getLogger(__name__)
+
 # A backlog is merged this many batches at a time, since each adds two counters to the pass.
 BATCHES_PER_PASS = 32
 
 OPEN = "open"
 CLOSED = "closed"
-FIRST_LOAD = "first_load_dttm"
-LAST_LOAD = "last_load_dttm"
-
-_IS_INSERT = "_is_insert"
-_IS_CONFLICT = "_is_conflict"
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,11 @@ class MergeCount:
 
 
 class DetailTable(ABC):
-    """A table into which batches are merged oldest first.
+    """A stored table into which each batch is merged, oldest first.
 
-    Several batches are merged in one pass over the stored rows, with the same result as one by one. A
-    merge is published whole or not at all, and refuses differing rows for one key and load time.
+    A backlog of batches shares one pass over the stored rows, and gives the same table and the same
+    counts per batch as one call for each. A merge is published whole or not at all, and refuses rows
+    without a key and differing rows for one key and load time.
     """
 
     def __init__(self, store: Store, table: Table) -> None:
@@ -64,48 +66,56 @@ class DetailTable(ABC):
         """The load times of all merged batches, in ascending order."""
         return _loads(self.store.facts())
 
-    def row_count(self) -> int:
-        return self.store.facts().get("rows", 0)
+    def pending(self, batches: Batches) -> Batches:
+        """Those of the batches that have not been merged yet."""
+        return batches.without(self.merged_loads())
 
     def merge(self, batches: Batches) -> list[MergeCount]:
         """Merge the batches, publish the result and report on each batch."""
         if not batches.load_times:
             return []
         with self.store.revise() as revision:
-            return self.merge_into(revision, batches)
+            counts = self.merge_into(revision, batches)
+        for count in counts:
+            logger.info("Merged into %s: %s", self.table.name, count)
+        return counts
 
     def merge_into(self, revision: Revision, batches: Batches) -> list[MergeCount]:
         """Merge the batches into a revision that the caller publishes."""
         return [count for run in batches.in_order(BATCHES_PER_PASS) for count in self._merge_pass(revision, run)]
 
     @abstractmethod
-    def _compare(self, revision: Revision, batches: Batches) -> DataFrame:
-        """The batch rows, marked as inserts or conflicts, and any stored rows to rewrite, without a load time."""
+    def _mark(self, revision: Revision, batches: Batches) -> DataFrame:
+        """What the merge does to each row; see `lendhouse.operators.merges`."""
 
     @abstractmethod
-    def _write(self, revision: Revision, compared: DataFrame) -> None:
-        """Store the outcome of `_compare`."""
+    def _write(self, revision: Revision, marked: DataFrame) -> None:
+        """Store the outcome of `_mark`."""
 
     def _merge_pass(self, revision: Revision, batches: Batches) -> list[MergeCount]:
-        counters = [f"count_if({_IS_CONFLICT} OR {self.table.key} IS NULL) AS conflicts"]
+        counters = [f"count_if({IS_CONFLICT} OR {self.table.key} IS NULL) AS conflicts"]
         for n, load_time in enumerate(batches.load_times):
             in_batch = f"{LOAD_DTTM} = TIMESTAMP_NTZ '{load_time}'"
-            counters += [f"count_if({in_batch}) AS read{n}", f"count_if({in_batch} AND {_IS_INSERT}) AS inserted{n}"]
+            counters.append(f"count_if({in_batch} AND NOT {IS_REPEAT}) AS extracted{n}")
+            counters.append(f"count_if({in_batch} AND {IS_INSERT}) AS inserted{n}")
         observation = Observation()
-        self._write(revision, self._compare(revision, batches).observe(observation, *map(F.expr, counters)))
+        self._write(revision, self._mark(revision, batches).observe(observation, *map(F.expr, counters)))
         seen = observation.get
-        if seen["conflicts"]:
-            raise BatchRefused(
-                f"{seen['conflicts']} rows for {self.table.name} lack a key or differ from what "
-                "the same key had at the same load time"
-            )
+        self._refuse(seen["conflicts"])
         counts = []
         for n, load_time in enumerate(batches.load_times):
             revision.facts["rows"] = revision.facts.get("rows", 0) + seen[f"inserted{n}"]
-            counts.append(MergeCount(load_time, seen[f"read{n}"], seen[f"inserted{n}"], revision.facts["rows"]))
+            counts.append(MergeCount(load_time, seen[f"extracted{n}"], seen[f"inserted{n}"], revision.facts["rows"]))
         _note_loads(revision, batches.load_times)
         return counts
 
+    def _refuse(self, conflicts: int) -> None:
+        if conflicts:
+            raise BatchRefused(
+                f"{conflicts} rows for {self.table.name} lack a key or differ from what "
+                "the same key had at the same load time"
+            )
+
 
 class InsertOnlyTable(DetailTable):
     """Keeps each key's first row. A merge reads only the stored keys and writes only the new rows.
@@ -127,25 +137,11 @@ class InsertOnlyTable(DetailTable):
         """All stored rows, each with the load time of the batch that brought it."""
         return self.store.read()
 
-    def _compare(self, revision: Revision, batches: Batches) -> DataFrame:
-        key = self.table.key
-        if batches.unique_keys:
-            previous_load = F.lit(None).cast("timestamp_ntz")
-        else:
-            previous_load = F.lag(LOAD_DTTM).over(Window.partitionBy(key).orderBy(LOAD_DTTM))
-        stored_keys = revision.read().select(key, F.lit(True).alias("_stored"))
-        return (
-            batches.rows.withColumn("_previous_load", previous_load)
-            .join(stored_keys, key, "left")
-            .selectExpr(
-                *self.table.stage_schema.names,
-                f"_previous_load IS NULL AND _stored IS NULL AS {_IS_INSERT}",
-                f"_previous_load = {LOAD_DTTM} AS {_IS_CONFLICT}",
-            )
-        )
+    def _mark(self, revision: Revision, batches: Batches) -> DataFrame:
+        return merges.mark_new_keys(revision.read(), batches, self.table)
 
-    def _write(self, revision: Revision, compared: DataFrame) -> None:
-        new_rows = compared.where(_IS_INSERT).drop(_IS_INSERT, _IS_CONFLICT)
+    def _write(self, revision: Revision, marked: DataFrame) -> None:
+        new_rows = marked.where(IS_INSERT).select(*self.table.stage_schema.names)
         revision.append(new_rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else new_rows)
 
 
@@ -153,7 +149,7 @@ class VersionedTable(DetailTable):
     """Keeps every state of each key: a differing row closes the open version and opens another.
 
     Closed versions never change, so they are only appended to. A merge reads and rewrites just the open
-    ones, and costs the same however long the history is.
+    ones, and costs the same however long the history is. Batches older than the last are refused.
 
     With `keep_unchanged`, every row opens a version but still closes only those that differ from it.
     That is how some older warehouses were loaded: an unchanged key gains an open version per load.
@@ -185,59 +181,49 @@ class VersionedTable(DetailTable):
             needed = {missed, *(load_time for load_time in _loads(revision.facts) if load_time > missed)}
             if lacking := sorted(needed - set(archive.load_times)):
                 raise BatchRefused(f"Repairing {self.table.name} needs the batch of {lacking[0]}")
-            affected = archive.only([missed]).rows.select(key)
+            affected = materialize(archive.only([missed]).rows.select(key).distinct())
             history = revision.read(OPEN, CLOSED)
             before = history.where(F.col(VALID_FROM) < instant(missed)).join(affected, key, "left_semi")
-            replayed = self._trace(before, archive.only(needed).rows.join(affected, key, "left_semi"))
-            if not replayed.where(_IS_CONFLICT).isEmpty():
-                raise BatchRefused(f"The archive of {self.table.name} has differing rows for one key and load time")
-            self._replace_all(revision, history.join(affected, key, "left_anti").unionByName(self._kept(replayed)))
+            redone = archive.only(needed).thinned(key).join(affected, key, "left_semi")
+
+            observation = Observation()
+            marked = merges.mark_new_versions(before, redone, self.table, self.keep_unchanged)
+            marked = marked.observe(observation, F.count_if(IS_CONFLICT).alias("conflicts"))
+            untouched = history.join(affected, key, "left_anti")
+            self._replace_all(revision, untouched.unionByName(merges.kept_versions(marked, self.table)))
+            self._refuse(observation.get["conflicts"])
             _note_loads(revision, [missed])
 
     def compact(self) -> DataFrame:
-        """Fold consecutive equal versions into one, and return the folded history with `folded_versions`."""
+        """Fold consecutive equal versions into one, and return the stored history with FOLDED_VERSIONS."""
         with self.store.revise() as revision:
-            folded = fold_versions(revision.read(OPEN, CLOSED), self.table.key, self.table.attributes)
-            self._replace_all(revision, folded.drop("folded_versions"))
-        return folded
+            history = revision.read(OPEN, CLOSED)
+            self._replace_all(revision, fold_versions(history, self.table.key, self.table.attributes))
+        as_written = dict.fromkeys((OPEN, CLOSED), self.table.history_schema.add(FOLDED_VERSIONS, LongType()))
+        return Store(self.store.spark, self.store.folder.path, as_written).read(OPEN, CLOSED)
 
-    def _compare(self, revision: Revision, batches: Batches) -> DataFrame:
+    def _mark(self, revision: Revision, batches: Batches) -> DataFrame:
         last_merged = max(_loads(revision.facts), default=datetime.min)
         if batches.load_times[0] < last_merged:
             raise BatchRefused(
                 f"The batch of {batches.load_times[0]} is older than the last one in {self.table.name}, {last_merged}"
             )
-        compared = self._trace(revision.read(OPEN), batches.rows)
+        stage_rows = batches.thinned(self.table.key)
+        marked = merges.mark_new_versions(revision.read(OPEN), stage_rows, self.table, self.keep_unchanged)
         if batches.complete and batches.load_times[0] == last_merged:
             # A batch that was merged whole cannot close another version when it is replayed.
-            closes = (F.col(LOAD_DTTM) == instant(last_merged)) & F.col(IS_CHANGE) & F.isnotnull(PREVIOUS_START)
-            return compared.withColumn(_IS_CONFLICT, F.col(_IS_CONFLICT) | closes)
-        return compared
+            is_replayed = F.col(LOAD_DTTM) == instant(last_merged)
+            closes = is_replayed & F.col(IS_CHANGE) & F.isnotnull(f"{PREVIOUS}.{VALID_FROM}")
+            return marked.withColumn(IS_CONFLICT, F.col(IS_CONFLICT) | closes)
+        return marked
 
-    def _write(self, revision: Revision, compared: DataFrame) -> None:
+    def _write(self, revision: Revision, marked: DataFrame) -> None:
         revision.clear(OPEN)
-        self._add(revision, self._kept(compared))
-
-    def _trace(self, versions: DataFrame, stage_rows: DataFrame) -> DataFrame:
-        states = versions.drop(VALID_TO).unionByName(
-            stage_rows.withColumn(VALID_FROM, F.col(LOAD_DTTM)), allowMissingColumns=True
-        )
-        repeats_start = f"{PREVIOUS_START} <=> {VALID_FROM}"
-        return trace_changes(states, self.table.key, self.table.attributes, then_by=[LOAD_DTTM]).selectExpr(
-            "*",
-            f"NOT {repeats_start} AND ({IS_CHANGE} OR {self.keep_unchanged}) AS {_IS_INSERT}",
-            f"{repeats_start} AND {IS_CHANGE} AS {_IS_CONFLICT}",
-        )
-
-    def _kept(self, traced: DataFrame) -> DataFrame:
-        return traced.where(f"{LOAD_DTTM} IS NULL OR {_IS_INSERT}").select(*self.table.history_schema.names)
-
-    def _add(self, revision: Revision, versions: DataFrame) -> None:
-        revision.route(versions, F.when(is_open(), OPEN).otherwise(CLOSED))
+        revision.split(merges.kept_versions(marked, self.table), is_open(), into=OPEN, otherwise=CLOSED)
 
     def _replace_all(self, revision: Revision, versions: DataFrame) -> None:
         revision.clear(OPEN, CLOSED)
-        self._add(revision, versions)
+        revision.split(versions, is_open(), into=OPEN, otherwise=CLOSED)
         revision.facts["rows"] = revision.read(OPEN, CLOSED).count()
 
 
@@ -252,17 +238,10 @@ class LatestStateTable:
     def read(self) -> DataFrame:
         return self.store.read()
 
-    def merge(self, batches: Batches) -> None:
-        """Insert new keys, and replace stored rows whole with later ones."""
-        incoming = batches.rows.withColumnRenamed(LOAD_DTTM, LAST_LOAD).withColumn(FIRST_LOAD, F.col(LAST_LOAD))
-        latest = (F.expr(f"max_by({name}, {LAST_LOAD}) AS {name}") for name in self.table.attributes)
+    def merge(self, stage_rows: DataFrame) -> None:
+        """Take in one or more batches: insert new keys, and replace stored rows whole with later ones."""
         with self.store.revise() as revision:
-            revision.replace(
-                revision.read()
-                .unionByName(incoming)
-                .groupBy(self.table.key)
-                .agg(*latest, F.min(FIRST_LOAD).alias(FIRST_LOAD), F.max(LAST_LOAD).alias(LAST_LOAD))
-            )
+            revision.replace(merges.latest_states(revision.read(), stage_rows, self.table))
 
 
 def _loads(facts: Mapping[str, Any]) -> list[datetime]:

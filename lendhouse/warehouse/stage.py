@@ -53,7 +53,7 @@ class ValidatedTable:
 
     def add(self, revision: Revision, checked: DataFrame) -> None:
         """Add rows that carry a reject reason to an open revision."""
-        revision.route(checked, F.when(is_valid(), ROWS).otherwise(QUARANTINE))
+        revision.split(checked, ~is_valid(), into=QUARANTINE, otherwise=ROWS)
 
 
 @dataclass(frozen=True)
