@@ -23,7 +23,7 @@ def identity_groups(clients: DataFrame) -> DataFrame:
     """Each client's group: everyone connected to them by a chain of shared contacts, named by its lowest key."""
     roots = connected_groups(_contacts(clients)).toDF("clientid", "root")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = clients.join(roots, "clientid", "left").select("clientid", F.coalesce("root", "clientid").alias("group_id"))
+    grouped = clients.join(roots, "clientid", "left").selectExpr("clientid", "coalesce(root, clientid) AS group_id")
     return lookup(grouped, sizes, "group_id", keys_like=roots.toDF("clientid", "group_id")).fillna(1, ["group_size"])
 
 

@@ -76,9 +76,8 @@ def in_force_monthly(loans: DataFrame, applications: DataFrame) -> DataFrame:
     Loans are counted per such span before the spans are expanded to months, so no loan is ever copied.
     Borrowers are counted the same way, after trimming each one's spans so that they don't overlap.
     """
-    termed = loans.where(_HAS_A_TERM).select(
-        "loanid", "applicationid", "amount", month_number("startdate").alias("since"), month_number("enddate").alias("until")
-    )
+    span = {"since": month_number("startdate"), "until": month_number("enddate")}
+    termed = loans.where(_HAS_A_TERM).withColumns(span)
     loan_spans = termed.groupBy("since", "until").agg(F.count("*").alias("loans"), F.sum("amount").alias("amount"))
 
     earlier = Window.partitionBy("clientid").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
@@ -155,7 +154,8 @@ def concentration(loans: DataFrame, applications: DataFrame) -> DataFrame:
         ["largest_first", "clientid"],
         {"exposure_rank": F.lit(1), "cumulative_exposure": F.col("exposure")},
     )
-    share = F.try_divide(F.col("cumulative_exposure").cast("double"), F.lit(float(ranked.totals["cumulative_exposure"])))
+    book = float(ranked.totals["cumulative_exposure"])
+    share = F.try_divide(F.col("cumulative_exposure").cast("double"), F.lit(book))
     return (
         ranked.rows.drop("largest_first")
         .withColumn("cumulative_exposure", money_total("cumulative_exposure"))

@@ -40,7 +40,9 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.trend(*read_tables(spark, data_dir, APPLICATIONS, LOAN_PRODUCTS, LOAN_TYPES))
 
 
-def processing_time_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def processing_time_percentiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Exact percentiles of the decision time per month and status, which the mart's mean hides."""
     return demand.processing_percentiles(*read_tables(spark, data_dir, APPLICATIONS), percents)
 

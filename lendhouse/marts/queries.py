@@ -25,6 +25,7 @@ from lendhouse.model.tables import (
     LOANS,
 )
 from lendhouse.operators.batches import known_at
+from lendhouse.plans.merging import archived_batches, merge_pending
 from lendhouse.plans.refreshing import replace_marts
 from lendhouse.sources.source import FolderSource
 from lendhouse.sources.store import publish
@@ -59,6 +60,22 @@ def dm_clients_monthly(
     return _stored(CLIENTS_MART, mart, warehouse_dir)
 
 
+def clients_monthly_insert_all(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Replace the clients mart as a warehouse builds it that opens a version for every loaded row.
+
+    Its mean number of applications per client grows with every load. This gives the figures to reconcile
+    with during a migration; all other columns equal those of `dm_clients_monthly`.
+    """
+    source, warehouse = FolderSource(spark, data_dir), Warehouse.at(spark, warehouse_dir, keep_unchanged=True)
+    merge_pending(warehouse, archived_batches(source, (JOB_CATEGORIES, CLIENTS)))
+    clients, jobs = (warehouse.detail(table).current(as_of) for table in (CLIENTS, JOB_CATEGORIES))
+    overlapping_profiles = profiles(clients, jobs, source.read(CREDIT_SCORES), as_of)
+    mart = clients_monthly(overlapping_profiles, source.read(APPLICATIONS), overlapping=True)
+    return _stored(CLIENTS_MART, mart, warehouse.path)
+
+
 def client_profile(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Each current client's name, age, job, score and lifetime number of applications."""
     source = FolderSource(spark, data_dir)

@@ -35,9 +35,10 @@ def lookup(
     if where is not None:
         matches &= where
     if not (is_small(parents) or is_small(rows)):
-        hot = hot_keys(rows if keys_like is None else keys_like, key)
-        # An earlier outer join may have left many keys null, which `keys_like` does not show.
-        if hot or (keys_like is not None and how == "left"):
+        sampled = rows if keys_like is None else keys_like
+        hot = hot_keys(sampled, key)
+        # An earlier outer join may have left many keys null, which another table does not show.
+        if hot or (sampled is not rows and how == "left"):
             rows, parents = _salted(rows, parents, key, hot)
             matches &= F.col(_SALT) == F.col(_PARENT_SALT)
     return rows.join(parents, matches, how).drop(_PARENT_KEY, _PARENT_SALT, _SALT)

@@ -25,7 +25,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         f"char_length(coalesce({', '.join([*texts, 'NULL'])})) AS length",
     )
     # A value without rows for each column, so that an empty table is profiled too.
-    placeholders = rows.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("_rows"))
+    placeholders = rows.sparkSession.tvf.explode(F.lit(names)).selectExpr("col AS column_name", "0 AS _rows")
     is_text = F.col("column_name").isin(texts)
     return (
         values.unionByName(placeholders, allowMissingColumns=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from lendhouse.errors import LoadError
 from lendhouse.model.tables import TABLES
 from lendhouse.plans.merging import merge_all, merge_pending, staged_batches
 from lendhouse.plans.refreshing import rebuild_marts
@@ -19,6 +18,7 @@ def run_night(source: Source, warehouse: Warehouse, load_time: datetime) -> None
     A layer starts only when the one before has succeeded for all seven tables. Running the same night
     again changes no table but the audit log.
     """
+    warehouse.create_tables()
     load_stage(source, warehouse, load_time)
     merge_all(warehouse, staged_batches(warehouse, load_time))
     rebuild_marts(warehouse, as_of=load_time)
@@ -30,11 +30,9 @@ def resume_night(source: Source, warehouse: Warehouse) -> datetime:
     The load time and the work left are read from the warehouse. Tables that the stopped run staged or
     merged are not done again, but the ledger is checked anew.
     """
-    staged_at = {table: warehouse.stage(table).load_time() for table in TABLES}
-    load_time = max(filter(None, [warehouse.audit.last_stage_load(), *staged_at.values()]), default=None)
-    if load_time is None:
-        raise LoadError(f"No night has been started in {warehouse.path}")
-    load_stage(source, warehouse, load_time, [table for table in TABLES if staged_at[table] != load_time])
+    load_time = warehouse.last_load_time()
+    unstaged = [table for table in TABLES if warehouse.stage(table).load_time() != load_time]
+    load_stage(source, warehouse, load_time, unstaged)
     merge_pending(warehouse, staged_batches(warehouse, load_time))
     rebuild_marts(warehouse, as_of=load_time)
     return load_time

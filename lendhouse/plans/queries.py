@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from lendhouse.defaults import LOAD_TIME, REPORT_TIME
 from lendhouse.errors import SourceNotReady, StageFailed
-from lendhouse.functions.exact import money_total
 from lendhouse.marts.monthly import application_volume
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART
 from lendhouse.model.spec import Table
@@ -40,13 +39,19 @@ def source_to_stage(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the seven source tables into stage, and return the audit row of each table that was attempted."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    earlier = warehouse.audit.last_id()
-    try:
-        load_stage(FolderSource(spark, data_dir), warehouse, load_time)
-    except (SourceNotReady, StageFailed) as error:
-        _report_refusal(error)
-    return warehouse.audit.read(after=earlier).select("source_table", "num_rows_extracted", "num_rows_loaded", "status")
+    return _staged_and_audited(FolderSource(spark, data_dir), Warehouse.at(spark, warehouse_dir), load_time)
+
+
+def stage_with_renumbered_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load stage as a warehouse with identity columns does, and return the audit rows to reconcile with one.
+
+    Every table is numbered from 1, while children keep the source's references. Wherever the source's
+    keys have gaps, that rejects children which `source_to_stage` keeps, or gives them another parent.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir, renumber=True)
+    return _staged_and_audited(FolderSource(spark, data_dir), warehouse, load_time)
 
 
 def stage_to_dds(
@@ -122,7 +127,8 @@ def stage_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the applications in key order: all from 1, and those never staged onward from the last staged key."""
     source = FolderSource(spark, data_dir)
     staged = source.archive(APPLICATIONS).select("applicationid", F.lit(True).alias("staged"))
-    keys = materialize(source.read(APPLICATIONS).select("applicationid").join(staged.distinct(), "applicationid", "left"))
+    present = source.read(APPLICATIONS).select("applicationid")
+    keys = materialize(present.join(staged.distinct(), "applicationid", "left"))
     is_new = F.isnull("staged")
     numbered = running_totals(keys, ["applicationid"], {"stage_id": F.lit(1), "position": is_new.cast("int")}).rows
     appended_id = F.when(is_new, F.col("position") + last_key(staged, "applicationid"))
@@ -149,6 +155,15 @@ def load_status_ledger(
     return ledger.read()
 
 
+def _staged_and_audited(source: FolderSource, warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    earlier = warehouse.audit.last_id()
+    try:
+        load_stage(source, warehouse, load_time)
+    except (SourceNotReady, StageFailed) as error:
+        _report_refusal(error)
+    return warehouse.audit.read(after=earlier).select("source_table", "num_rows_extracted", "num_rows_loaded", "status")
+
+
 def _all_batches(source: FolderSource, archived: tuple[Table, ...], load_time: datetime) -> dict[Table, Batches]:
     snapshots = {
         table: Batches.of_snapshot(source.read(table), load_time, table.source_name)
@@ -160,12 +175,9 @@ def _all_batches(source: FolderSource, archived: tuple[Table, ...], load_time: d
 
 def _lending_headlines(warehouse: Warehouse) -> DataFrame:
     marts = warehouse.marts
-    return (
-        marts.read(APPLICATIONS_MART)
-        .join(marts.read(LOANS_MART), "month", "left")
-        .select(*_APPLICATION_HEADLINES, "loans_issued", money_total("total_amount_issued").alias("total_amount_issued"))
-        .fillna(0, ["loans_issued"])
-    )
+    lending = ["loans_issued", "total_amount_issued"]
+    joined = marts.read(APPLICATIONS_MART).join(marts.read(LOANS_MART), "month", "left")
+    return joined.select(*_APPLICATION_HEADLINES, *lending).fillna(0, lending)
 
 
 def _report_refusal(error: SourceNotReady | StageFailed) -> None:

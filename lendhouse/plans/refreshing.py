@@ -13,10 +13,11 @@ from lendhouse.functions.conditions import any_of
 from lendhouse.functions.dates import instant
 from lendhouse.marts.clients import clients_monthly, profiles
 from lendhouse.marts.monthly import applications_monthly, loans_monthly, with_month
-from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART
+from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART, MART_SCHEMAS
 from lendhouse.model.spec import LOAD_DTTM
 from lendhouse.model.tables import TABLES
 from lendhouse.session import run_together
+from lendhouse.sources.jdbc import JdbcSource
 from lendhouse.sources.store import ROWS, Store
 from lendhouse.warehouse.detail import InsertOnlyTable
 from lendhouse.warehouse.layout import Warehouse
@@ -43,6 +44,12 @@ def replace_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> None:
         run_together(warehouse.spark, *writes)
 
 
+def export_marts(warehouse: Warehouse, database: JdbcSource) -> None:
+    """Replace the tables of the same names in a database, where dashboard tools can reach them."""
+    for name in MART_SCHEMAS:
+        database.replace(name, warehouse.marts.read(name))
+
+
 def refresh_touched_months(
     mart: Store, applications: InsertOnlyTable, build: Callable[[DataFrame], DataFrame], name: str = ROWS
 ) -> dict[datetime, int]:

@@ -33,10 +33,9 @@ def reject_summary(read: Reader) -> DataFrame:
         .agg(F.array_join(first["row_id"], ",").alias("first_keys"), F.array_join(first["note"], "\n").alias("notes"))
     )
     counts = rejects.groupBy("source_table").agg(F.count("*").alias("rejected_rows"))
-    names = F.explode(F.lit([table.source_name for table in TABLES]))
     return (
-        rejects.sparkSession.range(1)
-        .select(names.alias("source_table"))
+        rejects.sparkSession.tvf.explode(F.lit([table.source_name for table in TABLES]))
+        .toDF("source_table")
         .join(counts, "source_table", "left")
         .join(described, "source_table", "left")
         .fillna(0, ["rejected_rows"])

@@ -7,9 +7,14 @@ WITH records (source_table, row_id, record) AS (
     UNION ALL SELECT 'applications', applicationid, to_json(t) FROM applications t
     UNION ALL SELECT 'loans', loanid, to_json(t) FROM loans t
 ),
-cells AS (SELECT *, unnest(json_keys(record)) AS column_name FROM records)
-SELECT source_table, column_name, count(*) FILTER ((record ->> column_name) IS NULL) AS null_rows,
+required AS (
+    SELECT table_name AS source_table, column_name
+    FROM information_schema.columns
+    WHERE column_name <> 'phone' AND table_name IN (
+        'loan_types', 'credit_scores', 'job_categories', 'bank_clients', 'loan_products', 'applications', 'loans'
+    )
+)
+SELECT source_table, column_name, count(record) FILTER ((record ->> column_name) IS NULL) AS null_rows,
     min(row_id) FILTER ((record ->> column_name) IS NULL) AS first_key, null_rows = 0 AS passed
-FROM cells
-WHERE column_name <> 'phone'
+FROM required LEFT JOIN records USING (source_table)
 GROUP BY source_table, column_name

@@ -6,14 +6,15 @@ WITH cells AS (
     UNION ALL SELECT 'loans', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM loans) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
-counted AS (
-    SELECT *, column_name IN ('fullname', 'email', 'phone', 'status') AS is_text,
-        count(value) OVER (PARTITION BY source_table, column_name, value) AS holders
-    FROM cells
+counted AS (SELECT *, count(value) OVER (PARTITION BY source_table, column_name, value) AS holders FROM cells),
+declared AS (
+    SELECT table_name AS source_table, column_name, data_type = 'VARCHAR' AS is_text
+    FROM information_schema.columns
+    WHERE table_name IN ('bank_clients', 'applications', 'loans')
 )
-SELECT source_table, column_name, count(*) AS row_count, count(*) - count(value) AS null_rows,
-    count(DISTINCT value) AS distinct_values, max(holders) AS top_value_rows,
+SELECT source_table, column_name, count(holders) AS row_count, count(holders) - count(value) AS null_rows,
+    count(DISTINCT value) AS distinct_values, coalesce(max(holders), 0) AS top_value_rows,
     CASE WHEN is_text THEN count(*) FILTER (value = '') END AS empty_rows,
     CASE WHEN is_text THEN max(length(value))::INTEGER END AS max_length
-FROM counted
+FROM declared LEFT JOIN counted USING (source_table, column_name)
 GROUP BY source_table, column_name, is_text

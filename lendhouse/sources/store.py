@@ -51,9 +51,11 @@ class Store:
         folders = self._manifest()["folders"]
         return self.scan(table, [folder for name in (table, *alike) for folder in folders.get(name, [])])
 
-    def folders(self, table: str = ROWS) -> list[str]:
-        """The full paths of a table's published folders, for readers other than this library."""
-        return [self.folder.child(name) for name in self._manifest()["folders"].get(table, [])]
+    def location(self, *tables: str) -> str | None:
+        """A path pattern for the tables' published folders that any Spark job can read; None without any."""
+        folders = self._manifest()["folders"]
+        names = [name for table in tables for name in folders.get(table, [])]
+        return self.folder.child(f"{{{','.join(names)}}}") if names else None
 
     def facts(self) -> dict[str, Any]:
         """What the published revision recorded about itself."""

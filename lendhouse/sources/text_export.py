@@ -65,8 +65,8 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
             "too_long": any_of(is_too_long(F.col(field.name), field) for field in table.fields if field.max_length),
         }
     )
-    judged = split_fields(lines, table).withColumns(texts).withColumn("_values", values).withColumn(REJECT_REASON, reason)
-    return judged.selectExpr(
+    parsed = split_fields(lines, table).withColumns(texts).withColumn("_values", values)
+    return parsed.withColumn(REJECT_REASON, reason).selectExpr(
         "lineid",
         REJECT_REASON,
         *(f"if({REJECT_REASON} IS NULL, _values.{name}, NULL) AS {name}" for name in table.columns),
@@ -89,4 +89,5 @@ def out_of_bounds(lines: DataFrame, table: Table) -> DataFrame:
         elif isinstance(field.type, DecimalType):
             overflows = is_written_as(text, field.type) & parse(text, field.type).isNull()
             findings.append(finding(field.name, "overflow", overflows))
-    return split_fields(lines, table).where(HAS_ALL_FIELDS).select("lineid", F.inline(F.array_compact(F.array(*findings))))
+    complete = split_fields(lines, table).where(HAS_ALL_FIELDS)
+    return complete.select("lineid", F.inline(F.array_compact(F.array(*findings))))

@@ -31,6 +31,8 @@ class Bursts(StreamJob):
     row can join two bursts, so those of the clients in a delivery are chained anew from their fragments.
     """
 
+    columns = ("clientid", "applicationdate", "requestedamount")
+
     def __init__(
         self, spark: SparkSession, path: str, max_gap: timedelta = MAX_GAP, min_applications: int = MIN_APPLICATIONS
     ) -> None:
@@ -62,7 +64,8 @@ class Bursts(StreamJob):
         in_order = Window.partitionBy("clientid").orderBy("first_at")
         latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = epoch_micros("first_at") - epoch_micros(latest_before) > self.gap_micros
-        numbered = fragments.withColumn("after_pause", after_pause).withColumn("part", F.count_if("after_pause").over(in_order))
+        pauses_so_far = F.count_if("after_pause").over(in_order)
+        numbered = fragments.withColumn("after_pause", after_pause).withColumn("part", pauses_so_far)
         return _combine(numbered).where(F.col("application_count") >= self.min_applications)
 
 

@@ -7,6 +7,7 @@ expires. It is therefore kept in stored tables, not in the executors' state stor
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ class StreamJob(ABC):
     that was stored just before a stop is recognized and skipped.
     """
 
+    # The columns that `apply` uses. Spark cannot prune a delivery, so they are selected from the stream.
+    columns: Sequence[str] = ("*",)
+
     def __init__(self, store: Store) -> None:
         self.store = store
 
@@ -36,8 +40,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as '5 minutes', or else until what has landed is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.store.folder.child("checkpoint"))
-        return writer.foreachBatch(self.deliver).trigger(**trigger).start()
+        writer = stream.select(*self.columns).writeStream.foreachBatch(self.deliver).trigger(**trigger)
+        return writer.start(checkpointLocation=self.store.folder.child("checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed since the last stop, and return the result."""

@@ -9,6 +9,7 @@ from lendhouse.functions.conditions import status_counts
 from lendhouse.functions.exact import money_sum, percentage, ratio
 from lendhouse.marts.monthly import with_month
 from lendhouse.model.statuses import APPLICATION_OUTCOMES
+from lendhouse.operators.joins import narrowed_to
 from lendhouse.sources.store import Revision, Store
 from lendhouse.streaming.job import StreamJob
 
@@ -31,13 +32,16 @@ class MonthlyApplications(StreamJob):
     those whom the month has not had. No earlier application is read again.
     """
 
+    columns = ("clientid", "applicationdate", "requestedamount", "status")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(Store(spark, path, _SCHEMAS))
 
     def apply(self, delivery: DataFrame, revision: Revision) -> None:
         dated = with_month(delivery)
         applicants = dated.select("month", "clientid").distinct()
-        newcomers = revision.append(applicants.join(revision.read(APPLICANTS), applicants.columns, "left_anti"), APPLICANTS)
+        known = narrowed_to(revision.read(APPLICANTS), delivery, "clientid")
+        newcomers = revision.append(applicants.join(known, applicants.columns, "left_anti"), APPLICANTS)
         gained_clients = newcomers.groupBy("month").agg(F.count("*").alias("unique_clients"))
         gained_applications = dated.groupBy("month").agg(
             F.count("*").alias("total_applications"),

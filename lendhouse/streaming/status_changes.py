@@ -26,11 +26,13 @@ class StatusChanges(StreamJob):
     holds, since when and after how many changes, so no state has to be rewritten.
     """
 
+    columns = ("applicationid", LOAD_DTTM, "status")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(Store(spark, path, {EVENTS: _SCHEMA, FIRST_SIGHTINGS: _SCHEMA}))
 
     def apply(self, delivery: DataFrame, revision: Revision) -> None:
-        arrivals = thin_repeats(delivery.selectExpr("applicationid", LOAD_DTTM, "status AS to_status"), "applicationid")
+        arrivals = thin_repeats(delivery.withColumnRenamed("status", "to_status"), "applicationid")
         known = narrowed_to(revision.read(EVENTS, FIRST_SIGHTINGS), arrivals, "applicationid")
         # A late repeat of a stored row has its load time, and must come after it.
         in_order = Window.partitionBy("applicationid").orderBy(LOAD_DTTM, F.asc_nulls_last("change_number"))

@@ -4,17 +4,17 @@
     <path>/dds/<table>      the detail store: five insert-only and two versioned tables
     <path>/dm               the three monthly marts
     <path>/tech/etl_logs    the audit log
-
-Tables need no setting up: until its first load, each reads as empty with its declared schema.
 """
 
 from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendhouse.errors import LoadError
 from lendhouse.model.marts import MART_SCHEMAS
 from lendhouse.model.spec import Table
 from lendhouse.model.tables import APPLICATIONS, TABLES
@@ -70,17 +70,18 @@ class Warehouse:
     def folder(self, *names: str) -> str:
         return posixpath.join(self.path, *names)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Every table as published now, under a name that tells its layer."""
-        return {
-            **{f"stage_{table.name}": self.staged(table) for table in TABLES},
-            **{f"quarantine_{table.name}": self.stage(table).quarantine() for table in TABLES},
-            **{f"dds_{table.name}": self.detail(table).read() for table in TABLES},
-            **{name: self.marts.read(name) for name in MART_SCHEMAS},
-            "tech_etl_logs": self.audit.read(),
-        }
-
-    def register_views(self) -> None:
-        """Make `tables` available to `spark.sql`."""
-        for name, rows in self.tables().items():
-            rows.createOrReplaceTempView(name)
+    def create_tables(self) -> None:
+        """Create the stage, detail, mart and audit tables that are missing, with their declared schemas."""
+        for store in self.stores():
+            store.create()
+
+    def stores(self) -> list[Store]:
+        layers = [layer(table).store for table in TABLES for layer in (self.stage, self.detail)]
+        return [*layers, self.marts, self.audit.store]
+
+    def last_load_time(self) -> datetime:
+        """The load time of the last night that was started, however far it came."""
+        attempts = [self.audit.last_stage_load(), *(self.stage(table).load_time() for table in TABLES)]
+        if not any(attempts):
+            raise LoadError(f"No night has been started in {self.path}")
+        return max(filter(None, attempts))
