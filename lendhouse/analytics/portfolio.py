@@ -78,7 +78,8 @@ def in_force_monthly(loans: DataFrame, applications: DataFrame) -> DataFrame:
     """
     span = {"since": month_number("startdate"), "until": month_number("enddate")}
     termed = loans.where(_HAS_A_TERM).withColumns(span)
-    loan_spans = termed.groupBy("since", "until").agg(F.count("*").alias("loans"), F.sum("amount").alias("amount"))
+    totals = F.count("*").alias("loans"), F.sum("amount").alias("amount")
+    loan_spans = materialize(termed.groupBy("since", "until").agg(*totals))
 
     earlier = Window.partitionBy("clientid").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
     borrower_spans = (
@@ -91,7 +92,7 @@ def in_force_monthly(loans: DataFrame, applications: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("clients"))
     )
 
-    whole_span = termed.agg(F.min("since").alias("since"), F.max("since").alias("until"))
+    whole_span = loan_spans.agg(F.min("since").alias("since"), F.max("since").alias("until"))
     last_month = whole_span.select("until").scalar()
     months = (
         loan_spans.unionByName(borrower_spans, allowMissingColumns=True)

@@ -38,6 +38,10 @@ class EmptyParent(LoadError):
     """Foreign keys were to be drawn from a table without rows."""
 
 
+class ParentFailed(LoadError):
+    """A table was left as it was, because one that it refers to failed."""
+
+
 class LayerFailed(LoadError):
     """Some tables of a layer failed; `failures` holds each one's error by table name."""
 

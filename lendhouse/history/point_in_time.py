@@ -22,12 +22,9 @@ def clients_at(client_archive: DataFrame, job_archive: DataFrame, moment: dateti
     return lookup(versions.where(is_open()).drop(VALID_TO), jobs, "jobcategoryid", keys_like=client_archive)
 
 
-def with_version_at(
-    rows: DataFrame, history: DataFrame, key: str, moment: str, keys_like: DataFrame | None = None
-) -> DataFrame:
+def with_version_at(rows: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
     """Add to each row the attributes of its key's version in force at the row's `moment`, or nulls."""
-    found = lookup(rows, history, key, where=in_force_at(F.col(moment)), keys_like=keys_like)
-    return found.drop(VALID_FROM, VALID_TO)
+    return lookup(rows, history, key, where=in_force_at(F.col(moment))).drop(VALID_FROM, VALID_TO)
 
 
 def applicants_when_applying(
@@ -40,7 +37,7 @@ def applicants_when_applying(
 
     applied = applications.select("applicationid", "clientid", "applicationdate")
     applied = with_version_at(applied, scored_versions, "clientid", "applicationdate")
-    applied = with_version_at(applied, job_versions, "jobcategoryid", "applicationdate", keys_like=client_archive)
+    applied = with_version_at(applied, job_versions, "jobcategoryid", "applicationdate")
     return applied.select("applicationid", "clientid", "jobcategoryid", "categoryname", "creditscoreid", "score")
 
 

@@ -24,7 +24,6 @@ from lendhouse.model.tables import (
     LOAN_TYPES,
     LOANS,
 )
-from lendhouse.operators.batches import known_at
 from lendhouse.plans.merging import archived_batches, merge_pending
 from lendhouse.plans.refreshing import replace_marts
 from lendhouse.sources.source import FolderSource
@@ -99,12 +98,8 @@ def loan_detail_wide(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return publish(details, Warehouse.at(spark, warehouse_dir).folder("dm_loan_detail"))
 
 
-def _client_tables(source: FolderSource, as_of: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        known_at(source.archive(CLIENTS), CLIENTS.key, as_of),
-        known_at(source.archive(JOB_CATEGORIES), JOB_CATEGORIES.key, as_of),
-        source.read(CREDIT_SCORES),
-    )
+def _client_tables(source: FolderSource, as_of: datetime) -> list[DataFrame]:
+    return [source.current(table, as_of) for table in (CLIENTS, JOB_CATEGORIES, CREDIT_SCORES)]
 
 
 def _stored(name: str, mart: DataFrame, warehouse_dir: str | None) -> DataFrame:

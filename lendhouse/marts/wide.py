@@ -15,20 +15,22 @@ from lendhouse.model.tables import (
     LOANS,
 )
 from lendhouse.operators.joins import lookup
+from lendhouse.operators.skew import sampled_join
 from lendhouse.operators.validation import Reader
 
 
 def loan_details(read: Reader) -> DataFrame:
     """Each loan that has an application, with its product, type and borrower where those are known."""
-    applications, clients = read(APPLICATIONS), read(CLIENTS)
+    loans, applications, clients = read(LOANS), read(APPLICATIONS), read(CLIENTS)
     applied = with_month(applications).select("applicationid", "clientid", "month", "requestedamount", "loanproductid")
     products = lookup(read(LOAN_PRODUCTS), read(LOAN_TYPES), "loantypeid")
     borrowers = lookup(clients, read(CREDIT_SCORES), "creditscoreid").select("clientid", "jobcategoryid", "score")
 
     # The names come last, so that the shuffles of the two large joins carry numbers only.
-    details = lookup(read(LOANS), applied, "applicationid", "inner")
-    details = lookup(details, borrowers, "clientid", keys_like=applications)
-    details = lookup(details, products, "loanproductid", keys_like=applications)
+    details = lookup(loans, applied, "applicationid", "inner")
+    sample = sampled_join(loans, applications, "applicationid")
+    details = lookup(details, borrowers, "clientid", keys_like=sample)
+    details = lookup(details, products, "loanproductid", keys_like=sample)
     details = lookup(details, read(JOB_CATEGORIES), "jobcategoryid")
     return details.selectExpr(
         "loanid",

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.operators.skew import hot_keys, is_small, spread
+from lendhouse.sources.scratch import materialize
 
+_LISTED = "_listed"
 _PARENT_KEY = "_parent_key"
 _PARENT_SALT = "_parent_salt"
 _SALT = "_salt"
@@ -28,14 +30,14 @@ def lookup(
     which should identify them, and only the parents of the hot keys are copied to those tasks.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti', and `where` is a further join condition. Hot
-    keys are found in a sample of `rows`, or of `keys_like` if a cheaper table has the same hot keys.
+    keys are found in a sample of `rows`, or of `keys_like` if a cheaper table has their size and hot keys.
     """
     parents = parents.withColumnRenamed(key, _PARENT_KEY)
     matches = F.col(key) == F.col(_PARENT_KEY)
     if where is not None:
         matches &= where
-    if not (is_small(parents) or is_small(rows)):
-        sampled = rows if keys_like is None else keys_like
+    sampled = rows if keys_like is None else keys_like
+    if not (is_small(parents) or is_small(sampled)):
         hot = hot_keys(sampled, key)
         # An earlier outer join may have left many keys null, which another table does not show.
         if hot or (sampled is not rows and how == "left"):
@@ -44,17 +46,43 @@ def lookup(
     return rows.join(parents, matches, how).drop(_PARENT_KEY, _PARENT_SALT, _SALT)
 
 
+def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str, keys_from: DataFrame) -> DataFrame:
+    """Add as `name` whether each row's `key` is among the distinct ones of `members`. Null is not.
+
+    `keys_from` is a plain table that has all of the rows' keys. If both sides are large, only their keys
+    are shuffled, to find the strangers. Where those are few, the rows themselves stay where they are.
+    """
+    members, is_listed = members.select(key), F.isnotnull(_LISTED)
+    if is_small(members) or is_small(keys_from):
+        listed, is_member = members, is_listed
+    else:
+        listed = materialize(keys_from.select(key).distinct().join(members, key, "left_anti"))
+        is_member = F.isnotnull(key) & ~is_listed
+    marked = lookup(rows, listed.withColumn(_LISTED, F.lit(True)), key, keys_like=keys_from)
+    return marked.select(*rows.columns, is_member.alias(name))
+
+
 def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """The `stored` rows that share a key with `arrivals`, and possibly others.
 
     A small delivery is broadcast against the stored table, so that only its own keys are shuffled later,
     and its key range lets the scan skip most files. For a large one that would only add a shuffle.
     """
-    keys = arrivals.select(key)
-    if is_small(stored) or not is_small(keys):
+    if not _is_worth_narrowing(stored, arrivals):
         return stored
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest)).join(arrivals.select(key), key, "left_semi")
+
+
+def set_aside(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows that `narrowed_to` leaves out."""
+    if not _is_worth_narrowing(stored, arrivals):
+        return stored.limit(0)
+    return stored.join(arrivals.select(key), key, "left_anti")
+
+
+def _is_worth_narrowing(stored: DataFrame, arrivals: DataFrame) -> bool:
+    return not is_small(stored) and is_small(arrivals)
 
 
 def _salted(rows: DataFrame, parents: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:

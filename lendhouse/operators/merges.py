@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lendhouse.functions.conditions import any_of, differs
 from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, VALID_TO, Table
 from lendhouse.operators.batches import Batches
-from lendhouse.operators.joins import narrowed_to
+from lendhouse.operators.joins import narrowed_to, with_membership
+from lendhouse.operators.skew import is_small
 from lendhouse.operators.versions import IS_CHANGE, PREVIOUS, trace_changes
 
 IS_REPEAT = "_is_repeat"
@@ -26,6 +27,9 @@ IS_CONFLICT = "_is_conflict"
 FIRST_LOAD = "first_load_dttm"
 LAST_LOAD = "last_load_dttm"
 
+# A table with this share of a snapshot's rows is expected to have most of its keys.
+MOSTLY_STORED = 0.9
+
 
 def mark_new_keys(stored: DataFrame, batches: Batches, table: Table) -> DataFrame:
     """Insert-only: the stage rows, of which each key's first is an insert unless the key is stored."""
@@ -38,9 +42,8 @@ def mark_new_keys(stored: DataFrame, batches: Batches, table: Table) -> DataFram
         is_change = any_of(differs(F.col(name), F.lag(name).over(by_load)) for name in table.attributes)
         marks = {"_is_first": previous_load.isNull(), IS_REPEAT: is_repeat, IS_CONFLICT: is_repeat & is_change}
         marked = batches.thinned(table.key).withColumns(marks)
-    stored_keys = narrowed_to(stored.select(table.key), batches.rows, table.key).withColumn("_stored", F.lit(True))
-    return marked.join(stored_keys, table.key, "left").selectExpr(
-        *table.stage_schema.names, IS_REPEAT, f"_is_first AND _stored IS NULL AS {IS_INSERT}", IS_CONFLICT
+    return _with_is_stored(marked, stored, batches, table.key).selectExpr(
+        *table.stage_schema.names, IS_REPEAT, f"_is_first AND NOT _is_stored AS {IS_INSERT}", IS_CONFLICT
     )
 
 
@@ -72,3 +75,13 @@ def latest_states(stored: DataFrame, stage_rows: DataFrame, table: Table) -> Dat
     latest = (F.max_by(name, LAST_LOAD).alias(name) for name in table.attributes)
     load_times = F.min(FIRST_LOAD).alias(FIRST_LOAD), F.max(LAST_LOAD).alias(LAST_LOAD)
     return stored.unionByName(incoming).groupBy(table.key).agg(*latest, *load_times)
+
+
+def _with_is_stored(marked: DataFrame, stored: DataFrame, batches: Batches, key: str) -> DataFrame:
+    """A nightly snapshot repeats nearly all stored rows, so only its keys are worth shuffling."""
+    stored_keys = stored.select(key)
+    is_large_snapshot = batches.unique_keys and not is_small(stored_keys) and not is_small(batches.rows)
+    if is_large_snapshot and stored.count() >= MOSTLY_STORED * batches.rows.count():
+        return with_membership(marked, stored_keys, key, "_is_stored", keys_from=batches.rows)
+    nearby_keys = narrowed_to(stored_keys, batches.rows, key).withColumn("_is_stored", F.lit(True))
+    return marked.join(nearby_keys, key, "left").fillna(False, ["_is_stored"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendhouse.sources.scratch import materialize
+
 
 def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -> DataFrame:
     """Each pair of rows with the same `block` and non-empty texts at most one code point apart, once.
@@ -16,7 +18,8 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -
     work follows the number of similar texts, not the size of a block. Only hashes are shuffled until the
     last step, which checks the real values, so a collision cannot add a pair.
     """
-    texts = rows.where(F.length(text) > 0).select(row_id, block, text, F.xxhash64(block, text).alias("spelling"))
+    hashed = materialize(rows.select(row_id, block, text, F.xxhash64(block, text).alias("spelling")))
+    texts = hashed.where(F.col(text) != "")
     spellings = texts.groupBy(block, text, "spelling").agg(F.count("*").alias("holders"))
     # The position after the last character leaves nothing out.
     positions = F.explode(F.sequence(F.lit(1), F.length(text) + 1))

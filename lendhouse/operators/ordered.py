@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from lendhouse.functions import number_array
 from lendhouse.operators.slices import CARRIED, SLICE, Slices
 
-_LAST_ID = 2**63 - 1
 _SO_FAR = (Window.unboundedPreceding, 0)
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -112,13 +111,17 @@ def trailing_sums(
     A row enters the sum that lags by `lag` just after `time + lag`. Where that lies in a later slice
     than the row itself, a copy of the row goes there, so only groups with a cut have rows copied.
     """
-    slices = Slices(rows, partition_by, [time, row_id])
     growing = {f"_{column}_{lag}": (column, lag) for column, span in sums.values() for lag in (0, span)}
     enters = {lag: f"_enters_{lag}" for _, lag in growing.values()}
-    located = slices.locate(rows, [time, row_id], "_home")
-    for lag, name in enters.items():
-        located = slices.locate(located, [F.col(time) + lag, F.lit(_LAST_ID)], name)
-    copies = located.withColumn(SLICE, F.explode(F.array_distinct(F.array("_home", *enters.values()))))
+    # On a doubled clock, rows lie at even ticks and enter the sums at odd ones. The slices divide both
+    # evenly, or the copies of a burst of rows could all fall into one.
+    shifts = {"_home": 0} | {name: 2 * lag + 1 for lag, name in enters.items()}
+    shifted = rows.withColumn("_shift", F.explode(number_array(shifts.values(), "bigint")))
+    slices = Slices(shifted.withColumn("_tick", 2 * F.col(time) + F.col("_shift")), partition_by, ["_tick", row_id])
+    located = rows
+    for name, shift in shifts.items():
+        located = slices.locate(located, [2 * F.col(time) + shift, row_id], name)
+    copies = located.withColumn(SLICE, F.explode(F.array_distinct(F.array(*shifts))))
 
     entering = {
         name: F.sum(F.when(F.col(enters[lag]) == F.col(SLICE), F.col(column)))

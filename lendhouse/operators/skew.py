@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from lendhouse.session import shuffle_partitions
 
 MAX_SPREAD = 1024
-HOT_KEY_SAMPLE_ROWS = 200_000
+
+# A sample is just large enough for every hot key to have this many rows in it.
+HOT_ROWS_IN_SAMPLE = 200
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(spark: SparkSession) -> int:
@@ -27,11 +29,20 @@ def spread(spark: SparkSession) -> int:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The hot values of `key`, null included, from a sample. There are at most about `spread` of them."""
-    total = rows.count()
-    sampled = min(total, HOT_KEY_SAMPLE_ROWS)
-    counts = rows.select(key).sample(sampled / max(total, 1), seed=0).groupBy(key).count()
-    is_hot = F.col("count") > max(sampled / spread(rows.sparkSession), 1)
-    return [row[key] for row in counts.where(is_hot).collect()]
+    sample, size = _sample(rows, key)
+    hot = sample.groupBy(key).count().where(F.col("count") > max(size / spread(rows.sparkSession), 1))
+    return [row[key] for row in hot.collect()]
+
+
+def sampled_join(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """A stand-in for a join in which to look for hot keys, where a hot parent makes its own references hot.
+
+    Only a sample of the keys is broadcast against the parents, so nothing is shuffled.
+    """
+    if is_small(rows):
+        return parents.limit(0)
+    sample, _ = _sample(rows, key)
+    return parents.join(F.broadcast(sample), key)
 
 
 def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
@@ -41,3 +52,10 @@ def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
     removed after all, most of them before they leave the task that read them.
     """
     return rows.distinct() if not is_small(rows) and hot_keys(rows, key) else rows
+
+
+def _sample(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Some of the keys and their expected number, which is at most MAX_SPREAD × HOT_ROWS_IN_SAMPLE."""
+    total = rows.count()
+    size = min(total, spread(rows.sparkSession) * HOT_ROWS_IN_SAMPLE)
+    return rows.select(key).sample(size / max(total, 1), seed=0), size

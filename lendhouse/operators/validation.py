@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.functions.conditions import first_label
 from lendhouse.model.spec import REJECT_REASON, Check, ForeignKey, Table
-from lendhouse.operators.joins import lookup
+from lendhouse.operators.joins import with_membership
 
 MAX_NOTES = 10
 
@@ -28,9 +29,8 @@ def with_rule_failures(rows: DataFrame, table: Table, valid_parents: Reader) ->
     for rule in table.rules:
         if isinstance(rule, ForeignKey):
             found = f"_has_{rule.column}"
-            keys = valid_parents(rule.parent).select(rule.column, F.lit(True).alias(found))
-            joined = lookup(joined, keys, rule.column, keys_like=rows)
-            failures[rule.name] = F.isnull(found)
+            joined = with_membership(joined, valid_parents(rule.parent), rule.column, found, keys_from=rows)
+            failures[rule.name] = ~F.col(found)
         else:
             failures[rule.name] = F.expr(f"({rule.condition}) IS NOT TRUE")
     return joined, failures
@@ -45,17 +45,18 @@ def with_reject_reason(rows: DataFrame, table: Table, valid_parents: Reader) ->
 def only_valid(read: Reader) -> Reader:
     """A reader of the rows that pass all rules, those of their parents and grandparents included.
 
-    No reason is needed here, so the rules become filters that reach the scan, and semi-joins.
+    No reason is needed here, so the checks become filters that reach the scan.
     """
 
+    @cache
     def read_valid(table: Table) -> DataFrame:
         valid = rows = read(table)
         for rule in table.rules:
             if isinstance(rule, Check):
                 valid = valid.where(rule.condition)
             else:
-                keys = read_valid(rule.parent).select(rule.column)
-                valid = lookup(valid, keys, rule.column, "left_semi", keys_like=rows)
+                marked = with_membership(valid, read_valid(rule.parent), rule.column, "_has_parent", keys_from=rows)
+                valid = marked.where("_has_parent").drop("_has_parent")
         return valid
 
     return read_valid

@@ -33,7 +33,7 @@ def is_open() -> Column:
 
 def in_force_at(moment: Column) -> Column:
     """Whether a version had begun, and not yet ended, at `moment`."""
-    return (F.col(VALID_FROM) <= moment) & (F.col(VALID_TO) > moment)
+    return (F.col(VALID_FROM) <= moment) & ((F.col(VALID_TO) > moment) | is_open())
 
 
 def with_end_as_text(history: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from lendhouse.errors import BatchRefused, MergeFailed
+from lendhouse.errors import BatchRefused, MergeFailed, ParentFailed
 from lendhouse.model.spec import Table
 from lendhouse.model.tables import ARCHIVED_TABLES, TABLES
 from lendhouse.operators.batches import Batches
-from lendhouse.plans.ordering import parents_first
+from lendhouse.plans.ordering import AwaitParents, parents_first
 from lendhouse.session import run_together
 from lendhouse.sources.source import Source
 from lendhouse.warehouse.audit import MERGE_FAILURE, SUCCESS, AuditEntry, Recorder
@@ -45,27 +45,33 @@ def merge_pending(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> Non
 
 
 def merge_all(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> None:
-    """Merge the batches oldest first.
+    """Merge the batches oldest first. The tables are computed side by side, and published parents first.
 
-    A table that fails stays as it was, its dependants are not attempted, and MergeFailed is raised.
+    A table that fails stays as it was, as do its dependants, and MergeFailed is raised.
     """
     with warehouse.audit.recording() as record:
 
-        def merge(table: Table) -> None:
-            if table in batches:
-                merge_table(warehouse.detail(table), batches[table], record)
+        def merge(table: Table, await_parents: AwaitParents) -> None:
+            if table in batches and batches[table].load_times:
+                _merge_table(warehouse.detail(table), batches[table], await_parents, record)
+            else:
+                await_parents()
 
         failures = parents_first(warehouse.spark, merge)
         if failures:
             raise MergeFailed(failures) from next(iter(failures.values()))
 
 
-def merge_table(target: DetailTable, batches: Batches, record: Recorder) -> None:
-    """Merge into one table and record each batch, whether the merge succeeds or raises."""
+def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitParents, record: Recorder) -> None:
+    """Merge into one table and record each batch, whether the merge succeeds or fails."""
     name, started = target.table.name, datetime.now()
     entry = partial(AuditEntry, f"load_{name.title()}", "stage", batches.origin, "dds", name)
     try:
-        counts = target.merge(batches)
+        with target.store.revise() as revision:
+            counts = target.merge_into(revision, batches)
+            await_parents()
+    except ParentFailed:
+        raise
     except Exception as error:
         record([entry(load_time, started, MERGE_FAILURE, error_message=str(error)) for load_time in batches.load_times])
         raise

@@ -1,28 +1,36 @@
-"""Doing something for each table, parents before children and unrelated tables at the same time."""
+"""Working on all tables at the same time, while no child gets ahead of its parents."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from lendhouse.errors import ParentFailed
 from lendhouse.model.spec import Table
 from lendhouse.model.tables import TABLES
 from lendhouse.session import submit
 
+# Returns once a table's parents are done, and raises ParentFailed if one of them failed.
+AwaitParents = Callable[[], None]
 
-def parents_first(spark: SparkSession, work: Callable[[Table], None]) -> dict[str, BaseException]:
-    """Call `work` for every table whose parents' work succeeded, and return the errors by table name."""
 
-    def after_parents(table: Table, parents: list[Future]) -> bool:
-        if not all(parent.exception() is None and parent.result() for parent in parents):
-            return False
-        work(table)
-        return True
+def parents_first(spark: SparkSession, work: Callable[[Table, AwaitParents], None]) -> dict[str, BaseException]:
+    """Start `work` on every table, and return by name the errors of those that failed by their own fault.
+
+    `work` awaits the parents before the first step that depends on them.
+    """
+
+    def await_all(parents: list[Future]) -> None:
+        if any(parent.exception() for parent in parents):
+            raise ParentFailed
 
     started: dict[Table, Future] = {}
     with ThreadPoolExecutor(len(TABLES)) as pool:
         for table in TABLES:
-            started[table] = submit(spark, pool, after_parents, table, [started[parent] for parent in table.parents])
-    return {table.name: future.exception() for table, future in started.items() if future.exception()}
+            await_parents = partial(await_all, [started[parent] for parent in table.parents])
+            started[table] = submit(spark, pool, work, table, await_parents)
+    errors = {table.name: future.exception() for table, future in started.items()}
+    return {name: error for name, error in errors.items() if error and not isinstance(error, ParentFailed)}

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,7 @@ from lendhouse.defaults import LOAD_TIME, REPORT_TIME
 from lendhouse.errors import SourceNotReady, StageFailed
 from lendhouse.marts.monthly import application_volume
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART
-from lendhouse.model.spec import Table
-from lendhouse.model.tables import APPLICATIONS, ARCHIVED_TABLES, CLIENTS, JOB_CATEGORIES, LEDGER_SCHEMA, TABLES
+from lendhouse.model.tables import APPLICATIONS, ARCHIVED_TABLES, LEDGER_SCHEMA, TABLES
 from lendhouse.operators.batches import Batches, daily_slice
 from lendhouse.operators.ordered import last_key, running_totals
 from lendhouse.plans.ledger import readiness, record_deliveries
@@ -61,9 +61,11 @@ def stage_to_dds(
 
     Tables without an archive of batches are taken as they stand, as one batch of `load_time`.
     """
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    source, warehouse = FolderSource(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    unarchived = (table for table in TABLES if table not in ARCHIVED_TABLES)
+    snapshots = {table: Batches.of_snapshot(source.read(table), load_time, table.source_name) for table in unarchived}
     earlier = warehouse.audit.last_id()
-    merge_pending(warehouse, _all_batches(FolderSource(spark, data_dir), ARCHIVED_TABLES, load_time))
+    merge_pending(warehouse, snapshots | archived_batches(source))
     return warehouse.audit.read(after=earlier).select(
         "source_table", "load_dttm", "num_rows_extracted", "num_rows_loaded", "num_rows_after", "status"
     )
@@ -72,10 +74,9 @@ def stage_to_dds(
 def refresh_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Bring the detail store up to the folder's tables, rebuild the three marts and return their headlines."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    merge_pending(warehouse, _all_batches(FolderSource(spark, data_dir), (JOB_CATEGORIES, CLIENTS), LOAD_TIME))
-    rebuild_marts(warehouse, as_of)
+    """Replace the three marts, with the folder's tables as the detail store, and return their headlines."""
+    source, warehouse = FolderSource(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    rebuild_marts(warehouse, as_of, partial(source.current, as_of=as_of))
     marts = warehouse.marts
     loans = marts.read(LOANS_MART).select("month", "loans_issued", "total_amount_issued", "overdue_loans")
     clients = marts.read(CLIENTS_MART).selectExpr("month", "new_clients", "total_applications AS profiled_applications")
@@ -164,15 +165,6 @@ def _staged_and_audited(source: FolderSource, warehouse: Warehouse, load_time: d
     return warehouse.audit.read(after=earlier).select("source_table", "num_rows_extracted", "num_rows_loaded", "status")
 
 
-def _all_batches(source: FolderSource, archived: tuple[Table, ...], load_time: datetime) -> dict[Table, Batches]:
-    snapshots = {
-        table: Batches.of_snapshot(source.read(table), load_time, table.source_name)
-        for table in TABLES
-        if table not in archived
-    }
-    return {**snapshots, **archived_batches(source, archived)}
-
-
 def _lending_headlines(warehouse: Warehouse) -> DataFrame:
     marts = warehouse.marts
     lending = ["loans_issued", "total_amount_issued"]

@@ -16,6 +16,7 @@ from lendhouse.marts.monthly import applications_monthly, loans_monthly, with_mo
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART, MART_SCHEMAS
 from lendhouse.model.spec import LOAD_DTTM
 from lendhouse.model.tables import TABLES
+from lendhouse.operators.validation import Reader
 from lendhouse.session import run_together
 from lendhouse.sources.jdbc import JdbcSource
 from lendhouse.sources.store import ROWS, Store
@@ -23,10 +24,13 @@ from lendhouse.warehouse.detail import InsertOnlyTable
 from lendhouse.warehouse.layout import Warehouse
 
 
-def rebuild_marts(warehouse: Warehouse, as_of: datetime) -> None:
-    """Replace the three marts from one state of the detail store, with ages and versions as of `as_of`."""
+def rebuild_marts(warehouse: Warehouse, as_of: datetime, current: Reader | None = None) -> None:
+    """Replace the three marts from one state of the detail store, with ages and versions as of `as_of`.
+
+    `current` gives each table's rows at that time, if the detail store is not the warehouse's own.
+    """
     types, scores, jobs, clients, products, applications, loans = (
-        warehouse.detail(table).current(as_of) for table in TABLES
+        current(table) if current else warehouse.detail(table).current(as_of) for table in TABLES
     )
     client_profiles = profiles(clients, jobs, scores, as_of)
     marts = {

@@ -29,7 +29,7 @@ from lendhouse.operators import union_all
 from lendhouse.operators.batches import latest_rows
 from lendhouse.operators.constraints import missing_parents, null_counts
 from lendhouse.operators.profile import column_profile
-from lendhouse.operators.validation import validate
+from lendhouse.operators.validation import only_valid, validate
 from lendhouse.quality import consistency, rejects
 from lendhouse.session import run_together
 from lendhouse.sources.scratch import output_folder
@@ -69,7 +69,8 @@ def reject_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rule, how many rows fail it and how many would load if only that fault were fixed."""
     read = FolderSource(spark, data_dir).read
-    return union_all(rejects.rule_scorecard(read, table) for table in TABLES)
+    valid_parents = only_valid(read)
+    return union_all(rejects.rule_scorecard(read(table), table, valid_parents) for table in TABLES)
 
 
 def reject_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,18 +11,26 @@ from lendhouse.model.spec import Check, Table
 from lendhouse.model.tables import APPLICATIONS, LOANS, TABLES
 from lendhouse.operators import union_all
 from lendhouse.operators.joins import lookup
-from lendhouse.operators.validation import MAX_NOTES, Reader, only_valid, reject_notes, validate, with_rule_failures
+from lendhouse.operators.validation import (
+    MAX_NOTES,
+    Reader,
+    only_valid,
+    reject_notes,
+    with_reject_reason,
+    with_rule_failures,
+)
 from lendhouse.sources.scratch import materialize
 
 
 def reject_summary(read: Reader) -> DataFrame:
     """Per table the number of rejected rows, and the keys of the first ten with a note on each."""
-    rejects = materialize(
-        union_all(
-            reject_notes(validate(read, table), table).withColumn("source_table", F.lit(table.source_name))
-            for table in TABLES
-        )
-    )
+    valid_parents = only_valid(read)
+
+    def notes_on(table: Table) -> DataFrame:
+        notes = reject_notes(with_reject_reason(read(table), table, valid_parents), table)
+        return notes.withColumn("source_table", F.lit(table.source_name))
+
+    rejects = materialize(union_all(map(notes_on, TABLES)))
     # Spark applies a limit on the rank in every task before the shuffle, so few rows reach the window.
     place = F.row_number().over(Window.partitionBy("source_table").orderBy("row_id"))
     first = F.sort_array(F.collect_list(F.struct("row_id", "note")))
@@ -42,9 +50,9 @@ def reject_summary(read: Reader) -> DataFrame:
     )
 
 
-def rule_scorecard(read: Reader, table: Table) -> DataFrame:
+def rule_scorecard(rows: DataFrame, table: Table, valid_parents: Reader) -> DataFrame:
     """Per rule of a table: the rows that fail it, those rejected under it, and those that fail nothing else."""
-    joined, failures = with_rule_failures(read(table), table, only_valid(read))
+    joined, failures = with_rule_failures(rows, table, valid_parents)
     judged = joined.select(
         *(failed.alias(name) for name, failed in failures.items()),
         first_label(failures).alias("first_failure"),

@@ -4,7 +4,8 @@ WITH
     VALUES ('loan_types', ['non_empty_row']), ('job_categories', ['non_empty_row']), ('credit_scores', ['score_range']),
         ('bank_clients', ['client_required', 'client_email', 'client_job_fk', 'client_score_fk']),
         ('loan_products', ['product_name', 'product_type_fk', 'product_rate']),
-        ('applications', ['application_client_fk', 'application_product_fk', 'application_amount', 'application_ratio']),
+        ('applications',
+            ['application_client_fk', 'application_product_fk', 'application_amount', 'application_ratio']),
         ('loans', ['loan_application_fk', 'loan_amount', 'loan_dates'])
 ),
 rules AS (SELECT source_table, unnest(names) AS rule, generate_subscripts(names, 1) AS place FROM rule_lists),

@@ -14,6 +14,7 @@ from lendhouse.functions.dates import age_years
 from lendhouse.model.statuses import ACTIVE, APPROVED, CLOSED, OVERDUE, REJECTED
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, LOAN_PRODUCTS, LOANS
 from lendhouse.operators.joins import lookup
+from lendhouse.operators.skew import sampled_join
 from lendhouse.operators.validation import Reader
 
 
@@ -34,9 +35,8 @@ def decided_applications(read: Reader) -> DataFrame:
 
 def issued_loans(read: Reader) -> DataFrame:
     """Overdue (`label` 1), closed (0) and active (null) loans."""
-    applications = read(APPLICATIONS)
-    loans = read(LOANS).where(F.col("status").isin(OVERDUE, CLOSED, ACTIVE))
-    issued = loans.select(
+    loans, applications = read(LOANS), read(APPLICATIONS)
+    issued = loans.where(F.col("status").isin(OVERDUE, CLOSED, ACTIVE)).select(
         "loanid",
         F.when(has_status(OVERDUE), 1).when(has_status(CLOSED), 0).alias("label"),
         F.col("startdate").alias("happened_at"),
@@ -44,8 +44,8 @@ def issued_loans(read: Reader) -> DataFrame:
         "applicationid",
     )
     terms = applications.select("applicationid", "paymentratio", "clientid", "loanproductid")
-    with_terms = lookup(issued, terms, "applicationid").drop("applicationid")
-    return _with_borrower_and_rate(with_terms, read, keys_like=applications)
+    with_terms = lookup(issued, terms, "applicationid", keys_like=loans).drop("applicationid")
+    return _with_borrower_and_rate(with_terms, read, keys_like=sampled_join(loans, applications, "applicationid"))
 
 
 def _with_borrower_and_rate(cases: DataFrame, read: Reader, keys_like: DataFrame) -> DataFrame:

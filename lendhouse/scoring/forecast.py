@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.dates import calendar_date
 
-# How much a week counts compared with the one after it. Levels drift, but the weekly rhythm is steady.
-LEVEL_DECAY = 0.75
+# By about this share the true level moves from one week to the next.
+WEEKLY_DRIFT = 0.03
+
+# How much a week counts, at most, compared with the one after it. Levels drift, but the rhythm is steady.
+MAX_LEVEL_DECAY = 0.8
 RHYTHM_DECAY = 0.98
 
 # Each weekday starts with this many applications, so that a thin history gives an even week.
@@ -30,20 +33,22 @@ def daily_forecast(applications: DataFrame, products: DataFrame, types: DataFram
         .groupBy("loantypeid", "day")
         .agg(F.sum("count").alias("applications"))
     )
+    of_type = Window.partitionBy("loantypeid")
     weeks_ago = F.floor((F.datediff(F.lit(start), "day") - 1) / 7)
+    last_week = F.sum(F.when(weeks_ago == 0, F.col("applications"))).over(of_type)
     per_weekday = (
         daily.where(F.col("day") < start)
+        .withColumn("last_week", last_week)
+        .withColumn("decay", _level_decay(F.zeroifnull("last_week")))
         .groupBy("loantypeid", F.weekday("day").alias("weekday"))
         .agg(
-            F.sum(F.col("applications") * F.pow(F.lit(LEVEL_DECAY), weeks_ago)).alias("recent"),
+            F.sum(F.col("applications") * F.pow("decay", weeks_ago)).alias("recent"),
             F.sum(F.col("applications") * F.pow(F.lit(RHYTHM_DECAY), weeks_ago)).alias("usual"),
-            (F.max(weeks_ago) + 1).alias("weeks"),
+            F.max((1 - F.pow("decay", weeks_ago + 1)) / (1 - F.col("decay"))).alias("total_weight"),
         )
     )
 
-    of_type = Window.partitionBy("loantypeid")
-    total_weight = (1 - F.pow(F.lit(LEVEL_DECAY), F.max("weeks").over(of_type))) / (1 - LEVEL_DECAY)
-    weekly_level = F.sum("recent").over(of_type) / total_weight
+    weekly_level = F.sum("recent").over(of_type) / F.max("total_weight").over(of_type)
     usual = F.zeroifnull("usual") + WEEKDAY_PRIOR
     week = (
         types.select("loantypeid", F.explode(F.lit(list(range(7)))).alias("weekday"))
@@ -59,3 +64,13 @@ def daily_forecast(applications: DataFrame, products: DataFrame, types: DataFram
         .selectExpr("loantypeid", "day AS forecast_date", "applications AS actual", "forecast")
         .fillna(0, ["actual", "forecast"])
     )
+
+
+def _level_decay(weekly_count: Column) -> Column:
+    """The best smoothing for a random walk seen through Poisson counts (Muth, 1960).
+
+    A quiet type needs many weeks to average out chance. For a busy one they would only add lag.
+    """
+    drift_to_noise = WEEKLY_DRIFT**2 * weekly_count
+    best = 2 / (2 + drift_to_noise + F.sqrt(drift_to_noise * (drift_to_noise + 4)))
+    return F.least(best, F.lit(MAX_LEVEL_DECAY))

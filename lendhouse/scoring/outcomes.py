@@ -8,6 +8,7 @@ so a rare category has little until it has enough cases, and an unseen one has n
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendhouse.model.tables import MAX_SCORE, MIN_SCORE
 from lendhouse.operators.joins import lookup
+from lendhouse.sources.scratch import materialize
 from lendhouse.sources.store import Store
 
 # The standard deviation, in log-odds, that the effects of categories are expected to have.
@@ -26,20 +28,29 @@ RIDGE_PENALTY = 1e-4
 
 EFFECTS = "effects"
 
-# For each measure: when it is believable, and its distance from a typical value.
+
+class _Measure(NamedTuple):
+    """When a measure is believable, its distance from a typical value, and the step to which training rounds that."""
+
+    believable: str
+    distance: str
+    step: float
+
+
 _MEASURES = {
-    "score": (f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", "score - 650"),
-    "amount": ("amount BETWEEN 1 AND 100000000", "ln(amount) - ln(20000)"),
-    "paymentratio": ("paymentratio BETWEEN 0 AND 1", "double(paymentratio) - 0.3"),
-    "interestrate": ("interestrate BETWEEN 1 AND 50", "double(interestrate) - 15"),
-    "age": ("age BETWEEN 14 AND 100", "age - 40"),
+    "score": _Measure(f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", "score - 650", 25),
+    "amount": _Measure("amount BETWEEN 1 AND 100000000", "ln(amount) - ln(20000)", 1),
+    "paymentratio": _Measure("paymentratio BETWEEN 0 AND 1", "double(paymentratio) - 0.3", 0.05),
+    "interestrate": _Measure("interestrate BETWEEN 1 AND 50", "double(interestrate) - 15", 5),
+    "age": _Measure("age BETWEEN 14 AND 100", "age - 40", 5),
 }
 
-# An unbelievable measure counts as typical, and sets a flag whose effect is learned instead.
+# The regression's inputs, from the distances. An unbelievable measure counts as typical, and sets a flag
+# whose effect is learned instead.
 _INPUTS = {
-    **{name: f"if({believable}, {distance}, 0)" for name, (believable, distance) in _MEASURES.items()},
-    **{f"unknown_{name}": f"if({believable}, 0, 1)" for name, (believable, _) in _MEASURES.items()},
-    "youth": "if(age BETWEEN 14 AND 28, 28 - age, 0)",
+    **{name: f"coalesce({name}_distance, 0)" for name in _MEASURES},
+    **{f"unknown_{name}": f"double({name}_distance IS NULL)" for name in _MEASURES},
+    "years_under_28": "greatest(-12 - age_distance, 0)",
 }
 
 
@@ -51,17 +62,12 @@ class OutcomeModel:
 
     def train(self, cases: DataFrame, categories: Sequence[str]) -> None:
         """Learn from labelled cases, with an effect for each value of the `categories` columns, and store the model."""
-        # A blank case of each label keeps the fit defined when the history has one label only, or none.
-        blanks = cases.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS int) AS label")
-        features = array_to_vector(F.array(*(F.expr(f"double({value})") for value in _INPUTS.values())))
-        examples = cases.unionByName(blanks, allowMissingColumns=True).select("label", features.alias("features"))
-        fitted = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(examples)
-        intercept, coefficients = fitted.intercept, dict(zip(_INPUTS, map(float, fitted.coefficients)))
-
+        measured = _with_distances(cases)
+        intercept, coefficients = _fit(measured)
         chance = F.col("chance")
         effect = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + EFFECT_DEVIATION**-2)
         effects = (
-            cases.withColumn("chance", _chance(_log_odds(intercept, coefficients)))
+            measured.withColumn("chance", _chance(_log_odds(intercept, coefficients)))
             .unpivot(["label", "chance"], list(categories), "category", "value")
             .groupBy("category", "value")
             .agg(effect.alias("effect"))
@@ -73,7 +79,7 @@ class OutcomeModel:
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability`, the chance of label 1, from the stored model."""
         facts, effects = self.store.facts(), self.store.read(EFFECTS)
-        scored = cases.withColumn("log_odds", _log_odds(facts["intercept"], facts["coefficients"]))
+        scored = _with_distances(cases).withColumn("log_odds", _log_odds(facts["intercept"], facts["coefficients"]))
         for category in facts["categories"]:
             known = effects.where(F.col("category") == category).select(F.col("value").alias(category), "effect")
             scored = lookup(scored, known, category, keys_like=cases)
@@ -81,6 +87,24 @@ class OutcomeModel:
         return scored.select(*cases.columns, _chance(F.col("log_odds")).alias("probability"))
 
 
+def _with_distances(cases: DataFrame) -> DataFrame:
+    distances = (f"if({m.believable}, double({m.distance}), NULL) AS {name}_distance" for name, m in _MEASURES.items())
+    return cases.selectExpr("*", *distances)
+
+
+def _fit(measured: DataFrame) -> tuple[float, dict[str, float]]:
+    """The intercept and coefficients. Cases are counted on a grid, whose size bounds the work of each iteration."""
+    grid = (F.expr(f"rint({name}_distance / {m.step}) * {m.step} AS {name}_distance") for name, m in _MEASURES.items())
+    cells = measured.groupBy("label", *grid).agg(F.count("*").alias("cases"))
+    # A blank case of each label keeps the fit defined when the history has one label only, or none.
+    blanks = measured.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1 AS cases")
+    examples = materialize(cells.unionByName(blanks, allowMissingColumns=True))
+    features = array_to_vector(F.array(*map(F.expr, _INPUTS.values())))
+    regression = LogisticRegression(weightCol="cases", regParam=RIDGE_PENALTY, tol=1e-5)
+    fitted = regression.fit(examples.withColumn("features", features))
+    return fitted.intercept, dict(zip(_INPUTS, map(float, fitted.coefficients)))
+
+
 def _log_odds(intercept: float, coefficients: Mapping[str, float]) -> Column:
     return sum((F.expr(_INPUTS[name]) * weight for name, weight in coefficients.items()), F.lit(intercept))
 

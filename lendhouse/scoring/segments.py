@@ -38,6 +38,8 @@ def with_segments(summaries: DataFrame, segments: int, seed: int) -> DataFrame:
     ]
     if not scaled:
         return summaries.withColumn("segment", F.lit(0))
-    points = summaries.withColumn("point", array_to_vector(F.array(*scaled)))
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, featuresCol="point", predictionCol="segment")
-    return clustering.fit(points).transform(points).drop("point")
+    point = array_to_vector(F.array(*scaled))
+    # Most clients share their point with others, so the iterations run over distinct points with weights.
+    weighted = summaries.groupBy("score", "application_count", "approved_share").count().withColumn("features", point)
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, weightCol="count", predictionCol="segment")
+    return clustering.fit(weighted).transform(summaries.withColumn("features", point)).drop("features")

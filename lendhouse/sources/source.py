@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from lendhouse.model.spec import Table
 from lendhouse.model.tables import EXPORT_NAME, EXPORT_SCHEMA, LEDGER_NAME, LEDGER_SCHEMA
 from lendhouse.operators import union_all
+from lendhouse.operators.batches import known_at
 from lendhouse.sources.files import Folder
 
 
@@ -56,10 +58,18 @@ class Source(ABC):
         """An entity as it stands now."""
         return self.load(table.source_name, table.schema, table.key)
 
+    def snapshot(self, table: Table) -> DataFrame:
+        """Like `read`, for a job that passes over the rows several times and must find the same ones."""
+        return self.read(table)
+
     def archive(self, table: Table) -> DataFrame:
         """An entity's earlier stage batches, with the repeats that retried writes left."""
         return self.load(table.archive_name, table.stage_schema, table.key)
 
+    def current(self, table: Table, as_of: datetime) -> DataFrame:
+        """An entity as reports use it: a versioned one as it was last loaded by `as_of`, any other as it stands."""
+        return known_at(self.archive(table), table.key, as_of) if table.versioned else self.read(table)
+
     def ledger(self) -> DataFrame:
         """What the source reported per table and day."""
         return self.load(LEDGER_NAME, LEDGER_SCHEMA)

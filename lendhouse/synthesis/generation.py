@@ -23,7 +23,7 @@ from lendhouse.model.tables import (
 )
 from lendhouse.operators.growing import TopUp
 from lendhouse.plans.ledger import ledger_rows
-from lendhouse.plans.ordering import parents_first
+from lendhouse.plans.ordering import AwaitParents, parents_first
 from lendhouse.sources.source import Source, conform, no_rows
 from lendhouse.synthesis.rows import RowMaker
 
@@ -64,7 +64,8 @@ def grow_source(source: Source, sizes: Sizes, seed: int, now: datetime) -> dict[
     }
     added: dict[Table, int | None] = {}
 
-    def grow(table: Table) -> None:
+    def grow(table: Table, await_parents: AwaitParents) -> None:
+        await_parents()
         added[table] = None
         rows = recipes[table](present(table), *map(present, table.parents))
         written = Observation()

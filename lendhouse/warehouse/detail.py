@@ -18,6 +18,7 @@ from lendhouse.functions.dates import instant
 from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, Table
 from lendhouse.operators import merges
 from lendhouse.operators.batches import Batches
+from lendhouse.operators.joins import narrowed_to, set_aside
 from lendhouse.operators.merges import FIRST_LOAD, IS_CONFLICT, IS_INSERT, IS_REPEAT, LAST_LOAD
 from lendhouse.operators.versions import FOLDED_VERSIONS, IS_CHANGE, PREVIOUS, fold_versions, in_force_at, is_open
 from lendhouse.sources.scratch import materialize
@@ -208,14 +209,15 @@ class VersionedTable(DetailTable):
             raise BatchRefused(
                 f"The batch of {batches.load_times[0]} is older than the last one in {self.table.name}, {last_merged}"
             )
-        stage_rows = batches.thinned(self.table.key)
-        marked = merges.mark_new_versions(revision.read(OPEN), stage_rows, self.table, self.keep_unchanged)
+        key, open_versions = self.table.key, revision.read(OPEN)
+        touched = narrowed_to(open_versions, batches.rows, key)
+        marked = merges.mark_new_versions(touched, batches.thinned(key), self.table, self.keep_unchanged)
         if batches.complete and batches.load_times[0] == last_merged:
             # A batch that was merged whole cannot close another version when it is replayed.
             is_replayed = F.col(LOAD_DTTM) == instant(last_merged)
             closes = is_replayed & F.col(IS_CHANGE) & F.isnotnull(f"{PREVIOUS}.{VALID_FROM}")
-            return marked.withColumn(IS_CONFLICT, F.col(IS_CONFLICT) | closes)
-        return marked
+            marked = marked.withColumn(IS_CONFLICT, F.col(IS_CONFLICT) | closes)
+        return marked.unionByName(set_aside(open_versions, batches.rows, key), allowMissingColumns=True)
 
     def _write(self, revision: Revision, marked: DataFrame) -> None:
         revision.clear(OPEN)

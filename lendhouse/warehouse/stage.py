@@ -88,9 +88,9 @@ class StageTable(ValidatedTable):
     def refresh(self, rows: DataFrame, valid_parents: Reader, load_time: datetime, enforce: bool = True) -> StageCount:
         """Replace the table with the valid ones of `rows`, or raise and leave it as it was.
 
-        The source is read once. Counts are taken while writing, and the remaining checks read single
-        columns of the written files before they are published. Having rows but no valid one is always
-        refused. With `enforce`, so are valid rows that break a declared constraint.
+        Counts are taken while writing, and the remaining checks read single columns of the written files
+        before they are published. Having rows but no valid one is always refused. With `enforce`, so are
+        valid rows that break a declared constraint.
         """
         table = self.table
         violations = value_violations(table) if enforce else {}

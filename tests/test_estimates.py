@@ -24,7 +24,8 @@ def test_unique_clients_per_period(spark, data_dir):
         SELECT grain, date_trunc(grain, applicationdate)::TIMESTAMP, count(*), count(DISTINCT clientid)
         FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM applications) GROUP BY ALL
         UNION ALL
-        SELECT 'all', date_trunc('month', min(applicationdate)), count(*), count(DISTINCT clientid) FROM applications""",
+        SELECT 'all', date_trunc('month', min(applicationdate)), count(*), count(DISTINCT clientid)
+        FROM applications""",
     )
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact]
     assert tuples(queries.approx_unique_clients(spark, data_dir)) == expected

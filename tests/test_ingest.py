@@ -60,7 +60,8 @@ def test_an_extract_keeps_every_value_as_it_is(spark, database, tmp_path):
             email VARCHAR(100), phone VARCHAR(20), registrationdate TIMESTAMP, jobcategoryid INT, creditscoreid INT)"""
         )
         connection.createStatement().execute(
-            f"""INSERT INTO clients VALUES (0, -1, 'Zoë 😀 ', '1500-02-28', '', NULL, '2024-03-31 02:30:00.000001', 1, 2),
+            f"""INSERT INTO clients VALUES
+            (0, -1, 'Zoë 😀 ', '1500-02-28', '', NULL, '2024-03-31 02:30:00.000001', 1, 2),
             (0, {2**62}, ' ', '2071-03-14', 'A@x.test', '', '2020-01-01 00:00:00', 3, 4)"""
         )
     assert tuples(extract_table(database, CLIENTS, str(tmp_path / "all"))) == [

@@ -19,7 +19,7 @@ from lendhouse.model.tables import (
 from lendhouse.operators.batches import Batches
 from lendhouse.plans.refreshing import refresh_touched_months
 from lendhouse.sources.store import ROWS, Store
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, plan_of, tuples
 from tests.support.small_bank import (
     APPLICATIONS_MART_ROWS,
     AS_OF,
@@ -111,9 +111,9 @@ def test_a_stored_mart_is_replaced_whole_and_in_month_order(spark, source_with,
     assert tuples(dm_applications_monthly(spark, source_with().folder, warehouse.path)) == APPLICATIONS_MART_ROWS
 
 
-def test_distinct_clients_are_counted_from_two_columns(spark, tiny_dir, capsys):
-    applications_monthly_adhoc(spark, tiny_dir).explain("formatted")
-    assert "ReadSchema: struct<clientid:bigint,applicationdate:timestamp_ntz>" in capsys.readouterr().out
+def test_distinct_clients_are_counted_from_two_columns(spark, tiny_dir):
+    plan = plan_of(applications_monthly_adhoc(spark, tiny_dir))
+    assert "ReadSchema: struct<clientid:bigint,applicationdate:timestamp_ntz>" in plan
 
 
 def test_incremental_refresh_rebuilds_only_the_months_that_gained(spark, warehouse):

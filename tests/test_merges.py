@@ -106,13 +106,23 @@ def test_an_insert_only_table_accepts_an_old_batch_again(spark, tmp_path, batche
     assert astuple(*target.merge(batches(FIRST))) == (T1, 5, 0, 6)
 
 
+def test_a_large_snapshot_adds_only_its_new_keys(spark, tmp_path, as_if_large):
+    def snapshot(keys, name, load_time):
+        return Batches.of_snapshot(frame(spark, JOB_CATEGORIES.schema, [(key, name) for key in keys]), load_time)
+
+    target = InsertOnlyTable(spark, str(tmp_path), JOB_CATEGORIES)
+    target.merge(snapshot(range(50), "old", T1))
+    assert astuple(*target.merge(snapshot(range(1, 52), "new", T2))) == (T2, 51, 2, 52)
+    assert tuples(target.read()) == [(key, "old" if key < 50 else "new") for key in range(52)]
+
+
 def test_a_return_to_an_earlier_value_is_a_new_version_and_closed_files_stay(history, batches):
     history.merge(batches([(1, "A", T1), (1, "a", T2)]))
     closed_files = set(history.read().inputFiles()) - set(history.open_versions().inputFiles())
     history.merge(batches([(1, "A", T3)]))
     assert tuples(history.read()) == [(1, "A", T1, T2), (1, "A", T3, OPEN_END), (1, "a", T2, T3)]
     assert closed_files and closed_files < set(history.read().inputFiles())
-    assert [tuples(history.current(moment)) for moment in (datetime(2024, 1, 1), T2, T3)] == [[], [(1, "a")], [(1, "A")]]
+    assert [tuples(history.current(moment)) for moment in (datetime.min, T2, T3)] == [[], [(1, "a")], [(1, "A")]]
 
 
 @pytest.mark.parametrize("missed", [LOADS[0], LOADS[3]])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendhouse.operators.ordered import first_following, number_rows, running_sums, running_totals, trailing_sums
+from lendhouse.operators.slices import Slices
 from tests.support.frames import frame, in_order, largest_share, tuples
 
 SCHEMA = "client bigint, time bigint, id bigint, value int"
@@ -78,7 +79,8 @@ def test_numbers_have_no_gaps_however_the_rows_are_divided(spark, partitions):
 
 def test_running_totals_of_money_are_exact_in_time_order(spark):
     largest = Decimal("9999999999999.99")
-    times = [datetime.min, *(datetime(2024, 3, 31) + timedelta(minutes=n, microseconds=n) for n in range(998)), datetime.max]
+    one_day = (datetime(2024, 3, 31) + timedelta(minutes=n, microseconds=n) for n in range(998))
+    times = [datetime.min, *one_day, datetime.max]
     rows = frame(spark, "at timestamp_ntz, amount decimal(15,2)", [(at, largest) for at in times])
     found = running_totals(rows, ["at"], {"total": F.col("amount")})
     assert tuples(found.rows, "at", "total") == [(at, n * largest) for n, at in enumerate(times, 1)]
@@ -90,3 +92,11 @@ def test_no_task_gets_the_whole_hot_group(spark, in_sixteen_tasks, time):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id div 10) AS client", f"{time} AS time", "id")
     assert largest_share(running_sums(rows, ["client"], ["time", "id"], {"n": F.lit(1)})) < 1 / 7
     assert largest_share(number_rows(rows, ["time", "id"], "n")) < 1 / 7
+
+
+def test_the_copies_of_a_burst_enter_the_trailing_sums_in_many_slices(spark, in_sixteen_tasks, monkeypatch):
+    located, locate = [], Slices.locate
+    monkeypatch.setattr(Slices, "locate", lambda *args: located.append(locate(*args)) or located[-1])
+    burst = spark.range(20_000).selectExpr("1 AS client", "0L AS time", "id")
+    trailing_sums(burst, ["client"], "time", "id", {"total": ("id", 5)})
+    assert max(rows for _, rows in tuples(located[-1].groupBy(located[-1].columns[-1]).count())) < 2_000

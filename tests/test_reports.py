@@ -1,38 +1,48 @@
 """Every job and report over a data folder, against its plain SQL on a second engine."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendhouse.plain_sql import plain_sql
 from lendhouse.reports import REPORTS
+from lendhouse.session import submit
+from tests.support.frames import plan_of, settings
 from tests.support.second_engine import assert_matches_sql
 
 WITH_SQL = [name for name, report in REPORTS.items() if plain_sql(report)]
-WITHOUT_SQL = [name for name in REPORTS if name not in WITH_SQL]
+NEED_PARENTS = ("synthesize_applications", "build_source")
 
-# Operators that pair every row with every other, or that run Python row by row.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Without broadcasts, the messy tables take the paths of huge ones.
+BROADCAST_LIMITS = {"tiny_dir": "10MB", "messy_dir": "-1", "empty_dir": "10MB"}
 
+# Operators that pair every row with every other, or that run Python on the executors.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_given_tables(spark, tiny_dir, name):
-    assert_matches_sql(REPORTS[name](spark, tiny_dir), tiny_dir, plain_sql(REPORTS[name]))
 
+def check(spark, data_dir, name):
+    result = REPORTS[name](spark, data_dir)
+    assert [operator for operator in UNSCALABLE if operator in plan_of(result)] == []
+    assert_matches_sql(result, data_dir, plain_sql(REPORTS[name]))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_messy_tables_with_the_plan_for_large_ones(spark, messy_dir, as_if_large, capsys, name):
-    result = REPORTS[name](spark, messy_dir)
-    assert_matches_sql(result, messy_dir, plain_sql(REPORTS[name]))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def outcomes(request, spark):
+    """The selected checks on one data folder, run side by side since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
+    names = [case["name"] for case in selected if case["outcomes"] == request.param]
+    limit = {"spark.sql.autoBroadcastJoinThreshold": BROADCAST_LIMITS[request.param]}
+    with settings(spark, limit), ThreadPoolExecutor(4) as pool:
+        return {name: submit(spark, pool, check, spark, data_dir, name) for name in names}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(REPORTS[name](spark, empty_dir), empty_dir, plain_sql(REPORTS[name]))
+def test_matches_sql(outcomes, name):
+    outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(set(WITHOUT_SQL) - {"synthesize_applications", "build_source"}))
-def test_has_no_rows_but_one_per_table_on_empty_tables(spark, empty_dir, name):
-    expected = 7 if name in ("reject_notes", "stage_with_renumbered_keys") else 0
-    assert len(REPORTS[name](spark, empty_dir).collect()) == expected
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in (*WITH_SQL, *NEED_PARENTS)])
+def test_a_report_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    has_a_row_per_table = name in ("reject_notes", "stage_with_renumbered_keys")
+    assert len(REPORTS[name](spark, empty_dir).collect()) == (7 if has_a_row_per_table else 0)

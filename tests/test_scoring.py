@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendhouse.model.statuses import APPROVED, REJECTED
+from lendhouse.model.tables import LOAN_PRODUCTS, LOAN_TYPES
 from lendhouse.scoring import queries
 from lendhouse.scoring.cases import decided_applications, issued_loans
+from lendhouse.scoring.forecast import daily_forecast
 from lendhouse.scoring.outcomes import OutcomeModel
 from lendhouse.sources.source import FolderSource
 from tests.support.frames import tuples
@@ -89,6 +91,17 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
     assert error < naive_error
 
 
+def test_the_forecast_keeps_up_with_a_busy_type_whose_level_falls(spark, source_with):
+    start, source = date(2025, 5, 1), source_with()
+    applications = spark.range(-70, 28).selectExpr(
+        f"CAST(date_add(DATE '{start}', int(id)) AS timestamp_ntz) AS applicationdate",
+        "explode(array_repeat(1L, int(10000 - 20 * id))) AS loanproductid",
+    )
+    forecast = daily_forecast(applications, source.read(LOAN_PRODUCTS), source.read(LOAN_TYPES), start, 28)
+    naive_error = sum(20 * 7 * (day // 7 + 1) for day in range(28))
+    assert forecast.agg(F.expr("sum(abs(actual - forecast))")).first()[0] < 1.02 * naive_error
+
+
 def test_a_type_without_earlier_applications_is_forecast_as_zero(spark, source_with):
     source = source_with(applications=[application(1, applicationdate=datetime(2025, 5, 1))])
     forecast = queries.application_volume_forecast(spark, source.folder)
@@ -97,9 +110,8 @@ def test_a_type_without_earlier_applications_is_forecast_as_zero(spark, source_w
 
 def test_planted_errors_are_queued_for_review_and_ordinary_applications_are_not(spark, source_with):
     draw = random.Random(4)
-    ordinary = [
-        application(key, clientid=key % 3 + 1, requestedamount=Decimal(draw.randrange(800, 1_500))) for key in range(300)
-    ]
+    amounts = (Decimal(draw.randrange(800, 1_500)) for _ in range(300))
+    ordinary = [application(key, clientid=key % 3 + 1, requestedamount=amount) for key, amount in enumerate(amounts)]
     planted = {
         application(300, requestedamount=Decimal(100_000)): "amount_for_product,amount_for_client",
         application(301, requestedamount=Decimal(-1)): "impossible_amount",

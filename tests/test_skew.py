@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendhouse.operators.joins import lookup, narrowed_to
-from lendhouse.operators.skew import hot_keys, thin_repeats
-from tests.support.frames import largest_share, settings, tuples
+from lendhouse.operators.joins import lookup, narrowed_to, set_aside, with_membership
+from lendhouse.operators.skew import hot_keys, is_small, sampled_join, thin_repeats
+from lendhouse.session import run_together
+from tests.support.frames import largest_share, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -41,9 +42,24 @@ def test_nulls_from_an_earlier_join_are_spread_too(spark, children, parents, in_
     assert largest_share(lookup(unmatched, parents, "k", keys_like=spark.range(1_000).toDF("k"))) < 1 / 8
 
 
-def test_small_parents_are_broadcast_without_salt(children, parents, capsys):
-    lookup(children, parents, "k").explain()
-    plan = capsys.readouterr().out
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_membership_is_the_same_whichever_side_is_listed(spark, children, limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        marked = with_membership(children, spark.range(10, 900).toDF("k"), "k", "known", keys_from=children)
+        assert tuples(marked) == [(key, k, k in range(10, 900)) for key, k in tuples(children)]
+
+
+def test_a_hot_parent_makes_its_own_reference_hot(spark, children, as_if_large):
+    parents = spark.range(1_000).selectExpr("id AS k", "id + 1000 AS grandparent")
+    assert hot_keys(sampled_join(children, parents, "k"), "grandparent") == [1_007]
+
+
+def test_the_sessions_broadcast_limit_holds_in_other_threads(spark, parents, as_if_large):
+    assert run_together(spark, lambda: is_small(parents)) == [False]
+
+
+def test_small_parents_are_broadcast_without_salt(children, parents):
+    plan = plan_of(lookup(children, parents, "k"))
     assert "BroadcastHashJoin" in plan and "salt" not in plan
 
 
@@ -57,4 +73,6 @@ def test_a_small_delivery_narrows_a_large_table(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert tuples(narrowed_to(stored, arrivals, "id")) == [(10,), (20,), (30,)]
         assert tuples(narrowed_to(stored, arrivals.limit(0), "id")) == []
+        assert set_aside(stored, arrivals, "id").count() == 100_000 - 3
+        assert set_aside(stored, spark.range(50_000), "id").isEmpty()
         assert narrowed_to(stored, spark.range(50_000), "id") is stored

@@ -12,7 +12,7 @@ from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, LOANS,
 from lendhouse.plans.ledger import record_deliveries, require_ready
 from lendhouse.plans.queries import source_to_stage, stage_daily_slice, stage_with_renumbered_keys
 from lendhouse.plans.staging import load_stage, load_table
-from tests.support.frames import tuples
+from tests.support.frames import plan_of, tuples
 from tests.support.small_bank import NEXT_NIGHT, NIGHT, SMALL_BANK, application, client, loan
 
 MIDNIGHT = datetime(2025, 2, 20)
@@ -138,7 +138,6 @@ def test_renumbering_moves_children_to_other_parents(spark, source_with, warehou
     assert tuples(warehouse.staged(APPLICATIONS), "applicationid", "clientid") == [(1, 1)]
 
 
-def test_the_daily_slice_is_filtered_in_the_scan(spark, tiny_dir, capsys):
-    stage_daily_slice(spark, tiny_dir).explain("formatted")
+def test_the_daily_slice_is_filtered_in_the_scan(spark, tiny_dir):
     pushed = "GreaterThanOrEqual(load_dttm,2025-05-30T00:00), LessThan(load_dttm,2025-05-31T00:00)"
-    assert pushed in capsys.readouterr().out
+    assert pushed in plan_of(stage_daily_slice(spark, tiny_dir))

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendhouse.model.tables import APPLICATIONS
+from lendhouse.operators import joins
 from lendhouse.plain_sql import plain_sql
 from lendhouse.reports import REPORTS
 from lendhouse.sources.source import FolderSource
 from lendhouse.streaming.bursts import Bursts
 from lendhouse.streaming.monthly import MonthlyApplications
-from tests.support.frames import land, settings, tuples, write_folder
+from tests.support.frames import land, tuples, write_folder
 from tests.support.messy_bank import messy_bank
 from tests.support.second_engine import assert_matches_sql
 from tests.support.small_bank import JANUARY, application
@@ -24,7 +25,7 @@ IN_LOAD_ORDER = ("stage_clients", "stage_applications")
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if name.startswith("stream_")])
-def test_a_job_restarted_for_each_delivery_matches_sql(spark, tmp_path, name):
+def test_a_job_restarted_for_each_delivery_matches_sql(spark, tmp_path, monkeypatch, name):
     tables, draw = messy_bank(seed=11), random.Random(2)
     streamed = {table: draw.sample(tables[table], len(tables[table])) for table in IN_ANY_ORDER}
     streamed |= {table: sorted(tables[table], key=lambda row: row[-1]) for table in IN_LOAD_ORDER}
@@ -33,9 +34,9 @@ def test_a_job_restarted_for_each_delivery_matches_sql(spark, tmp_path, name):
     for part in range(DELIVERIES):
         for table, rows in streamed.items():
             land(tmp_path / "data", table, rows[part * len(rows) // DELIVERIES : (part + 1) * len(rows) // DELIVERIES])
-        # With this limit a delivery counts as small, and what has been stored soon does not.
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
-            result = REPORTS[name](spark, data_dir, str(tmp_path / "job"))
+        # The last delivery is treated as a small one that meets a long history.
+        monkeypatch.setattr(joins, "_is_worth_narrowing", lambda *_, is_last=part == DELIVERIES - 1: is_last)
+        result = REPORTS[name](spark, data_dir, str(tmp_path / "job"))
     assert not result.isEmpty()
     assert_matches_sql(result, data_dir, plain_sql(REPORTS[name]))
 
@@ -72,5 +73,6 @@ def test_a_late_application_merges_two_bursts(spark, tmp_path):
         stream = FolderSource(spark, str(tmp_path)).stream(APPLICATIONS)
         return tuples(Bursts(spark, str(tmp_path / "job")).catch_up(stream).drop("clientid"))
 
-    assert bursts_after(0, 1, 2, 62, 63, 64, 95) == [(at(0), at(2), 3, Decimal(3000)), (at(62), at(64), 3, Decimal(3000))]
+    apart = [(at(0), at(2), 3, Decimal(3000)), (at(62), at(64), 3, Decimal(3000))]
+    assert bursts_after(0, 1, 2, 62, 63, 64, 95) == apart
     assert bursts_after(32) == [(at(0), at(64), 7, Decimal(7000))]
