@@ -31,7 +31,7 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Slices:
-    """About MAX_SLICES cuts at most through the rows, sorted by a hash of the group and then by the order.
+    """About MAX_SLICES cuts at most through the large groups, sorted by a hash of the group and then by the order.
 
     The cuts come from a sample, but are then fixed in the plan. A row's slice is thus a function of its
     own values, so a repeated task or a second job gives the same answer, unlike `repartitionByRange`.
@@ -88,7 +88,12 @@ class Slices:
         fraction = min(1.0, wanted * SAMPLE_ROWS_PER_SLICE / max(total, 1))
         sample = rows.select(*self._partition_by, *order_by).sample(fraction, seed=0).dropna(subset=order_by[0])
         positions = F.sort_array(F.collect_list(self._position(order_by)))
-        return sample.agg(F.filter(positions, lambda _, at: (at + 1) % SAMPLE_ROWS_PER_SLICE == 0).alias("cuts"))
+        evenly = sample.agg(F.filter(positions, lambda _, at: (at + 1) % SAMPLE_ROWS_PER_SLICE == 0).alias("cuts"))
+
+        def is_in_large_group(cut: Column, at: Column) -> Column:
+            return cut["group"].isin(F.get("cuts", at - 1)["group"], F.get("cuts", at + 1)["group"])
+
+        return evenly.select(F.filter("cuts", is_in_large_group).alias("cuts"))
 
     def _cuts_before(self, order_values: Sequence[Column | str]) -> Column:
         """A binary search on all order values."""

@@ -6,15 +6,18 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from lendhouse.errors import BatchRefused, MergeFailed, ParentFailed
-from lendhouse.model.spec import Table
+from lendhouse.functions.dates import instant
+from lendhouse.model.spec import LOAD_DTTM, Table
 from lendhouse.model.tables import ARCHIVED_TABLES, TABLES
 from lendhouse.operators.batches import Batches
 from lendhouse.plans.ordering import AwaitParents, parents_first
 from lendhouse.session import run_together
 from lendhouse.sources.source import Source
 from lendhouse.warehouse.audit import MERGE_FAILURE, SUCCESS, AuditEntry, Recorder
-from lendhouse.warehouse.detail import DetailTable
+from lendhouse.warehouse.detail import DetailTable, MergeCount
 from lendhouse.warehouse.layout import Warehouse
 
 
@@ -62,10 +65,18 @@ def merge_all(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> None:
             raise MergeFailed(failures) from next(iter(failures.values()))
 
 
+def log_unrecorded(warehouse: Warehouse, load_time: datetime) -> None:
+    """Add the audit rows of tables that a killed run had published, but not yet logged."""
+    merges = warehouse.audit.read().where(f"target_database = 'dds' AND status = '{SUCCESS}'")
+    logged = merges.where(F.col(LOAD_DTTM) == instant(load_time)).agg(F.collect_set("target_table")).first()[0]
+    counts = {table: warehouse.detail(table).last_count() for table in TABLES if table.name not in logged}
+    merged = {table: count for table, count in counts.items() if count and count.load_time == load_time}
+    warehouse.audit.append([_entry(table, table.name, datetime.now(), count) for table, count in merged.items()])
+
+
 def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitParents, record: Recorder) -> None:
     """Merge into one table and record each batch, whether the merge succeeds or fails."""
-    name, started = target.table.name, datetime.now()
-    entry = partial(AuditEntry, f"load_{name.title()}", "stage", batches.origin, "dds", name)
+    entry = partial(_entry, target.table, batches.origin, datetime.now())
     try:
         with target.store.revise() as revision:
             counts = target.merge_into(revision, batches)
@@ -73,6 +84,25 @@ def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitPare
     except ParentFailed:
         raise
     except Exception as error:
-        record([entry(load_time, started, MERGE_FAILURE, error_message=str(error)) for load_time in batches.load_times])
+        record([entry(MergeCount(load_time, 0, 0, 0), error) for load_time in batches.load_times])
         raise
-    record([entry(c.load_time, started, SUCCESS, c.extracted, c.inserted, c.rows_after) for c in counts])
+    record([entry(count) for count in counts])
+
+
+def _entry(
+    table: Table, origin: str, started: datetime, count: MergeCount, error: Exception | None = None
+) -> AuditEntry:
+    return AuditEntry(
+        process_name=f"load_{table.name.title()}",
+        source_database="stage",
+        source_table=origin,
+        target_database="dds",
+        target_table=table.name,
+        load_dttm=count.load_time,
+        load_timestamp=started,
+        status=MERGE_FAILURE if error else SUCCESS,
+        num_rows_extracted=count.extracted,
+        num_rows_loaded=count.inserted,
+        num_rows_after=count.rows_after,
+        error_message=error and str(error),
+    )

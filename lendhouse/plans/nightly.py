@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from lendhouse.model.tables import TABLES
-from lendhouse.plans.merging import merge_all, merge_pending, staged_batches
+from lendhouse.plans.merging import log_unrecorded, merge_all, merge_pending, staged_batches
 from lendhouse.plans.refreshing import rebuild_marts
 from lendhouse.plans.staging import load_stage
 from lendhouse.sources.source import Source
@@ -33,6 +33,7 @@ def resume_night(source: Source, warehouse: Warehouse) -> datetime:
     load_time = warehouse.last_load_time()
     unstaged = [table for table in TABLES if warehouse.stage(table).load_time() != load_time]
     load_stage(source, warehouse, load_time, unstaged)
+    log_unrecorded(warehouse, load_time)
     merge_pending(warehouse, staged_batches(warehouse, load_time))
     rebuild_marts(warehouse, as_of=load_time)
     return load_time

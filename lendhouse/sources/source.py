@@ -25,9 +25,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in schema))
 
 
+def as_ddl(schema: StructType | str) -> str:
+    """A schema as one line of names and types."""
+    if isinstance(schema, str):
+        return " ".join(schema.split())
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit lets the optimizer see that it is empty, and drop joins with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{as_ddl(schema)}>>)) LIMIT 0")
 
 
 def records_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendhouse.sources.files import Folder
-from lendhouse.sources.source import no_rows
+from lendhouse.sources.source import as_ddl, no_rows
 
 ROWS = "rows"
 
@@ -36,7 +36,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, StructType | str]) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schemas = {table: _as_ddl(schema) for table, schema in schemas.items()}
+        self.schemas = {table: as_ddl(schema) for table, schema in schemas.items()}
 
     def create(self) -> None:
         """Publish the tables, empty and with their declared schemas, unless the store exists."""
@@ -154,9 +154,3 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the single table stored at `path` with `rows`, and return it as stored."""
     with Store(rows.sparkSession, path, {ROWS: rows.schema}).revise() as revision:
         return revision.replace(rows)
-
-
-def _as_ddl(schema: StructType | str) -> str:
-    if isinstance(schema, str):
-        return " ".join(schema.split())
-    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

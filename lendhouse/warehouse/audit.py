@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ STAGE_FAILURE = "FAILURE"
 MERGE_FAILURE = "FAILED"
 MAX_ERROR_LENGTH = 500
 
+# Each append adds a tiny folder. Beyond this many, the log is rewritten as one.
+MAX_FOLDERS = 32
+
 AUDIT_SCHEMA = """
     log_id bigint, process_name string, source_database string, source_table string,
     target_database string, target_table string, load_dttm timestamp_ntz,
@@ -82,6 +86,8 @@ class AuditLog:
             last_id = revision.facts.get("last_id", 0)
             records = [_record(entry, log_id) for log_id, entry in enumerate(entries, last_id + 1)]
             revision.append(records_frame(self.store.spark, records, StructType.fromDDL(AUDIT_SCHEMA)))
+            if len(revision.folders[ROWS]) > MAX_FOLDERS:
+                revision.replace(revision.read().coalesce(1))
             revision.facts["last_id"] = last_id + len(entries)
             for entry in entries:
                 logger.info("%s: %s, %d rows loaded", entry.process_name, entry.status, entry.num_rows_loaded)
@@ -95,10 +101,18 @@ class AuditLog:
         All entries are stored when the block ends. An error in storing them is raised then, unless the
         block raises one of its own, which matters more.
         """
-        writes = []
+        waiting, writes = deque(), []
+
+        def store_waiting() -> None:
+            self.append([entry for _ in range(len(waiting)) for entry in waiting.popleft()])
+
+        def record(entries: Sequence[AuditEntry]) -> None:
+            waiting.append(entries)
+            writes.append(submit(self.store.spark, writer, store_waiting))
+
         try:
             with ThreadPoolExecutor(1) as writer:
-                yield lambda entries: writes.append(submit(self.store.spark, writer, self.append, entries))
+                yield record
         finally:
             errors = [write.exception() for write in writes if write.exception()]
             for error in errors:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
@@ -67,6 +67,11 @@ class DetailTable(ABC):
         """The load times of all merged batches, in ascending order."""
         return _loads(self.store.facts())
 
+    def last_count(self) -> MergeCount | None:
+        """The report on the batch that was merged last, which is published together with its rows."""
+        count = self.store.facts().get("last_count")
+        return count and MergeCount(**count | {"load_time": datetime.fromisoformat(count["load_time"])})
+
     def pending(self, batches: Batches) -> Batches:
         """Those of the batches that have not been merged yet."""
         return batches.without(self.merged_loads())
@@ -108,6 +113,7 @@ class DetailTable(ABC):
             revision.facts["rows"] = revision.facts.get("rows", 0) + seen[f"inserted{n}"]
             counts.append(MergeCount(load_time, seen[f"extracted{n}"], seen[f"inserted{n}"], revision.facts["rows"]))
         _note_loads(revision, batches.load_times)
+        revision.facts["last_count"] = asdict(counts[-1]) | {"load_time": counts[-1].load_time.isoformat()}
         return counts
 
     def _refuse(self, conflicts: int) -> None:

@@ -18,6 +18,7 @@ from lendhouse.errors import LoadError
 from lendhouse.model.marts import MART_SCHEMAS
 from lendhouse.model.spec import Table
 from lendhouse.model.tables import APPLICATIONS, TABLES
+from lendhouse.session import run_together
 from lendhouse.sources.scratch import output_folder
 from lendhouse.sources.store import Store
 from lendhouse.warehouse.audit import AuditLog
@@ -72,8 +73,7 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create the stage, detail, mart and audit tables that are missing, with their declared schemas."""
-        for store in self.stores():
-            store.create()
+        run_together(self.spark, *(store.create for store in self.stores()))
 
     def stores(self) -> list[Store]:
         layers = [layer(table).store for table in TABLES for layer in (self.stage, self.detail)]

@@ -15,7 +15,7 @@ from tests.support.small_bank import SMALL_BANK
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, so that any use of the session's zone shows."""
+    """A session that retries failed tasks, in a zone with daylight saving time so that any use of it shows."""
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    with build_session("local[4]", options) as session:
+    with build_session("local[4,2]", options) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

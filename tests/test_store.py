@@ -1,5 +1,6 @@
 """Stored tables, the shared folder and the audit log's writer."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from lendhouse.sources.scratch import materialize, shared_folder
 from lendhouse.sources.store import ROWS, Store
+from lendhouse.warehouse import audit
 from lendhouse.warehouse.audit import SUCCESS, AuditEntry
 from tests.support.frames import frame, tuples
 from tests.support.small_bank import NIGHT
 
+ENTRY = AuditEntry("load", "source", "a", "stage", "a", NIGHT, NIGHT, SUCCESS)
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -68,8 +72,16 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(spark, monkeypa
         shared_folder(spark)
 
 
+def test_the_audit_log_keeps_all_entries_in_few_folders(warehouse, monkeypatch):
+    monkeypatch.setattr(audit, "MAX_FOLDERS", 2)
+    for _ in range(4):
+        warehouse.audit.append([ENTRY])
+    assert tuples(warehouse.audit.read(), "log_id") == [(1,), (2,), (3,), (4,)]
+    assert len(warehouse.audit.read().inputFiles()) == 2
+
+
 def test_an_error_in_logging_is_raised_but_never_hides_the_loads_own(warehouse):
-    unwritable = [AuditEntry("load", "source", "a", "stage", "a", NIGHT, NIGHT, SUCCESS, num_rows_loaded="many")]
+    unwritable = [replace(ENTRY, num_rows_loaded="many")]
     with pytest.raises(ValueError, match="many"), warehouse.audit.recording() as record:
         record(unwritable)
     with pytest.raises(ConnectionError), warehouse.audit.recording() as record:
