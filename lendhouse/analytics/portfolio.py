@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.clients import score_band
-from lendhouse.functions.conditions import first_label, has_status
+from lendhouse.functions.conditions import differs, has_status
 from lendhouse.functions.dates import month_from_number, month_number, period_start
 from lendhouse.functions.exact import money_sum, money_total, percentage, ratio
 from lendhouse.marts.monthly import with_month
@@ -19,25 +19,43 @@ _HAS_A_TERM = "amount > 0 AND startdate < enddate"
 
 
 def rollup(loans: DataFrame, applications: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals per product and month of application, with subtotals per product and type and a grand total."""
+    """Totals per product and month of application, with subtotals per product and type and a grand total.
+
+    Borrowers don't add up from cell to cell. Marking each borrower's first cell within a product, within
+    a type and overall gives counts that do, so that only the cells have to be rolled up.
+    """
     applied = with_month(applications).select("applicationid", "clientid", "loanproductid", "month")
-    booked = lookup(loans.where("amount > 0"), applied, "applicationid", "inner")
-    booked = lookup(booked, products, "loanproductid", "inner", keys_like=applications)
-    grain = first_label(
-        {
-            "month": F.grouping("month") == 0,
-            "product": F.grouping("loanproductid") == 0,
-            "type": F.grouping("loantypeid") == 0,
-            "all": F.lit(True),
-        }
+    per_borrower = (
+        lookup(loans.where("amount > 0"), applied, "applicationid", "inner")
+        .groupBy("clientid", "loanproductid", "month")
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum("amount").alias("amount"),
+            F.sum(F.when(has_status(OVERDUE), F.col("amount"))).alias("overdue"),
+        )
+    )
+    in_order = Window.partitionBy("clientid").orderBy("loantypeid", "loanproductid", "month")
+    is_first = F.lag("loanproductid").over(in_order).isNull()
+    firsts = {
+        "first_of_month": F.lit(True),
+        "first_of_product": differs(F.col("loanproductid"), F.lag("loanproductid").over(in_order)),
+        "first_of_type": is_first | differs(F.col("loantypeid"), F.lag("loantypeid").over(in_order)),
+        "first_of_all": is_first,
+    }
+    cells = (
+        lookup(per_borrower, products, "loanproductid", "inner", keys_like=applications)
+        .withColumns(firsts)
+        .groupBy("loantypeid", "loanproductid", "month", "interestrate")
+        .agg(*(F.sum(n).alias(n) for n in ("loans", "amount", "overdue")), *(F.count_if(n).alias(n) for n in firsts))
     )
-    totals = booked.rollup("loantypeid", "loanproductid", "month").agg(
-        F.count("*").alias("loan_count"),
-        F.count_distinct("clientid").alias("borrowers"),
+    levels_up = F.bit_count(F.grouping_id())
+    totals = cells.rollup("loantypeid", "loanproductid", "month").agg(
+        F.sum("loans").alias("loan_count"),
+        F.array(*map(F.sum, firsts))[levels_up].alias("borrowers"),
         money_sum("amount").alias("total_amount"),
-        money_sum("amount", has_status(OVERDUE)).alias("overdue_amount"),
+        money_sum("overdue").alias("overdue_amount"),
         ratio(F.sum(F.col("amount") * F.col("interestrate")), F.sum("amount"), 5).alias("weighted_rate"),
-        grain.alias("grain"),
+        F.lit(["month", "product", "type", "all"])[levels_up].alias("grain"),
     )
     return totals.select("grain", *totals.columns[:-1])
 

@@ -54,7 +54,7 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str, ke
     """
     members, is_listed = members.select(key), F.isnotnull(_LISTED)
     if is_small(members) or is_small(keys_from):
-        listed, is_member = members, is_listed
+        listed, is_member = narrowed_to(members, keys_from, key), is_listed
     else:
         listed = materialize(keys_from.select(key).distinct().join(members, key, "left_anti"))
         is_member = F.isnotnull(key) & ~is_listed

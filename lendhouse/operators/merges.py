@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendhouse.functions.conditions import any_of, differs
 from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, VALID_TO, Table
 from lendhouse.operators.batches import Batches
-from lendhouse.operators.joins import narrowed_to, with_membership
+from lendhouse.operators.joins import with_membership
 from lendhouse.operators.skew import is_small
 from lendhouse.operators.versions import IS_CHANGE, PREVIOUS, trace_changes
 
@@ -78,10 +78,9 @@ def latest_states(stored: DataFrame, stage_rows: DataFrame, table: Table) -> Dat
 
 
 def _with_is_stored(marked: DataFrame, stored: DataFrame, batches: Batches, key: str) -> DataFrame:
-    """A nightly snapshot repeats nearly all stored rows, so only its keys are worth shuffling."""
-    stored_keys = stored.select(key)
-    is_large_snapshot = batches.unique_keys and not is_small(stored_keys) and not is_small(batches.rows)
-    if is_large_snapshot and stored.count() >= MOSTLY_STORED * batches.rows.count():
-        return with_membership(marked, stored_keys, key, "_is_stored", keys_from=batches.rows)
-    nearby_keys = narrowed_to(stored_keys, batches.rows, key).withColumn("_is_stored", F.lit(True))
-    return marked.join(nearby_keys, key, "left").fillna(False, ["_is_stored"])
+    """Whole rows are shuffled only if many are new. A nightly snapshot mostly repeats stored ones."""
+    stored_keys, rows = stored.select(key), batches.rows
+    has_small_side = is_small(stored_keys) or is_small(rows)
+    if has_small_side or (batches.unique_keys and stored.count() >= MOSTLY_STORED * rows.count()):
+        return with_membership(marked, stored_keys, key, "_is_stored", keys_from=rows)
+    return marked.join(stored_keys.withColumn("_is_stored", F.lit(True)), key, "left").fillna(False, ["_is_stored"])

@@ -1,41 +1,31 @@
-"""Exact per-column statistics of any table, from a single scan."""
+"""Exact per-column statistics of any table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
+
+from lendhouse.operators import union_all
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, rows of the commonest value, and for text its emptiness and length.
 
-    One grouping set per column counts the rows of every value, so a hot value leaves each task as one row.
+    Each column is scanned by itself and counted per value, so a hot value leaves each task as one row.
     """
-    names = rows.columns
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    which = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in names)
-    counts = rows.groupingSets([[name] for name in names], *names).agg(
-        F.expr(f"CASE {which} END AS column_name"), F.count("*").alias("_rows")
-    )
-    values = counts.selectExpr(
-        "column_name",
-        "_rows",
-        f"{' OR '.join(f'{name} IS NOT NULL' for name in names)} AS filled",
-        f"char_length(coalesce({', '.join([*texts, 'NULL'])})) AS length",
-    )
-    # A value without rows for each column, so that an empty table is profiled too.
-    placeholders = rows.sparkSession.tvf.explode(F.lit(names)).selectExpr("col AS column_name", "0 AS _rows")
-    is_text = F.col("column_name").isin(texts)
-    return (
-        values.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            F.expr("sum(if(filled, 0, _rows))").alias("null_rows"),
-            F.count_if("filled").alias("distinct_values"),
-            F.expr("max(if(filled, _rows, 0))").alias("top_value_rows"),
-            F.when(is_text, F.expr("sum(if(length = 0, _rows, 0))")).alias("empty_rows"),
-            F.max("length").alias("max_length"),
-        )
+    return union_all(_profile(rows, field) for field in rows.schema)
+
+
+def _profile(rows: DataFrame, field: StructField) -> DataFrame:
+    is_text = isinstance(field.dataType, StringType)
+    values = rows.groupBy(F.col(field.name).alias("value")).agg(F.count("*").alias("holders"))
+    return values.selectExpr(
+        f"'{field.name}' AS column_name",
+        "coalesce(sum(holders), 0) AS row_count",
+        "coalesce(sum(holders) FILTER (WHERE value IS NULL), 0) AS null_rows",
+        "count(value) AS distinct_values",
+        "coalesce(max(holders) FILTER (WHERE value IS NOT NULL), 0) AS top_value_rows",
+        "coalesce(sum(holders) FILTER (WHERE value = ''), 0) AS empty_rows" if is_text else "bigint(NULL) empty_rows",
+        "max(char_length(value)) AS max_length" if is_text else "int(NULL) AS max_length",
     )

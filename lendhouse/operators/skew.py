@@ -12,6 +12,9 @@ from lendhouse.session import shuffle_partitions
 
 MAX_SPREAD = 1024
 
+# So many rows are no burden to one task, however they are spread over keys.
+FEW_ROWS = 100_000
+
 # A sample is just large enough for every hot key to have this many rows in it.
 HOT_ROWS_IN_SAMPLE = 200
 
@@ -22,6 +25,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether skew cannot matter. The size alone does not tell, since repeated rows compress to almost nothing."""
+    return is_small(rows) and rows.count() <= FEW_ROWS
+
+
 def spread(spark: SparkSession) -> int:
     """Over how many tasks a hot key is spread. A key is hot above one such share of the rows."""
     return min(4 * shuffle_partitions(spark), MAX_SPREAD)
@@ -51,7 +59,7 @@ def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
     A few repeats cost the window less than a shuffle to remove them. If they make a key hot, they are
     removed after all, most of them before they leave the task that read them.
     """
-    return rows.distinct() if not is_small(rows) and hot_keys(rows, key) else rows
+    return rows.distinct() if not has_few_rows(rows) and hot_keys(rows, key) else rows
 
 
 def _sample(rows: DataFrame, key: str) -> tuple[DataFrame, int]:

@@ -14,10 +14,12 @@ from pyspark.sql.types import TimestampNTZType
 
 from lendhouse.functions import as_column, number_array
 from lendhouse.functions.dates import epoch_micros
-from lendhouse.operators.skew import is_small
+from lendhouse.operators.skew import has_few_rows
 from lendhouse.session import shuffle_partitions
 
-ROWS_PER_SLICE = 2_000_000
+# Slices are hashed to tasks, so it takes several per task to balance them.
+SLICES_PER_TASK = 8
+ROWS_PER_SLICE = 200_000
 MAX_SLICES = 32_768
 SAMPLE_ROWS_PER_SLICE = 16
 
@@ -44,9 +46,10 @@ class Slices:
         # 53 bits, which a double holds exactly.
         self._group = F.shiftright(F.xxhash64(*partition_by), 11) if partition_by else F.lit(0)
         self._groups, self._leads = [], []
-        # The groups of a small table fit into tasks as they are.
-        if not (partition_by and is_small(rows)):
-            cuts = self._sampled_cuts(rows, order_by)
+        is_light = has_few_rows(rows)
+        # The groups of a table with few rows fit into tasks as they are.
+        if not (partition_by and is_light):
+            cuts = self._sampled_cuts(rows, order_by, tasks=1 if is_light else shuffle_partitions(rows.sparkSession))
             found = cuts.select(F.to_json("cuts", _EXACT_TIMES), "cuts.group", "cuts.lead")
             text, self._groups, self._leads = found.first()
             self._cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
@@ -67,6 +70,7 @@ class Slices:
         numbers = {group: number for number, group in enumerate(sorted(set(self._groups)), 1)}
         marks = Counter(numbers[group] + (lead - low) / width for group, lead in zip(self._groups, self._leads))
 
+        # A group's cuts lie 0 to 0.5 above its number. Rows beyond them must stop short of the next group's.
         within_group = F.least(F.greatest((self._lead(order_values) - low) / width, F.lit(-0.1)), F.lit(0.6))
         marked = _with_rank(rows, F.when(self.in_cut_group, self._group), numbers, _GROUP)
         ranked = _with_rank(marked.withColumn(_MARK, F.col(_GROUP) + within_group), F.col(_MARK), marks, name)
@@ -81,10 +85,10 @@ class Slices:
         carries = pieces.select(piece.alias(_PIECE), F.struct(*carried).alias(CARRIED))
         return rows.join(F.broadcast(carries), F.when(self.in_cut_group, piece) == F.col(_PIECE), "left")
 
-    def _sampled_cuts(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    def _sampled_cuts(self, rows: DataFrame, order_by: Sequence[str], tasks: int) -> DataFrame:
         """One row with the ascending array `cuts`, from a sample that stops growing at MAX_SLICES."""
         total = rows.count()
-        wanted = min(max(8 * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE), MAX_SLICES)
+        wanted = min(max(SLICES_PER_TASK * tasks, total // ROWS_PER_SLICE), MAX_SLICES)
         fraction = min(1.0, wanted * SAMPLE_ROWS_PER_SLICE / max(total, 1))
         sample = rows.select(*self._partition_by, *order_by).sample(fraction, seed=0).dropna(subset=order_by[0])
         positions = F.sort_array(F.collect_list(self._position(order_by)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendhouse.operators.joins import lookup, narrowed_to, set_aside, with_membership
 from lendhouse.operators.skew import hot_keys, is_small, sampled_join, thin_repeats
 from lendhouse.session import run_together
+from lendhouse.sources.scratch import materialize
 from tests.support.frames import largest_share, plan_of, settings, tuples
 
 
@@ -68,6 +69,11 @@ def test_repeats_are_removed_only_where_they_make_a_key_hot(spark, children, as_
     assert thin_repeats(spark.range(2_000).selectExpr("id div 2 AS k"), "k").count() == 2_000
 
 
+def test_a_pile_of_repeats_is_found_in_a_small_file(spark):
+    pile = materialize(spark.range(200_000).selectExpr("7L AS k"))
+    assert is_small(pile) and thin_repeats(pile, "k").count() == 1
+
+
 def test_a_small_delivery_narrows_a_large_table(spark):
     stored, arrivals = spark.range(100_000), spark.range(10, 40, 10)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
