@@ -12,6 +12,7 @@ from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, LOANS,
 from lendhouse.plans.ledger import record_deliveries, require_ready
 from lendhouse.plans.queries import source_to_stage, stage_daily_slice, stage_with_renumbered_keys
 from lendhouse.plans.staging import load_stage, load_table
+from lendhouse.sources.source import FolderSource
 from tests.support.frames import plan_of, tuples
 from tests.support.small_bank import NEXT_NIGHT, NIGHT, SMALL_BANK, application, client, loan
 
@@ -138,6 +139,28 @@ def test_renumbering_moves_children_to_other_parents(spark, source_with, warehou
     assert tuples(warehouse.staged(APPLICATIONS), "applicationid", "clientid") == [(1, 1)]
 
 
+def test_a_renumbered_load_counts_as_a_loop_over_the_rows_does(spark, messy_dir):
+    loaded = {}
+
+    def staged(parent):
+        return range(1, loaded[parent] + 1)
+
+    rules = {
+        "loan_types": lambda row: row.typename,
+        "credit_scores": lambda row: 300 <= row.score <= 850,
+        "job_categories": lambda row: row.categoryname,
+        "bank_clients": lambda row: row.fullname and "@" in row.email,
+        "loan_products": lambda row: row.productname and 0 <= row.interestrate <= 100,
+        "applications": lambda row: row.requestedamount > 0 and 0 <= row.paymentratio <= 1,
+        "loans": lambda row: row.amount > 0 and row.startdate < row.enddate,
+    }
+    for table in TABLES:
+        rows = filter(rules[table.source_name], FolderSource(spark, messy_dir).read(table).collect())
+        loaded[table.source_name] = sum(all(row[p.key] in staged(p.source_name) for p in table.parents) for row in rows)
+    assert all(loaded.values())
+    assert dict(tuples(stage_with_renumbered_keys(spark, messy_dir), "source_table", "num_rows_loaded")) == loaded
+
+
 def test_the_daily_slice_is_filtered_in_the_scan(spark, tiny_dir):
     pushed = "GreaterThanOrEqual(load_dttm,2025-05-30T00:00), LessThan(load_dttm,2025-05-31T00:00)"
     assert pushed in plan_of(stage_daily_slice(spark, tiny_dir))
