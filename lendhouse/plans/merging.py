@@ -20,6 +20,9 @@ from lendhouse.warehouse.audit import MERGE_FAILURE, SUCCESS, AuditEntry, Record
 from lendhouse.warehouse.detail import DetailTable, MergeCount
 from lendhouse.warehouse.layout import Warehouse
 
+# A merge's counts are published with its rows under this name, in case the run is killed before logging them.
+_TO_BE_LOGGED = "audit_counts"
+
 
 def staged_batches(warehouse: Warehouse, load_time: datetime) -> dict[Table, Batches]:
     """The batch in each stage table. All seven must hold the same load, or parents and children would not fit."""
@@ -69,9 +72,10 @@ def log_unrecorded(warehouse: Warehouse, load_time: datetime) -> None:
     """Add the audit rows of tables that a killed run had published, but not yet logged."""
     merges = warehouse.audit.read().where(f"target_database = 'dds' AND status = '{SUCCESS}'")
     logged = merges.where(F.col(LOAD_DTTM) == instant(load_time)).agg(F.collect_set("target_table")).first()[0]
-    counts = {table: warehouse.detail(table).last_count() for table in TABLES if table.name not in logged}
-    merged = {table: count for table, count in counts.items() if count and count.load_time == load_time}
-    warehouse.audit.append([_entry(table, table.name, datetime.now(), count) for table, count in merged.items()])
+    for table in TABLES:
+        counts = warehouse.detail(table).store.facts().get(_TO_BE_LOGGED, {}).get(load_time.isoformat())
+        if counts and table.name not in logged:
+            warehouse.audit.append([_entry(table, table.name, datetime.now(), MergeCount(load_time, *counts))])
 
 
 def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitParents, record: Recorder) -> None:
@@ -80,6 +84,9 @@ def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitPare
     try:
         with target.store.revise() as revision:
             counts = target.merge_into(revision, batches)
+            revision.facts[_TO_BE_LOGGED] = {
+                count.load_time.isoformat(): [count.extracted, count.inserted, count.rows_after] for count in counts
+            }
             await_parents()
     except ParentFailed:
         raise

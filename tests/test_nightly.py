@@ -12,10 +12,11 @@ from lendhouse.model.spec import VALID_FROM, VALID_TO
 from lendhouse.model.statuses import APPROVED, UNDER_REVIEW
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, TABLES
 from lendhouse.operators.versions import OPEN_END
-from lendhouse.plans.merging import staged_batches
+from lendhouse.plans.merging import merge_all, staged_batches
 from lendhouse.plans.nightly import resume_night, run_night
 from lendhouse.plans.refreshing import rebuild_marts
 from lendhouse.plans.staging import load_stage
+from lendhouse.warehouse.audit import AuditLog
 from lendhouse.warehouse.catalog import register_views
 from lendhouse.warehouse.detail import InsertOnlyTable
 from tests.support.frames import tuples
@@ -100,9 +101,11 @@ def test_a_night_that_stops_while_merging_is_resumed_and_can_be_repeated(source_
     assert dict(tuples(logged)) == {table.name: len(SMALL_BANK[table.source_name]) for table in TABLES}
 
 
-def test_a_merge_that_was_published_but_not_logged_is_logged_on_resuming(source_with, warehouse):
+def test_a_merge_that_was_published_but_not_logged_is_logged_on_resuming(source_with, warehouse, monkeypatch):
     load_stage(source_with(), warehouse, AS_OF)
-    warehouse.detail(CREDIT_SCORES).merge(staged_batches(warehouse, AS_OF)[CREDIT_SCORES])
+    with monkeypatch.context() as killed:
+        killed.setattr(AuditLog, "append", lambda log, entries: None)
+        merge_all(warehouse, {CREDIT_SCORES: staged_batches(warehouse, AS_OF)[CREDIT_SCORES]})
     resume_night(source_with(), warehouse)
     logged = tuples(warehouse.audit.read().where("target_database = 'dds'"), "target_table", "num_rows_loaded")
     assert logged == sorted((table.name, len(SMALL_BANK[table.source_name])) for table in TABLES)
