@@ -17,13 +17,18 @@ from lendhouse.sources.scratch import materialize
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
-    """For each node connected to a lower one, the `root`: the lowest node that it can reach.
+    """For each node connected to a lower one, the `root`: the lowest node that it can reach."""
+    stars = _with_lowest_node(memberships).where("node <> lowest")
+    return connected_roots(stars.selectExpr("node AS high", "lowest AS low"))
+
+
+def connected_roots(edges: DataFrame) -> DataFrame:
+    """Like `connected_groups`, for edges that each lead from a `high` node to a `low` one.
 
     Edges are rewired by alternating large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014), so a chain of n nodes takes about log n passes.
     """
-    stars = _with_lowest_node(memberships).where("node <> lowest").selectExpr("node AS high", "lowest AS low")
-    edges, state = _settle(stars)
+    edges, state = _settle(edges.select("high", "low"))
     previous = None
     while state != previous:
         previous = state

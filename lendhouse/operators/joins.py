@@ -22,6 +22,7 @@ def lookup(
     *,
     where: Column | None = None,
     keys_like: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join `rows` to the parents with the same `key`, keeping the columns of `rows` first.
 
@@ -31,6 +32,7 @@ def lookup(
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti', and `where` is a further join condition. Hot
     keys are found in a sample of `rows`, or of `keys_like` if a cheaper table has their size and hot keys.
+    A caller that already knows them passes them as `hot`, and nothing is sampled.
     """
     parents = parents.withColumnRenamed(key, _PARENT_KEY)
     matches = F.col(key) == F.col(_PARENT_KEY)
@@ -38,7 +40,7 @@ def lookup(
         matches &= where
     sampled = rows if keys_like is None else keys_like
     if not (is_small(parents) or is_small(sampled)):
-        hot = hot_keys(sampled, key)
+        hot = hot_keys(sampled, key) if hot is None else hot
         # An earlier outer join may have left many keys null, which another table does not show.
         if hot or (sampled is not rows and how == "left"):
             rows, parents = _salted(rows, parents, key, hot)

@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str, via: str) -> None:
+        self.create_bytes(name, text.encode("utf-8"), via)
+
+    def create_bytes(self, name: str, content: bytes, via: str) -> None:
         """Make a new file appear whole or not at all, by writing it as `via` and renaming that."""
         draft, target = self._locate(via), self._locate(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         self._fs.mkdirs(target.getParent())

@@ -5,11 +5,16 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse.sources.files import Folder
 
+_tables_in_scope: ContextVar[list[tuple[Folder, str]]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -17,9 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendhouse-"))
+    parent, name = posixpath.split(tempfile.mkdtemp(prefix="lendhouse-"))
+    Folder(spark, parent).remove_on_exit(name)
+    context.setCheckpointDir(posixpath.join(parent, name))
     return context.getCheckpointDir()
 
 
@@ -29,16 +36,34 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, which is removed when the application ends.
+    """Compute `rows` once into a table in the shared folder.
 
     Unlike a cache, the table cuts the lineage, survives lost executors and tells Spark its true size.
+    It is removed when the enclosing `scratch_scope` ends, or else with the application.
     """
     spark = rows.sparkSession
     folder, name = Folder(spark, shared_folder(spark)), _new_name("step")
+    scope = _tables_in_scope.get(None)
+    if scope is not None:
+        scope.append((folder, name))
     rows.write.parquet(folder.child(name))
-    folder.remove_on_exit(name)
+    if scope is None:
+        folder.remove_on_exit(name)
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the tables that this thread materialized in it."""
+    made: list[tuple[Folder, str]] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for folder, name in made:
+            folder.remove(name)
+
+
 def _new_name(label: str) -> str:
     return f"lendhouse-{label}-{uuid.uuid4().hex}"
