@@ -7,14 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.support.frames import SCHEMAS, in_order, tuples
+from tests.support.frames import in_order, tuples
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
