@@ -5,16 +5,25 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhouse.llm import bpe
 from lendhouse.llm.frames import read_table
+from lendhouse.llm.jaccard_join import similarity_groups
+from lendhouse.llm.language_id import fit_identifier, identify_language
 from lendhouse.llm.line_dedup import remove_repeated_units
+from lendhouse.llm.line_quality import LineModel, assess_quality, fit_line_model
+from lendhouse.llm.mixing import schedule_sources, tempered_weights
+from lendhouse.llm.partenum import Similarity
+from lendhouse.llm.pii import find_personal_data
+from lendhouse.llm.pii_patterns import BASE_KINDS
+from lendhouse.llm.pii_tagger import default_tagger
 from lendhouse.llm.suffix_dedup import remove_repeated_strings
 from lendhouse.llm.token_counts import count_tokens, paragraphs
 from lendhouse.llm.top_k import top_inner_products
 from lendhouse.llm.workers import by_chunks
+from lendhouse.sources.files import Folder
 
 
 def token_counts(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
@@ -24,12 +33,35 @@ def token_counts(spark: SparkSession, data_dir: str, ranks_file: str | None = No
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: those it reaches by a Jaccard index of 0.85 on 4-word shingles."""
+    return similarity_groups(read_table(spark, data_dir, "documents"), Similarity(words=4, percent=85))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that occurred earlier in the corpus, and where those stood."""
     cleaned = remove_repeated_units(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed_units", "n_removed_chars", "removed", "kept_text")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of the spans that patterns find, and a list of all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), default_tagger())
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and a digest of the rest."""
     cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), min_bytes=200)
@@ -37,6 +69,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is good enough to keep."""
+    assessed = assess_quality(read_table(spark, data_dir, "documents"), folder_line_model(spark, data_dir))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Digests of each document's token ids, as little-endian 32-bit integers, and of the bytes they decode to."""
     tokenizer = bpe.Tokenizer.from_file(ranks_file)
@@ -48,12 +87,33 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None =
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. The third that is `held_out` of training shows how well that works."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
+    identified = identify_language(docs, fit_identifier(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in an even interleaving of the sources, in which the largest are damped."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return schedule_sources(docs, tempered_weights(docs)).drop("epoch")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the highest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return top_inner_products(embeddings.where("vec_id % 50 = 0"), embeddings, k=5, scale=256)
 
 
+def folder_line_model(spark: SparkSession, data_dir: str) -> LineModel:
+    """The line labeller fitted to a folder's `documents` and `labels`, or the prior one if it has no labels."""
+    if not Folder(spark, data_dir).exists("labels.parquet"):
+        return LineModel()
+    return fit_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def _digest_ids(id_lists: pa.ListArray) -> list[str]:
     ids, offsets = id_lists.values.to_numpy().astype("<i4", copy=False), id_lists.offsets.to_pylist()
     return [hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lendhouse.llm.workers import run_starts
+from lendhouse.llm.workers import eight_byte_words, run_starts
 
 # Two ranks and a position are sorted as one 64-bit number.
 _BITS = 21
@@ -74,12 +74,6 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, enough: int) -> np.ndar
     return shared[order]
 
 
-def eight_byte_words(text: np.ndarray) -> np.ndarray:
-    """For each position and the end, the next eight bytes as a little-endian number, with zeros past the end."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    return np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
-
-
 class Run(NamedTuple):
     """Distinct strings of one length in ascending order.
 

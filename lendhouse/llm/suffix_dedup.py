@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.llm.frames import ROW_KEY, join_counted, row_key, settle, with_fields, with_found
-from lendhouse.llm.suffix_array import Run, common_prefixes, eight_byte_words, merge_runs, suffix_array
+from lendhouse.llm.suffix_array import Run, common_prefixes, merge_runs, suffix_array
 from lendhouse.llm.workers import (
     by_chunks,
     chunk_ranges,
     concatenated,
+    eight_byte_words,
     ranges,
     run_starts,
     scramble,

@@ -42,7 +42,13 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(folder.child(f"{name}/{_ARCHIVE}"))
 
 
-def by_chunks(spark: SparkSession, work: Callable[[pa.Array], pa.Array | list], returns: str, values: Column) -> Column:
+def by_chunks(
+    spark: SparkSession,
+    work: Callable[[pa.Array], pa.Array | list],
+    returns: str,
+    values: Column,
+    limit: int = CHUNK_BYTES,
+) -> Column:
     """A column of type `returns` that `work` computes from chunks of the non-null `values`, a result for each."""
     ship_library(spark)
     result_type = DataType.fromDDL(returns)
@@ -50,7 +56,7 @@ def by_chunks(spark: SparkSession, work: Callable[[pa.Array], pa.Array | list],
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in chunk_ranges(_sizes(batch)):
+            for rows in chunk_ranges(_sizes(batch), limit):
                 results = work(batch[rows])
                 yield results.cast(arrow_type) if isinstance(results, pa.Array) else pa.array(results, arrow_type)
 
@@ -87,6 +93,12 @@ def concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def eight_byte_words(text: np.ndarray) -> np.ndarray:
+    """For each position and the end, the next eight bytes as a little-endian number, with zeros past the end."""
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    return np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of each range, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
