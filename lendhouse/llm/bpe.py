@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-import struct
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -16,20 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhouse.llm.frames import whole_text
+from lendhouse.llm.merge_tree import Forest, merge_piece
 from lendhouse.llm.workers import by_chunks
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # How that vocabulary cuts a text into pieces: contractions, letters, digits, other signs and white space.
+# Which of the newest characters count as letters follows the Unicode version of the `regex` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many short pieces, which takes some 60 MB, and then starts afresh.
-REMEMBERED_PIECES = 400_000
-LONGEST_REMEMBERED_PIECE = 64
+# Each distinct piece of a chunk is merged once, so large chunks need fewer merges per byte.
+CHUNK_BYTES = 1 << 22
 
-_POSITION_BITS = 32
-_NO_RANK = 1 << 30
-_NO_PAIR = _NO_RANK << _POSITION_BITS
+# Fewer pieces of one length are quicker to merge one by one, and more leaves outgrow the processor's cache.
+_SMALLEST_FOREST = 16
+_LEAVES_PER_FOREST = 1 << 17
 
 
 class Tokenizer:
@@ -41,7 +41,7 @@ class Tokenizer:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._splitter = regex.compile(split_pattern)
-        self._piece_ids = _PieceIds(dict(ranks))
+        self._ranks, self._forest = dict(ranks), Forest(ranks)
         self.token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
 
     @classmethod
@@ -51,10 +51,12 @@ class Tokenizer:
         entries = (line.split() for line in file.read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split_pattern)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. No string is treated as a special token."""
-        pieces = self._splitter.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), "<i4")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. No string is treated as a special token."""
+        split = [pa.array(self._splitter.findall(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a list that holds a null or an unknown id."""
@@ -63,19 +65,34 @@ class Tokenizer:
         offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known)), b"")
 
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token needs no tree. The others are merged in groups by the height of theirs."""
+        whole = pc.index_in(pieces, self._tokens)
+        heights = np.frexp(pc.if_else(whole.is_null(), pc.binary_length(pieces), 0).to_numpy())[1]
+        tokens = whole.drop_null()
+        merged = [pa.ListArray.from_arrays(np.arange(len(tokens) + 1, dtype=np.int32), tokens)]
+        for height in np.unique(heights[heights > 0]).tolist():
+            merged.extend(self._merged(pieces.filter(heights == height), height))
+        return pa.concat_arrays(merged).take(np.argsort(np.argsort(heights, kind="stable")))
+
+    def _merged(self, pieces: pa.Array, height: int) -> Iterator[pa.ListArray]:
+        at_once = max(_LEAVES_PER_FOREST >> height, 1)
+        for some in (pieces[start : start + at_once] for start in range(0, len(pieces), at_once)):
+            if len(some) >= _SMALLEST_FOREST:
+                yield self._forest.merge(some, height)
+            else:
+                yield pa.array([merge_piece(piece, self._ranks) for piece in some.to_pylist()], pa.list_(pa.int32()))
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the `token_ids` of each whole text, and their number `n_tokens`.
 
     Rows are encoded singly and without a shuffle, so repeated rows and null ids change nothing. A null
-    or empty text has no tokens. A piece of n bytes takes n log n steps, however long it is.
+    or empty text has no tokens, and no text or word is too long.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode_chunk(texts: pa.Array) -> list[np.ndarray]:
-        return [shared.value.encode(text) for text in texts.to_pylist()]
-
-    token_ids = by_chunks(docs.sparkSession, encode_chunk, "array<int>", whole_text())
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(tokenizer)
+    token_ids = by_chunks(spark, lambda texts: shared.value.encode(texts), "array<int>", whole_text(), CHUNK_BYTES)
     return docs.withColumn("token_ids", token_ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -87,65 +104,3 @@ def decode(spark: SparkSession, tokenizer: Tokenizer, token_ids: Column | str) -
     shared = spark.sparkContext.broadcast(tokenizer)
     present = F.coalesce(token_ids, F.array().cast("array<int>"))
     return by_chunks(spark, lambda id_lists: shared.value.decode(id_lists), "binary", present)
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: its bytes, merged again and again at the leftmost pair of the lowest rank.
-
-    The parts are a linked list over byte positions. A segment tree has a leaf for each position, which
-    holds the rank of the pair that starts there with the position in its low bits. The root is thus the
-    next merge, and a merge changes three leaves: the part that vanished, the merged one and the one before.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    def pair_at(start: int) -> int:
-        if following[start] == size:
-            return _NO_PAIR
-        return ranks.get(piece[start : following[following[start]]], _NO_RANK) << _POSITION_BITS | start
-
-    tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(position: int, lowest: int) -> None:
-        node = size + position
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            if tree[node ^ 1] < lowest:
-                lowest = tree[node ^ 1]
-            node >>= 1
-
-    while tree[1] < _NO_PAIR:
-        start = tree[1] % (1 << _POSITION_BITS)
-        vanished = following[start]
-        following[start] = following[vanished]
-        preceding[following[start]] = start
-        update(vanished, _NO_PAIR)
-        update(start, pair_at(start))
-        if start:
-            update(preceding[start], pair_at(preceding[start]))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PieceIds(dict):
-    """Each piece's ids as packed little-endian integers, merged when first asked for."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self._ranks)
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(piece) <= LONGEST_REMEMBERED_PIECE:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed

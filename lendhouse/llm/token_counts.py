@@ -7,6 +7,7 @@ are joined to the sections' spans. The counts of the sections therefore add up t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from enum import Enum
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.llm.bpe import Tokenizer
+from lendhouse.llm.bpe import CHUNK_BYTES, Tokenizer
 from lendhouse.llm.frames import whole_text, with_fields
 from lendhouse.llm.workers import by_chunks, ranges, run_starts
 
@@ -60,8 +61,8 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count_chunk(chunk: pa.StructArray) -> list[dict]:
-        texts, lengths = chunk.field("text").to_pylist(), chunk.field("lengths").to_pylist()
-        return [_attribute(shared.value, text, sizes, crossing) for text, sizes in zip(texts, lengths)]
+        spans, lengths = character_spans(shared.value, chunk.field("text")), chunk.field("lengths").to_pylist()
+        return [_attribute(starts, ends, sizes, crossing) for (starts, ends), sizes in zip(spans, lengths)]
 
     def laid_out(parts: Column) -> Column:
         return F.struct(F.array_join(parts, "").alias("text"), F.transform(parts, F.char_length).alias("lengths"))
@@ -70,21 +71,19 @@ def count_tokens(
     parts = F.transform(present, lambda part: F.make_valid_utf8(F.coalesce(part, F.lit(""))))
     # As the argument of a function, the text is split once for both of its uses.
     document = F.transform(F.array(parts), laid_out)[0]
-    return with_fields(docs, by_chunks(docs.sparkSession, count_chunk, _COUNTS, document))
+    return with_fields(docs, by_chunks(docs.sparkSession, count_chunk, _COUNTS, document, CHUNK_BYTES))
 
 
-def character_spans(tokenizer: Tokenizer, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where each token of the text starts and ends, in characters."""
-    sizes = tokenizer.token_bytes[tokenizer.encode(text)]
-    ends = np.cumsum(sizes)
-    if text.isascii():
-        return ends - sizes, ends
-    characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
-    return characters_begun[ends - sizes] - 1, characters_begun[ends - 1]
+def character_spans(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, where its tokens start and end, in characters."""
+    for text, ids in zip(texts, tokenizer.encode(texts)):
+        sizes = tokenizer.token_bytes[ids.values.to_numpy()]
+        ends = np.cumsum(sizes)
+        characters_begun = np.cumsum(np.frombuffer(text.as_buffer(), np.uint8) & 0xC0 != 0x80, dtype=np.int32)
+        yield characters_begun[ends - sizes] - 1, characters_begun[ends - 1]
 
 
-def _attribute(tokenizer: Tokenizer, text: str, lengths: list[int], crossing: Crossing) -> dict:
-    starts, ends = character_spans(tokenizer, text)
+def _attribute(starts: np.ndarray, ends: np.ndarray, lengths: list[int], crossing: Crossing) -> dict:
     bounds = np.cumsum([0, *lengths])
     first, last = bounds[1:].searchsorted(starts, "right"), bounds[1:].searchsorted(ends, "left")
     crossers = np.flatnonzero(first != last)

@@ -4,42 +4,47 @@ import sys
 import unicodedata
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendhouse.llm import bpe, queries
 from lendhouse.llm.frames import read_table
+from lendhouse.llm.merge_tree import Forest, merge_piece
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, words
 from tests.support.frames import frame, tuples
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+PIECES = st.text("ab", min_size=1, max_size=31).map(str.encode)
 
 
 def merged_by_scanning(piece, ranks):
-    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
+    parts = [bytes([byte]) for byte in piece]
     while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
 
 
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1, max_size=40))
-def test_the_tree_merges_as_a_scan_for_the_leftmost_lowest_pair_does(tokens, piece):
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(PIECES, min_size=1))
+def test_the_trees_merge_as_a_scan_for_the_leftmost_lowest_pair_does(tokens, pieces):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    assert bpe.merge_piece(piece.encode(), ranks) == merged_by_scanning(piece.encode(), ranks)
+    expected = [merged_by_scanning(piece, ranks) for piece in pieces]
+    assert [merge_piece(piece, ranks) for piece in pieces] == expected
+    assert Forest(ranks).merge(pa.array(pieces), height=5).to_pylist() == expected
 
 
 @settings(deadline=None)
 @given(st.text(st.characters(exclude_categories=("Cs", "Cn")) | st.sampled_from(" \n\t's1a")))
 def test_any_text_gets_the_ids_of_the_library(tokenizer, library_encoding, text):
-    assert tokenizer.encode(text).tolist() == library_encoding.encode_ordinary(text)
+    assert tokenizer.encode(pa.array([text])).to_pylist() == [library_encoding.encode_ordinary(text)]
 
 
-def test_every_character_is_split_off_as_in_the_library(tokenizer, library_encoding):
-    characters = (c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cs", "Co"))
-    text = "".join(f"{character}'s" for character in characters if character < "\U00040000")
-    assert tokenizer.encode(text).tolist() == library_encoding.encode_ordinary(text)
+def test_every_assigned_character_is_split_off_as_in_the_library(tokenizer, library_encoding):
+    characters = (c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cs", "Co", "Cn"))
+    text = "".join(f"{character}'s" for character in characters)
+    assert tokenizer.encode(pa.array([text])).to_pylist() == [library_encoding.encode_ordinary(text)]
 
 
 def test_odd_and_very_long_texts_come_back_exactly(spark, tokenizer, library_encoding):
