@@ -1,18 +1,18 @@
 """Connections between nodes that share a link, such as clients who share an email.
 
-Both operators take `memberships` with a bigint `node` and a `link`. They never pair up the nodes of a
+The operators take `memberships` with a bigint `node` and a `link`. They never pair up the nodes of a
 link, so one that a third of all nodes share costs no more than its rows. Each pass is written to the
 shared folder, which keeps plans short and lets a lost executor's work be redone from the last pass.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from lendhouse.operators import union_all
 from lendhouse.operators.joins import lookup
+from lendhouse.operators.skew import hot_keys, is_small
 from lendhouse.sources.scratch import materialize
 
 
@@ -39,22 +39,70 @@ def connected_roots(edges: DataFrame) -> DataFrame:
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """For each node that can reach one of the distinct `origins`: the fewest `hops`, and the lowest such `origin`.
 
-    A breadth-first search from all origins at once. A pass keeps only the memberships of nodes that
-    were still unreached, and links that nobody shares are dropped before the first.
+    Nodes and shared links are the vertices of a graph. A search from all origins at once crosses a whole
+    unbranched chain in one pass, and each pass writes only the vertices that it brings closer. Nodes with
+    a single shared link lead nowhere, so they are attached at the end.
+    """
+    origins = materialize(origins.select("node"))
+    shared = _with_lowest_node(memberships).selectExpr("node", "concat('link ', link) AS vertex").distinct()
+    is_inner = (F.count("*").over(Window.partitionBy("node")) > 1) | F.col("is_origin")
+    marked = shared.join(origins.withColumn("is_origin", F.lit(True)), "node", "left").fillna(False)
+    marked = materialize(marked.withColumn("is_inner", is_inner))
+    routes = _routes(marked.where("is_inner").selectExpr("string(node) AS tail", "vertex AS head", "is_origin"))
+    hot = [] if is_small(routes) else hot_keys(routes, "vertex")
+
+    def shortest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("vertex").agg(F.min("way").alias("way"))
+
+    found, progress = [origins.selectExpr("string(node) AS vertex", "struct(0 AS length, node AS origin) AS way")], True
+    while progress:
+        reached = lookup(routes, found[-1], "vertex", "inner", hot=hot)
+        offers = reached.selectExpr("target AS vertex", "struct(way.length + length AS length, way.origin) AS way")
+        known = union_all(found).toDF("known", "known_way")
+        better = shortest(offers).join(known, F.expr("vertex = known AND way >= known_way"), "left_anti")
+        frontier, (progress,) = _stored_with_counts(better, "true")
+        found.append(frontier)
+
+    ways = materialize(shortest(union_all(found)))
+    inner = ways.where("vertex NOT LIKE 'link %'").selectExpr("try_cast(vertex AS bigint) AS node", "way")
+    leaves = lookup(marked.where("NOT is_inner"), ways, "vertex", "inner").select("node", "way")
+    return inner.union(leaves).selectExpr("node", "int((way.length + 1) DIV 2) AS hops", "way.origin")
+
+
+def _routes(node_to_link: DataFrame) -> DataFrame:
+    """From each origin, fork or dead end (`vertex`), every `target` up to the next such one, and its `length`.
+
+    Each edge starts a walk that goes on through vertices with just one way onward. A pass appends to each
+    unfinished walk the one that starts where it stands, so a chain of n vertices takes log n passes. Walks
+    around a ring without an origin or fork never finish, and are dropped once no other is left.
     """
-    origins = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    shared = _with_lowest_node(memberships).select("node", "link")
-    remaining = materialize(shared.join(origins.drop("hops"), "node", "left"))
-    reached = origins.limit(0)
-    for hops in count(1):
-        offers = remaining.where("origin IS NOT NULL").groupBy("link").agg(F.min("origin").alias("offer"))
-        best_offer = F.min("offer").over(Window.partitionBy("node"))
-        offered = lookup(remaining.where("origin IS NULL"), offers, "link").withColumn("origin", best_offer)
-        progress = Observation()
-        remaining = materialize(offered.drop("offer").observe(progress, F.count("origin").alias("reached")))
-        if not progress.get["reached"]:
-            return origins.union(reached.distinct())
-        reached = reached.union(remaining.where("origin IS NOT NULL").select("node", F.lit(hops), "origin"))
+    edges = node_to_link.union(node_to_link.select("head", "tail", F.lit(False)))
+    passages = (
+        edges.groupBy("tail")
+        .agg(F.expr("count(*) = 2 AND NOT any(is_origin) AS is_passage"), F.min("head"), F.max("head"))
+        .where("is_passage")
+        .toDF("head", "is_passage", "one", "other")
+    )
+    steps = lookup(edges, passages, "head")
+    steps = steps.selectExpr("tail", "head", "head AS end", "1 AS length", "if(tail = one, other, one) AS onward")
+    finished = []
+    while True:
+        walks, (ended, going) = _stored_with_counts(steps, "onward IS NULL", "onward IS NOT NULL")
+        finished.append(walks.where("onward IS NULL"))
+        if not (ended and going):
+            return union_all(finished).selectExpr("tail AS target", "end AS vertex", "length")
+        unfinished = walks.where("onward IS NOT NULL")
+        sequels = union_all([unfinished, *finished]).toDF("end", "onward", "new_end", "more", "new_onward")
+        joined = unfinished.join(sequels, ["end", "onward"])
+        steps = joined.selectExpr("tail", "head", "new_end AS end", "length + more AS length", "new_onward AS onward")
+
+
+def _stored_with_counts(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+    """Store the rows, and count on the way those that meet each condition."""
+    counts = Observation()
+    counters = (F.expr(f"count_if({condition}) AS count{n}") for n, condition in enumerate(conditions))
+    stored = materialize(rows.observe(counts, *counters))
+    return stored, [counts.get[f"count{n}"] for n in range(len(conditions))]
 
 
 def _with_lowest_node(memberships: DataFrame) -> DataFrame:

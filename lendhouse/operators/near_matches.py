@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendhouse.operators.joins import lookup
+from lendhouse.session import shuffle_partitions
 from lendhouse.sources.scratch import materialize
 
+# A larger group is cut into tiles of about this many members, and each two tiles are paired up on their own.
+MEMBERS_PER_TILE = 64
+
+_IS_SHARED = "tiles > 1 OR size(members) > 1"
+
 
 def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -> DataFrame:
     """Each pair of rows with the same `block` and non-empty texts at most one code point apart, once.
@@ -16,35 +23,56 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -
     Two such texts become equal when at most one character is deleted from each. So every distinct text
     is hashed whole and with each character left out, and only texts that share a hash are compared. The
     work follows the number of similar texts, not the size of a block. Only hashes are shuffled until the
-    last step, which checks the real values, so a collision cannot add a pair.
+    last step, which checks the real values, so a collision cannot add a pair. The pairs of a common text,
+    or of many texts that share a hash, are spread over all tasks.
     """
     hashed = materialize(rows.select(row_id, block, text, F.xxhash64(block, text).alias("spelling")))
     texts = hashed.where(F.col(text) != "")
-    spellings = texts.groupBy(block, text, "spelling").agg(F.count("*").alias("holders"))
-    # The position after the last character leaves nothing out.
+    # The position after the last character leaves nothing out, and a run of one letter needs only its first.
     positions = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
-    variants = spellings.withColumn("position", positions).select(
-        "spelling", F.xxhash64(block, F.overlay(text, F.lit(""), "position", 1)).alias("variant")
-    )
-    # Spark's size estimate overlooks how many variants a text has, so without the hint it might broadcast them.
-    similar = (
-        variants.toDF("spelling_a", "variant")
-        .join(variants.toDF("spelling_b", "variant").hint("merge"), "variant")
-        .where("spelling_a < spelling_b")
-        .drop("variant")
-    )
-    shared = spellings.where("holders > 1").selectExpr("spelling AS spelling_a", "spelling AS spelling_b")
+    starts_run = F.expr(f"position = 1 OR substr({text}, position, 1) <> substr({text}, position - 1, 1)")
+    variant = F.xxhash64(block, F.overlay(text, F.lit(""), "position", 1))
+    spellings = texts.select(block, text, "spelling").distinct()
+    variants = spellings.withColumn("position", positions).where(starts_run).select("spelling", variant)
+    by_variant = materialize(_tiles(variants).where(_IS_SHARED))
+    similar = _member_pairs(by_variant, _each_with_itself(by_variant)).where("a < b").select("a", "b").distinct()
+
+    holder = F.struct(F.col(row_id).alias("id"), F.col(block).alias("block"), F.col(text).alias("text"))
+    by_spelling = materialize(_tiles(texts.select(holder, "spelling")))
     return (
-        similar.unionByName(shared)
-        .distinct()
-        .join(texts.toDF("id_a", block, "text_a", "spelling_a"), "spelling_a")
-        .join(texts.toDF("id_b", block, "text_b", "spelling_b"), ["spelling_b", block])
-        .where("spelling_a < spelling_b OR id_a < id_b")
+        _member_pairs(by_spelling, similar.union(_each_with_itself(by_spelling)))
+        .where("a.block = b.block AND (group_a < group_b OR a.id < b.id)")
         .select(
-            F.least("id_a", "id_b").alias(f"{row_id}_a"),
-            F.greatest("id_a", "id_b").alias(f"{row_id}_b"),
-            block,
-            F.levenshtein("text_a", "text_b").alias("distance"),
+            F.least("a.id", "b.id").alias(f"{row_id}_a"),
+            F.greatest("a.id", "b.id").alias(f"{row_id}_b"),
+            F.col("a.block").alias(block),
+            F.levenshtein("a.text", "b.text").alias("distance"),
         )
         .where("distance <= 1")
     )
+
+
+def _tiles(memberships: DataFrame) -> DataFrame:
+    """From rows of a member and its group, the `members` of each `tile` of a `group`, which has `tiles` of them."""
+    memberships = memberships.toDF("member", "group")
+    sizes = memberships.groupBy("group").agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
+    sized = lookup(memberships, materialize(sizes.where("tiles > 1")), "group").fillna(1, ["tiles"])
+    tile = F.pmod(F.xxhash64("member"), "tiles").alias("tile")
+    return sized.groupBy("group", tile, "tiles").agg(F.collect_list("member").alias("members"))
+
+
+def _each_with_itself(tiles: DataFrame) -> DataFrame:
+    return tiles.where(_IS_SHARED).select("group").distinct().select("group", "group")
+
+
+def _member_pairs(tiles: DataFrame, group_pairs: DataFrame) -> DataFrame:
+    """Every member `a` of the first group of a pair with every member `b` of the second."""
+    pairs, tasks = group_pairs.toDF("group_a", "group_b"), shuffle_partitions(tiles.sparkSession)
+    for side in "ab":
+        group, tile, count, _ = names = [f"{name}_{side}" for name in tiles.columns]
+        own = tiles.toDF(*names)
+        sized = pairs.join(own.where(f"{count} > 1").select(group, count).distinct(), group, "left")
+        pairs = sized.withColumn(tile, F.expr(f"explode(sequence(0, coalesce({count}, 1) - 1))"))
+        # With a stated number of tasks, Spark does not combine them for being small before they fan out.
+        pairs = pairs.join(own.drop(count), [group, tile]).repartition(tasks, "group_a", "group_b", "tile_a", tile)
+    return pairs.withColumn("a", F.explode("members_a")).withColumn("b", F.explode("members_b"))

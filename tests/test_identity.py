@@ -6,11 +6,11 @@ from itertools import combinations, product
 
 import pytest
 
-from lendhouse.operators import graph
+from lendhouse.operators import graph, near_matches
 from lendhouse.operators.graph import connected_groups, nearest_origins
 from lendhouse.operators.near_matches import pairs_within_one_edit
 from lendhouse.sources.scratch import materialize
-from tests.support.frames import frame, in_order, tuples
+from tests.support.frames import frame, in_order, largest_share, tuples
 
 SCHEMA = "node bigint, link string"
 
@@ -58,7 +58,30 @@ def test_nearest_origins(spark, memberships):
     assert tuples(found) == in_order([(0, 0, 0), *((node, *min(best)) for node, best in offers.items())])
 
 
-def test_pairs_within_one_edit(spark):
+def test_the_distances_along_a_long_chain_take_few_passes(spark, monkeypatch):
+    chain = [(node, str(node + side)) for node in range(501) for side in (0, 1)]
+    side_branches = [(1_000 + node, str(node)) for node in range(1, 501)]
+    ring = [(2_000 + node, f"ring {(node + side) % 9}") for node in range(9) for side in (0, 1)]
+    writes = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: writes.append(rows) or materialize(rows))
+    origins = frame(spark, "node bigint", [(0,), (500,)])
+    assert tuples(nearest_origins(frame(spark, SCHEMA, chain + side_branches + ring), origins)) == [
+        *((node, *min((node, 0), (500 - node, 500))) for node in range(501)),
+        *((1_000 + node, *min((node, 0), (501 - node, 500))) for node in range(1, 501)),
+    ]
+    assert len(writes) < 20
+
+
+def test_the_pairs_of_a_common_name_are_spread_over_the_tasks(spark, in_sixteen_tasks):
+    rows = spark.range(2_100).selectExpr("id", "0 AS born", "if(id % 3 = 0, 'common', md5(string(id))) AS name")
+    pairs = pairs_within_one_edit(rows, "id", "born", "name")
+    assert sorted(map(tuple, pairs.select("id_a", "id_b").toPandas().to_numpy())) == [*combinations(range(0, 2_100, 3), 2)]
+    assert largest_share(pairs) < 1 / 4
+
+
+@pytest.mark.parametrize("members_per_tile", [2, near_matches.MEMBERS_PER_TILE])
+def test_pairs_within_one_edit(spark, monkeypatch, members_per_tile):
+    monkeypatch.setattr(near_matches, "MEMBERS_PER_TILE", members_per_tile)
     words = ["".join(letters) for length in range(5) for letters in product("aя😀", repeat=length)]
     rows = [(key, key % 2, word) for key, word in enumerate(words * 3)]
 
