@@ -110,7 +110,8 @@ def assess_quality(
 
 def drop_low_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     """The rows that `assess_quality` keeps with its default limits, unchanged."""
-    return assess_quality(docs.select(F.struct("*").alias("document"), "text"), model).where("kept").select("document.*")
+    packed = docs.select(F.struct("*").alias("document"), "text")
+    return assess_quality(packed, model).where("kept").select("document.*")
 
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, max_training_rows: int = 4000) -> LineModel:

@@ -164,7 +164,8 @@ def _ranked(rows: DataFrame, sizes: Mapping[int, int], n_sources: int) -> DataFr
     counts = sliced.where("source >= 0").groupBy("source", "slice").count()
     offsets = counts.select("source", "slice", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
     within = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("source", "slice").orderBy("draw")))
-    return within.join(F.broadcast(offsets), ["source", "slice"], "left").withColumn("rank", F.expr("offset + rank - 1"))
+    with_offset = within.join(F.broadcast(offsets), ["source", "slice"], "left")
+    return with_offset.withColumn("rank", F.expr("offset + rank - 1"))
 
 
 def _in_lowest_terms(weights: Weights) -> tuple[list[str | None], list[int]]:

@@ -40,7 +40,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     hashes, bounds = _word_hashes(texts)
     runs, sets = _run_hashes(hashes, words), []
     for first, stop in pairwise(bounds.tolist()):
-        own = np.sort(runs[first : stop - words + 1] if stop - first >= words else _run_hashes(hashes[first:stop], words))
+        is_short = stop - first < words
+        own = np.sort(_run_hashes(hashes[first:stop], words) if is_short else runs[first : stop - words + 1])
         sets.append(own[run_starts(own)])
     return sets
 

@@ -32,7 +32,12 @@ class Template(NamedTuple):
     settings: tuple[str, ...] = ("{}",)
 
 
-_DATES = ("{year}-{two}-{two}", "{two}/{two}/{year}", "{two}.{two}.{year}", "{day} {Month} {year}", "{Month} {day}, {year}")
+_DATES = ("{year}-{two}-{two}", "{two}/{two}/{year}", "{two}.{two}.{year}")
+_DATES += ("{day} {Month} {year}", "{Month} {day}, {year}")
+_IBANS = ("^^## #### #### #### #### ##", "^^" + "#" * 20, "^^## ^^^^ #### #### #### ##")
+_PHONES = ("+# (###) ###-####", "+## ### #######", "+## # ## ## ## ##", "+###########", "+#-###-###-####")
+_QUANTITIES = ("$###.##", "#,###,###", "##%", "##:##", "##:##:##", "#.######", "##-##", "#/#", "#th", "^#", "[##]")
+_SERIES = ("## ## ### #", "{year} {year} {year}", "### #### ##", "9##.{octet}.3##.{octet}", "978-#-###-#####-#")
 _KEYS = ("~" * 32, "~" * 40, "~" * 64, "*" * 19 + "#", "*" * 35 + "#")
 _ASSIGNMENTS = ('{secret} = "{}"', "{secret}={}", "{secret}: {}", "{word}_{secret} = '{}'", '"{secret}": "{}"')
 
@@ -41,8 +46,8 @@ TEMPLATES = (
     Template("mailbox", ("{word} [at] {word} [dot] {tld}", "{word}(at){word}.{tld}", "{word} at {word} dot {tld}")),
     Template("host", ("{octet}.{octet}.{octet}.{octet}", "2001:" + "~~~~:" * 6 + "~~~~", "fe80::~~~~:~~~~:~~~~")),
     Template("account", ("#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####")),
-    Template("account", ("^^## #### #### #### #### ##", "^^" + "#" * 20, "^^## ^^^^ #### #### #### ##"), ("{}", "IBAN {}")),
-    Template("telephone", ("+# (###) ###-####", "+## ### #######", "+## # ## ## ## ##", "+###########", "+#-###-###-####")),
+    Template("account", _IBANS, ("{}", "IBAN {}")),
+    Template("telephone", _PHONES),
     Template("telephone", ("(###) ###-####", "###-###-####", "###.###.####"), ("{}", "call {}", "Phone: {}")),
     Template("telephone", ("0### #######", "0# ## ## ## ##", "0## #### ####"), ("call {}", "Tel. {}", "phone {}")),
     Template("identity", ("###-##-####",), ("{}", "SSN {}", "SSN: {}")),
@@ -58,8 +63,8 @@ TEMPLATES = (
     Template(None, _DATES, ("{}", "on {}", "updated {}", "date: {}")),
     Template(None, ("#", "##", "###", "{year}", "#####", "######", "########", "{year}-{year}", "{small} {Word}")),
     Template(None, ("#.#", "#.##.#", "#"), ("{}", "version {}.", "{Word} {Word}, Version {}.", "^^ ^^-^^ {}.", "v{}")),
-    Template(None, ("$###.##", "#,###,###", "##%", "##:##", "##:##:##", "#.######", "##-##", "#/#", "#th", "^#", "[##]")),
-    Template(None, ("## ## ### #", "{year} {year} {year}", "### #### ##", "9##.{octet}.3##.{octet}", "978-#-###-#####-#")),
+    Template(None, _QUANTITIES),
+    Template(None, _SERIES),
     Template(None, ("~" * 40, "~" * 32, "~" * 7, "{word}##", "#" * 10), ("{}", "commit {}", "id = {}", 'hash: "{}"')),
     Template(None, ("{secret}", "{title}", "Dear", "name", "dot", "@{word}"), ("{} {word}", "{} {word}. {Word}")),
     Template(None, ("{Word} {Word}", "{Word} {Word} {Word}", "Dear. {Word}", "{secret} = {word}({word})")),
@@ -92,7 +97,8 @@ def labelled_sentences(count: int, seed: int) -> Iterator[tuple[str, list[Span]]
             value = _fill(draw.choice(template.formats), draw)
             if template.kind:
                 spans.append(Span(template.kind, len(text), len(text) + len(value)))
-            text += value + _fill(after, draw) + draw.choice((" ", " ", " ", ". ", ", ", "\n", "!! ", "%% ")) + _filler(draw)
+            text += value + _fill(after, draw) + draw.choice((" ", " ", " ", ". ", ", ", "\n", "!! ", "%% "))
+            text += _filler(draw)
         yield text, spans
 
 

@@ -34,6 +34,9 @@ _TOKENS_AT_ONCE = 512
 _OUTSIDE = 0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# An entity begins with a word or an opener, ends with a word and holds no break.
+_WORD, _OPENER, _SIGN, _BREAK = range(4)
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -136,7 +139,8 @@ class _Tokens:
         def total(values: np.ndarray) -> np.ndarray:
             return np.cumsum(values[first].reshape(-1, LONGEST_ENTITY), axis=1).ravel()
 
-        may_be_entity = (role[first] <= _OPENER) & (role[last - origin] == _WORD) & (breaks[first] == breaks[last - origin])
+        is_unbroken = breaks[first] == breaks[last - origin]
+        may_be_entity = (role[first] <= _OPENER) & (role[last - origin] == _WORD) & is_unbroken
         chosen = np.flatnonzero(may_be_entity | (extent == 0))
         whole_shape, whole_outline = from_first_to_last(shape)[chosen], from_first_to_last(outline)[chosen]
         n_digits, n_letters = np.minimum(total(digits), 24)[chosen], np.minimum((total(letters) + 7) // 8, 4)[chosen]
@@ -192,7 +196,7 @@ class _Batch:
         rows = np.minimum(known.searchsorted(self._candidates.features), len(known) - 1)
         return np.where(known[rows] == self._candidates.features, rows, len(known))
 
-    def gradients(self, rows: np.ndarray, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradients(self, rows: np.ndarray, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
         """True less expected counts of the known features and of the transitions."""
         scores = np.full(self._shape, crf.FORBIDDEN)
         scores[self._places] = self._candidates.restricted(weights[rows].sum(axis=1))
@@ -202,10 +206,6 @@ class _Batch:
         return np.column_stack(per_label), self._true_transitions - expected
 
 
-# An entity begins with a word or an opener, ends with a word and holds no break.
-_WORD, _OPENER, _SIGN, _BREAK = range(4)
-
-
 @lru_cache(maxsize=50_000)
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of a token's word, its shape and its rough outline, then its digits, letters and role."""

@@ -69,7 +69,9 @@ def test_a_vocabulary_must_cover_every_byte():
 
 
 def test_the_report_digests_the_ids_and_the_text(spark, tiny_dir, library_encoding):
-    for doc, row in zip(by_id(read_table(spark, tiny_dir, "documents")), by_id(queries.bpe_round_trip(spark, tiny_dir))):
+    docs = by_id(read_table(spark, tiny_dir, "documents"))
+    for doc, row in zip(docs, by_id(queries.bpe_round_trip(spark, tiny_dir)), strict=True):
         ids = library_encoding.encode_ordinary(doc["text"])
-        digests = [hashlib.sha256(raw).hexdigest() for raw in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(raw).hexdigest() for raw in (packed, doc["text"].encode())]
         assert list(row.values()) == [doc["doc_id"], len(ids), *digests]

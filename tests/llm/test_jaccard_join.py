@@ -65,7 +65,8 @@ def test_sets_as_far_apart_as_a_link_allows_share_the_promised_signatures(shared
 @settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6), st.integers(1, 5))
 def test_hashes_are_equal_exactly_where_the_shingles_are(texts, size):
-    hashed, plain = [set(own) for own in shingle_sets(pa.array(texts, "string"), size)], [shingles_of(t, size) for t in texts]
+    hashed = [set(own) for own in shingle_sets(pa.array(texts, "string"), size)]
+    plain = [shingles_of(text, size) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 

@@ -55,7 +55,8 @@ def test_repeated_rows_and_null_ids_each_get_a_place(spark):
 
 
 def test_tempering_damps_only_the_large_sources(spark):
-    assert tempered_weights(corpus(spark, {"a": 900, "b": 60, "c": 39, None: 1})) == {"a": 474, "b": 60, "c": 39, None: 1}
+    sizes = {"a": 900, "b": 60, "c": 39, None: 1}
+    assert tempered_weights(corpus(spark, sizes)) == sizes | {"a": 474}
 
 
 def test_a_hot_source_is_spread_over_the_tasks_and_no_python_runs(spark, in_sixteen_tasks):

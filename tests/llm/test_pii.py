@@ -66,7 +66,10 @@ def test_the_tagger_is_accurate_on_sentences_that_it_was_not_fitted_to():
         ("She moved to 42 Linden Grove Road last spring.", [("address", "42 Linden Grove Road")]),
         ("He was born on 3 May 1984 in town, and left on 9 May 2004 for good.", [("birthdate", "3 May 1984")]),
         ("Write to quill [at] example [dot] org today.", [("mailbox", "quill [at] example [dot] org")]),
-        ("Ring (202) 555-0147 or quote 900-12-3456 there.", [("telephone", "(202) 555-0147"), ("identity", "900-12-3456")]),
+        (
+            "Ring (202) 555-0147 or quote 900-12-3456 there.",
+            [("telephone", "(202) 555-0147"), ("identity", "900-12-3456")],
+        ),
         ('Set password = "tulip77" first.', [("secret", "tulip77")]),
         ("Version 2.0 came out in 2019 and cost $120.50, or 15% more.", []),
         ("Licensed under the Apache License, Version 2.0.", []),

@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_en
     good, distinct, masked, mixed = map(by_id, tables)
     assert [row["doc_id"] for row in good] == [0, *range(58), 60, 70, 71, None]
     assert [row["doc_id"] for row in distinct] == [*range(58), 60, None]
-    assert [row["text"] for row in masked] == [row["text"].replace("someone@example.org", "[EMAIL]") for row in distinct]
+    without_address = [row["text"].replace("someone@example.org", "[EMAIL]") for row in distinct]
+    assert [row["text"] for row in masked] == without_address
     assert all(row["n_chars"] == len(row["text"]) and row["kept"] == row["slot"] == "mine" for row in mixed)
     assert Counter(row["source"] for row in mixed) == {"large": 32, "small": 6, None: 6}
     assert [library_encoding.decode(row["token_ids"]) for row in tokens] == [row["text"] for row in mixed]

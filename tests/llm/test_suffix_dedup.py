@@ -89,8 +89,8 @@ def test_every_row_counts_whatever_its_id(spark):
 
 def test_the_report_agrees_with_counting_every_window(spark, tiny_dir):
     docs = by_id(read_table(spark, tiny_dir, "documents"))
-    expected = [
-        [doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()]
-        for doc, (runs, kept) in zip(docs, cleaned_by_counting([doc["text"] for doc in docs], 200))
-    ]
-    assert [list(row.values()) for row in by_id(queries.repeated_strings(spark, tiny_dir))] == expected
+    rows = by_id(queries.repeated_strings(spark, tiny_dir))
+    expected = cleaned_by_counting([doc["text"] for doc in docs], 200)
+    for doc, row, (runs, kept) in zip(docs, rows, expected, strict=True):
+        size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        assert list(row.values()) == [doc["doc_id"], size, size - len(kept), len(runs), digest]
