@@ -1,4 +1,9 @@
-"""Keeping only the first occurrence of each line or paragraph in a corpus."""
+"""Keeping only the first occurrence of each line or paragraph in a corpus.
+
+A passage that was pasted into the middle of a line leaves that line different from all others. So texts
+are also cut into overlapping stretches of words, at places that depend only on the words nearby, and those
+stretches are hashed, ranked and removed just like lines.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +12,23 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from enum import Enum
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.llm.frames import ROW_KEY, join_counted, row_key, settle, whole_text, with_found
-from lendhouse.llm.workers import by_chunks, ship_library, text_chunks
+from lendhouse.llm.frames import ROW_KEY, join_counted, row_key, settle, whole_text, with_fields, with_found
+from lendhouse.llm.words import find_words, run_hashes
+from lendhouse.llm.workers import by_chunks, ranges, run_starts, ship_library, sliding_minima, text_chunks
 
 _UNITS = "text_hash bigint, doc_id bigint, priority bigint, start int, end int, digest binary"
+_RESULT = """struct<
+    n_spans: bigint, n_removed_chars: bigint, kept_text: string,
+    removed: array<struct<start: int, end: int, first_doc_id: bigint, first_start: int>>
+>"""
 
 
 class Unit(Enum):
@@ -27,45 +39,45 @@ class Unit(Enum):
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: Unit = Unit.LINE, min_chars: int = 30, priority: Column | None = None
+    docs: DataFrame,
+    unit: Unit = Unit.LINE,
+    min_chars: int = 30,
+    passage_words: int | None = 50,
+    priority: Column | None = None,
 ) -> DataFrame:
     """Remove every unit of which an earlier occurrence exists, in any document or the same one.
 
     Units are compared by a 128-bit digest of their `normalize`d form. Those of fewer than `min_chars`
-    normalized characters coincide by chance and always stay. Occurrences rank by the integer `priority`,
-    if given, then by `doc_id`, both lowest first and nulls last, and then by their offset.
-
-    Adds `kept_text`, `n_removed_units`, `n_removed_chars` and `removed`: for each removed unit its
-    `start` and exclusive `end` in characters of the original text, and the `first_doc_id` and
-    `first_start` of the occurrence that stays. A null text is empty. Different texts under one id rank
-    by a hash of the text. Repeats of a row are one document, and all get the same result.
+    normalized characters coincide by chance and are not compared. A repeated run of `passage_words` words
+    is found wherever it lies, whatever its spacing and the case of A to Z; fewer than half that many words
+    may stay at either end, and no run of just half as many is touched. None turns that search off.
+    Occurrences rank by the integer `priority`, if given, then by `doc_id`, both lowest first and nulls
+    last, and then by their offset.
+
+    Adds `kept_text`, `n_spans`, `n_removed_chars` and `removed`: each span's `start` and exclusive `end` in
+    characters of the original text, and the `first_doc_id` and `first_start` at which its beginning stays.
+    Overlapping units make one span. A null text is empty. Different texts under one id rank by a hash of
+    the text. Repeats of a row are one document, and all get the same result.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
+    if min_chars < 1 or (passage_words is not None and passage_words < 4):
+        raise ValueError("min_chars must be at least 1, and passage_words at least 4")
+    ship_library(docs.sparkSession)
     ranked = (F.lit(0) if priority is None else priority).cast("long").alias("priority")
-    texts = docs.select(*row_key(), ranked, whole_text().alias("text"))
-    units = settle(texts.mapInArrow(partial(_digest_units, unit=unit, min_chars=max(min_chars, 1)), _UNITS))
+    digest = partial(_digest_units, unit=unit, min_chars=min_chars, passage_words=passage_words)
+    units = settle(docs.select(*row_key(), ranked, whole_text().alias("text")).mapInArrow(digest, _UNITS))
 
     nulls_last = [F.isnull("priority").alias("unranked"), "priority", F.isnull("doc_id").alias("unnamed"), "doc_id"]
-    rank = F.struct(*nulls_last, "text_hash", "start")
+    rank = F.struct(*nulls_last, "text_hash", "start", "end")
     repeated = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("seen")).where("seen > 1")
-    firsts = repeated.select("digest", "seen", *(F.col("first")[c].alias(f"first_{c}") for c in (*ROW_KEY, "start")))
-    salted_by_place = units.select(F.xxhash64(*ROW_KEY, "start").alias("place"), *ROW_KEY, "start", "end", "digest")
-    removed = (
-        join_counted(salted_by_place, settle(firsts), "digest", "seen")
-        .where("NOT (doc_id <=> first_doc_id AND text_hash = first_text_hash AND start = first_start)")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id", "first_start"))).alias("removed"))
-    )
-    marked = with_found(docs, removed, "removed").withColumn("removed", F.coalesce("removed", F.array()))
-    removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return marked.withColumns(
-        {
-            "kept_text": by_chunks(spark, _cut, "string", F.struct(whole_text().alias("text"), "removed")),
-            "n_removed_units": F.size("removed").cast("long"),
-            "n_removed_chars": removed_chars,
-        }
+    place = (*ROW_KEY, "start", "end")
+    firsts = settle(repeated.select("digest", "seen", *(F.col("first")[name].alias(f"first_{name}") for name in place)))
+    later = join_counted(units.select(F.hash(*place).alias("salt"), *place, "digest"), firsts, "digest", "seen").where(
+        "NOT (doc_id <=> first_doc_id AND text_hash = first_text_hash AND start < first_end)"
     )
+    spans = F.collect_set(F.struct("start", "end", "first_doc_id", "first_start")).alias("removed")
+    marked = with_found(docs, settle(later.groupBy(*ROW_KEY).agg(spans)), "removed")
+    cut = by_chunks(docs.sparkSession, _cut, _RESULT, F.struct(whole_text().alias("text"), "removed"))
+    return with_fields(marked, cut)
 
 
 def normalize(unit: str) -> str:
@@ -73,15 +85,13 @@ def normalize(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _digest_units(batches: Iterable[pa.RecordBatch], unit: Unit, min_chars: int) -> Iterator[pa.RecordBatch]:
-    breaks = re.compile(unit.value)
+def _digest_units(
+    batches: Iterable[pa.RecordBatch], unit: Unit, min_chars: int, passage_words: int | None
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        found = []
-        for row, text in enumerate(chunk["text"].to_pylist()):
-            edges = [0, *(match.end() for match in breaks.finditer(text)), len(text)]
-            for start, end in zip(edges, edges[1:]):
-                if len(normal := normalize(text[start:end])) >= min_chars:
-                    found.append((row, start, end, xxhash.xxh3_128_digest(normal.encode())))
+        found = list(_whole_units(chunk["text"], unit, min_chars))
+        if passage_words:
+            found += _stretches(chunk["text"], passage_words)
         if found:
             rows, starts, ends, digests = zip(*found)
             owners = chunk.select(["text_hash", "doc_id", "priority"]).take(list(rows))
@@ -89,9 +99,45 @@ def _digest_units(batches: Iterable[pa.RecordBatch], unit: Unit, min_chars: int)
             yield pa.record_batch({**dict(zip(owners.column_names, owners.columns)), **spans, "digest": list(digests)})
 
 
-def _cut(chunk: pa.StructArray) -> list[str]:
-    kept = []
+def _whole_units(texts: pa.Array, unit: Unit, min_chars: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """The row, start, end and digest of each unit that is long enough."""
+    breaks = re.compile(unit.value)
+    for row, text in enumerate(texts.to_pylist()):
+        for start, end in pairwise([0, *(match.end() for match in breaks.finditer(text)), len(text)]):
+            if len(normal := normalize(text[start:end])) >= min_chars:
+                yield row, start, end, xxhash.xxh3_128_digest(normal.encode())
+
+
+def _stretches(texts: pa.Array, passage_words: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Likewise for a stretch of just over half of every run of `passage_words` words.
+
+    It begins where the run's first half has its lowest hash (Schleimer et al., "Winnowing", 2003). Equal
+    runs thus choose equal stretches, and neighbouring runs mostly the same one.
+    """
+    words, length = find_words(texts), passage_words // 2 + 1
+    runs = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - passage_words + 1, 0))
+    openings = run_hashes(words.hashes, 3)
+    with_places = openings << 32 | np.arange(len(openings), dtype=np.uint64)
+    lowest = sliding_minima(with_places, passage_words - length + 1)[runs]
+    firsts = lowest[run_starts(lowest)].astype(np.uint32)
+    rows = words.bounds.searchsorted(firsts, "right") - 1
+    edges = np.stack([words.origins[rows], words.starts[firsts], words.ends[firsts + length - 1]])
+    origins, starts, ends = edges - np.flatnonzero(words.content & 0xC0 == 0x80).searchsorted(edges)
+    digests = (xxhash.xxh3_128_digest(words.hashes[first : first + length]) for first in firsts.tolist())
+    return zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist(), digests)
+
+
+def _cut(chunk: pa.StructArray) -> list[tuple]:
+    """Unite each text's overlapping spans, and keep the characters between them."""
+    results = []
     for text, spans in zip(chunk.field("text").to_pylist(), chunk.field("removed").to_pylist()):
-        edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
-        kept.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-    return kept
+        removed = []
+        for span in sorted(spans or (), key=lambda span: (span["start"], -span["end"], span["first_start"])):
+            if removed and span["start"] < removed[-1]["end"]:
+                removed[-1]["end"] = max(removed[-1]["end"], span["end"])
+            else:
+                removed.append(span)
+        edges = [0, *(span[edge] for span in removed for edge in ("start", "end")), len(text)]
+        kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        results.append((len(removed), len(text) - len(kept), kept, removed))
+    return results

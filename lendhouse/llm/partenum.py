@@ -18,7 +18,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lendhouse.llm.workers import concatenated, eight_byte_words, ranges, run_starts, scramble
+from lendhouse.llm.words import find_words, run_hashes
+from lendhouse.llm.workers import run_starts, scramble
 
 _CELLS = 3
 _SUBSETS = np.array(list(combinations(range(_CELLS), _CELLS - 1)))
@@ -28,20 +29,17 @@ _BAND_RATIO = 1.5
 # Spare partitions make similar sets share many signatures, so that each can do without its commonest.
 _SPARE_PARTITIONS = 1.25
 
-_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Each text's distinct runs of `words` words as ascending 64-bit hashes. A text with fewer words is one run.
 
     Words are separated by ASCII white space, and A to Z count as lower case.
     """
-    hashes, bounds = _word_hashes(texts)
-    runs, sets = _run_hashes(hashes, words), []
-    for first, stop in pairwise(bounds.tolist()):
+    found = find_words(texts)
+    runs, sets = run_hashes(found.hashes, words), []
+    for first, stop in pairwise(found.bounds.tolist()):
         is_short = stop - first < words
-        own = np.sort(_run_hashes(hashes[first:stop], words) if is_short else runs[first : stop - words + 1])
+        own = np.sort(run_hashes(found.hashes[first:stop], words) if is_short else runs[first : stop - words + 1])
         sets.append(own[run_starts(own)])
     return sets
 
@@ -100,30 +98,3 @@ class Similarity:
 
     def _differences(self, size: int, other_size: int) -> int:
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, taken eight bytes at a time, and the offsets between which each text's words lie."""
-    content, offsets = concatenated(texts)
-    content = np.frombuffer(np.insert(content, offsets, ord(" ")).tobytes().lower(), np.uint8)
-    is_space = (content == ord(" ")) | (content - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
-    sizes, eight_bytes = ends - starts, eight_byte_words(content)
-
-    def part_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """The bytes that are `left` in the word tell its parts apart, and mask what follows the last."""
-        return scramble((eight_bytes[at] & _BYTE_MASKS[np.minimum(left, 8)]) + left.view(np.uint64) * _MULTIPLIER)
-
-    hashes, long = part_hashes(starts, sizes), np.flatnonzero(sizes > 8)
-    further = (sizes[long] - 1) // 8
-    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    np.add.at(hashes, word, scramble(part_hashes(starts[word] + skipped, sizes[word] - skipped)))
-    return hashes, starts.searchsorted(offsets + np.arange(len(offsets)))
-
-
-def _run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
-    words = min(words, len(hashes))
-    runs = hashes[: len(hashes) - words + 1]
-    for offset in range(1, words):
-        runs = scramble(runs) + hashes[offset : offset + len(runs)]
-    return scramble(runs)

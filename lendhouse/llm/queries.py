@@ -39,9 +39,9 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occurred earlier in the corpus, and where those stood."""
+    """Each document without the lines and passages that occurred earlier in the corpus, and where those stood."""
     cleaned = remove_repeated_units(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_removed_units", "n_removed_chars", "removed", "kept_text")
+    return cleaned.select("doc_id", "n_spans", "n_removed_chars", "removed", "kept_text")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

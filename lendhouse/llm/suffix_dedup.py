@@ -38,6 +38,7 @@ from lendhouse.llm.workers import (
     run_starts,
     scramble,
     ship_library,
+    sliding_minima,
     text_chunks,
 )
 
@@ -47,7 +48,7 @@ MAX_MIN_BYTES = 4096
 # Only text that keeps repeating itself has longer stretches under one anchor. They become several pieces.
 _WINDOWS_PER_PIECE = 2048
 
-_PIECES = "text_hash bigint, doc_id bigint, start int, windows int, anchor bigint, sightings int"
+_PIECES = "doc_id bigint, text_hash bigint, start int, windows int, anchor bigint, sightings int"
 _FINDINGS = "doc_id bigint, text_hash bigint, start int, end int, bucket bigint, strings binary, origins binary"
 _RESULT = "struct<n_bytes: bigint, n_removed: bigint, removed: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
@@ -128,8 +129,8 @@ def _find_pieces(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
         comes_again = arrivals.searchsorted(ends) > arrivals.searchsorted(starts, "right")
         yield pa.record_batch(
             {
-                "text_hash": chunk["text_hash"].take(document),
                 "doc_id": chunk["doc_id"].take(document),
+                "text_hash": chunk["text_hash"].take(document),
                 "start": (starts - offsets[document]).astype(np.int32),
                 "windows": (ends - starts).astype(np.int32),
                 "anchor": anchors[starts].view(np.int64),
@@ -144,12 +145,8 @@ def _window_anchors(content: np.ndarray, width: int) -> tuple[np.ndarray, np.nda
     while 2 * covered <= width // 3:
         mixed = hashes[:-covered] * np.uint64(0x9E3779B97F4A7C15)
         hashes, covered = (mixed ^ (mixed >> 29)) + hashes[covered:], 2 * covered
-    lowest = hashes = scramble(hashes)
-    substrings, reach = width - covered + 1, 1
-    while reach < substrings:
-        step = min(reach, substrings - reach)
-        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    return lowest, hashes[substrings - 1 :]
+    hashes = scramble(hashes)
+    return sliding_minima(hashes, width - covered + 1), hashes[width - covered :]
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], width: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:

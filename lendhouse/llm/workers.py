@@ -104,6 +104,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every `width` consecutive values, in log `width` passes."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers: the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lendhouse.llm import frames
 from lendhouse.llm.line_dedup import Unit, remove_repeated_units
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence, with_ids
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sentence, with_ids, words
 
 LINE = "A line that is long enough to be compared."
 
@@ -30,9 +30,9 @@ def test_only_first_occurrences_stay_as_in_one_pass_with_a_set(spark, as_if_larg
             start += len(line)
         expected.append((kept, removed, len(removed), len(text) - len(kept)))
 
-    rows = by_id(remove_repeated_units(documents(spark, texts).repartition(3)))
+    rows = by_id(remove_repeated_units(documents(spark, texts).repartition(3), passage_words=None))
     spans = [[tuple(span.values()) for span in row["removed"]] for row in rows]
-    found = [(row["kept_text"], own, row["n_removed_units"], row["n_removed_chars"]) for row, own in zip(rows, spans)]
+    found = [(row["kept_text"], own, row["n_spans"], row["n_removed_chars"]) for row, own in zip(rows, spans)]
     assert found == expected
 
 
@@ -49,6 +49,27 @@ def test_paragraphs_are_compared_whole_however_they_are_wrapped(spark):
     assert kept_texts(cleaned) == [texts[0], f"Intro\n \n{LINE}"]
 
 
+def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(spark):
+    draw, cases = Random(21), []
+    for length in [25, 50, 51, 120] * 10:
+        passage = words(draw, length)
+        for spacing in (" ", " \t"):
+            before, after = f"😀 {sentence(draw, 40)} a{len(cases)} ", f" z{len(cases)} {prose(draw)}"
+            cases.append((before, spacing.join(passage), after))
+    rows = by_id(remove_repeated_units(documents(spark, map("".join, cases))))
+    assert all(row["kept_text"] == row["text"] for row in rows[::2] + rows[1::8])
+    for n in (n for n in range(1, len(rows), 2) if n % 8 > 1):
+        (before, passage, after), (span,) = cases[n], rows[n]["removed"]
+        gone = rows[n]["text"][span["start"] : span["end"]].split()
+        assert rows[n]["kept_text"].startswith(before) and rows[n]["kept_text"].endswith(after)
+        assert len(gone) >= max(26, len(passage.split()) - 48) and span["first_doc_id"] == n - 1
+        assert rows[n - 1]["text"][span["first_start"] :].split()[: len(gone)] == gone
+
+
+def test_a_very_long_text_that_repeats_itself_keeps_only_its_two_ends(spark):
+    assert kept_texts(remove_repeated_units(documents(spark, ["la " * 20_000])))[0].split() == ["la"] * (26 + 24)
+
+
 def test_a_priority_outranks_the_id_and_null_ranks_last(spark):
     priority = F.get(F.array(F.lit(None), F.lit(2), F.lit(1), F.lit(1)), F.col("doc_id").cast("int"))
     assert kept_texts(remove_repeated_units(documents(spark, [LINE] * 4), priority=priority)) == ["", "", LINE, ""]
