@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lendhouse.model.tables import MAX_SCORE, MIN_SCORE
 from lendhouse.operators.joins import lookup
-from lendhouse.sources.scratch import materialize
 from lendhouse.sources.store import Store
 
 # The standard deviation, in log-odds, that the effects of categories are expected to have.
@@ -30,19 +29,18 @@ EFFECTS = "effects"
 
 
 class _Measure(NamedTuple):
-    """When a measure is believable, its distance from a typical value, and the step to which training rounds that."""
+    """When a measure is believable, and its distance from a typical value."""
 
     believable: str
     distance: str
-    step: float
 
 
 _MEASURES = {
-    "score": _Measure(f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", "score - 650", 25),
-    "amount": _Measure("amount BETWEEN 1 AND 100000000", "ln(amount) - ln(20000)", 1),
-    "paymentratio": _Measure("paymentratio BETWEEN 0 AND 1", "double(paymentratio) - 0.3", 0.05),
-    "interestrate": _Measure("interestrate BETWEEN 1 AND 50", "double(interestrate) - 15", 5),
-    "age": _Measure("age BETWEEN 14 AND 100", "age - 40", 5),
+    "score": _Measure(f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", "score - 650"),
+    "amount": _Measure("amount BETWEEN 1 AND 100000000", "ln(amount) - ln(20000)"),
+    "paymentratio": _Measure("paymentratio BETWEEN 0 AND 1", "double(paymentratio) - 0.3"),
+    "interestrate": _Measure("interestrate BETWEEN 1 AND 50", "double(interestrate) - 15"),
+    "age": _Measure("age BETWEEN 14 AND 100", "age - 40"),
 }
 
 # The regression's inputs, from the distances. An unbelievable measure counts as typical, and sets a flag
@@ -93,15 +91,12 @@ def _with_distances(cases: DataFrame) -> DataFrame:
 
 
 def _fit(measured: DataFrame) -> tuple[float, dict[str, float]]:
-    """The intercept and coefficients. Cases are counted on a grid, whose size bounds the work of each iteration."""
-    grid = (F.expr(f"rint({name}_distance / {m.step}) * {m.step} AS {name}_distance") for name, m in _MEASURES.items())
-    cells = measured.groupBy("label", *grid).agg(F.count("*").alias("cases"))
+    """The intercept and coefficients, from the exact measures of all cases."""
     # A blank case of each label keeps the fit defined when the history has one label only, or none.
-    blanks = measured.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1 AS cases")
-    examples = materialize(cells.unionByName(blanks, allowMissingColumns=True))
-    features = array_to_vector(F.array(*map(F.expr, _INPUTS.values())))
-    regression = LogisticRegression(weightCol="cases", regParam=RIDGE_PENALTY, tol=1e-5)
-    fitted = regression.fit(examples.withColumn("features", features))
+    blanks = measured.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label")
+    features = array_to_vector(F.array(*map(F.expr, _INPUTS.values()))).alias("features")
+    examples = measured.unionByName(blanks, allowMissingColumns=True).select("label", features)
+    fitted = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(examples)
     return fitted.intercept, dict(zip(_INPUTS, map(float, fitted.coefficients)))
 
 

@@ -36,10 +36,12 @@ def overdue_risk_model(
     return _train_and_score(cases, ["jobcategoryid"], cutoff, model_dir).select("loanid", "label", "probability")
 
 
-def client_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
+def client_segments(
+    spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0, max_iterations: int = 1_000
+) -> DataFrame:
     """Applicants clustered by credit score, activity and approval share."""
     summaries = applicant_summaries(*read_tables(spark, data_dir, CLIENTS, CREDIT_SCORES, APPLICATIONS))
-    return with_segments(summaries, segments, seed)
+    return with_segments(summaries, segments, seed, max_iterations)
 
 
 def application_volume_forecast(

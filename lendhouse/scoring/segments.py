@@ -17,6 +17,10 @@ from lendhouse.sources.scratch import materialize
 _COORDINATES = ("score", "ln(application_count)", "approved_share")
 
 
+class NotConverged(RuntimeError):
+    """A fit reached its limit of iterations."""
+
+
 def applicant_summaries(clients: DataFrame, scores: DataFrame, applications: DataFrame) -> DataFrame:
     """Score, number of applications and approved share of each applicant with a believable score."""
     activity = applications.groupBy("clientid").agg(
@@ -27,8 +31,11 @@ def applicant_summaries(clients: DataFrame, scores: DataFrame, applications: Dat
     return scored.select("clientid", "score").join(activity, "clientid")
 
 
-def with_segments(summaries: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add `segment`, from 0, by clustering the summaries with each coordinate scaled to variance 1."""
+def with_segments(summaries: DataFrame, segments: int, seed: int, max_iterations: int = 1_000) -> DataFrame:
+    """Add `segment`, from 0, by clustering the summaries with each coordinate scaled to variance 1.
+
+    Raises NotConverged rather than return centres that had not settled before `max_iterations`.
+    """
     summaries = materialize(summaries)
     spreads = summaries.agg(*(F.expr(f"array(avg({c}), stddev_pop({c}), max({c}) - min({c}))") for c in _COORDINATES))
     scaled = [
@@ -41,5 +48,7 @@ def with_segments(summaries: DataFrame, segments: int, seed: int) -> DataFrame:
     point = array_to_vector(F.array(*scaled))
     # Most clients share their point with others, so the iterations run over distinct points with weights.
     weighted = summaries.groupBy("score", "application_count", "approved_share").count().withColumn("features", point)
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, weightCol="count", predictionCol="segment")
-    return clustering.fit(weighted).transform(summaries.withColumn("features", point)).drop("features")
+    fitted = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=5e-3, weightCol="count").fit(weighted)
+    if fitted.summary.numIter >= max_iterations:
+        raise NotConverged(f"The {segments} segments had not settled after {max_iterations} iterations")
+    return fitted.setPredictionCol("segment").transform(summaries.withColumn("features", point)).drop("features")

@@ -14,6 +14,7 @@ from lendhouse.scoring import queries
 from lendhouse.scoring.cases import decided_applications, issued_loans
 from lendhouse.scoring.forecast import daily_forecast
 from lendhouse.scoring.outcomes import OutcomeModel
+from lendhouse.scoring.segments import NotConverged
 from lendhouse.sources.source import FolderSource
 from tests.support.frames import tuples
 from tests.support.second_engine import fetch
@@ -73,6 +74,11 @@ def test_segments_are_tight_and_clients_are_in_their_nearest(spark, medium_dir):
     assert distances[clients.index, clients.segment].sum() <= 0.5 * (points**2).sum()
 
 
+def test_segments_that_have_not_settled_are_refused(spark, tiny_dir):
+    with pytest.raises(NotConverged):
+        queries.client_segments(spark, tiny_dir, max_iterations=1)
+
+
 def test_equal_clients_share_one_segment(spark, source_with):
     source = source_with(bank_clients=map(client, (1, 2)), applications=[application(1), application(2, clientid=2)])
     assert tuples(queries.client_segments(spark, source.folder)) == [(1, 300, 1, 1.0, 0), (2, 300, 1, 1.0, 0)]
