@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the time that all rows of the load share (default: now)"},
     "--batch": {"type": datetime.fromisoformat, "help": "merge only the batch with this load time"},
+    "--date": {"type": date.fromisoformat, "help": "merge only the batches of this calendar date"},
+    "--enforce": {"action": "store_true", "help": "refuse batches that break a constraint of the detail store"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the moment for ages and current versions (default: now)"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing its first rows"},
     "--seed": {"type": int, "default": 0, "help": "the same seed gives the same rows"},
@@ -67,12 +69,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Merge archived stage batches into the detail store: one, or all that it lacks."""
+    """Merge archived stage batches into the detail store: one, a date's, or all that it lacks."""
     warehouse, batches = _warehouse(spark, args), merging.archived_batches(_source(spark, args.source))
     if args.batch:
-        merging.merge_batch(warehouse, batches, args.batch)
+        merging.merge_batch(warehouse, batches, args.batch, args.enforce)
+    elif args.date:
+        merging.merge_date(warehouse, batches, args.date, args.enforce)
     else:
-        merging.merge_pending(warehouse, batches)
+        merging.merge_pending(warehouse, batches, args.enforce)
 
 
 def marts(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +89,13 @@ def export_marts(spark: SparkSession, args: Namespace) -> None:
     refreshing.export_marts(_warehouse(spark, args), _database(spark, args.database))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders that no table uses any more, for a retention job. Run it while no load does."""
+    for store in _warehouse(spark, args).stores():
+        for folder in store.unused_folders():
+            print(folder)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query on the views stage.*, quarantine.*, dds.*, dm.* and tech.etl_logs."""
     register_views(_warehouse(spark, args))
@@ -119,9 +130,10 @@ def build_parser() -> ArgumentParser:
     add(resume, "--source", "--warehouse")
     add(stage, "--source", "--warehouse", "--load-time")
     add(merge, "--warehouse")
-    add(catch_up, "--source", "--warehouse", "--batch")
+    add(catch_up, "--source", "--warehouse", "--batch", "--date", "--enforce")
     add(marts, "--warehouse", "--as-of")
     add(export_marts, "--warehouse", "--database")
+    add(unused, "--warehouse")
     add(sql, "--warehouse", "--output").add_argument("statement")
     add(report, "--data", "--output").add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
     return parser

@@ -1,7 +1,7 @@
 """Merges and history reports over a data folder's stage archives.
 
 The merges keep their table at `table_dir`, or without it in the session's shared folder, and take only
-the batches that it has not had yet. Histories are returned with their ends as text.
+the batches that are new to it or have grown. Histories are returned with their ends as text.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str, table_dir: str | None
 def upsert_latest_applications(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each application's latest state, so that decisions and corrections arrive."""
     latest = LatestStateTable(spark, output_folder(spark, table_dir, "latest-applications"), APPLICATIONS)
-    latest.merge(FolderSource(spark, data_dir).archive(APPLICATIONS))
+    latest.merge(Batches.of_archive(FolderSource(spark, data_dir).archive(APPLICATIONS)))
     return latest.read()
 
 
@@ -52,9 +52,10 @@ def scd2_job_history(
     """Catch up on the earlier batches of job categories, merge tonight's valid ones and return the history."""
     source = FolderSource(spark, data_dir)
     history = VersionedTable(spark, output_folder(spark, table_dir, "job-categories"), JOB_CATEGORIES)
-    archived = history.pending(Batches.of_archive(source.archive(JOB_CATEGORIES)))
-    history.merge(archived.only(earlier for earlier in archived.load_times if earlier < load_time))
-    history.merge(Batches.of_snapshot(only_valid(source.read)(JOB_CATEGORIES), load_time))
+    earlier = Batches.of_archive(source.archive(JOB_CATEGORIES)).before(load_time)
+    tonight = Batches.of_snapshot(only_valid(source.read)(JOB_CATEGORIES), load_time)
+    history.merge(history.pending(earlier.including(tonight.only(history.merged_loads()))))
+    history.merge(tonight)
     return with_end_as_text(history.read())
 
 

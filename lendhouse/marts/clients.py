@@ -14,10 +14,15 @@ from lendhouse.marts.monthly import most_voted, with_month
 from lendhouse.operators.joins import lookup
 
 
-def profiles(clients: DataFrame, jobs: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
-    """Name, age, job and score of each client whose job category and credit score are known."""
+def profiles(
+    clients: DataFrame, jobs: DataFrame, scores: DataFrame, as_of: datetime, clients_like: DataFrame | None = None
+) -> DataFrame:
+    """Name, age, job and score of each client whose job category and credit score are known.
+
+    If `clients` is costly to compute, `clients_like` is a plain table in which to look for its hot keys.
+    """
     return (
-        _with_job_and_score(clients, jobs, scores, "inner")
+        _with_job_and_score(clients, jobs, scores, "inner", clients_like)
         .withColumn("client_age", age_years("dateofbirth", instant(as_of)))
         .selectExpr("clientid", "fullname", "client_age", "categoryname AS job_category", "score AS credit_score")
     )
@@ -80,11 +85,17 @@ def clients_monthly(client_profiles: DataFrame, applications: DataFrame, overlap
     )
 
 
-def reconcile(applications: DataFrame, clients: DataFrame, jobs: DataFrame, scores: DataFrame) -> DataFrame:
+def reconcile(
+    applications: DataFrame,
+    clients: DataFrame,
+    jobs: DataFrame,
+    scores: DataFrame,
+    clients_like: DataFrame | None = None,
+) -> DataFrame:
     """Split each month's applications by the first thing that keeps their client out of the clients mart."""
-    described = _with_job_and_score(
-        clients, jobs.withColumn("has_job", F.lit(True)), scores.withColumn("has_score", F.lit(True)), "left"
-    ).select("clientid", F.lit(True).alias("has_client"), "has_job", "has_score")
+    jobs, scores = jobs.withColumn("has_job", F.lit(True)), scores.withColumn("has_score", F.lit(True))
+    joined = _with_job_and_score(clients, jobs, scores, "left", clients_like)
+    described = joined.select("clientid", F.lit(True).alias("has_client"), "has_job", "has_score")
     causes = {
         "no_client": F.isnull("has_client"),
         "no_job": F.isnull("has_job"),
@@ -107,6 +118,9 @@ def _monthly_counts(applications: DataFrame) -> DataFrame:
     return with_month(applications).groupBy("month", "clientid").agg(F.count("*").alias("monthly_applications"))
 
 
-def _with_job_and_score(clients: DataFrame, jobs: DataFrame, scores: DataFrame, how: str) -> DataFrame:
-    with_job = lookup(clients, jobs, "jobcategoryid", how)
-    return lookup(with_job, scores, "creditscoreid", how, keys_like=clients)
+def _with_job_and_score(
+    clients: DataFrame, jobs: DataFrame, scores: DataFrame, how: str, clients_like: DataFrame | None
+) -> DataFrame:
+    sampled = clients if clients_like is None else clients_like
+    with_job = lookup(clients, jobs, "jobcategoryid", how, keys_like=sampled)
+    return lookup(with_job, scores, "creditscoreid", how, keys_like=sampled)

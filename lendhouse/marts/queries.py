@@ -55,7 +55,7 @@ def dm_clients_monthly(
 ) -> DataFrame:
     """Replace the clients mart: age, job, score and activity of each month's applicants."""
     source = FolderSource(spark, data_dir)
-    mart = clients_monthly(profiles(*_client_tables(source, as_of), as_of), source.read(APPLICATIONS))
+    mart = clients_monthly(_profiles(source, as_of), source.read(APPLICATIONS))
     return _stored(CLIENTS_MART, mart, warehouse_dir)
 
 
@@ -78,7 +78,7 @@ def clients_monthly_insert_all(
 def client_profile(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Each current client's name, age, job, score and lifetime number of applications."""
     source = FolderSource(spark, data_dir)
-    return with_application_counts(profiles(*_client_tables(source, as_of), as_of), source.read(APPLICATIONS))
+    return with_application_counts(_profiles(source, as_of), source.read(APPLICATIONS))
 
 
 def client_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def client_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Month by month, why the clients mart counts fewer applications than the applications mart."""
     source = FolderSource(spark, data_dir)
-    return reconcile(source.read(APPLICATIONS), *_client_tables(source, as_of))
+    return reconcile(source.read(APPLICATIONS), *_client_tables(source, as_of), source.archive(CLIENTS))
 
 
 def loan_detail_wide(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -98,6 +98,10 @@ def loan_detail_wide(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return publish(details, Warehouse.at(spark, warehouse_dir).folder("dm_loan_detail"))
 
 
+def _profiles(source: FolderSource, as_of: datetime) -> DataFrame:
+    return profiles(*_client_tables(source, as_of), as_of, clients_like=source.archive(CLIENTS))
+
+
 def _client_tables(source: FolderSource, as_of: datetime) -> list[DataFrame]:
     return [source.current(table, as_of) for table in (CLIENTS, JOB_CATEGORIES, CREDIT_SCORES)]
 

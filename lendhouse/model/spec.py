@@ -27,12 +27,14 @@ class Field:
 class Check:
     """A rule on a row's own values: it passes when the SQL `condition` is true, so null fails it.
 
-    `columns` are the values quoted in the note about a rejected row.
+    `columns` are the values quoted in the note about a rejected row. A rule that holds `in_every_layer`
+    is also a constraint of the detail store.
     """
 
     name: str
     condition: str
     columns: tuple[str, ...]
+    in_every_layer: bool = False
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ LOAN_TYPES = Table(
 CREDIT_SCORES = Table(
     "credit_scores",
     fields=(Field("creditscoreid", KEY), Field("score", IntegerType())),
-    rules=(Check("score_range", f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", ("score",)),),
+    rules=(Check("score_range", f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}", ("score",), in_every_layer=True),),
 )
 
 JOB_CATEGORIES = Table(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,8 @@ class Batches:
     """Stage rows, their load times in ascending order, and the table they come from.
 
     Retried writes may have repeated rows, unless `unique_keys` says that no key comes twice. Batches are
-    not `complete` when a stream has cut them, so that more rows of the last one may follow.
+    not `complete` when a stream has cut them, so that more rows of the last one may follow. `sizes`
+    has the number of rows, repeats included, of each batch that was counted.
     """
 
     rows: DataFrame
@@ -27,12 +28,13 @@ class Batches:
     origin: str
     unique_keys: bool = False
     complete: bool = True
+    sizes: Mapping[datetime, int] = field(default_factory=dict)
 
     @classmethod
     def of_archive(cls, archive: DataFrame, origin: str = "stage", complete: bool = True) -> Batches:
         """The batches in rows that may hold several loads."""
-        loads = archive.select(LOAD_DTTM).distinct().collect()
-        return cls(archive, tuple(sorted(load[LOAD_DTTM] for load in loads)), origin, complete=complete)
+        sizes = dict(archive.groupBy(LOAD_DTTM).count().collect())
+        return cls(archive, tuple(sorted(sizes)), origin, complete=complete, sizes=sizes)
 
     @classmethod
     def of_snapshot(cls, rows: DataFrame, load_time: datetime, origin: str = "stage") -> Batches:
@@ -50,6 +52,22 @@ class Batches:
         """Those of these batches that were loaded at other times."""
         return self.only(set(self.load_times) - set(load_times))
 
+    def before(self, moment: datetime) -> Batches:
+        """Those of these batches that were loaded earlier."""
+        return self.only(load_time for load_time in self.load_times if load_time < moment)
+
+    def on(self, day: date) -> Batches:
+        """Those of these batches that were loaded on one calendar date."""
+        return self.only(load_time for load_time in self.load_times if load_time.date() == day)
+
+    def including(self, others: Batches) -> Batches:
+        """These batches, and those of `others` that were loaded at other times."""
+        others = others.without(self.load_times)
+        if not others.load_times:
+            return self
+        load_times = tuple(sorted(self.load_times + others.load_times))
+        return replace(self, rows=self.rows.unionByName(others.rows), load_times=load_times, unique_keys=False)
+
     def thinned(self, key: str) -> DataFrame:
         """The rows, with few enough repeats for a window per key."""
         return self.rows if self.unique_keys else thin_repeats(self.rows, key)

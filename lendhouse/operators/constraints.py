@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.model.spec import Field, ForeignKey, Table
+from lendhouse.model.spec import Check, Field, ForeignKey, Table
 
 
 def is_too_long(text: Column, field: Field) -> Column:
@@ -26,6 +26,24 @@ def value_violations(table: Table) -> dict[str, str]:
     return violations
 
 
+def detail_violations(rows: DataFrame, table: Table, stored: Callable[[Table], DataFrame]) -> list[str]:
+    """How rows break the constraints of the detail store, which are looser than those of stage.
+
+    A history has no unique keys, so only references between two insert-only tables must have a `stored`
+    parent. Those references may be null.
+    """
+    references = [rule for rule in table.foreign_keys if not (table.versioned or rule.parent.versioned)]
+    optional = {f"{rule.column} is missing" for rule in references}
+    tests = {what: test for what, test in value_violations(table).items() if what not in optional}
+    checks = (rule for rule in table.rules if isinstance(rule, Check) and rule.in_every_layer)
+    tests |= {f"{rule.name} fails": f"NOT ({rule.condition})" for rule in checks}
+    counts = rows.agg(*(F.expr(f"count_if({test}) `{what}`") for what, test in tests.items())).first().asDict()
+    for rule in references:
+        orphans = missing_parents(rows, table, rule, stored(rule.parent))
+        counts[f"{rule.column} is unknown"] = orphans.agg(F.sum("child_rows")).first()[0]
+    return [f"{what} in {count} rows" for what, count in counts.items() if count]
+
+
 def repeated_values(rows: DataFrame, columns: Sequence[str | Column], *details: Column) -> DataFrame:
     """Values of a simple or composite key that several rows hold, with `row_count` and aggregated `details`."""
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *details).where("row_count > 1")

@@ -76,6 +76,13 @@ def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(lowest, highest)).join(arrivals.select(key), key, "left_semi")
 
 
+def sharing_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """Exactly the `stored` rows that share a key with `arrivals`."""
+    if _is_worth_narrowing(stored, arrivals):
+        return narrowed_to(stored, arrivals, key)
+    return stored.join(arrivals.select(key).distinct(), key, "left_semi")
+
+
 def set_aside(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """The `stored` rows that `narrowed_to` leaves out."""
     if not _is_worth_narrowing(stored, arrivals):

@@ -5,6 +5,8 @@ The answers decide only how work is spread over tasks. No result depends on them
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ FEW_ROWS = 100_000
 # A sample is just large enough for every hot key to have this many rows in it.
 HOT_ROWS_IN_SAMPLE = 200
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -27,7 +31,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def has_few_rows(rows: DataFrame) -> bool:
     """Whether skew cannot matter. The size alone does not tell, since repeated rows compress to almost nothing."""
-    return is_small(rows) and rows.count() <= FEW_ROWS
+    return is_small(rows) and _row_count(rows) <= FEW_ROWS
 
 
 def spread(spark: SparkSession) -> int:
@@ -62,8 +66,15 @@ def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
     return rows.distinct() if not has_few_rows(rows) and hot_keys(rows, key) else rows
 
 
+def _row_count(rows: DataFrame) -> int:
+    """A table is counted once, for however many keys it is examined."""
+    if rows not in _row_counts:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows]
+
+
 def _sample(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Some of the keys and their expected number, which is at most MAX_SPREAD × HOT_ROWS_IN_SAMPLE."""
-    total = rows.count()
+    total = _row_count(rows)
     size = min(total, spread(rows.sparkSession) * HOT_ROWS_IN_SAMPLE)
     return rows.select(key).sample(size / max(total, 1), seed=0), size

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from lendhouse.errors import BatchRefused, MergeFailed, ParentFailed
-from lendhouse.functions.dates import instant
-from lendhouse.model.spec import LOAD_DTTM, Table
-from lendhouse.model.tables import ARCHIVED_TABLES, TABLES
+from lendhouse.model.spec import Table
+from lendhouse.model.tables import ARCHIVED_TABLES
 from lendhouse.operators.batches import Batches
+from lendhouse.operators.constraints import detail_violations
 from lendhouse.plans.ordering import AwaitParents, parents_first
 from lendhouse.session import run_together
 from lendhouse.sources.source import Source
@@ -25,10 +23,10 @@ _TO_BE_LOGGED = "audit_counts"
 
 
 def staged_batches(warehouse: Warehouse, load_time: datetime) -> dict[Table, Batches]:
-    """The batch in each stage table. All seven must hold the same load, or parents and children would not fit."""
-    if behind := [table.name for table in TABLES if warehouse.stage(table).load_time() != load_time]:
+    """The batch in each stage table. All must hold the same load, or parents and children would not fit."""
+    if behind := [table.name for table in warehouse.tables if warehouse.stage(table).load_time() != load_time]:
         raise BatchRefused(f"Stage does not hold the load of {load_time} for: {', '.join(behind)}")
-    return {table: Batches.of_snapshot(warehouse.staged(table), load_time, table.name) for table in TABLES}
+    return {table: Batches.of_snapshot(warehouse.staged(table), load_time, table.name) for table in warehouse.tables}
 
 
 def archived_batches(source: Source, tables: tuple[Table, ...] = ARCHIVED_TABLES) -> dict[Table, Batches]:
@@ -40,46 +38,78 @@ def archived_batches(source: Source, tables: tuple[Table, ...] = ARCHIVED_TABLES
     return dict(zip(tables, run_together(source.spark, *(partial(find, table) for table in tables))))
 
 
-def merge_batch(warehouse: Warehouse, batches: Mapping[Table, Batches], load_time: datetime) -> None:
+def merge_batch(
+    warehouse: Warehouse, batches: Mapping[Table, Batches], load_time: datetime, enforce: bool = False
+) -> None:
     """Merge the one batch of `load_time` into each table that has it. Replaying the last one changes nothing."""
-    merge_all(warehouse, {table: offered.only([load_time]) for table, offered in batches.items()})
+    merge_all(warehouse, _chosen(batches, lambda offered: offered.only([load_time]), load_time), enforce)
+
+
+def merge_date(warehouse: Warehouse, batches: Mapping[Table, Batches], day: date, enforce: bool = False) -> None:
+    """Merge the pending batches of one calendar date."""
+    merge_pending(warehouse, _chosen(batches, lambda offered: offered.on(day), day), enforce)
 
 
-def merge_pending(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> None:
-    """Merge those of the batches that each table has not had yet."""
-    merge_all(warehouse, {table: warehouse.detail(table).pending(offered) for table, offered in batches.items()})
+def merge_pending(warehouse: Warehouse, batches: Mapping[Table, Batches], enforce: bool = False) -> None:
+    """Merge those of the batches that are new to each table or have grown.
+
+    If late rows make it necessary to redo the last night's merge, its batch is taken from stage.
+    """
+
+    def pending(table: Table) -> Batches:
+        target, offered, staged_at = warehouse.detail(table), batches[table], warehouse.stage(table).load_time()
+        if staged_at in target.merged_loads():
+            offered = offered.including(Batches.of_snapshot(warehouse.staged(table), staged_at))
+        return target.pending(offered)
 
+    merge_all(warehouse, {table: pending(table) for table in batches}, enforce)
 
-def merge_all(warehouse: Warehouse, batches: Mapping[Table, Batches]) -> None:
+
+def merge_all(warehouse: Warehouse, batches: Mapping[Table, Batches], enforce: bool = False) -> None:
     """Merge the batches oldest first. The tables are computed side by side, and published parents first.
 
-    A table that fails stays as it was, as do its dependants, and MergeFailed is raised.
+    With `enforce`, batches that have `detail_violations` are refused. A table that fails stays as it was,
+    as do its dependants, and MergeFailed is raised.
     """
+    if unknown := set(batches) - set(warehouse.tables):
+        raise ValueError(f"The warehouse was not declared with {unknown}")
+
+    def approve(table: Table, await_parents: AwaitParents) -> None:
+        await_parents()
+        if enforce and (found := detail_violations(batches[table].rows, table, lambda t: warehouse.detail(t).read())):
+            raise BatchRefused(f"In {table.name}, {'; '.join(found)}")
+
     with warehouse.audit.recording() as record:
 
         def merge(table: Table, await_parents: AwaitParents) -> None:
             if table in batches and batches[table].load_times:
-                _merge_table(warehouse.detail(table), batches[table], await_parents, record)
+                _merge_table(warehouse.detail(table), batches[table], partial(approve, table, await_parents), record)
             else:
                 await_parents()
 
-        failures = parents_first(warehouse.spark, merge)
+        failures = parents_first(warehouse.spark, warehouse.tables, merge)
         if failures:
             raise MergeFailed(failures) from next(iter(failures.values()))
 
 
-def log_unrecorded(warehouse: Warehouse, load_time: datetime) -> None:
-    """Add the audit rows of tables that a killed run had published, but not yet logged."""
-    merges = warehouse.audit.read().where(f"target_database = 'dds' AND status = '{SUCCESS}'")
-    logged = merges.where(F.col(LOAD_DTTM) == instant(load_time)).agg(F.collect_set("target_table")).first()[0]
-    for table in TABLES:
+def log_unrecorded_merges(warehouse: Warehouse, load_time: datetime) -> None:
+    """Add the audit rows of detail tables that a killed run had published, but not yet logged."""
+    logged = warehouse.audit.succeeded("dds", load_time)
+    for table in warehouse.tables:
         counts = warehouse.detail(table).store.facts().get(_TO_BE_LOGGED, {}).get(load_time.isoformat())
         if counts and table.name not in logged:
             warehouse.audit.append([_entry(table, table.name, datetime.now(), MergeCount(load_time, *counts))])
 
 
-def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitParents, record: Recorder) -> None:
-    """Merge into one table and record each batch, whether the merge succeeds or fails."""
+def _chosen(batches: Mapping[Table, Batches], choose: Callable[[Batches], Batches], when: date) -> dict[Table, Batches]:
+    chosen = {table: choose(offered) for table, offered in batches.items()}
+    if not any(own.load_times for own in chosen.values()):
+        raise BatchRefused(f"No table has a batch of {when}")
+    return chosen
+
+
+def _merge_table(target: DetailTable, batches: Batches, approve: Callable[[], None], record: Recorder) -> None:
+    """Merge into one table, publish it unless `approve` raises, and record each batch whatever the outcome."""
     entry = partial(_entry, target.table, batches.origin, datetime.now())
     try:
         with target.store.revise() as revision:
@@ -87,7 +117,7 @@ def _merge_table(target: DetailTable, batches: Batches, await_parents: AwaitPare
             revision.facts[_TO_BE_LOGGED] = {
                 count.load_time.isoformat(): [count.extracted, count.inserted, count.rows_after] for count in counts
             }
-            await_parents()
+            approve()
     except ParentFailed:
         raise
     except Exception as error:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from lendhouse.model.tables import TABLES
-from lendhouse.plans.merging import log_unrecorded, merge_all, merge_pending, staged_batches
+from lendhouse.plans.merging import log_unrecorded_merges, merge_all, merge_pending, staged_batches
 from lendhouse.plans.refreshing import rebuild_marts
-from lendhouse.plans.staging import load_stage
+from lendhouse.plans.staging import load_stage, log_unrecorded_loads
 from lendhouse.sources.source import Source
 from lendhouse.warehouse.layout import Warehouse
 
@@ -15,10 +14,11 @@ from lendhouse.warehouse.layout import Warehouse
 def run_night(source: Source, warehouse: Warehouse, load_time: datetime) -> None:
     """Stage the source, merge it and rebuild the marts, all under one load time.
 
-    A layer starts only when the one before has succeeded for all seven tables. Running the same night
+    A layer starts only when the one before has succeeded for all tables. Running the same night
     again changes no table but the audit log.
     """
     warehouse.create_tables()
+    warehouse.audit.begin_night(load_time)
     load_stage(source, warehouse, load_time)
     merge_all(warehouse, staged_batches(warehouse, load_time))
     rebuild_marts(warehouse, as_of=load_time)
@@ -30,10 +30,11 @@ def resume_night(source: Source, warehouse: Warehouse) -> datetime:
     The load time and the work left are read from the warehouse. Tables that the stopped run staged or
     merged are not done again, but the ledger is checked anew.
     """
-    load_time = warehouse.last_load_time()
-    unstaged = [table for table in TABLES if warehouse.stage(table).load_time() != load_time]
+    load_time = warehouse.last_night()
+    log_unrecorded_loads(warehouse, load_time)
+    unstaged = [table for table in warehouse.tables if warehouse.stage(table).load_time() != load_time]
     load_stage(source, warehouse, load_time, unstaged)
-    log_unrecorded(warehouse, load_time)
+    log_unrecorded_merges(warehouse, load_time)
     merge_pending(warehouse, staged_batches(warehouse, load_time))
     rebuild_marts(warehouse, as_of=load_time)
     return load_time

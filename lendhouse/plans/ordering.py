@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
@@ -10,14 +10,15 @@ from pyspark.sql import SparkSession
 
 from lendhouse.errors import ParentFailed
 from lendhouse.model.spec import Table
-from lendhouse.model.tables import TABLES
 from lendhouse.session import submit
 
 # Returns once a table's parents are done, and raises ParentFailed if one of them failed.
 AwaitParents = Callable[[], None]
 
 
-def parents_first(spark: SparkSession, work: Callable[[Table, AwaitParents], None]) -> dict[str, BaseException]:
+def parents_first(
+    spark: SparkSession, tables: Sequence[Table], work: Callable[[Table, AwaitParents], None]
+) -> dict[str, BaseException]:
     """Start `work` on every table, and return by name the errors of those that failed by their own fault.
 
     `work` awaits the parents before the first step that depends on them.
@@ -28,8 +29,8 @@ def parents_first(spark: SparkSession, work: Callable[[Table, AwaitParents], Non
             raise ParentFailed
 
     started: dict[Table, Future] = {}
-    with ThreadPoolExecutor(len(TABLES)) as pool:
-        for table in TABLES:
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for table in tables:
             await_parents = partial(await_all, [started[parent] for parent in table.parents])
             started[table] = submit(spark, pool, work, table, await_parents)
     errors = {table.name: future.exception() for table, future in started.items()}

@@ -11,13 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lendhouse.defaults import LOAD_TIME, REPORT_TIME
 from lendhouse.errors import SourceNotReady, StageFailed
-from lendhouse.marts.monthly import application_volume
+from lendhouse.functions.dates import instant
+from lendhouse.marts.monthly import application_volume, with_month
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART
-from lendhouse.model.tables import APPLICATIONS, ARCHIVED_TABLES, LEDGER_SCHEMA, TABLES
+from lendhouse.model.spec import LOAD_DTTM
+from lendhouse.model.tables import APPLICATIONS, ARCHIVED_TABLES, CLIENTS, LEDGER_SCHEMA, TABLES
 from lendhouse.operators.batches import Batches, daily_slice
 from lendhouse.operators.ordered import last_key, running_totals
 from lendhouse.plans.ledger import readiness, record_deliveries
@@ -26,7 +27,7 @@ from lendhouse.plans.nightly import run_night
 from lendhouse.plans.refreshing import rebuild_marts, refresh_touched_months
 from lendhouse.plans.staging import load_stage
 from lendhouse.sources.scratch import materialize, output_folder
-from lendhouse.sources.source import FolderSource, records_frame
+from lendhouse.sources.source import FolderSource
 from lendhouse.sources.store import ROWS, Store
 from lendhouse.warehouse.layout import Warehouse
 
@@ -76,7 +77,7 @@ def refresh_marts(
 ) -> DataFrame:
     """Replace the three marts, with the folder's tables as the detail store, and return their headlines."""
     source, warehouse = FolderSource(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    rebuild_marts(warehouse, as_of, partial(source.current, as_of=as_of))
+    rebuild_marts(warehouse, as_of, partial(source.current, as_of=as_of), source.archive(CLIENTS))
     marts = warehouse.marts
     loans = marts.read(LOANS_MART).select("month", "loans_issued", "total_amount_issued", "overdue_loans")
     clients = marts.read(CLIENTS_MART).selectExpr("month", "new_clients", "total_applications AS profiled_applications")
@@ -87,12 +88,12 @@ def refresh_marts(
 def nightly_warehouse_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Catch up on the archived batches, run tonight's load and return the monthly headlines from the marts.
+    """Catch up on the earlier batches, run tonight's load and return the monthly headlines from the marts.
 
     There are no rows if the ledger blocks the night or a stage table is refused.
     """
     source, warehouse = FolderSource(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    merge_pending(warehouse, archived_batches(source))
+    merge_pending(warehouse, {table: kept.before(load_time) for table, kept in archived_batches(source).items()})
     try:
         run_night(source, warehouse, load_time)
     except (SourceNotReady, StageFailed) as error:
@@ -105,18 +106,15 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, warehouse_dir:
     """Keep a monthly volume mart current as batches are merged; `added` is what the latest batch brought."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     applications = warehouse.detail(APPLICATIONS)
-    mart = Store(spark, warehouse.folder("dm_volume"), {ROWS: application_volume(applications.read()).schema})
+    mart = Store(spark, warehouse.folder("dm_volume"), {ROWS: _volume_and_gain(applications.with_load_times()).schema})
     batches = Batches.of_archive(FolderSource(spark, data_dir).archive(APPLICATIONS))
-    latest = batches.load_times[-1:]
+    latest = max(batches.load_times, default=datetime.min)
 
-    applications.merge(batches.without(latest))
-    refresh_touched_months(mart, applications, application_volume)
-    applications.merge(batches.only(latest))
-    gains = refresh_touched_months(mart, applications, application_volume)
-
-    records = [{"month": month, "added": added} for month, added in gains.items()]
-    added = records_frame(spark, records, StructType.fromDDL("month timestamp_ntz, added bigint"))
-    return mart.read().join(added, "month", "left").fillna(0, ["added"])
+    for offered in [batches] if latest in applications.merged_loads() else [batches.before(latest), batches]:
+        applications.merge(applications.pending(offered))
+        refresh_touched_months(mart, applications, _volume_and_gain)
+    added = F.when(F.col(LOAD_DTTM) == instant(latest), F.col("added")).otherwise(0)
+    return mart.read().withColumn("added", added).drop(LOAD_DTTM)
 
 
 def stage_daily_slice(spark: SparkSession, data_dir: str, day: date = date(2025, 5, 30)) -> DataFrame:
@@ -156,6 +154,13 @@ def load_status_ledger(
     return ledger.read()
 
 
+def _volume_and_gain(applications: DataFrame) -> DataFrame:
+    """Each month's volume, the last load that brought it applications, and how many that one `added`."""
+    loads = with_month(applications).groupBy("month", LOAD_DTTM).count()
+    gains = loads.groupBy("month").agg(F.max(LOAD_DTTM).alias(LOAD_DTTM), F.max_by("count", LOAD_DTTM).alias("added"))
+    return application_volume(applications).join(gains, "month")
+
+
 def _staged_and_audited(source: FolderSource, warehouse: Warehouse, load_time: datetime) -> DataFrame:
     earlier = warehouse.audit.last_id()
     try:

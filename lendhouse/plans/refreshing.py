@@ -14,7 +14,6 @@ from lendhouse.functions.dates import instant
 from lendhouse.marts.clients import clients_monthly, profiles
 from lendhouse.marts.monthly import applications_monthly, loans_monthly, with_month
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, LOANS_MART, MART_SCHEMAS
-from lendhouse.model.spec import LOAD_DTTM
 from lendhouse.model.tables import TABLES
 from lendhouse.operators.validation import Reader
 from lendhouse.session import run_together
@@ -24,15 +23,18 @@ from lendhouse.warehouse.detail import InsertOnlyTable
 from lendhouse.warehouse.layout import Warehouse
 
 
-def rebuild_marts(warehouse: Warehouse, as_of: datetime, current: Reader | None = None) -> None:
+def rebuild_marts(
+    warehouse: Warehouse, as_of: datetime, current: Reader | None = None, clients_like: DataFrame | None = None
+) -> None:
     """Replace the three marts from one state of the detail store, with ages and versions as of `as_of`.
 
     `current` gives each table's rows at that time, if the detail store is not the warehouse's own.
+    See `profiles` for `clients_like`.
     """
     types, scores, jobs, clients, products, applications, loans = (
         current(table) if current else warehouse.detail(table).current(as_of) for table in TABLES
     )
-    client_profiles = profiles(clients, jobs, scores, as_of)
+    client_profiles = profiles(clients, jobs, scores, as_of, clients_like)
     marts = {
         APPLICATIONS_MART: applications_monthly(applications, products),
         LOANS_MART: loans_monthly(loans, applications, products, types),
@@ -59,25 +61,25 @@ def refresh_touched_months(
 ) -> dict[datetime, int]:
     """Recompute the months that gained applications since the last refresh, and return their gains.
 
-    `build` makes mart rows from applications, and a month's row may depend only on that month's. The
-    mart remembers which loads it has seen, so a repeated refresh finds nothing to do. The months are
-    selected as date ranges, which lets the scan skip the rest of the date-ordered detail table.
+    `build` makes mart rows from applications with their load times, and a month's row may depend only on
+    that month's. The mart remembers which parts of the detail table it has seen, so a repeated refresh
+    finds nothing to do, and starts afresh if one was rewritten. The months are selected as date ranges,
+    which lets the scan skip the rest of the date-ordered detail table.
     """
-    seen = mart.facts().get(name, [])
-    unseen = [load_time for load_time in applications.merged_loads() if load_time.isoformat() not in seen]
-    if not unseen:
+    parts, seen = applications.store.parts(ROWS), set(mart.facts().get(name, []))
+    if seen == set(parts):
         return {}
-    stored = applications.with_load_times()
-    arrivals = with_month(stored.where(F.col(LOAD_DTTM).isin([*map(instant, unseen)])))
-    gains = dict(arrivals.groupBy("month").count().collect())
+    is_intact = seen <= set(parts)
+    arrivals = applications.store.scan(ROWS, [part for part in parts if not (is_intact and part in seen)])
+    gains = dict(with_month(arrivals).groupBy("month").count().collect())
 
     applied = F.col("applicationdate")
     is_touched = any_of((applied >= instant(start)) & (applied < instant(end)) for start, end in _spans(sorted(gains)))
     with mart.revise() as revision:
-        untouched = revision.read(name).where(~F.col("month").isin([*map(instant, gains)]))
-        rebuilt = build(stored.where(is_touched).drop(LOAD_DTTM))
+        untouched = revision.read(name).where(F.lit(is_intact) & ~F.col("month").isin([*map(instant, gains)]))
+        rebuilt = build(applications.store.scan(ROWS, parts).where(is_touched))
         revision.replace(_in_month_order(untouched.unionByName(rebuilt)), name)
-        revision.facts[name] = seen + [load_time.isoformat() for load_time in unseen]
+        revision.facts[name] = parts
     return gains
 
 

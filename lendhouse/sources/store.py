@@ -4,7 +4,7 @@ Spark's overwrite mode removes the old files before the new ones exist, and cann
 the same job reads. Here every write goes to a new folder, and a small manifest names the folders that
 make up each table. A job that fails or is killed therefore leaves the last published state intact:
 
-    <path>/manifests/00000007.json    each table's schema and folders, and facts about the last load
+    <path>/manifests/00000007.json    each table's schema and folders or files, and facts about the last load
     <path>/data/<id>/                 Parquet files, never changed once written
 
 A store has one writer at a time. Published folders are never removed; see `Store.unused_folders`.
@@ -13,12 +13,14 @@ A store has one writer at a time. Published folders are never removed; see `Stor
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendhouse.sources.files import Folder
@@ -30,6 +32,11 @@ _MANIFESTS = "manifests"
 _DATA = "data"
 
 
+def rows_per_file(rows_in_table: int) -> int:
+    """A file size for tables that change by `Revision.take_files`: a small share of the rows, within sane limits."""
+    return min(max(rows_in_table // 32, 1_000), 1_000_000)
+
+
 class Store:
     """A group of tables with declared schemas that change together. A table never written is empty."""
 
@@ -48,13 +55,16 @@ class Store:
 
         The DataFrame keeps showing these rows after later revisions.
         """
+        return self.scan(table, self.parts(table, *alike))
+
+    def parts(self, *tables: str) -> list[str]:
+        """The names of the folders and files that make up the tables as published now."""
         folders = self._manifest()["folders"]
-        return self.scan(table, [folder for name in (table, *alike) for folder in folders.get(name, [])])
+        return [name for table in tables for name in folders.get(table, [])]
 
     def location(self, *tables: str) -> str | None:
         """A path pattern for the tables' published folders that any Spark job can read; None without any."""
-        folders = self._manifest()["folders"]
-        names = [name for table in tables for name in folders.get(table, [])]
+        names = self.parts(*tables)
         return self.folder.child(f"{{{','.join(names)}}}") if names else None
 
     def facts(self) -> dict[str, Any]:
@@ -114,10 +124,28 @@ class Revision:
         for table in tables:
             self.folders[table] = []
 
-    def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
+    def take_files(self, table: str, changing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Leave out the files that hold a row which `changing` selects, and return all rows of those files.
+
+        The caller adds back what remains of them. The table's other files are not rewritten.
+        """
+        if not self.folders[table]:
+            return self.read(table)
+        located = self.read(table).withColumn("_file", F.col("_metadata.file_name"))
+        touched = {name for (name,) in changing(located).select("_file").distinct().collect()}
+        staying, taken = [], []
+        for entry in self.folders[table]:
+            files = self._files(entry)
+            hit = {file for file in files if posixpath.basename(file) in touched}
+            staying += [file for file in files if file not in hit] if hit else [entry]
+            taken += sorted(hit)
+        self.folders[table] = staying
+        return self._store.scan(table, taken)
+
+    def append(self, rows: DataFrame, table: str = ROWS, file_rows: int = 0) -> DataFrame:
+        """Add rows to a table, in files of at most `file_rows` if that is given, and return them as stored."""
         name = self._new_folder()
-        rows.write.parquet(self._store.folder.child(name))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(self._store.folder.child(name))
         self.folders[table].append(name)
         return self._store.scan(table, [name])
 
@@ -126,11 +154,19 @@ class Revision:
         self.clear(table)
         return self.append(rows, table)
 
-    def split(self, rows: DataFrame, condition: Column, into: str, otherwise: str) -> None:
+    def split(
+        self,
+        rows: DataFrame,
+        condition: Column,
+        into: str,
+        otherwise: str,
+        file_rows: int = 0,
+        order: Sequence[str] = (),
+    ) -> None:
         """Add the rows that meet `condition` to one table and the rest to another, computing them only once."""
         name, flag = self._new_folder(), f"in_{into}"
-        flagged = rows.withColumn(flag, condition.eqNullSafe(True))
-        flagged.write.partitionBy(flag).parquet(self._store.folder.child(name))
+        flagged = rows.withColumn(flag, condition.eqNullSafe(True)).sortWithinPartitions(flag, *order)
+        flagged.write.option("maxRecordsPerFile", file_rows).partitionBy(flag).parquet(self._store.folder.child(name))
         for table, partition in ((into, f"{name}/{flag}=true"), (otherwise, f"{name}/{flag}=false")):
             if self._store.folder.exists(partition):
                 self.folders[table].append(partition)
@@ -139,11 +175,22 @@ class Revision:
         """The rows that this revision has added to a table."""
         return self._store.scan(table, [name for name in self.folders[table] if name.startswith(tuple(self._written))])
 
+    def withdraw_last(self, table: str = ROWS) -> None:
+        """Take back the last `append`, for one that turned out to be empty."""
+        name = self._written.pop()
+        self.folders[table].remove(name)
+        self._store.folder.remove(name)
+
     def discard(self) -> None:
         """Remove the folders that this unpublished revision wrote."""
         for name in self._written:
             self._store.folder.remove(name)
 
+    def _files(self, entry: str) -> list[str]:
+        if entry.endswith(".parquet"):
+            return [entry]
+        return [f"{entry}/{name}" for name in self._store.folder.names(entry) if name.endswith(".parquet")]
+
     def _new_folder(self) -> str:
         name = f"{_DATA}/{uuid.uuid4().hex}"
         self._written.append(name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,15 +19,14 @@ from lendhouse.model.tables import (
     LOAN_PRODUCTS,
     LOAN_TYPES,
     LOANS,
+    TABLES,
 )
-from lendhouse.operators.growing import TopUp
+from lendhouse.operators.validation import only_valid
 from lendhouse.plans.ledger import ledger_rows
 from lendhouse.plans.ordering import AwaitParents, parents_first
 from lendhouse.sources.source import Source, conform, no_rows
 from lendhouse.synthesis.rows import RowMaker
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Sizes:
@@ -45,19 +43,21 @@ class Sizes:
 def grow_source(source: Source, sizes: Sizes, seed: int, now: datetime) -> dict[Table, int]:
     """Append rows to each table, parents first, creating missing tables, and return how many each gained.
 
-    Every attempted table gets a ledger row. One that fails is reported as such, which closes the gate
-    for the day; its dependants are not attempted, and LayerFailed is raised.
+    New rows refer to valid parents only, so none is rejected. Every attempted table gets a ledger row.
+    One that fails is reported as such, which closes the gate for the day; its dependants are not
+    attempted, and LayerFailed is raised.
     """
     make = RowMaker(source.spark, seed, now)
 
     def present(table: Table) -> DataFrame:
         return source.read(table) if source.has(table.source_name) else no_rows(source.spark, table.schema)
 
+    valid_parents = only_valid(present)
     recipes = {
-        LOAN_TYPES: lambda old: _reported(make.loan_types(old, sizes.loan_types), "type names"),
+        LOAN_TYPES: lambda old: make.loan_types(old, sizes.loan_types),
         CREDIT_SCORES: lambda old: make.credit_scores(old, sizes.credit_scores),
         JOB_CATEGORIES: lambda old: make.job_categories(old, sizes.job_categories),
-        CLIENTS: lambda old, *parents: _reported(make.clients(old, sizes.clients, *parents), "emails"),
+        CLIENTS: lambda old, *parents: make.clients(old, sizes.clients, *parents),
         LOAN_PRODUCTS: lambda old, types: make.loan_products(old, sizes.loan_products, types),
         APPLICATIONS: lambda old, *parents: make.applications(old, sizes.applications, *parents),
         LOANS: make.loans,
@@ -67,19 +67,13 @@ def grow_source(source: Source, sizes: Sizes, seed: int, now: datetime) -> dict[
     def grow(table: Table, await_parents: AwaitParents) -> None:
         await_parents()
         added[table] = None
-        rows = recipes[table](present(table), *map(present, table.parents))
+        rows = recipes[table](present(table), *map(valid_parents, table.parents))
         written = Observation()
         source.append(table.source_name, conform(rows, table.schema).observe(written, F.count("*").alias("rows")))
         added[table] = written.get["rows"]
 
-    failures = parents_first(source.spark, grow)
+    failures = parents_first(source.spark, TABLES, grow)
     source.append(LEDGER_NAME, ledger_rows(source.spark, added.items(), now))
     if failures:
         raise LayerFailed(failures) from next(iter(failures.values()))
     return added
-
-
-def _reported(top_up: TopUp, what: str) -> DataFrame:
-    if top_up.shortfall:
-        logger.warning("Ran out of unused %s: %d rows added, %d short", what, top_up.added, top_up.shortfall)
-    return top_up.rows

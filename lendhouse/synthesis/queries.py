@@ -52,10 +52,10 @@ def build_source(
     seed: int = 0,
     now: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """Grow all seven tables by the share `growth`, and return the ledger rows that report it.
+    """Grow the tables by the share `growth`, with a loan for each unpaid approval, and return the ledger rows.
 
-    The new rows continue the folder's keys, avoid its emails and type names, and refer to its rows as
-    well as to each other. They are written to `output_dir`; the data folder stays as it is.
+    The new rows continue the folder's keys, avoid its emails and type names, and refer to its valid rows
+    as well as to each other. They are written to `output_dir`; the data folder stays as it is.
     """
     source, additions = FolderSource(spark, data_dir), FolderSource(spark, output_folder(spark, output_dir, "source"))
     sized = [table for table in TABLES if table is not LOANS]

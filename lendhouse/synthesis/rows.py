@@ -26,12 +26,12 @@ from lendhouse.model.tables import (
     MAX_SCORE,
     MIN_SCORE,
 )
-from lendhouse.operators.growing import TopUp, draw_foreign_key, top_up_unique
+from lendhouse.operators.growing import draw_foreign_key, top_up_unique
 from lendhouse.operators.ordered import last_key, number_rows
 from lendhouse.sources.scratch import materialize
 from lendhouse.sources.source import conform
 
-# Invented words for names. A loan type or product is one of its words with a number up to NAME_NUMBERS.
+# Invented words for names. A loan type or product is one of its words with a number, mostly up to NAME_NUMBERS.
 TYPE_WORDS = ("Жильё", "Автомобиль", "Образование", "Ремонт", "Лечение", "Отдых", "Техника", "Своё дело")
 PRODUCT_WORDS = ("Базовый", "Быстрый", "Льготный", "Семейный", "Сезонный", "Целевой", "Гибкий", "Первый")
 NAME_NUMBERS = 100
@@ -43,7 +43,7 @@ MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 # Belarusian mobile numbers: the country code with an operator's code, then seven digits.
 PHONE_PREFIXES = ("+37529", "+37533", "+37544")
 
-# Drawn emails are rarely taken, so a few spare attempts per hundred clients make up for those that are.
+# Drawn emails are rarely taken, so a few spare attempts per hundred clients nearly always suffice.
 SPARE_ATTEMPTS = 0.03
 
 ROWS_PER_TASK = 2_000_000
@@ -57,12 +57,13 @@ class RowMaker:
     seed: int
     now: datetime
 
-    def loan_types(self, existing: DataFrame, count: int) -> TopUp:
-        """Types with names not yet in use. All possible names compete, so they can run out but never repeat."""
-        names = self.spark.range(1, NAME_NUMBERS + 1).withColumn("word", F.explode(F.lit(list(TYPE_WORDS))))
+    def loan_types(self, existing: DataFrame, count: int) -> DataFrame:
+        """Types with names not yet in use. The numbers go as high as it takes for there to be enough."""
+        numbers = max(NAME_NUMBERS, math.ceil((existing.count() + count) / len(TYPE_WORDS)))
+        names = self.spark.range(1, numbers + 1).withColumn("word", F.explode(F.lit(list(TYPE_WORDS))))
         candidates = names.select(F.concat_ws("_", "word", "id").alias("typename"))
         candidates = candidates.withColumn("ticket", Draws(self.seed, "typename").integer("ticket", 0, 2**62))
-        return top_up_unique(existing, candidates, LOAN_TYPES.key, "typename", "ticket", count)
+        return top_up_unique(existing, candidates, LOAN_TYPES.key, "typename", "ticket", count).rows
 
     def credit_scores(self, existing: DataFrame, count: int) -> DataFrame:
         keys, draw = self._next_keys(CREDIT_SCORES, existing, count)
@@ -72,28 +73,22 @@ class RowMaker:
         keys, draw = self._next_keys(JOB_CATEGORIES, existing, count)
         return _filled(keys, JOB_CATEGORIES, categoryname=draw.choice("job", JOBS))
 
-    def clients(self, existing: DataFrame, count: int, jobs: DataFrame, scores: DataFrame) -> TopUp:
+    def clients(self, existing: DataFrame, count: int, jobs: DataFrame, scores: DataFrame) -> DataFrame:
         """Clients aged 18 to 70 who registered in this decade, with emails not yet in use."""
-        attempts, draw = self._next_keys(CLIENTS, existing, math.ceil((1 + SPARE_ATTEMPTS) * count))
-        mailbox = F.lower(F.hex(draw.integer(f"mailbox of {self.now}", 0, 2**48)))
-        email = F.concat(F.lit("client."), mailbox, F.lit("@"), draw.choice("domain", MAIL_DOMAINS))
-        candidates = attempts.select(F.col(CLIENTS.key).alias("attempt"), email.alias("email"))
-        taken = top_up_unique(existing, candidates, CLIENTS.key, "email", "attempt", count)
-
+        draw = Draws(self.seed, CLIENTS.key)
         today = calendar_date(instant(self.now))
         youngest = F.add_months(today, -18 * 12)
         age_span_days = F.datediff(youngest, F.add_months(today, -71 * 12)) - 1
         decade = datetime(self.now.year // 10 * 10, 1, 1)
         seconds = draw.integer("registered", 0, (self.now - decade) // timedelta(seconds=1))
-        rows = _filled(
-            _with_parents(taken.rows, draw, jobcategoryid=jobs, creditscoreid=scores),
+        return _filled(
+            _with_parents(self._unused_emails(existing, count), draw, jobcategoryid=jobs, creditscoreid=scores),
             CLIENTS,
             fullname=F.concat_ws(" ", draw.choice("family", FAMILY_NAMES), draw.choice("given", GIVEN_NAMES)),
             dateofbirth=youngest - draw.integer("born", 0, age_span_days).cast("int"),
             phone=F.concat_ws("", draw.choice("operator", PHONE_PREFIXES), draw.integer("phone", 1_000_000, 9_999_999)),
             registrationdate=instant(decade) + seconds * F.expr("INTERVAL 1 SECOND"),
         )
-        return TopUp(rows, taken.added, taken.shortfall)
 
     def loan_products(self, existing: DataFrame, count: int, types: DataFrame) -> DataFrame:
         keys, draw = self._next_keys(LOAN_PRODUCTS, existing, count)
@@ -132,6 +127,19 @@ class RowMaker:
             status=draw.choice("state", list(LOAN_STATES.values())),
         )
 
+    def _unused_emails(self, existing: DataFrame, count: int) -> DataFrame:
+        """The next `count` client keys with an email each. If too many are taken, twice as many are drawn."""
+        n_attempts = math.ceil((1 + SPARE_ATTEMPTS) * count)
+        while True:
+            attempts, draw = self._next_keys(CLIENTS, existing, n_attempts)
+            mailbox = F.lower(F.hex(draw.integer(f"mailbox of {self.now}", 0, 2**48)))
+            email = F.concat(F.lit("client."), mailbox, F.lit("@"), draw.choice("domain", MAIL_DOMAINS))
+            candidates = attempts.select(F.col(CLIENTS.key).alias("attempt"), email.alias("email"))
+            taken = top_up_unique(existing, candidates, CLIENTS.key, "email", "attempt", count)
+            if not taken.shortfall:
+                return taken.rows
+            n_attempts *= 2
+
     def _next_keys(self, table: Table, existing: DataFrame, count: int) -> tuple[DataFrame, Draws]:
         first = last_key(existing, table.key) + 1
         tasks = max(self.spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)

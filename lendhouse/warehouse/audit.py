@@ -12,8 +12,10 @@ from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendhouse.functions.dates import instant
 from lendhouse.session import submit
 from lendhouse.sources.source import records_frame
 from lendhouse.sources.store import ROWS, Store
@@ -70,13 +72,27 @@ class AuditLog:
         """All entries, or those after the one with this `log_id`."""
         return self.store.read().where(f"log_id > {after:d}")
 
+    def succeeded(self, layer: str, load_time: datetime) -> set[str]:
+        """The tables of a layer for which a success is logged under this load time."""
+        is_logged = (F.col("target_database") == layer) & (F.col("load_dttm") == instant(load_time))
+        successes = self.read().where(is_logged & (F.col("status") == SUCCESS))
+        return set(successes.agg(F.collect_set("target_table")).first()[0])
+
     def last_id(self) -> int:
         return self.store.facts().get("last_id", 0)
 
     def last_stage_load(self) -> datetime | None:
         """The load time of the run that last tried to refresh a stage table."""
-        text = self.store.facts().get("last_stage_load")
-        return datetime.fromisoformat(text) if text else None
+        return self._moment("last_stage_load")
+
+    def last_night(self) -> datetime | None:
+        """The load time that was last passed to `begin_night`."""
+        return self._moment("last_night")
+
+    def begin_night(self, load_time: datetime) -> None:
+        """Note that a night has started, before it can fail without having attempted any table."""
+        with self.store.revise() as revision:
+            revision.facts["last_night"] = load_time.isoformat()
 
     def append(self, entries: Sequence[AuditEntry]) -> None:
         """Add the entries, with their durations and with errors cut to MAX_ERROR_LENGTH."""
@@ -120,6 +136,10 @@ class AuditLog:
         if errors:
             raise errors[0]
 
+    def _moment(self, fact: str) -> datetime | None:
+        text = self.store.facts().get(fact)
+        return datetime.fromisoformat(text) if text else None
+
 
 def _record(entry: AuditEntry, log_id: int) -> dict:
     seconds = (entry.end_timestamp - entry.load_timestamp).total_seconds()

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendhouse.model.marts import MART_SCHEMAS
-from lendhouse.model.tables import TABLES
 from lendhouse.sources.store import ROWS, Store
 from lendhouse.warehouse.layout import Warehouse
 from lendhouse.warehouse.stage import QUARANTINE
@@ -22,7 +21,7 @@ def register_views(warehouse: Warehouse) -> None:
     """
     for database in DATABASES:
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in TABLES:
+    for table in warehouse.tables:
         stage, detail = warehouse.stage(table), warehouse.detail(table)
         _register(f"stage.{table.name}", stage.read(), stage.store, [ROWS])
         _register(f"quarantine.{table.name}", stage.quarantine(), stage.store, [QUARANTINE])

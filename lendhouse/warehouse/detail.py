@@ -4,25 +4,34 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from lendhouse.errors import BatchRefused
+from lendhouse.functions.conditions import any_of, differs
 from lendhouse.functions.dates import instant
-from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, Table
+from lendhouse.model.spec import LOAD_DTTM, VALID_FROM, VALID_TO, Table
 from lendhouse.operators import merges
 from lendhouse.operators.batches import Batches
-from lendhouse.operators.joins import narrowed_to, set_aside
+from lendhouse.operators.joins import narrowed_to, set_aside, sharing_keys
 from lendhouse.operators.merges import FIRST_LOAD, IS_CONFLICT, IS_INSERT, IS_REPEAT, LAST_LOAD
-from lendhouse.operators.versions import FOLDED_VERSIONS, IS_CHANGE, PREVIOUS, fold_versions, in_force_at, is_open
+from lendhouse.operators.versions import (
+    FOLDED_VERSIONS,
+    IS_CHANGE,
+    OPEN_END,
+    PREVIOUS,
+    fold_versions,
+    in_force_at,
+    is_open,
+)
 from lendhouse.sources.scratch import materialize
-from lendhouse.sources.store import ROWS, Revision, Store
+from lendhouse.sources.store import ROWS, Revision, Store, rows_per_file
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +44,10 @@ CLOSED = "closed"
 
 @dataclass(frozen=True)
 class MergeCount:
-    """For one batch: its distinct rows, those that were inserted, and the table's rows afterwards."""
+    """For one batch: its distinct rows, those that were inserted, and the table's rows afterwards.
+
+    For a batch that is merged again, `inserted` is the difference from before.
+    """
 
     load_time: datetime
     extracted: int
@@ -49,6 +61,9 @@ class DetailTable(ABC):
     A backlog of batches shares one pass over the stored rows, and gives the same table and the same
     counts per batch as one call for each. A merge is published whole or not at all, and refuses rows
     without a key and differing rows for one key and load time.
+
+    The table remembers how many rows each batch had, so one that lands in parts is merged again when it
+    has grown. If later batches were merged meanwhile and the new rows matter to them, they are redone.
     """
 
     def __init__(self, store: Store, table: Table) -> None:
@@ -65,11 +80,13 @@ class DetailTable(ABC):
 
     def merged_loads(self) -> list[datetime]:
         """The load times of all merged batches, in ascending order."""
-        return _loads(self.store.facts())
+        return list(_loads(self.store.facts()))
 
     def pending(self, batches: Batches) -> Batches:
-        """Those of the batches that have not been merged yet."""
-        return batches.without(self.merged_loads())
+        """Those of the batches that have not been merged yet, and all from the first that has grown since."""
+        merged = _loads(self.store.facts())
+        first_grown = min(_grown(merged, batches), default=datetime.max)
+        return batches.without(load_time for load_time in merged if load_time < first_grown)
 
     def merge(self, batches: Batches) -> list[MergeCount]:
         """Merge the batches, publish the result and report on each batch."""
@@ -83,31 +100,62 @@ class DetailTable(ABC):
 
     def merge_into(self, revision: Revision, batches: Batches) -> list[MergeCount]:
         """Merge the batches into a revision that the caller publishes."""
-        return [count for run in batches.in_order(BATCHES_PER_PASS) for count in self._merge_pass(revision, run)]
+        batches, undone = self._prepare_for_late_rows(revision, batches)
+        passes = batches.in_order(BATCHES_PER_PASS)
+        return [count for run in passes for count in self._merge_pass(revision, run, undone)]
 
     @abstractmethod
     def _mark(self, revision: Revision, batches: Batches) -> DataFrame:
         """What the merge does to each row; see `lendhouse.operators.merges`."""
 
     @abstractmethod
-    def _write(self, revision: Revision, marked: DataFrame) -> None:
+    def _write(self, revision: Revision, marked: DataFrame, batches: Batches) -> None:
         """Store the outcome of `_mark`."""
 
-    def _merge_pass(self, revision: Revision, batches: Batches) -> list[MergeCount]:
+    @abstractmethod
+    def _accounts_for(self, same_values: Column) -> Column:
+        """Whether a `stored` row shows that merging a `late` one with its key in time would have changed nothing."""
+
+    @abstractmethod
+    def _undo(self, revision: Revision, since: Column) -> DataFrame:
+        """Take back the merges from a load time on, and return the load time of each row that they had inserted."""
+
+    def _prepare_for_late_rows(self, revision: Revision, batches: Batches) -> tuple[Batches, dict[datetime, int]]:
+        """Deal with batches that grew after later ones were merged. Returns what to merge, and the undone inserts."""
+        merged = _loads(revision.facts)
+        earlier = list(merged)[:-1]
+        late = batches.only(set(_grown(merged, batches)) & set(earlier))
+        if not late.load_times:
+            return batches, {}
+        changed = (differs(F.col(f"late.{name}"), F.col(f"stored.{name}")) for name in self.table.attributes)
+        is_known = F.expr(f"late.{self.table.key} = stored.{self.table.key}") & self._accounts_for(~any_of(changed))
+        stored = revision.read(*self.store.schemas).alias("stored")
+        if late.thinned(self.table.key).alias("late").join(stored, is_known, "left_anti").isEmpty():
+            _note_loads(revision, late)
+            return batches.without(earlier), {}
+        redone = [load_time for load_time in merged if load_time >= late.load_times[0]]
+        if not set(redone) <= set(batches.load_times):
+            return batches, {}
+        undone = self._undo(revision, instant(redone[0])).toDF(LOAD_DTTM).groupBy(LOAD_DTTM).count().collect()
+        _set_loads(revision, {load_time: size for load_time, size in merged.items() if load_time < redone[0]})
+        return batches, dict(undone)
+
+    def _merge_pass(self, revision: Revision, batches: Batches, undone: Mapping[datetime, int]) -> list[MergeCount]:
         counters = [f"count_if({IS_CONFLICT} OR {self.table.key} IS NULL) AS conflicts"]
         for n, load_time in enumerate(batches.load_times):
             in_batch = f"{LOAD_DTTM} = TIMESTAMP_NTZ '{load_time}'"
             counters.append(f"count_if({in_batch} AND NOT {IS_REPEAT}) AS extracted{n}")
             counters.append(f"count_if({in_batch} AND {IS_INSERT}) AS inserted{n}")
         observation = Observation()
-        self._write(revision, self._mark(revision, batches).observe(observation, *map(F.expr, counters)))
+        self._write(revision, self._mark(revision, batches).observe(observation, *map(F.expr, counters)), batches)
         seen = observation.get
         self._refuse(seen["conflicts"])
         counts = []
         for n, load_time in enumerate(batches.load_times):
-            revision.facts["rows"] = revision.facts.get("rows", 0) + seen[f"inserted{n}"]
-            counts.append(MergeCount(load_time, seen[f"extracted{n}"], seen[f"inserted{n}"], revision.facts["rows"]))
-        _note_loads(revision, batches.load_times)
+            inserted = seen[f"inserted{n}"] - undone.get(load_time, 0)
+            revision.facts["rows"] = revision.facts.get("rows", 0) + inserted
+            counts.append(MergeCount(load_time, seen[f"extracted{n}"], inserted, revision.facts["rows"]))
+        _note_loads(revision, batches)
         return counts
 
     def _refuse(self, conflicts: int) -> None:
@@ -141,16 +189,32 @@ class InsertOnlyTable(DetailTable):
     def _mark(self, revision: Revision, batches: Batches) -> DataFrame:
         return merges.mark_new_keys(revision.read(), batches, self.table)
 
-    def _write(self, revision: Revision, marked: DataFrame) -> None:
-        new_rows = marked.where(IS_INSERT).select(*self.table.stage_schema.names)
-        revision.append(new_rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else new_rows)
+    def _write(self, revision: Revision, marked: DataFrame, batches: Batches) -> None:
+        self._append(revision, marked.where(IS_INSERT).select(*self.table.stage_schema.names))
+
+    def _accounts_for(self, same_values: Column) -> Column:
+        stored_at, late_at = F.col(f"stored.{LOAD_DTTM}"), F.col(f"late.{LOAD_DTTM}")
+        return (stored_at < late_at) | ((stored_at == late_at) & same_values)
+
+    def _undo(self, revision: Revision, since: Column) -> DataFrame:
+        is_undone = F.col(LOAD_DTTM) >= since
+        rows = revision.take_files(ROWS, lambda stored: stored.where(is_undone))
+        self._append(revision, rows.where(~is_undone))
+        return rows.where(is_undone).select(LOAD_DTTM)
+
+    def _append(self, revision: Revision, rows: DataFrame) -> None:
+        written, ordered = Observation(), rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+        revision.append(ordered.observe(written, F.count("*").alias("rows")))
+        if not written.get["rows"]:
+            revision.withdraw_last()
 
 
 class VersionedTable(DetailTable):
     """Keeps every state of each key: a differing row closes the open version and opens another.
 
-    Closed versions never change, so they are only appended to. A merge reads and rewrites just the open
-    ones, and costs the same however long the history is. Batches older than the last are refused.
+    Closed versions never change, so they are only appended to. A merge rewrites just the files with the
+    open versions of its keys, however long the history is. Batches older than the last are refused, and
+    so are late rows of such a batch that would change the history, unless the later batches come along.
 
     With `keep_unchanged`, every row opens a version but still closes only those that differ from it.
     That is how some older warehouses were loaded: an unchanged key gains an open version per load.
@@ -193,7 +257,7 @@ class VersionedTable(DetailTable):
             untouched = history.join(affected, key, "left_anti")
             self._replace_all(revision, untouched.unionByName(merges.kept_versions(marked, self.table)))
             self._refuse(observation.get["conflicts"])
-            _note_loads(revision, [missed])
+            _note_loads(revision, archive.only([missed]))
 
     def compact(self) -> DataFrame:
         """Fold consecutive equal versions into one, and return the stored history with FOLDED_VERSIONS."""
@@ -204,24 +268,37 @@ class VersionedTable(DetailTable):
         return Store(self.store.spark, self.store.folder.path, as_written).read(OPEN, CLOSED)
 
     def _mark(self, revision: Revision, batches: Batches) -> DataFrame:
-        last_merged = max(_loads(revision.facts), default=datetime.min)
+        merged = _loads(revision.facts)
+        last_merged = max(merged, default=datetime.min)
         if batches.load_times[0] < last_merged:
             raise BatchRefused(
                 f"The batch of {batches.load_times[0]} is older than the last one in {self.table.name}, {last_merged}"
             )
-        key, open_versions = self.table.key, revision.read(OPEN)
+        key, open_versions = self.table.key, _take_keys(revision, OPEN, batches, self.table.key)
         touched = narrowed_to(open_versions, batches.rows, key)
         marked = merges.mark_new_versions(touched, batches.thinned(key), self.table, self.keep_unchanged)
-        if batches.complete and batches.load_times[0] == last_merged:
+        if batches.complete and batches.load_times[0] == last_merged and not _grown(merged, batches):
             # A batch that was merged whole cannot close another version when it is replayed.
             is_replayed = F.col(LOAD_DTTM) == instant(last_merged)
             closes = is_replayed & F.col(IS_CHANGE) & F.isnotnull(f"{PREVIOUS}.{VALID_FROM}")
             marked = marked.withColumn(IS_CONFLICT, F.col(IS_CONFLICT) | closes)
         return marked.unionByName(set_aside(open_versions, batches.rows, key), allowMissingColumns=True)
 
-    def _write(self, revision: Revision, marked: DataFrame) -> None:
-        revision.clear(OPEN)
-        revision.split(merges.kept_versions(marked, self.table), is_open(), into=OPEN, otherwise=CLOSED)
+    def _write(self, revision: Revision, marked: DataFrame, batches: Batches) -> None:
+        versions = merges.kept_versions(marked, self.table)
+        revision.split(versions, is_open(), OPEN, CLOSED, _file_rows(revision, batches), order=[self.table.key])
+
+    def _accounts_for(self, same_values: Column) -> Column:
+        loaded = F.col(LOAD_DTTM)
+        return same_values & (F.col(VALID_FROM) == loaded if self.keep_unchanged else in_force_at(loaded))
+
+    def _undo(self, revision: Revision, since: Column) -> DataFrame:
+        is_undone, ends_later = F.col(VALID_FROM) >= since, F.col(VALID_TO) >= since
+        opened = revision.take_files(OPEN, lambda stored: stored.where(is_undone))
+        versions = opened.union(revision.take_files(CLOSED, lambda stored: stored.where(ends_later)))
+        end = F.when(ends_later, instant(OPEN_END)).otherwise(F.col(VALID_TO))
+        revision.split(versions.where(~is_undone).withColumn(VALID_TO, end), is_open(), into=OPEN, otherwise=CLOSED)
+        return versions.where(is_undone).select(VALID_FROM)
 
     def _replace_all(self, revision: Revision, versions: DataFrame) -> None:
         revision.clear(OPEN, CLOSED)
@@ -240,15 +317,58 @@ class LatestStateTable:
     def read(self) -> DataFrame:
         return self.store.read()
 
-    def merge(self, stage_rows: DataFrame) -> None:
-        """Take in one or more batches: insert new keys, and replace stored rows whole with later ones."""
+    def merge(self, batches: Batches) -> None:
+        """Take in the batches that are new or have grown: insert new keys, and replace rows whole with later ones.
+
+        Only the files that hold one of their keys are rewritten.
+        """
+        merged = _loads(self.store.facts())
+        batches = batches.without(set(merged) - set(_grown(merged, batches)))
+        if not batches.load_times:
+            return
         with self.store.revise() as revision:
-            revision.replace(merges.latest_states(revision.read(), stage_rows, self.table))
+            touched = _take_keys(revision, ROWS, batches, self.table.key)
+            latest = merges.latest_states(touched, batches.rows, self.table)
+            revision.append(latest.sortWithinPartitions(self.table.key), file_rows=_file_rows(revision, batches))
+            _note_loads(revision, batches)
+
+
+def _take_keys(revision: Revision, part: str, batches: Batches, key: str) -> DataFrame:
+    """Take out the stored files that hold a key of the batches. For a snapshot of the whole table, that is all."""
+    if not batches.unique_keys:
+        return revision.take_files(part, lambda stored: sharing_keys(stored, batches.rows, key))
+    stored = revision.read(part)
+    revision.clear(part)
+    return stored
+
+
+def _file_rows(revision: Revision, batches: Batches) -> int:
+    """Small files pay only where merges touch few of them, which snapshots never do."""
+    if batches.unique_keys:
+        return 0
+    stored = revision.facts.get("rows") or sum(filter(None, _loads(revision.facts).values()))
+    return rows_per_file(stored + sum(batches.sizes.get(load_time, 0) for load_time in batches.load_times))
+
+
+def _loads(facts: Mapping[str, Any]) -> dict[datetime, int | None]:
+    """The merged load times in ascending order, each with its number of rows if they were counted."""
+    return {datetime.fromisoformat(text): facts.get("load_sizes", {}).get(text) for text in facts.get("loads", [])}
+
+
+def _grown(merged: Mapping[datetime, int | None], batches: Batches) -> list[datetime]:
+    """The merged batches that have more rows now."""
+    again = (load_time for load_time in batches.load_times if batches.complete and load_time in merged)
+    return [load_time for load_time in again if batches.sizes.get(load_time, 0) > (merged[load_time] or 0)]
 
 
-def _loads(facts: Mapping[str, Any]) -> list[datetime]:
-    return [datetime.fromisoformat(text) for text in facts.get("loads", [])]
+def _note_loads(revision: Revision, batches: Batches) -> None:
+    loads = _loads(revision.facts)
+    for load_time in batches.load_times:
+        size = batches.sizes.get(load_time, loads.get(load_time))
+        loads[load_time] = size if batches.complete else size + (loads.get(load_time) or 0)
+    _set_loads(revision, loads)
 
 
-def _note_loads(revision: Revision, load_times: Iterable[datetime]) -> None:
-    revision.facts["loads"] = [load_time.isoformat() for load_time in sorted({*_loads(revision.facts), *load_times})]
+def _set_loads(revision: Revision, loads: Mapping[datetime, int | None]) -> None:
+    sizes = {load_time.isoformat(): loads[load_time] for load_time in sorted(loads)}
+    revision.facts.update(loads=list(sizes), load_sizes=sizes)

@@ -31,7 +31,7 @@ _CLUSTER_BY = {APPLICATIONS: "applicationdate"}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse folder.
+    """A warehouse folder for the declared `tables`, in which parents come before their children.
 
     The two switches reproduce older warehouses, for comparing with them during a migration: see
     `VersionedTable` for `keep_unchanged` and `StageTable` for `renumber`.
@@ -41,6 +41,12 @@ class Warehouse:
     path: str
     keep_unchanged: bool = False
     renumber: bool = False
+    tables: tuple[Table, ...] = TABLES
+
+    def __post_init__(self) -> None:
+        for place, table in enumerate(self.tables):
+            if not set(table.parents) <= set(self.tables[:place]):
+                raise ValueError(f"The parents of {table.name} must be listed before it")
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None, **switches: bool) -> Warehouse:
@@ -76,12 +82,19 @@ class Warehouse:
         run_together(self.spark, *(store.create for store in self.stores()))
 
     def stores(self) -> list[Store]:
-        layers = [layer(table).store for table in TABLES for layer in (self.stage, self.detail)]
+        layers = [layer(table).store for table in self.tables for layer in (self.stage, self.detail)]
         return [*layers, self.marts, self.audit.store]
 
+    def last_night(self) -> datetime:
+        """The load time of the last night that was started, even if the gate stopped it."""
+        return self._latest(self.audit.last_night(), self.audit.last_stage_load())
+
     def last_load_time(self) -> datetime:
-        """The load time of the last night that was started, however far it came."""
-        attempts = [self.audit.last_stage_load(), *(self.stage(table).load_time() for table in TABLES)]
+        """The load time of the last night that got as far as loading a stage table."""
+        return self._latest(self.audit.last_stage_load())
+
+    def _latest(self, *logged: datetime | None) -> datetime:
+        attempts = [*logged, *(self.stage(table).load_time() for table in self.tables)]
         if not any(attempts):
             raise LoadError(f"No night has been started in {self.path}")
         return max(filter(None, attempts))

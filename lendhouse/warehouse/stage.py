@@ -85,6 +85,11 @@ class StageTable(ValidatedTable):
     def row_count(self) -> int:
         return self.store.facts().get("rows", 0)
 
+    def last_count(self) -> StageCount:
+        """What the last successful refresh read and kept."""
+        facts = self.store.facts()
+        return StageCount(facts.get("extracted", 0), facts.get("rows", 0), facts.get("notes"))
+
     def refresh(self, rows: DataFrame, valid_parents: Reader, load_time: datetime, enforce: bool = True) -> StageCount:
         """Replace the table with the valid ones of `rows`, or raise and leave it as it was.
 
@@ -119,7 +124,7 @@ class StageTable(ValidatedTable):
                 raise ConstraintViolation(f"In {table.name}, {'; '.join(problems)}", extracted, notes)
             if self.renumber:
                 revision.replace(number_rows(revision.read(), [table.key], table.key))
-            revision.facts.update(load_time=load_time.isoformat(), rows=loaded)
+            revision.facts.update(load_time=load_time.isoformat(), rows=loaded, extracted=extracted, notes=notes)
         return StageCount(extracted, loaded, notes)
 
     def _notes(self, revision: Revision) -> str:

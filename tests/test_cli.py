@@ -2,6 +2,7 @@ import pytest
 
 from lendhouse.cli import main
 from lendhouse.model.tables import JOB_CATEGORIES
+from lendhouse.plans.staging import load_stage
 from tests.support.frames import tuples
 from tests.support.small_bank import AS_OF, CLIENTS_MART_ROWS, NEXT_NIGHT, NIGHT
 
@@ -26,6 +27,21 @@ def test_archived_batches_are_merged_singly_or_all(source_with, warehouse):
     assert warehouse.detail(JOB_CATEGORIES).merged_loads() == [NIGHT, NEXT_NIGHT]
 
 
+def test_a_date_is_merged_with_all_its_batches_and_a_time_without_any_is_an_error(source_with, warehouse):
+    evening = NIGHT.replace(hour=23)
+    source = source_with(stage_job_categories=[(1, "A", NIGHT), (1, "B", evening), (1, "C", NEXT_NIGHT)])
+    command = ["catch-up", "--source", source.folder, "--warehouse", warehouse.path]
+    assert [main([*command, option, "2025-02-20"]) for option in ("--batch", "--date", "--date")] == [1, 0, 0]
+    assert warehouse.detail(JOB_CATEGORIES).merged_loads() == [NIGHT, evening]
+
+
+def test_replaced_folders_are_listed_for_a_retention_job(spark, source_with, warehouse, capsys):
+    for load_time in (NIGHT, NEXT_NIGHT):
+        load_stage(source_with(), warehouse, load_time, [JOB_CATEGORIES])
+    assert main(["unused", "--warehouse", warehouse.path]) == 0
+    assert tuples(spark.read.parquet(*capsys.readouterr().out.split()), "load_dttm") == [(NIGHT,)] * 2
+
+
 def test_a_blocked_night_exits_with_an_error(source_with, warehouse, caplog):
     source = source_with(data_load_status=[("Loans", NIGHT, "FAILED", 0)])
     assert main(["night", "--source", source.folder, "--warehouse", warehouse.path, "--load-time", str(NIGHT)]) == 1

@@ -7,7 +7,7 @@ import pytest
 
 from lendhouse.errors import BatchRefused, MergeFailed
 from lendhouse.model.spec import VALID_FROM
-from lendhouse.model.tables import APPLICATIONS, CLIENTS, JOB_CATEGORIES
+from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, JOB_CATEGORIES
 from lendhouse.operators.batches import Batches
 from lendhouse.operators.versions import FOLDED_VERSIONS, OPEN_END
 from lendhouse.plans.merging import archived_batches, merge_batch, merge_pending
@@ -16,6 +16,7 @@ from lendhouse.warehouse import detail
 from lendhouse.warehouse.detail import InsertOnlyTable, LatestStateTable, VersionedTable
 from tests.support.frames import frame, in_order, tuples
 from tests.support.messy_bank import LOADS
+from tests.support.small_bank import application
 
 T1, T2, T3 = (datetime(2025, 1, day, 20) for day in (1, 2, 3))
 
@@ -155,9 +156,9 @@ def test_compaction_folds_only_neighbours_and_then_changes_nothing(spark, tmp_pa
 def test_the_latest_state_does_not_depend_on_the_order_of_batches(spark, tmp_path, messy_dir):
     archive = Batches.of_archive(FolderSource(spark, messy_dir).archive(APPLICATIONS))
     together, shuffled = (LatestStateTable(spark, str(tmp_path / name), APPLICATIONS) for name in ("a", "b"))
-    together.merge(archive.rows)
+    together.merge(archive)
     for loads in (LOADS[3::2], LOADS[::2], LOADS[1:2], LOADS[:1]):
-        shuffled.merge(archive.only(loads).rows)
+        shuffled.merge(archive.only(loads))
     assert tuples(shuffled.read()) == tuples(together.read())
 
 
@@ -177,3 +178,23 @@ def test_merges_are_audited_per_batch_and_a_failure_logs_no_rows(source_with, wa
         (3, "load_Job_Categories", T1, 0, 0, 0, "FAILED"),
     ]
     assert "older than the last" in warehouse.audit.read(after=2).first().error_message
+
+
+def test_a_merge_that_inserts_nothing_adds_no_folder(spark, tmp_path, batches):
+    target = InsertOnlyTable(spark, str(tmp_path), JOB_CATEGORIES)
+    target.merge(batches(FIRST))
+    target.merge(batches([(1, "A", T2)]))
+    assert len(list((tmp_path / "data").iterdir())) == 1 and target.merged_loads() == [T1, T2]
+
+
+def test_the_constraints_of_the_detail_store_are_enforced_on_request(spark, warehouse):
+    def offered(product_key, score):
+        rows = {APPLICATIONS: [application(1, clientid=9, loanproductid=product_key)], CREDIT_SCORES: [(1, score)]}
+        return {table: Batches.of_snapshot(frame(spark, table.schema, rows[table]), T1) for table in rows}
+
+    with pytest.raises(MergeFailed, match="score_range fails in 1 rows"):
+        merge_pending(warehouse, offered(product_key=None, score=851), enforce=True)
+    with pytest.raises(MergeFailed, match="loanproductid is unknown in 1 rows"):
+        merge_pending(warehouse, offered(product_key=9, score=850), enforce=True)
+    merge_pending(warehouse, offered(product_key=None, score=850), enforce=True)
+    assert tuples(warehouse.detail(APPLICATIONS).read(), "loanproductid") == [(None,)]

@@ -8,18 +8,19 @@ import pytest
 
 from lendhouse.errors import LoadError, MergeFailed, SourceNotReady, StageFailed
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, MART_SCHEMAS
-from lendhouse.model.spec import VALID_FROM, VALID_TO
+from lendhouse.model.spec import VALID_FROM, VALID_TO, Field, ForeignKey, Table
 from lendhouse.model.statuses import APPROVED, UNDER_REVIEW
-from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, TABLES
+from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, JOB_CATEGORIES, KEY, LOANS, TABLES
 from lendhouse.operators.versions import OPEN_END
 from lendhouse.plans.merging import merge_all, staged_batches
 from lendhouse.plans.nightly import resume_night, run_night
+from lendhouse.plans.queries import nightly_warehouse_run
 from lendhouse.plans.refreshing import rebuild_marts
 from lendhouse.plans.staging import load_stage
 from lendhouse.warehouse.audit import AuditLog
 from lendhouse.warehouse.catalog import register_views
 from lendhouse.warehouse.detail import InsertOnlyTable
-from tests.support.frames import tuples
+from tests.support.frames import frame, tuples
 from tests.support.small_bank import (
     APPLICATIONS_MART_ROWS,
     AS_OF,
@@ -111,6 +112,48 @@ def test_a_merge_that_was_published_but_not_logged_is_logged_on_resuming(source_
     assert logged == sorted((table.name, len(SMALL_BANK[table.source_name])) for table in TABLES)
 
 
+def test_a_stage_load_that_was_published_but_not_logged_is_logged_on_resuming(source_with, warehouse, monkeypatch):
+    source = source_with(credit_scores=[*SMALL_BANK["credit_scores"], (3, 0)])
+    with monkeypatch.context() as killed:
+        killed.setattr(AuditLog, "append", lambda log, entries: None)
+        load_stage(source, warehouse, AS_OF, [CREDIT_SCORES])
+    resume_night(source, warehouse)
+    logged = warehouse.audit.read().where("target_table = 'stage.credit_scores'")
+    assert tuples(logged, "num_rows_extracted", "num_rows_loaded", "status") == [(3, 2, "SUCCESS")]
+
+
+def test_a_night_that_the_gate_blocked_is_the_one_to_resume(source_with, warehouse):
+    load_stage(source_with(), warehouse, NIGHT, [CREDIT_SCORES])
+    blocked = source_with(data_load_status=[("Loans", AS_OF, "RUNNING", None)])
+    with pytest.raises(SourceNotReady):
+        run_night(blocked, warehouse, AS_OF)
+    with pytest.raises(SourceNotReady):
+        resume_night(blocked, warehouse)
+    assert resume_night(source_with(), warehouse) == AS_OF
+    assert_holds_the_small_bank(warehouse)
+
+
+def test_a_night_catches_up_only_on_the_batches_before_it(spark, source_with, warehouse):
+    source = source_with(stage_job_categories=[(1, "Nurse", NIGHT), (1, "Surgeon", AS_OF)])
+    assert nightly_warehouse_run(spark, source.folder, warehouse.path, NEXT_NIGHT).count() == 2
+    assert warehouse.detail(JOB_CATEGORIES).merged_loads() == [NIGHT, NEXT_NIGHT]
+
+
+def test_an_eighth_declared_table_is_staged_merged_and_audited(spark, source_with, warehouse):
+    fields = (Field("pledgeid", KEY), Field("loanid", KEY))
+    pledges, source = Table("pledges", fields, rules=(ForeignKey("pledge_loan_fk", LOANS),)), source_with()
+    source.append("pledges", frame(spark, pledges.schema, [(1, 2), (2, 9)]))
+    with pytest.raises(ValueError, match="pledges"):
+        load_stage(source, warehouse, NIGHT, [pledges])
+
+    extended = replace(warehouse, tables=(*TABLES, pledges))
+    run_night(source, extended, NIGHT)
+    assert tuples(extended.detail(pledges).read()) == [(1, 2)]
+    logged = extended.audit.read().where("source_table = 'pledges'")
+    counts = tuples(logged, "target_database", "num_rows_extracted", "num_rows_loaded")
+    assert counts == [("dds", 1, 1), ("stage", 2, 1)]
+
+
 def test_nothing_is_merged_until_all_tables_are_staged(source_with, warehouse):
     with pytest.raises(StageFailed):
         run_night(source_with(bank_clients=[client(1, fullname="")]), warehouse, AS_OF)

@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendhouse.defaults import LOAD_TIME
 from lendhouse.errors import EmptyParent, LayerFailed, SourceNotReady
 from lendhouse.functions.dates import age_years, instant
 from lendhouse.model.statuses import APPLICATION_OUTCOMES, APPROVED, LOAN_STATES
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, LOAN_TYPES, LOANS, TABLES
+from lendhouse.operators.validation import only_valid
 from lendhouse.plans.ledger import require_ready
 from lendhouse.plans.staging import load_stage
 from lendhouse.sources.source import FolderSource, Overlay
@@ -79,11 +81,29 @@ def test_the_register_gains_each_email_once_and_reports_a_shortfall(spark, tmp_p
     assert register.read().count() == 3
 
 
-def test_type_names_run_out_rather_than_repeat(spark):
+def test_type_names_neither_run_out_nor_repeat(spark):
     taken = f"{TYPE_WORDS[0]}_1"
-    top_up = RowMaker(spark, 0, NIGHT).loan_types(frame(spark, LOAN_TYPES.schema, [(1, taken)]), 1_000)
-    names = {name for (name,) in tuples(top_up.rows, "typename")}
-    assert len(names - {taken}) == top_up.added == len(TYPE_WORDS) * NAME_NUMBERS - 1 == 1_000 - top_up.shortfall
+    made = RowMaker(spark, 0, NIGHT).loan_types(frame(spark, LOAN_TYPES.schema, [(1, taken)]), 1_000)
+    assert len({name for (name,) in tuples(made, "typename")} - {taken}) == 1_000 > len(TYPE_WORDS) * NAME_NUMBERS
+
+
+def test_emails_are_drawn_until_there_are_enough(spark, source_with):
+    maker, parents = RowMaker(spark, 0, NIGHT), [source_with().read(table) for table in CLIENTS.parents]
+    first = frame(spark, CLIENTS.schema, [client(100)])
+    # Under lower keys, these hold just the emails that the same draw tries first.
+    rivals = maker.clients(first, 40, *parents).withColumn("clientid", F.col("clientid") - 100)
+    made = maker.clients(first.union(rivals), 40, *parents)
+    assert tuples(made, "clientid") == list(zip(range(101, 141)))
+    assert not set(tuples(made, "email")) & set(tuples(rivals, "email"))
+
+
+def test_rows_added_to_a_dirty_source_are_all_valid(spark, medium_dir, tmp_path):
+    build_source(spark, medium_dir, str(tmp_path))
+    additions = FolderSource(spark, str(tmp_path))
+    valid = only_valid(Overlay(FolderSource(spark, medium_dir), additions).read)
+    for table in TABLES:
+        added = additions.read(table)
+        assert not added.isEmpty() and added.join(valid(table), table.key, "left_anti").isEmpty()
 
 
 def test_a_generated_source_loads_without_a_single_reject(spark, tmp_path, warehouse):
