@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendhouse.functions.dates import epoch_micros, micros
+from lendhouse.functions.dates import epoch_micros, instant, micros
 from lendhouse.functions.exact import money_sum
-from lendhouse.sources.store import Revision, Store
+from lendhouse.operators import union_all
+from lendhouse.sources.scratch import materialize
+from lendhouse.sources.store import Revision, Store, rows_per_file
 from lendhouse.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
 MIN_APPLICATIONS = 3
 
-FRAGMENTS = "fragments"
 BURSTS = "bursts"
+SHORT_RUNS = "short_runs"
 
 _SCHEMA = """
     clientid bigint, first_at timestamp_ntz, last_at timestamp_ntz,
@@ -26,9 +28,10 @@ _SCHEMA = """
 class Bursts(StreamJob):
     """Keeps the runs of at least `min_applications` in which each follows the last within `max_gap`.
 
-    Applications in the same slot of the clock, one gap long, always share a burst. They are stored as
-    one fragment, so a client's fragments are limited by the calendar however busy the client is. A late
-    row can join two bursts, so those of the clients in a delivery are chained anew from their fragments.
+    Shorter runs are kept too, since a late row can lengthen or join them. Applications in the same slot of
+    the clock, one gap long, always share a run, so a delivery is first folded into a fragment per slot. A
+    client thus has at most one fragment and one stored run per slot, however busy the client is. Only the
+    files with a run next to a new fragment are chained anew and rewritten.
     """
 
     columns = ("clientid", "applicationdate", "requestedamount")
@@ -36,8 +39,8 @@ class Bursts(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, max_gap: timedelta = MAX_GAP, min_applications: int = MIN_APPLICATIONS
     ) -> None:
-        super().__init__(Store(spark, path, {FRAGMENTS: _SCHEMA, BURSTS: _SCHEMA}))
-        self.gap_micros = micros(max_gap)
+        super().__init__(Store(spark, path, {BURSTS: _SCHEMA, SHORT_RUNS: _SCHEMA}))
+        self.max_gap = max_gap
         self.min_applications = min_applications
 
     def apply(self, delivery: DataFrame, revision: Revision) -> None:
@@ -48,25 +51,37 @@ class Bursts(StreamJob):
             "1 AS application_count",
             "requestedamount AS requested_amount",
         )
-        moment = epoch_micros("first_at")
-        slot = moment - F.pmod(moment, self.gap_micros)
-        earlier = revision.read(FRAGMENTS)
-        new = revision.append(_combine(singles.withColumn("part", slot)), FRAGMENTS)
-
-        clients = new.select("clientid").distinct()
-        redone = self._chain(earlier.join(clients, "clientid", "left_semi").unionByName(new))
-        revision.replace(revision.read(BURSTS).join(clients, "clientid", "left_anti").unionByName(redone), BURSTS)
+        fragments = materialize(_combine(singles.withColumn("part", self._slot("first_at"))))
+        count, earliest, latest = fragments.agg(F.count("*"), F.min("first_at"), F.max("last_at")).first()
+        if not count:
+            return
+        slots = fragments.select("clientid", self._slot("first_at").alias("slot"))
+
+        def next_to_a_fragment(runs: DataFrame) -> DataFrame:
+            ends_late_enough = F.col("last_at") >= instant(earliest - self.max_gap)
+            in_reach = runs.where(ends_late_enough & (F.col("first_at") <= instant(latest + self.max_gap)))
+            reach = F.explode(F.sequence(self._slot("first_at") - 1, self._slot("last_at") + 1))
+            return in_reach.withColumn("slot", reach).join(slots, slots.columns, "left_semi")
+
+        touched = [revision.take_files(table, next_to_a_fragment) for table in (BURSTS, SHORT_RUNS)]
+        revision.facts["fragments"] = so_far = revision.facts.get("fragments", 0) + count
+        is_burst = F.col("application_count") >= self.min_applications
+        runs = self._chain(union_all([fragments, *touched]))
+        revision.split(runs, is_burst, BURSTS, SHORT_RUNS, rows_per_file(so_far), order=["first_at"])
 
     def result(self) -> DataFrame:
         return self.store.read(BURSTS)
 
-    def _chain(self, fragments: DataFrame) -> DataFrame:
+    def _slot(self, timestamp: str) -> Column:
+        moment, gap = epoch_micros(timestamp), micros(self.max_gap)
+        return F.call_function("div", moment - F.pmod(moment, gap), F.lit(gap))
+
+    def _chain(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("clientid").orderBy("first_at")
         latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_pause = epoch_micros("first_at") - epoch_micros(latest_before) > self.gap_micros
+        after_pause = epoch_micros("first_at") - epoch_micros(latest_before) > micros(self.max_gap)
         pauses_so_far = F.count_if("after_pause").over(in_order)
-        numbered = fragments.withColumn("after_pause", after_pause).withColumn("part", pauses_so_far)
-        return _combine(numbered).where(F.col("application_count") >= self.min_applications)
+        return _combine(spans.withColumn("after_pause", after_pause).withColumn("part", pauses_so_far))
 
 
 def _combine(spans: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lendhouse.sources.scratch import scratch_scope
 from lendhouse.sources.store import Revision, Store
 
 
@@ -51,6 +52,6 @@ class StreamJob(ABC):
     def deliver(self, delivery: DataFrame, number: int) -> None:
         """Apply the delivery with this number, unless the store already has it."""
         if number > self.store.facts().get("last_delivery", -1):
-            with self.store.revise() as revision:
+            with scratch_scope(), self.store.revise() as revision:
                 self.apply(delivery, revision)
                 revision.facts["last_delivery"] = number

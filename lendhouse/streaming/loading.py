@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhouse.model.spec import Table
-from lendhouse.operators.batches import Batches
+from lendhouse.operators.batches import Batches, stamp
 from lendhouse.operators.validation import Reader, with_reject_reason
+from lendhouse.sources.scratch import materialize
 from lendhouse.sources.store import Revision
 from lendhouse.streaming.job import StreamJob
 from lendhouse.warehouse.detail import DetailTable
@@ -14,16 +17,21 @@ from lendhouse.warehouse.stage import ValidatedTable
 
 
 class Validation(StreamJob):
-    """Appends valid rows to a stage table, and the others with their reason to its quarantine."""
+    """Appends valid rows to a stage table, and the others with their reason to its quarantine.
+
+    Each delivery is a batch, loaded at the time when it is processed. The keys of the valid parents are
+    worked out once, when the job is created.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: Table, valid_parents: Reader) -> None:
-        self.target = ValidatedTable(spark, path, table.schema)
+        self.target = ValidatedTable(spark, path, table.stage_schema)
         self.table = table
-        self.valid_parents = valid_parents
+        self.parent_keys = {parent: materialize(valid_parents(parent).select(parent.key)) for parent in table.parents}
         super().__init__(self.target.store)
 
     def apply(self, delivery: DataFrame, revision: Revision) -> None:
-        self.target.add(revision, with_reject_reason(delivery, self.table, self.valid_parents))
+        checked = with_reject_reason(delivery, self.table, self.parent_keys.__getitem__)
+        self.target.add(revision, stamp(checked, datetime.now()))
 
     def result(self) -> DataFrame:
         return self.target.outcomes()

@@ -15,7 +15,7 @@ from lendhouse.model.spec import REJECT_REASON
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, LOANS
 from lendhouse.operators.validation import only_valid
 from lendhouse.operators.versions import with_end_as_text
-from lendhouse.sources.scratch import output_folder
+from lendhouse.sources.scratch import output_folder, scratch_scope
 from lendhouse.sources.source import FolderSource
 from lendhouse.streaming.bursts import Bursts
 from lendhouse.streaming.loading import Merge, Validation
@@ -24,51 +24,72 @@ from lendhouse.streaming.payouts import Payouts, approvals_and_loans
 from lendhouse.streaming.status_changes import StatusChanges
 from lendhouse.warehouse.detail import InsertOnlyTable, VersionedTable
 
+# A backlog is worked off this many files at a time, so a failure repeats only those. No file is left out.
+FILES_PER_DELIVERY = 1_000
 
-def stream_applications_monthly(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+
+def stream_applications_monthly(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Keep the monthly application figures up to date as applications arrive."""
     job = MonthlyApplications(spark, output_folder(spark, job_dir, "stream"))
-    return job.catch_up(FolderSource(spark, data_dir).stream(APPLICATIONS))
+    return job.catch_up(FolderSource(spark, data_dir).stream(APPLICATIONS, files_per_delivery))
 
 
-def stream_insert_only_merge(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_insert_only_merge(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Append newly seen applications to a detail table as stage batches land, dropping every resent one."""
     applications = InsertOnlyTable(spark, output_folder(spark, job_dir, "stream"), APPLICATIONS)
-    Merge(applications).catch_up(FolderSource(spark, data_dir).stream_archive(APPLICATIONS))
+    Merge(applications).catch_up(FolderSource(spark, data_dir).stream_archive(APPLICATIONS, files_per_delivery))
     return applications.with_load_times()
 
 
-def stream_scd2_clients(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_scd2_clients(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Maintain the client version history as stage rows land."""
     history = VersionedTable(spark, output_folder(spark, job_dir, "stream"), CLIENTS)
-    return with_end_as_text(Merge(history).catch_up(FolderSource(spark, data_dir).stream_archive(CLIENTS)))
+    stream = FolderSource(spark, data_dir).stream_archive(CLIENTS, files_per_delivery)
+    return with_end_as_text(Merge(history).catch_up(stream))
 
 
-def stream_validate_applications(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_validate_applications(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Send arriving applications to stage or quarantine, and return the totals of both per month and outcome."""
     source = FolderSource(spark, data_dir)
-    job = Validation(spark, output_folder(spark, job_dir, "stream"), APPLICATIONS, only_valid(source.read))
+    with scratch_scope():
+        job = Validation(spark, output_folder(spark, job_dir, "stream"), APPLICATIONS, only_valid(source.read))
+        outcomes = job.catch_up(source.stream(APPLICATIONS, files_per_delivery))
     return (
-        with_month(job.catch_up(source.stream(APPLICATIONS)))
+        with_month(outcomes)
         .groupBy("month", F.coalesce(REJECT_REASON, F.lit("valid")).alias("outcome"))
         .agg(F.count("*").alias("application_count"), money_sum("requestedamount").alias("requested_amount"))
     )
 
 
-def stream_loans_with_applications(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_loans_with_applications(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Match arriving loans to their approvals. An approval not paid out within 30 days has no loan columns."""
     source = FolderSource(spark, data_dir)
     job = Payouts(spark, output_folder(spark, job_dir, "stream"))
-    return job.catch_up(approvals_and_loans(source.stream(APPLICATIONS), source.stream(LOANS)))
+    streams = (source.stream(table, files_per_delivery) for table in (APPLICATIONS, LOANS))
+    return job.catch_up(approvals_and_loans(*streams))
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_status_changes(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Store an event whenever a resent application has a new status."""
     job = StatusChanges(spark, output_folder(spark, job_dir, "stream"))
-    return job.catch_up(FolderSource(spark, data_dir).stream_archive(APPLICATIONS))
+    return job.catch_up(FolderSource(spark, data_dir).stream_archive(APPLICATIONS, files_per_delivery))
 
 
-def stream_application_bursts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_application_bursts(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Detect clients who send three or more applications, each within 30 minutes of the one before."""
     job = Bursts(spark, output_folder(spark, job_dir, "stream"))
-    return job.catch_up(FolderSource(spark, data_dir).stream(APPLICATIONS))
+    return job.catch_up(FolderSource(spark, data_dir).stream(APPLICATIONS, files_per_delivery))

@@ -3,21 +3,26 @@
 import random
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendhouse.model.tables import APPLICATIONS
+from lendhouse.model.tables import APPLICATIONS, CLIENTS
 from lendhouse.operators import joins
+from lendhouse.operators.batches import Batches
+from lendhouse.operators.validation import only_valid
 from lendhouse.plain_sql import plain_sql
 from lendhouse.reports import REPORTS
 from lendhouse.sources.source import FolderSource
-from lendhouse.streaming.bursts import Bursts
+from lendhouse.streaming.bursts import SHORT_RUNS, Bursts
+from lendhouse.streaming.loading import Merge, Validation
 from lendhouse.streaming.monthly import MonthlyApplications
-from tests.support.frames import land, tuples, write_folder
+from lendhouse.warehouse.detail import InsertOnlyTable, VersionedTable
+from tests.support.frames import frame, land, tuples, write_folder
 from tests.support.messy_bank import messy_bank
 from tests.support.second_engine import assert_matches_sql
-from tests.support.small_bank import JANUARY, application
+from tests.support.small_bank import JANUARY, NEXT_NIGHT, NIGHT, application, client
 
 DELIVERIES = 3
 IN_ANY_ORDER = ("applications", "loans")
@@ -76,3 +81,38 @@ def test_a_late_application_merges_two_bursts(spark, tmp_path):
     apart = [(at(0), at(2), 3, Decimal(3000)), (at(62), at(64), 3, Decimal(3000))]
     assert bursts_after(0, 1, 2, 62, 63, 64, 95) == apart
     assert bursts_after(32) == [(at(0), at(64), 7, Decimal(7000))]
+
+
+def rows_written_by(spark, job, number, delivery):
+    data = Path(job.store.folder.path, "data")
+    before = set(data.rglob("*.parquet"))
+    job.deliver(delivery, number)
+    return spark.read.parquet(*map(str, set(data.rglob("*.parquet")) - before)).count()
+
+
+def test_one_changed_client_rewrites_a_small_part_of_the_history(spark, tmp_path):
+    job = Merge(VersionedTable(spark, str(tmp_path), CLIENTS))
+    job.deliver(frame(spark, CLIENTS.stage_schema, [(*client(key), NIGHT) for key in range(20_000)]), 0)
+    changed = frame(spark, CLIENTS.stage_schema, [(*client(7_777, jobcategoryid=2), NEXT_NIGHT)])
+    assert rows_written_by(spark, job, 1, changed) <= 1_001
+    assert job.result().count() == 20_001
+
+
+def test_one_application_rewrites_a_small_part_of_the_runs_and_runs_do_not_multiply(spark, tmp_path):
+    hourly = [application(hour, applicationdate=JANUARY + timedelta(hours=hour)) for hour in range(10_000)]
+    job = Bursts(spark, str(tmp_path))
+    for number in (0, 1):
+        job.deliver(frame(spark, APPLICATIONS.schema, hourly), number)
+    assert rows_written_by(spark, job, 2, frame(spark, APPLICATIONS.schema, hourly[4_321:4_322])) <= 1_000
+    assert (job.result().count(), job.store.read(SHORT_RUNS).count()) == (1, 9_999)
+
+
+def test_each_validated_delivery_is_a_batch_and_leaves_no_working_table(spark, tmp_path, source_with, as_if_large):
+    source, shared = source_with(), Path(spark.conf.get("spark.checkpoint.dir"))
+    land(Path(source.folder), "applications", [application(6), application(7, clientid=9)])
+    job = Validation(spark, str(tmp_path / "job"), APPLICATIONS, only_valid(source.read))
+    before = set(shared.iterdir())
+    job.catch_up(source.stream(APPLICATIONS, files_per_delivery=1))
+    assert set(shared.iterdir()) == before
+    counts = InsertOnlyTable(spark, str(tmp_path / "dds"), APPLICATIONS).merge(Batches.of_archive(job.target.read()))
+    assert sorted(count.inserted for count in counts) == [1, 5]
