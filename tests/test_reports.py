@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lendhouse.plain_sql import plain_sql
 from lendhouse.reports import REPORTS
@@ -20,9 +21,20 @@ BROADCAST_LIMITS = {"tiny_dir": "10MB", "messy_dir": "-1", "empty_dir": "10MB"}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scales(rows):
+    plan = plan_of(rows)
+    assert [operator for operator in UNSCALABLE if operator in plan] == []
+
+
+def checked_write(writer, *args, write=DataFrameWriter.parquet):
+    """Many jobs return a scan of what they stored, so their real plans are the ones that are written."""
+    assert_scales(writer._df)
+    write(writer, *args)
+
+
 def check(spark, data_dir, name):
     result = REPORTS[name](spark, data_dir)
-    assert [operator for operator in UNSCALABLE if operator in plan_of(result)] == []
+    assert_scales(result)
     assert_matches_sql(result, data_dir, plain_sql(REPORTS[name]))
 
 
@@ -33,7 +45,8 @@ def outcomes(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
     names = [case["name"] for case in selected if case["outcomes"] == request.param]
     limit = {"spark.sql.autoBroadcastJoinThreshold": BROADCAST_LIMITS[request.param]}
-    with settings(spark, limit), ThreadPoolExecutor(4) as pool:
+    with settings(spark, limit), pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
         return {name: submit(spark, pool, check, spark, data_dir, name) for name in names}
 
 
