@@ -42,7 +42,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources to their target weights, and interleave all sources evenly."""
+    """Thin out the largest sources to their target weights, and interleave all sources evenly.
+
+    Each file of the result is a stretch of the mix, so the weights hold in whatever order they are read.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 

@@ -64,6 +64,15 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def hash_sample(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """At most `max_rows` of the rows, chosen by the hash `draw` and so the same in every run.
+
+    Most others are dropped where they are read, so the rows that meet in one task do not grow with the table.
+    """
+    one_in = max(rows.count() // (2 * max_rows), 1)
+    return rows.where(F.pmod(F.xxhash64(draw), one_in) == 0).orderBy(draw).limit(max_rows)
+
+
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str) -> DataFrame:
     """Inner-join `rows` to a stored table that says in `count` how many of them have each `key`.
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhouse.llm.frames import settle, whole_text, with_fields
+from lendhouse.llm.frames import hash_sample, settle, whole_text, with_fields
 from lendhouse.llm.kneser_ney import CharacterModel, gram_blocks
 from lendhouse.llm.workers import by_chunks, concatenated, ship_library, text_chunks
 
@@ -172,8 +172,8 @@ def _calibrated(trial: LanguageModels, order: int, unseen: DataFrame, max_rows:
 
     returns = "struct<entropies: array<double>, length: double>"
     measured = with_fields(unseen, by_chunks(unseen.sparkSession, measure, returns, F.col("text"), _CHUNK_BYTES))
-    drawn = measured.withColumn("draw", F.xxhash64("text", "lang")).drop("text").orderBy("draw").limit(max_rows)
-    sample = drawn.toArrow().to_pydict()
+    drawn = measured.withColumn("draw", F.xxhash64("text", "lang")).drop("text")
+    sample = hash_sample(drawn, F.col("draw"), max_rows).toArrow().to_pydict()
     shared.unpersist()
     if not sample["lang"]:
         return trial

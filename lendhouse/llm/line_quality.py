@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhouse.llm import crf
-from lendhouse.llm.frames import whole_text, with_fields
+from lendhouse.llm.frames import hash_sample, whole_text, with_fields
 from lendhouse.llm.line_features import Lines
 from lendhouse.llm.workers import by_chunks, run_starts
 
@@ -126,7 +126,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
+    chosen = hash_sample(agreed, F.xxhash64("doc_id"), max_training_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     cut = by_chunks(docs.sparkSession, _feature_runs, "array<array<double>>", whole_text())
     runs = labelled.select("doc_id", "quality", F.posexplode(cut).alias("run", "features"))

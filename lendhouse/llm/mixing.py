@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,15 @@ from lendhouse.session import shuffle_partitions
 MAX_SOURCES = 1_000
 MAX_PERIOD = 10_000
 
-Weights = Mapping[str | None, int]
+
+class Pooled(Enum):
+    """A key among the weights that is no value of `source`."""
+
+    OTHERS = "all sources that are not named, together"
+
+
+Source = str | None | Pooled
+Weights = Mapping[Source, int]
 
 # For each slot of a period, the index in `quotas` of the source whose released block is due first.
 _EARLIEST_DEADLINE_FIRST = """
@@ -49,14 +58,17 @@ aggregate(
 )"""
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[Source, int]:
     """Target weights that damp the large values of `source`, null being one of them.
 
     A source of up to the mean size is weighted by its documents. Above that, the weight grows only as
-    the size to the power `exponent`. Weights are rounded down to a sum of at most MAX_PERIOD, so that no
-    source runs dry early; one that would get less than a block per period gets none.
+    the size to the power `exponent`. Sources with no more than one in MAX_SOURCES documents are pooled.
+    Weights are rounded down to a sum of at most MAX_PERIOD, so that no source runs dry early.
     """
-    sizes = _source_sizes(docs)
+    total, counts = docs.count(), docs.groupBy(F.col("source").cast("string")).count()
+    sizes = dict(counts.where(F.col("count") * MAX_SOURCES > total).collect())
+    if rest := total - sum(sizes.values()):
+        sizes[Pooled.OTHERS] = rest
     mean = sum(sizes.values()) / max(len(sizes), 1)
     wanted = {source: min(size, int(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
     periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
@@ -79,9 +91,9 @@ def schedule_sources(
     fill, since the weights hold no longer; later documents are not `in_mix`. Equal deadlines go to the
     first source by name.
 
-    A null source is a source like any other. Sources without a positive weight get null places, and a
-    weighted one without documents ends the mix at its first slot. Texts play no part. Rows that agree in
-    `shuffle_by`, such as repeats, take consecutive ranks.
+    A null source is a source like any other, and those that aren't named share the weight of Pooled.OTHERS.
+    Sources without a positive weight get null places, and a weighted one without documents ends the mix at
+    its first slot. Texts play no part. Rows that agree in `shuffle_by`, such as repeats, take consecutive ranks.
     """
     placed, spare = _placed(docs, weights, block_rows, epochs, seed, shuffle_by), spare_name()
     added = ("epoch", "target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
@@ -110,9 +122,10 @@ def _placed(
         raise ValueError("block_rows and epochs must be at least 1")
     sources, quotas = _in_lowest_terms(weights)
     period = sum(quotas)
+    number = _source_number(dict.fromkeys(weights, -1) | {source: n for n, source in enumerate(sources)})
     draw = F.xxhash64(F.lit(seed), *shuffle_by)
-    rows = docs.select(F.struct("*").alias("document"), _index_among(sources).alias("source"), draw.alias("draw"))
-    sizes = _source_sizes(rows.where("source >= 0"))
+    rows = docs.select(F.struct("*").alias("document"), number.alias("source"), draw.alias("draw"))
+    sizes = dict(rows.where("source >= 0").groupBy("source").count().collect())
     size = F.get(number_array([sizes.get(n, 0) for n in range(len(quotas))], "bigint"), "source")
     quota = F.get(number_array(quotas, "bigint"), "source")
     turns = _one_period(docs.sparkSession, quotas)
@@ -168,11 +181,11 @@ def _ranked(rows: DataFrame, sizes: Mapping[int, int], n_sources: int) -> DataFr
     return with_offset.withColumn("rank", F.expr("offset + rank - 1"))
 
 
-def _in_lowest_terms(weights: Weights) -> tuple[list[str | None], list[int]]:
-    """The sources with a positive weight by name, null first, and the blocks that each gets per period."""
+def _in_lowest_terms(weights: Weights) -> tuple[list[Source], list[int]]:
+    """The sources with a positive weight, those with a name last and in its order, and the blocks that each gets per period."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("Weights are whole numbers of parts, such as 70, 25 and 5")
-    sources = sorted((name for name in weights if weights[name]), key=lambda name: (name is not None, name))
+    sources = sorted(filter(weights.get, weights), key=lambda name: (isinstance(name, str), str(name)))
     common = math.gcd(*weights.values())
     quotas = [weights[source] // common for source in sources]
     if len(sources) > MAX_SOURCES or sum(quotas) > MAX_PERIOD:
@@ -181,14 +194,8 @@ def _in_lowest_terms(weights: Weights) -> tuple[list[str | None], list[int]]:
     return sources, quotas or [1]
 
 
-def _index_among(sources: Sequence[str | None]) -> Column:
-    """The place of a row's source in the list, or -1."""
-    names, source = F.from_json(F.lit(json.dumps(sources)), "array<string>"), F.col("source").cast("string")
-    return F.coalesce(F.array_position(names, source) - 1, F.lit(0 if None in sources else -1)).cast("int")
-
-
-def _source_sizes(rows: DataFrame) -> dict:
-    sizes = rows.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources; map them to coarser ones first")
-    return dict(sizes)
+def _source_number(numbers: Mapping[Source, int]) -> Column:
+    """The number of a row's source, or -1."""
+    named, others = {name: n for name, n in numbers.items() if isinstance(name, str)}, numbers.get(Pooled.OTHERS, -1)
+    table, source = F.from_json(F.lit(json.dumps(named)), "map<string, int>"), F.col("source").cast("string")
+    return F.when(source.isNull(), numbers.get(None, others)).otherwise(F.coalesce(table[source], F.lit(others)))

@@ -20,16 +20,16 @@ from lendhouse.llm.pii import find_personal_data
 from lendhouse.llm.pii_patterns import BASE_KINDS
 from lendhouse.llm.pii_tagger import default_tagger
 from lendhouse.llm.suffix_dedup import remove_repeated_strings
-from lendhouse.llm.token_counts import count_tokens, paragraphs
+from lendhouse.llm.token_counts import count_tokens, sentences
 from lendhouse.llm.top_k import top_inner_products
 from lendhouse.llm.workers import by_chunks
 from lendhouse.sources.files import Folder
 
 
 def token_counts(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and how they divide among its paragraphs."""
+    """Each document's number of tokens, and how they divide among its sentences."""
     docs = read_table(spark, data_dir, "documents")
-    counted = count_tokens(docs, bpe.Tokenizer.from_file(ranks_file), paragraphs())
+    counted = count_tokens(docs, bpe.Tokenizer.from_file(ranks_file), sentences())
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 

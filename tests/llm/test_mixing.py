@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from lendhouse.llm.mixing import MAX_PERIOD, mix_sources, schedule_sources, tempered_weights
+from lendhouse.llm.mixing import MAX_PERIOD, Pooled, mix_sources, schedule_sources, tempered_weights
 from tests.llm.corpus import by_id
 from tests.support.frames import frame, largest_share, plan_of, tuples
 
@@ -55,10 +55,18 @@ def test_repeated_rows_and_null_ids_each_get_a_place(spark):
 
 
 def test_tempering_damps_only_the_large_sources(spark):
-    sizes = {"a": 900, "b": 60, "c": 39, None: 1}
+    sizes = {"a": 900, "b": 60, "c": 38, None: 2}
     assert tempered_weights(corpus(spark, sizes)) == sizes | {"a": 474}
 
 
+def test_very_many_small_sources_are_pooled_and_all_used(spark):
+    docs = corpus(spark, {"a": 500, None: 1, **{f"site{n}": 1 for n in range(1499)}})
+    weights = tempered_weights(docs, exponent=1)
+    assert weights == {"a": 500, Pooled.OTHERS: 1500}
+    assert mix_sources(docs, weights).count() == 2000
+    assert mix_sources(docs, {"a": 0, Pooled.OTHERS: 1}).count() == 1500
+
+
 def test_a_hot_source_is_spread_over_the_tasks_and_no_python_runs(spark, in_sixteen_tasks):
     source = F.when(F.col("doc_id") % 10 > 0, "hot").otherwise(F.concat(F.lit("s"), F.col("doc_id") % 30))
     docs = spark.range(60_000).toDF("doc_id").withColumn("source", source)
