@@ -202,7 +202,7 @@ class _Join:
         # Gathering a node's tiles first lets its shingles be joined once rather than once per tile.
         tile = F.struct("neighbourhood", "first", "second")
         per_node = tiles.groupBy("node", "root").agg(F.collect_list(tile).alias("tiles"))
-        filled = per_node.join(self._sets, "node").select(F.inline("tiles"), "root", "shingles")
+        filled = per_node.join(self._sets, "node").select(F.inline("tiles"), "node", "root", "shingles")
         return filled.groupBy("neighbourhood", "first", "second").applyInArrow(compare, _LINKS)
 
     def _blocks(self, weight: Column) -> Column:
@@ -258,7 +258,11 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
 
 
 def _links_in_tile(tile: pa.Table, percent: int, every_link: bool) -> pa.Table:
-    """Each set is a row of bits over the shingles that several sets have, so an overlap is a population count."""
+    """Each set is a row of bits over the shingles that several sets have, so an overlap is a population count.
+
+    The sets are put in a fixed order, so that a task that is run again picks the same links.
+    """
+    tile = tile.sort_by("node")
     content, offsets = concatenated(tile["shingles"].combine_chunks())
     roots, sizes = tile["root"].to_numpy(), np.diff(offsets) // 8
     _, shingle, holders = np.unique(content.view(np.uint64), return_inverse=True, return_counts=True)

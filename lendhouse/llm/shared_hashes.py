@@ -32,7 +32,9 @@ def count_shared(rows: DataFrame, hashes_of: Hasher, total_hashes: int) -> DataF
     ship_library(rows.sparkSession)
     buckets = max(math.ceil(total_hashes / HASHES_PER_BUCKET), 2 * shuffle_partitions(rows.sparkSession))
     deal = partial(_deal, hashes_of=hashes_of, buckets=buckets)
-    dealt = rows.select("owner", "text").mapInArrow(deal, "bucket bigint, hashes array<int>, owners array<bigint>")
+    # A task that is run again must deal just as before, since some buckets may have read its first output.
+    in_fixed_order = rows.select("owner", "text").sortWithinPartitions("owner", "text")
+    dealt = in_fixed_order.mapInArrow(deal, "bucket bigint, hashes array<int>, owners array<bigint>")
     counts = dealt.groupBy("bucket").applyInArrow(_count_bucket, "owner bigint, shared bigint")
     return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
