@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_en
     without_address = [row["text"].replace("someone@example.org", "[EMAIL]") for row in distinct]
     assert [row["text"] for row in masked] == without_address
     assert all(row["n_chars"] == len(row["text"]) and row["kept"] == row["slot"] == "mine" for row in mixed)
-    assert Counter(row["source"] for row in mixed) == {"large": 32, "small": 6, None: 6}
+    # The weights are 30, 6 and 6, and the second period has three slots before a small source is due.
+    assert Counter(row["source"] for row in mixed) == {"large": 33, "small": 6, None: 6}
     assert [library_encoding.decode(row["token_ids"]) for row in tokens] == [row["text"] for row in mixed]
 
 
