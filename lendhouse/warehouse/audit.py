@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lendhouse.functions.dates import instant
 from lendhouse.session import submit
 from lendhouse.sources.source import records_frame
-from lendhouse.sources.store import ROWS, Store
+from lendhouse.sources.store import ROWS, Revision, Store
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ STAGE_FAILURE = "FAILURE"
 MERGE_FAILURE = "FAILED"
 MAX_ERROR_LENGTH = 500
 
-# Each append adds a tiny folder. Beyond this many, the log is rewritten as one.
+# Each append adds a tiny folder. Beyond this many, they are packed into one, which is never rewritten.
 MAX_FOLDERS = 32
 
 AUDIT_SCHEMA = """
@@ -102,8 +102,7 @@ class AuditLog:
             last_id = revision.facts.get("last_id", 0)
             records = [_record(entry, log_id) for log_id, entry in enumerate(entries, last_id + 1)]
             revision.append(records_frame(self.store.spark, records, StructType.fromDDL(AUDIT_SCHEMA)))
-            if len(revision.folders[ROWS]) > MAX_FOLDERS:
-                revision.replace(revision.read().coalesce(1))
+            self._pack_tiny_folders(revision)
             revision.facts["last_id"] = last_id + len(entries)
             for entry in entries:
                 logger.info("%s: %s, %d rows loaded", entry.process_name, entry.status, entry.num_rows_loaded)
@@ -136,6 +135,13 @@ class AuditLog:
         if errors:
             raise errors[0]
 
+    def _pack_tiny_folders(self, revision: Revision) -> None:
+        packed = revision.facts.get("packed_folders", 0)
+        if len(tiny := revision.folders[ROWS][packed:]) > MAX_FOLDERS:
+            del revision.folders[ROWS][packed:]
+            revision.append(self.store.scan(ROWS, tiny).coalesce(1))
+            revision.facts["packed_folders"] = packed + 1
+
     def _moment(self, fact: str) -> datetime | None:
         text = self.store.facts().get(fact)
         return datetime.fromisoformat(text) if text else None

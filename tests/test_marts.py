@@ -5,7 +5,7 @@ import pytest
 
 from lendhouse.marts.clients import clients_monthly, profiles, reconcile, with_application_counts
 from lendhouse.marts.monthly import application_volume, applications_monthly, loans_monthly
-from lendhouse.marts.queries import applications_monthly_adhoc, dm_applications_monthly
+from lendhouse.marts.queries import applications_monthly_adhoc, dm_applications_monthly, dm_clients_monthly
 from lendhouse.model.statuses import APPLICATION_OUTCOMES
 from lendhouse.model.tables import (
     APPLICATIONS,
@@ -16,6 +16,7 @@ from lendhouse.model.tables import (
     LOAN_TYPES,
     LOANS,
 )
+from lendhouse.operators import joins
 from lendhouse.operators.batches import Batches
 from lendhouse.plans.refreshing import refresh_touched_months
 from lendhouse.sources.store import ROWS, Store
@@ -116,6 +117,13 @@ def test_distinct_clients_are_counted_from_two_columns(spark, tiny_dir):
     assert "ReadSchema: struct<clientid:bigint,applicationdate:timestamp_ntz>" in plan
 
 
+def test_the_clients_mart_looks_for_hot_keys_without_a_shuffle(spark, tiny_dir, as_if_large, monkeypatch):
+    examined = []
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: examined.append(plan_of(rows)) or [])
+    dm_clients_monthly(spark, tiny_dir)
+    assert examined and not any("Exchange" in plan for plan in examined)
+
+
 def test_incremental_refresh_rebuilds_only_the_months_that_gained(spark, warehouse):
     stored = warehouse.detail(APPLICATIONS)
     mart = Store(spark, warehouse.folder("volume"), {ROWS: application_volume(stored.read()).schema})
