@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhouse.llm.frames import whole_text
+from lendhouse.llm.frames import whole_text, with_fields
 from lendhouse.llm.merge_tree import Forest, merge_piece
 from lendhouse.llm.workers import by_chunks
 
@@ -104,3 +104,23 @@ def decode(spark: SparkSession, tokenizer: Tokenizer, token_ids: Column | str) -
     shared = spark.sparkContext.broadcast(tokenizer)
     present = F.coalesce(token_ids, F.array().cast("array<int>"))
     return by_chunks(spark, lambda id_lists: shared.value.decode(id_lists), "binary", present)
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Like `encode` followed by `decode`, to verify a vocabulary on a corpus, but in a single Python worker.
+
+    Adds `n_tokens`, `packed_ids` (the ids as little-endian unsigned 32-bit integers) and their `decoded` bytes.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        id_lists = shared.value.encode(texts)
+        columns = {
+            "n_tokens": id_lists.value_lengths(),
+            "packed_ids": [ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists],
+            "decoded": shared.value.decode(id_lists),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    returns = "struct<n_tokens: bigint, packed_ids: binary, decoded: binary>"
+    return with_fields(docs, by_chunks(docs.sparkSession, there_and_back, returns, whole_text(), CHUNK_BYTES))

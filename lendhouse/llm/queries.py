@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,6 @@ from lendhouse.llm.pii_tagger import default_tagger
 from lendhouse.llm.suffix_dedup import remove_repeated_strings
 from lendhouse.llm.token_counts import count_tokens, sentences
 from lendhouse.llm.top_k import top_inner_products
-from lendhouse.llm.workers import by_chunks
 from lendhouse.sources.files import Folder
 
 
@@ -78,13 +74,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Digests of each document's token ids, as little-endian 32-bit integers, and of the bytes they decode to."""
-    tokenizer = bpe.Tokenizer.from_file(ranks_file)
-    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        by_chunks(spark, _digest_ids, "string", F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, tokenizer, "token_ids"), 256).alias("decoded_sha256"),
-    )
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.Tokenizer.from_file(ranks_file))
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +104,3 @@ def folder_line_model(spark: SparkSession, data_dir: str) -> LineModel:
     if not Folder(spark, data_dir).exists("labels.parquet"):
         return LineModel()
     return fit_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-
-
-def _digest_ids(id_lists: pa.ListArray) -> list[str]:
-    ids, offsets = id_lists.values.to_numpy().astype("<i4", copy=False), id_lists.offsets.to_pylist()
-    return [hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]

@@ -24,6 +24,7 @@ SCHEMA = "doc_id bigint, text binary, lang string, source string"
 OPERATORS = {
     "sections": lambda docs: count_tokens(docs, bpe.Tokenizer.from_file(), paragraphs()),
     "token_ids": lambda docs: bpe.encode(docs, bpe.Tokenizer.from_file()),
+    "decoded": lambda docs: bpe.round_trip(docs, bpe.Tokenizer.from_file()),
     "kept_text": remove_repeated_units,
     "removed": remove_repeated_strings,
     "pii_spans": lambda docs: find_personal_data(docs, default_tagger()),
