@@ -16,9 +16,9 @@ from lendhouse.llm.pii_patterns import Span
 
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 SECRET_WORDS = ("password", "passwd", "secret", "token", "key", "apikey", "bearer")
+STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave")
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave")
 _COMMON_WORDS = "the of and to in is was for on at with by it that from a my name de la que en und der die le".split()
 _SIGNS = {"#": string.digits, "^": string.ascii_uppercase, "~": "0123456789abcdef"}
 _SIGNS["*"] = string.ascii_letters + string.digits
@@ -58,11 +58,16 @@ TEMPLATES = (
     Template("person", ("{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"), ("{title}. {}", "{title} {}")),
     Template("person", ("{Word} {Word}", "{Word} ^. {Word}"), ("my name is {}", "Name: {}", "Dear {},", "{title}. {}")),
     Template("address", ("{small} {Word} {Street}", "{small} {Word} {Word} {Street}")),
-    Template("address", ("{small} {Word} {Street}, {Word}, ^^ #####", "{small} rue {Word}", "Calle {Word} {small}")),
+    Template("address", ("{small} {Word} {Street}, {Word}, ^^ #####", "{small} rue {Word}", "{small} {Word} {Street}")),
     Template("birthdate", _DATES, ("born {}", "born on {}", "DOB: {}", "date of birth: {}")),
     Template(None, _DATES, ("{}", "on {}", "updated {}", "date: {}")),
     Template(None, ("#", "##", "###", "{year}", "#####", "######", "########", "{year}-{year}", "{small} {Word}")),
     Template(None, ("#.#", "#.##.#", "#"), ("{}", "version {}.", "{Word} {Word}, Version {}.", "^^ ^^-^^ {}.", "v{}")),
+    Template(None, ("{small} {Word} {Word}", "{small} {Word} {Word} {Word}"), ("{}", "{Word} {}")),
+    Template(None, ("{small} {Word} {Word}", "{small} {word} {Word}", "{Word} {Word} {small}")),
+    Template(None, ("{word}# {word}### {word}#####", "{word}##_##", "^####", "{word} {word} {word} {word} {word} #")),
+    Template(None, ("#" * 9, "^" + "#" * 8, "~" * 64, "~" * 40), ("{word} {}", "{Word} {}", "{word}###: {}")),
+    Template(None, ("a### b###", "c### d### e### f###", "a#### b### c### d##", "e### f### a### b### c###")),
     Template(None, _QUANTITIES),
     Template(None, _SERIES),
     Template(None, ("~" * 40, "~" * 32, "~" * 7, "{word}##", "#" * 10), ("{}", "commit {}", "id = {}", 'hash: "{}"')),
@@ -80,7 +85,7 @@ _PARTS: dict[str, Callable[[Random], object]] = {
     "day": lambda draw: draw.randint(1, 28),
     "two": lambda draw: f"{draw.randint(1, 12):02d}",
     "Month": lambda draw: draw.choice(_MONTHS),
-    "Street": lambda draw: draw.choice(_STREETS),
+    "Street": lambda draw: draw.choice(STREETS),
     "title": lambda draw: draw.choice(TITLES),
     "secret": lambda draw: draw.choice(SECRET_WORDS),
 }

@@ -1,8 +1,9 @@
 """A semi-Markov conditional random field that finds the personal data that no fixed pattern settles.
 
-Each run of up to LONGEST_ENTITY tokens is a candidate and is scored as a whole: by its shape from first
-token to last, its numbers of digits and letters, its ends and the words around it. One dynamic program then
-chooses all boundaries and kinds together, so `born 1 May 1980` holds a birth date and `on 1 May 1980` nothing.
+A candidate is a run of up to LONGEST_ENTITY tokens whose rough outline, such as number-number-number, some
+labelled entity had. It is scored as a whole: by its exact shape, its numbers of digits and letters, its ends
+and the words around it. One dynamic program then chooses all boundaries and kinds together, so
+`born 1 May 1980` holds a birth date and `on 1 May 1980` nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import xxhash
 
 from lendhouse.llm import crf
-from lendhouse.llm.pii_examples import SECRET_WORDS, TITLES, labelled_sentences
+from lendhouse.llm.pii_examples import SECRET_WORDS, STREETS, TITLES, labelled_sentences
 from lendhouse.llm.pii_patterns import Span
 from lendhouse.llm.workers import scramble
 
@@ -29,6 +30,10 @@ _REACH = 64
 
 _TRIGGER = re.compile(TRIGGER, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
+_SPELLED_SIGNS = ("at", "dot")
+_HEX_GROUP = re.compile(r"[0-9a-f]{4}")
+# Words that play the same part share their weights.
+_WORD_CLASSES = {word: words[0] for words in (TITLES, SECRET_WORDS, STREETS) for word in words}
 _CONTEXT = 4
 _TOKENS_AT_ONCE = 512
 _OUTSIDE = 0
@@ -40,9 +45,13 @@ _WORD, _OPENER, _SIGN, _BREAK = range(4)
 
 @dataclass(frozen=True)
 class Tagger:
-    """`weights` has a row for each of the ascending feature hashes `known`, and a column for outside and each kind."""
+    """`weights` has a column for outside and for each kind.
+
+    Its rows belong to the ascending feature hashes `known`, and a last one of zeros to all other features.
+    """
 
     kinds: tuple[str, ...]
+    outlines: _Outlines
     known: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
@@ -58,16 +67,15 @@ class Tagger:
     def _scores(self, tokens: _Tokens) -> Iterator[np.ndarray]:
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
             stop = min(start + _TOKENS_AT_ONCE, len(tokens))
-            candidates = tokens.candidates(start, stop)
-            rows = np.minimum(self.known.searchsorted(candidates.features), len(self.known) - 1)
-            evidence = np.einsum("cf,cfl->cl", self.known[rows] == candidates.features, self.weights[rows])
+            candidates = self.outlines.narrow(tokens.candidates(start, stop))
+            evidence = self.weights[_places_among(self.known, candidates.features)].sum(axis=1)
             scores = np.full((stop - start, LONGEST_ENTITY, len(self.transitions)), crf.FORBIDDEN)
             scores[candidates.last - start, candidates.extent] = candidates.restricted(evidence)
             yield from scores
 
 
 @cache
-def default_tagger(n_sentences: int = 2400, seed: int = 0) -> Tagger:
+def default_tagger(n_sentences: int = 3000, seed: int = 0) -> Tagger:
     """A tagger fitted to generated sentences, which takes a few seconds once per process."""
     return fit_tagger(labelled_sentences(n_sentences, seed))
 
@@ -77,17 +85,21 @@ def fit_tagger(examples: Iterable[tuple[str, Sequence[Span]]], passes: int = 4,
     labelled = [(tokens, spans) for text, spans in examples if len(tokens := _Tokens(text, 0, len(text)))]
     kinds = tuple(sorted({span.kind for _, spans in labelled for span in spans}))
     labelled.sort(key=lambda example: len(example[0]))
-    batches = [_Batch(labelled[at : at + batch_size], kinds) for at in range(0, len(labelled), batch_size)]
-    # As is usual, only the features of true segments get weights. The last row stands for all others.
+    runs = [tokens.candidates(0, len(tokens)) for tokens, _ in labelled]
+    truths = [_true_labels(tokens, spans, kinds) for tokens, spans in labelled]
+    outlines = _Outlines(runs, truths, len(kinds) + 1)
+    cuts = [slice(at, at + batch_size) for at in range(0, len(labelled), batch_size)]
+    batches = [_Batch([outlines.narrow(own) for own in runs[cut]], truths[cut]) for cut in cuts]
+    # As is usual, only the features of true segments get weights.
     known, seen = np.unique(np.concatenate([batch.true_features() for batch in batches]), return_counts=True)
     known = known[seen > 1]
     weights, transitions = np.zeros((len(known) + 1, len(kinds) + 1)), np.zeros((len(kinds) + 1, len(kinds) + 1))
-    rows = [batch.rows_among(known) for batch in batches]
+    rows = [_places_among(known, batch.candidates.features) for batch in batches]
     ascent, draw = crf.Adagrad([weights[:-1], transitions], rate=0.5), np.random.default_rng(0)
     for _ in range(passes):
         for n in draw.permutation(len(batches)):
             ascent.step(*batches[n].gradients(rows[n], weights, transitions))
-    return Tagger(kinds, known, weights[:-1].astype(np.float32), transitions)
+    return Tagger(kinds, outlines, known, weights.astype(np.float32), transitions)
 
 
 class _Candidates(NamedTuple):
@@ -95,14 +107,30 @@ class _Candidates(NamedTuple):
 
     last: np.ndarray
     extent: np.ndarray
-    may_be_entity: np.ndarray
+    outline: np.ndarray
     features: np.ndarray
+    possible_labels: np.ndarray | None = None
 
     def restricted(self, scores: np.ndarray) -> np.ndarray:
-        """Forbid the labels that a segment cannot have. Outside an entity, every token is a segment of its own."""
-        scores[self.extent > 0, _OUTSIDE] = crf.FORBIDDEN
-        scores[~self.may_be_entity, _OUTSIDE + 1 :] = crf.FORBIDDEN
-        return scores
+        return np.where(self.possible_labels, scores, crf.FORBIDDEN)
+
+
+class _Outlines:
+    """The outlines of the labelled entities, and which kinds had each."""
+
+    def __init__(self, runs: Sequence[_Candidates], truths: Sequence[np.ndarray], n_labels: int) -> None:
+        labels = np.concatenate([truth[own.last, own.extent] for own, truth in zip(runs, truths)])
+        is_entity = labels > _OUTSIDE
+        self._hashes, which = np.unique(np.concatenate([own.outline for own in runs])[is_entity], return_inverse=True)
+        self._labels = np.zeros((len(self._hashes) + 1, n_labels), bool)
+        self._labels[which, labels[is_entity]] = True
+
+    def narrow(self, runs: _Candidates) -> _Candidates:
+        """The runs that can have a label. Outside an entity, every token is a segment of its own."""
+        possible = self._labels[_places_among(self._hashes, runs.outline)]
+        possible[:, _OUTSIDE] = runs.extent == 0
+        kept = np.flatnonzero(possible.any(axis=1))
+        return _Candidates(*(column[kept] for column in runs._replace(possible_labels=possible)))
 
 
 class _Tokens:
@@ -153,7 +181,9 @@ class _Tokens:
             (n_digits, n_letters),
             (extent[chosen].view(np.uint64),),
             (word[a],),
+            (word[np.minimum(a + 1, z)],),
             (word[z],),
+            (word[z], whole_outline),
             (shape[a], shape[z]),
             (outline[a - 1], glued[a]),
             (outline[z + 1], glued[z + 1]),
@@ -164,64 +194,70 @@ class _Tokens:
         features = np.empty((len(a), len(templates)), np.uint64)
         for number, parts in enumerate(templates):
             features[:, number] = parts[0] * _MULTIPLIER + parts[-1] + np.uint64(number << 32)
-        return _Candidates(last[chosen], extent[chosen], may_be_entity[chosen], features)
+        return _Candidates(last[chosen], extent[chosen], whole_outline, features)
 
 
 class _Batch:
     """The candidates of several labelled texts, and which of them are true."""
 
-    def __init__(self, examples: Sequence[tuple[_Tokens, Sequence[Span]]], kinds: Sequence[str]) -> None:
-        parts = [tokens.candidates(0, len(tokens)) for tokens, _ in examples]
-        self._candidates = _Candidates(*map(np.concatenate, zip(*parts)))
-        self._lengths = np.array([len(tokens) for tokens, _ in examples])
+    def __init__(self, parts: Sequence[_Candidates], truths: Sequence[np.ndarray]) -> None:
+        self.candidates = _Candidates(*map(np.concatenate, zip(*parts)))
+        n_labels = self.candidates.possible_labels.shape[1]
+        self._lengths = np.array([len(truth) for truth in truths])
         example = np.repeat(np.arange(len(parts)), [len(part.last) for part in parts])
-        self._places = example, self._candidates.last, self._candidates.extent
-        self._shape = len(parts), self._lengths.max(), LONGEST_ENTITY, len(kinds) + 1
-        truth, self._true_transitions = np.zeros(self._shape), np.zeros((len(kinds) + 1, len(kinds) + 1))
-        for number, (tokens, spans) in enumerate(examples):
-            truth[number, : len(tokens), 0, _OUTSIDE] = 1
-            for span in spans:
-                first, last = tokens.starts.searchsorted(span.start), tokens.ends.searchsorted(span.end)
-                truth[number, first : last + 1, 0, _OUTSIDE] = 0
-                truth[number, last, last - first, kinds.index(span.kind) + 1] = 1
-            labels = truth[number].nonzero()[2]
-            np.add.at(self._true_transitions, (labels[:-1], labels[1:]), 1)
-        self._truth = truth[self._places]
+        self._places = example, self.candidates.last, self.candidates.extent
+        self._shape = len(parts), self._lengths.max(), LONGEST_ENTITY, n_labels
+        labels = np.concatenate([truth[part.last, part.extent] for part, truth in zip(parts, truths)])
+        self._truth, self._true_transitions = labels[:, None] == np.arange(n_labels), np.zeros((n_labels, n_labels))
+        for sequence in (truth[truth >= _OUTSIDE] for truth in truths):
+            np.add.at(self._true_transitions, (sequence[:-1], sequence[1:]), 1)
 
     def true_features(self) -> np.ndarray:
-        return self._candidates.features[self._truth.any(axis=1)].ravel()
-
-    def rows_among(self, known: np.ndarray) -> np.ndarray:
-        """Each feature's place in `known`, or the place after its end."""
-        rows = np.minimum(known.searchsorted(self._candidates.features), len(known) - 1)
-        return np.where(known[rows] == self._candidates.features, rows, len(known))
+        return self.candidates.features[self._truth.any(axis=1)].ravel()
 
     def gradients(self, rows: np.ndarray, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
         """True less expected counts of the known features and of the transitions."""
         scores = np.full(self._shape, crf.FORBIDDEN)
-        scores[self._places] = self._candidates.restricted(weights[rows].sum(axis=1))
+        scores[self._places] = self.candidates.restricted(weights[rows].sum(axis=1))
         chances, expected = crf.expectations(scores, self._lengths, transitions)
         errors = np.repeat((self._truth - chances[self._places]).T, rows.shape[1], axis=1)
         per_label = [np.bincount(rows.ravel(), error, len(weights))[:-1] for error in errors]
         return np.column_stack(per_label), self._true_transitions - expected
 
 
+def _true_labels(tokens: _Tokens, spans: Sequence[Span], kinds: Sequence[str]) -> np.ndarray:
+    """The label of each true segment by its last token and extent, and -1 for all other segments."""
+    labels = np.full((len(tokens), LONGEST_ENTITY), -1)
+    labels[:, 0] = _OUTSIDE
+    for span in spans:
+        first, last = tokens.starts.searchsorted(span.start), tokens.ends.searchsorted(span.end)
+        labels[first : last + 1, 0] = -1
+        labels[last, last - first] = kinds.index(span.kind) + 1
+    return labels
+
+
+def _places_among(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place in the ascending array `known`, or the place after its end."""
+    places = np.minimum(known.searchsorted(hashes), len(known) - 1)
+    return np.where(known[places] == hashes, places, len(known))
+
+
 @lru_cache(maxsize=50_000)
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of a token's word, its shape and its rough outline, then its digits, letters and role."""
     digits, letters = sum(map(str.isdigit, token)), sum(map(str.isalpha, token))
-    if not token.isalnum():
+    if not token.isalnum() or token in _SPELLED_SIGNS:
         word = shape = outline = token
     elif digits == len(token):
         outline = "9"
         word = shape = f"9×{min(digits, 24)}{'+' if digits == 3 and token > '255' else ''}"
     elif digits:
-        outline = "a9" if len(token) < 16 else "a9a9"
-        shape = f"{outline}×{len(token).bit_length()}{'A' if token.isupper() else ''}"
+        outline = "9" if _HEX_GROUP.fullmatch(token) else "a9" if len(token) < 16 else "a9a9"
+        shape = f"a9×{len(token).bit_length()}{'A' if token.isupper() else ''}"
         word = token[:4] if token[:4].isalpha() and token.isupper() else shape
     else:
         shape = outline = "A" * min(len(token), 2) if token.isupper() else "Aa" if token[0].isupper() else "a"
-        word = "Mr" if token in TITLES else "key" if token.lower() in SECRET_WORDS else token.lower()
+        word = _WORD_CLASSES.get(token) or _WORD_CLASSES.get(token.lower(), token.lower())
     role = _WORD if token.isalnum() else _OPENER if token in "(+" else _BREAK if token == "\n" else _SIGN
     return (*(xxhash.xxh3_64_intdigest(name.encode()) for name in (word, shape, outline)), digits, letters, role)
 

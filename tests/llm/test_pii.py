@@ -73,6 +73,8 @@ def test_the_tagger_is_accurate_on_sentences_that_it_was_not_fitted_to():
         ('Set password = "tulip77" first.', [("secret", "tulip77")]),
         ("Version 2.0 came out in 2019 and cost $120.50, or 15% more.", []),
         ("Licensed under the Apache License, Version 2.0.", []),
+        ("The Top 10 Best Movies are the key to Windows 10 Home Edition.", []),
+        ("Order 123456789 holds item42 w8271 w33432 w15455 w64937 a123 b456.", []),
     ],
 )
 def test_the_tagger_chooses_boundaries_and_kinds_in_ordinary_sentences(text, entities):
