@@ -81,7 +81,10 @@ def default_tagger(n_sentences: int = 3000, seed: int = 0) -> Tagger:
 
 
 def fit_tagger(examples: Iterable[tuple[str, Sequence[Span]]], passes: int = 4, batch_size: int = 40) -> Tagger:
-    """Maximize the likelihood of a bounded set of short texts whose spans begin and end at tokens."""
+    """Maximize the likelihood of some thousands of short texts whose spans begin and end at tokens.
+
+    Whatever its kinds, the tagger will look for them only near a TRIGGER.
+    """
     labelled = [(tokens, spans) for text, spans in examples if len(tokens := _Tokens(text, 0, len(text)))]
     kinds = tuple(sorted({span.kind for _, spans in labelled for span in spans}))
     labelled.sort(key=lambda example: len(example[0]))
@@ -172,26 +175,26 @@ class _Tokens:
         chosen = np.flatnonzero(may_be_entity | (extent == 0))
         whole_shape, whole_outline = from_first_to_last(shape)[chosen], from_first_to_last(outline)[chosen]
         n_digits, n_letters = np.minimum(total(digits), 24)[chosen], np.minimum((total(letters) + 7) // 8, 4)[chosen]
-        a, z = first[chosen], last[chosen] - origin
+        head, tail = first[chosen], last[chosen] - origin
         templates = (
-            (np.zeros(len(a), np.uint64),),
+            (np.zeros(len(head), np.uint64),),
             (whole_shape,),
             (whole_outline,),
             (whole_outline, n_digits),
             (n_digits, n_letters),
             (extent[chosen].view(np.uint64),),
-            (word[a],),
-            (word[np.minimum(a + 1, z)],),
-            (word[z],),
-            (word[z], whole_outline),
-            (shape[a], shape[z]),
-            (outline[a - 1], glued[a]),
-            (outline[z + 1], glued[z + 1]),
-            (word[a - 2], word[a - 1]),
-            *((word[a - back],) for back in range(1, _CONTEXT + 1)),
-            *((word[a - back], outline[a]) for back in (1, 2)),
+            (word[head],),
+            (word[np.minimum(head + 1, tail)],),
+            (word[tail],),
+            (word[tail], whole_outline),
+            (shape[head], shape[tail]),
+            (outline[head - 1], glued[head]),
+            (outline[tail + 1], glued[tail + 1]),
+            (word[head - 2], word[head - 1]),
+            *((word[head - back],) for back in range(1, _CONTEXT + 1)),
+            *((word[head - back], outline[head]) for back in (1, 2)),
         )
-        features = np.empty((len(a), len(templates)), np.uint64)
+        features = np.empty((len(head), len(templates)), np.uint64)
         for number, parts in enumerate(templates):
             features[:, number] = parts[0] * _MULTIPLIER + parts[-1] + np.uint64(number << 32)
         return _Candidates(last[chosen], extent[chosen], whole_outline, features)
