@@ -134,7 +134,8 @@ class DetailTable(ABC):
             _note_loads(revision, late)
             return batches.without(earlier), {}
         redone = [load_time for load_time in merged if load_time >= late.load_times[0]]
-        if not set(redone) <= set(batches.load_times):
+        shrunk = {load_time for load_time, size in batches.sizes.items() if size < (merged.get(load_time) or 0)}
+        if not set(redone) <= set(batches.load_times) - shrunk:
             return batches, {}
         undone = self._undo(revision, instant(redone[0])).toDF(LOAD_DTTM).groupBy(LOAD_DTTM).count().collect()
         _set_loads(revision, {load_time: size for load_time, size in merged.items() if load_time < redone[0]})
@@ -214,7 +215,7 @@ class VersionedTable(DetailTable):
 
     Closed versions never change, so they are only appended to. A merge rewrites just the files with the
     open versions of its keys, however long the history is. Batches older than the last are refused, and
-    so are late rows of such a batch that would change the history, unless the later batches come along.
+    so are late rows of such a batch that would change the history, unless the later batches come along whole.
 
     With `keep_unchanged`, every row opens a version but still closes only those that differ from it.
     That is how some older warehouses were loaded: an unchanged key gains an open version per load.

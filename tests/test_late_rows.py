@@ -93,17 +93,18 @@ def test_a_late_row_that_contradicts_its_batch_is_refused(spark, tmp_path, data,
 
 
 @pytest.mark.parametrize("strategy", [InsertOnlyTable, VersionedTable])
-def test_without_the_later_batches_repeats_pass_and_news_is_added_or_refused(spark, tmp_path, strategy):
+def test_without_the_whole_later_batches_repeats_pass_and_news_is_added_or_refused(spark, tmp_path, strategy):
     target = strategy(spark, str(tmp_path), JOB_CATEGORIES)
 
     def merge(*rows):
         return target.merge(target.pending(Batches.of_archive(frame(spark, JOB_CATEGORIES.stage_schema, rows))))
 
-    merge((1, "A", T1), (1, "B", T2))
+    merge((1, "A", T1), (1, "B", T2), (3, "D", T2))
     assert merge((1, "A", T1), (1, "A", T1)) == []
-    with_news = (1, "A", T1), (1, "A", T1), (2, "C", T1)
+    with_news = (1, "A", T1), (1, "A", T1), (2, "C", T1), (1, "B", T2)
     if strategy is InsertOnlyTable:
-        assert [count.inserted for count in merge(*with_news)] == [1]
+        assert [count.inserted for count in merge(*with_news)] == [1, 0]
     else:
         with pytest.raises(BatchRefused, match="older than the last"):
             merge(*with_news)
+    assert (3, "D") in tuples(target.current(T3))
