@@ -15,6 +15,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from enum import Enum
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from lendhouse.llm.frames import spare_name
 from lendhouse.operators.slices import MAX_SLICES, SLICES_PER_TASK
 from lendhouse.session import shuffle_partitions
 
-# These bound every table that is collected or broadcast here.
+# With MAX_SLICES, these bound every table that is collected or broadcast here.
 MAX_SOURCES = 1_000
 MAX_PERIOD = 10_000
 
@@ -170,15 +171,16 @@ def _ranked(rows: DataFrame, sizes: Mapping[int, int], n_sources: int) -> DataFr
     """
     all_slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     total = max(sum(sizes.values()), 1)
-    slices = number_array([math.ceil(all_slices * sizes.get(n, 0) / total) for n in range(n_sources)], "bigint")
-    own_slices = F.coalesce(F.get(slices, "source"), F.lit(all_slices))
-    sliced = rows.withColumn("slice", F.shiftright(F.shiftright("draw", 32) * own_slices, 32))
-    earlier = Window.partitionBy("source").orderBy("slice")
-    counts = sliced.where("source >= 0").groupBy("source", "slice").count()
-    offsets = counts.select("source", "slice", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-    within = sliced.withColumn("rank", F.row_number().over(Window.partitionBy("source", "slice").orderBy("draw")))
-    with_offset = within.join(F.broadcast(offsets), ["source", "slice"], "left")
-    return with_offset.withColumn("rank", F.expr("offset + rank - 1"))
+    slices = [math.ceil(all_slices * sizes.get(n, 0) / total) for n in range(n_sources)]
+    # Slices are numbered through all sources. Rows outside the weighted ones take the numbers after those.
+    first = F.get(number_array(accumulate(slices, initial=0), "int"), "source")
+    own_slices = F.coalesce(F.get(number_array(slices, "bigint"), "source"), F.lit(all_slices))
+    own_number = F.shiftright((F.shiftright("draw", 32) + 2**31) * own_slices, 32).cast("int")
+    sliced = rows.withColumn("slice", F.coalesce(first, F.lit(sum(slices))) + own_number)
+    counts = dict(sliced.where("source >= 0").groupBy("slice").count().collect())
+    before = number_array(accumulate((counts.get(n, 0) for n in range(sum(slices))), initial=0), "bigint")
+    within = F.row_number().over(Window.partitionBy("slice").orderBy("draw")) - 1
+    return sliced.withColumn("rank", F.get(before, "slice") - F.get(before, first) + within)
 
 
 def _in_lowest_terms(weights: Weights) -> tuple[list[Source], list[int]]:
