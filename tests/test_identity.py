@@ -75,7 +75,8 @@ def test_the_distances_along_a_long_chain_take_few_passes(spark, monkeypatch):
 def test_the_pairs_of_a_common_name_are_spread_over_the_tasks(spark, in_sixteen_tasks):
     rows = spark.range(2_100).selectExpr("id", "0 AS born", "if(id % 3 = 0, 'common', md5(string(id))) AS name")
     pairs = pairs_within_one_edit(rows, "id", "born", "name")
-    assert sorted(map(tuple, pairs.select("id_a", "id_b").toPandas().to_numpy())) == [*combinations(range(0, 2_100, 3), 2)]
+    found = pairs.toArrow().to_pydict()
+    assert sorted(zip(found["id_a"], found["id_b"])) == list(combinations(range(0, 2_100, 3), 2))
     assert largest_share(pairs) < 1 / 4
 
 
