@@ -35,8 +35,8 @@ def count_shared(rows: DataFrame, hashes_of: Hasher, total_hashes: int) -> DataF
     # A task that is run again must deal just as before, since some buckets may have read its first output.
     in_fixed_order = rows.select("owner", "text").sortWithinPartitions("owner", "text")
     dealt = in_fixed_order.mapInArrow(deal, "bucket bigint, hashes array<int>, owners array<bigint>")
-    counts = dealt.groupBy("bucket").applyInArrow(_count_bucket, "owner bigint, shared bigint")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    sharing = dealt.groupBy("bucket").applyInArrow(_owners_of_shared, "owner bigint")
+    return sharing.groupBy("owner").agg(F.count("*").alias("shared"))
 
 
 def _deal(batches: Iterable[pa.RecordBatch], hashes_of: Hasher, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ def _deal(batches: Iterable[pa.RecordBatch], hashes_of: Hasher, buckets: int) ->
         )
 
 
-def _count_bucket(bucket: pa.Table) -> pa.Table:
+def _owners_of_shared(bucket: pa.Table) -> pa.Table:
     hashes, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "owners"))
     _, which, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-    return pa.table(list(np.unique(owners[holders[which] > 1], return_counts=True)), names=["owner", "shared"])
+    return pa.table({"owner": owners[holders[which] > 1]})
