@@ -30,12 +30,14 @@ def count_shared(rows: DataFrame, hashes_of: Hasher, total_hashes: int) -> DataF
     That, and rows with the same owner, can only make a count too high.
     """
     ship_library(rows.sparkSession)
-    buckets = max(math.ceil(total_hashes / HASHES_PER_BUCKET), 2 * shuffle_partitions(rows.sparkSession))
+    buckets = max(math.ceil(total_hashes / HASHES_PER_BUCKET), 1)
     deal = partial(_deal, hashes_of=hashes_of, buckets=buckets)
     # A task that is run again must deal just as before, since some buckets may have read its first output.
     in_fixed_order = rows.select("owner", "text").sortWithinPartitions("owner", "text")
-    dealt = in_fixed_order.mapInArrow(deal, "bucket bigint, hashes array<int>, owners array<bigint>")
-    sharing = dealt.groupBy("bucket").applyInArrow(_owners_of_shared, "owner bigint")
+    dealt = in_fixed_order.mapInArrow(deal, "bucket int, hashes array<int>, owners array<bigint>")
+    # Buckets are of equal size, so taking turns balances the tasks better than hashing would.
+    in_turn = dealt.repartitionById(min(buckets, shuffle_partitions(rows.sparkSession)), "bucket")
+    sharing = in_turn.groupBy("bucket").applyInArrow(_owners_of_shared, "owner bigint")
     return sharing.groupBy("owner").agg(F.count("*").alias("shared"))
 
 
@@ -62,7 +64,7 @@ def _deal(batches: Iterable[pa.RecordBatch], hashes_of: Hasher, buckets: int) ->
         offsets = pa.array(np.append(starts, len(order)), pa.int32())
         yield pa.record_batch(
             {
-                "bucket": bucket[order[starts]],
+                "bucket": bucket[order[starts]].astype(np.int32),
                 "hashes": pa.ListArray.from_arrays(offsets, hashes[order].astype(np.int32)),
                 "owners": pa.ListArray.from_arrays(offsets, owners[order]),
             }

@@ -8,13 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendhouse.llm import queries
+from lendhouse.llm import queries, shared_hashes
 from lendhouse.llm.jaccard_join import SHINGLES_PER_BLOCK, drop_near_duplicates, similar_pairs, similarity_groups
 from lendhouse.llm.partenum import Similarity, shingle_sets
 from lendhouse.llm.shared_hashes import count_shared
 from lendhouse.plain_sql import plain_sql
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_ids, words
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, plan_of, tuples
 from tests.support.second_engine import assert_matches_sql
 
 FOUR_WORDS = Similarity(words=4, percent=85)
@@ -70,11 +70,13 @@ def test_hashes_are_equal_exactly_where_the_shingles_are(texts, size):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 
-def test_a_hash_that_everyone_has_is_counted_for_everyone(spark):
+def test_a_hash_that_everyone_has_is_counted_for_everyone(spark, monkeypatch):
+    monkeypatch.setattr(shared_hashes, "HASHES_PER_BUCKET", 20)
     hashes = np.random.default_rng(8).integers(0, 2**64, 300, np.uint64)
     owned = [hashes[[0, 1 + owner // 3, 100 + owner]] for owner in range(100)]
     rows = frame(spark, "owner bigint, text binary", [(owner, own.tobytes()) for owner, own in enumerate(owned)])
     counted = count_shared(rows.repartition(3), lambda chunk: [np.frombuffer(raw, np.uint64) for raw in chunk], 300)
+    assert "hashpartitioning(bucket" not in plan_of(counted)
     assert tuples(counted) == [(owner, 2 if owner < 99 else 1) for owner in range(100)]
 
 
