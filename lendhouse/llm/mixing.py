@@ -184,7 +184,7 @@ def _ranked(rows: DataFrame, sizes: Mapping[int, int], n_sources: int) -> DataFr
 
 
 def _in_lowest_terms(weights: Weights) -> tuple[list[Source], list[int]]:
-    """The sources with a positive weight, those with a name last and in its order, and the blocks that each gets per period."""
+    """The sources with a positive weight by name, nameless ones first, and the blocks that each gets per period."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("Weights are whole numbers of parts, such as 70, 25 and 5")
     sources = sorted(filter(weights.get, weights), key=lambda name: (isinstance(name, str), str(name)))
