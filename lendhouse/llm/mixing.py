@@ -63,12 +63,15 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[Source, int
     """Target weights that damp the large values of `source`, null being one of them.
 
     A source of up to the mean size is weighted by its documents. Above that, the weight grows only as
-    the size to the power `exponent`. Sources with no more than one in MAX_SOURCES documents are pooled.
-    Weights are rounded down to a sum of at most MAX_PERIOD, so that no source runs dry early.
+    the size to the power `exponent`. Sources with no more than one in MAX_SOURCES documents are pooled,
+    and a pool that is itself so small takes in the next smallest source. Weights are rounded down to a
+    sum of at most MAX_PERIOD, so that no source runs dry early, but never to zero.
     """
     total, counts = docs.count(), docs.groupBy(F.col("source").cast("string")).count()
     sizes = dict(counts.where(F.col("count") * MAX_SOURCES > total).collect())
     if rest := total - sum(sizes.values()):
+        if rest * MAX_SOURCES <= total:
+            rest += sizes.pop(min(sizes, key=lambda source: (sizes[source], repr(source))))
         sizes[Pooled.OTHERS] = rest
     mean = sum(sizes.values()) / max(len(sizes), 1)
     wanted = {source: min(size, int(mean * (size / mean) ** exponent)) for source, size in sizes.items()}

@@ -67,6 +67,13 @@ def test_very_many_small_sources_are_pooled_and_all_used(spark):
     assert mix_sources(docs, {"a": 0, Pooled.OTHERS: 1}).count() == 1500
 
 
+def test_a_source_too_small_for_a_weight_of_its_own_still_gets_its_places(spark):
+    docs = corpus(spark, {"a": 15_000, "b": 8_999, "stray": 1})
+    weights = tempered_weights(docs, exponent=1)
+    assert weights == {"a": 5_000, Pooled.OTHERS: 3_000}
+    assert mix_sources(docs, weights).count() == 24_000
+
+
 def test_a_hot_source_is_spread_over_the_tasks_and_no_python_runs(spark, in_sixteen_tasks):
     source = F.when(F.col("doc_id") % 10 > 0, "hot").otherwise(F.concat(F.lit("s"), F.col("doc_id") % 30))
     docs = spark.range(60_000).toDF("doc_id").withColumn("source", source)
