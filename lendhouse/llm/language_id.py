@@ -110,6 +110,7 @@ def fit_identifier(
     The models together hold at most `max_ngrams` n-grams of full length, which bounds their broadcast at
     some tens of megabytes. A language with more than its equal share keeps its most frequent ones, and
     smoothing covers the rest. Calibration uses at most `max_calibration_rows` texts, chosen by hash.
+    Copies count once there, so that a text with very many cannot set the bar for rejecting the others.
     """
     ship_library(docs.sparkSession)
     is_set_aside = (F.pmod(F.xxhash64("text"), _CALIBRATION_SHARE) == 0).alias("set_aside")
@@ -172,7 +173,7 @@ def _calibrated(trial: LanguageModels, order: int, unseen: DataFrame, max_rows:
 
     returns = "struct<entropies: array<double>, length: double>"
     measured = with_fields(unseen, by_chunks(unseen.sparkSession, measure, returns, F.col("text"), _CHUNK_BYTES))
-    drawn = measured.withColumn("draw", F.xxhash64("text", "lang")).drop("text")
+    drawn = measured.withColumn("draw", F.xxhash64("text", "lang")).drop("text").dropDuplicates(["draw"])
     sample = hash_sample(drawn, F.col("draw"), max_rows).toArrow().to_pydict()
     shared.unpersist()
     if not sample["lang"]:

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendhouse.llm import kneser_ney, queries
 from lendhouse.llm.frames import read_table
@@ -79,6 +80,12 @@ def test_known_languages_are_named_and_others_rejected(spark, training):
     assert all(0 <= row["score"] <= 1 for row in rows)
 
 
+def test_copies_of_a_text_count_once_in_the_calibration(training):
+    copies = training.where("doc_id < 100").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 15))).drop("copy")
+    plain, copied = (fit_identifier(docs).languages for docs in (training, training.union(copies)))
+    assert len(copied.excesses) == len(plain.excesses) > 0
+
+
 def test_models_cut_down_to_few_grams_still_tell_the_languages_apart(spark, training):
     docs = documents(spark, [text_in(Random(16), language) for language in LANGUAGES])
     identified = identify_language(docs, fit_identifier(training, max_ngrams=150))
