@@ -35,8 +35,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and passages that occurred earlier in the corpus, and where those stood."""
-    cleaned = remove_repeated_units(read_table(spark, data_dir, "documents"))
+    """Each document without the non-blank lines and passages that occurred earlier, and where those stood."""
+    cleaned = remove_repeated_units(read_table(spark, data_dir, "documents"), min_chars=1)
     return cleaned.select("doc_id", "n_spans", "n_removed_chars", "removed", "kept_text")
 
 

@@ -2,7 +2,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from lendhouse.llm import frames
+from lendhouse.llm import frames, queries
 from lendhouse.llm.line_dedup import Unit, remove_repeated_units
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sentence, with_ids, words
 
@@ -82,3 +82,10 @@ def test_repeats_of_a_row_are_one_document_and_a_null_id_ranks_last(spark):
 
 def test_odd_texts_stay_as_they_are(spark):
     assert kept_texts(remove_repeated_units(documents(spark, ODD_TEXTS))) == [text or "" for text in ODD_TEXTS]
+
+
+def test_the_report_removes_repeated_lines_however_short_and_keeps_blank_ones(spark, tmp_path):
+    # The licence lines are made up for the test.
+    texts = ["One\n\nAll rights reserved.\n \n*\n", "Two\n\nall rights reserved.\n \n*\nEnd\nTwo"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert kept_texts(queries.repeated_lines(spark, str(tmp_path))) == [texts[0], "Two\n\n \nEnd\n"]
