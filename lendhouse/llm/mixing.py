@@ -16,6 +16,7 @@ import math
 from collections.abc import Mapping, Sequence
 from enum import Enum
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,25 @@ class Pooled(Enum):
 Source = str | None | Pooled
 Weights = Mapping[Source, int]
 
+
+class _Tempering(NamedTuple):
+    mean: float = 1.0
+    exponent: float = 1.0
+
+    def target(self, size: Column) -> Column:
+        """How many documents are wanted of a source of this size. By default, all."""
+        # Without the rounding, an error in the last bit could cost a document.
+        return F.least(size, F.floor(F.round(self.mean * F.pow(size / self.mean, self.exponent), 4)))
+
+
+class TemperedWeights(dict[Source, int]):
+    """Weights with the rule that made them, by which each pooled source gets its own part of the pool's."""
+
+    def __init__(self, weights: Weights, tempering: _Tempering) -> None:
+        super().__init__(weights)
+        self.tempering = tempering
+
+
 # For each slot of a period, the index in `quotas` of the source whose released block is due first.
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
@@ -59,24 +79,26 @@ aggregate(
 )"""
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[Source, int]:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> TemperedWeights:
     """Target weights that damp the large values of `source`, null being one of them.
 
-    A source of up to the mean size is weighted by its documents. Above that, the weight grows only as
-    the size to the power `exponent`. Sources with no more than one in MAX_SOURCES documents are pooled,
-    and a pool that is itself so small takes in the next smallest source. Weights are rounded down to a
-    sum of at most MAX_PERIOD, so that no source runs dry early, but never to zero.
+    A source of up to the mean size of all sources is weighted by its documents. Above that, the weight
+    grows only as the size to the power `exponent`. Sources with no more than one part in MAX_SOURCES of the
+    weight are then pooled under the sum of their weights, and a pool that is itself so small takes in the
+    next smallest source. Weights are rounded down to a sum of at most MAX_PERIOD, so that no source runs
+    dry early, but never to zero.
     """
-    total, counts = docs.count(), docs.groupBy(F.col("source").cast("string")).count()
-    sizes = dict(counts.where(F.col("count") * MAX_SOURCES > total).collect())
-    if rest := total - sum(sizes.values()):
+    counts = docs.groupBy(F.col("source").cast("string")).count()
+    tempering = _Tempering(counts.agg(F.avg("count")).first()[0] or 1.0, exponent)
+    targets = counts.select("source", tempering.target(F.col("count")).alias("target"))
+    total = targets.agg(F.sum("target")).first()[0] or 0
+    wanted = dict(targets.where(F.col("target") * MAX_SOURCES > total).collect())
+    if rest := total - sum(wanted.values()):
         if rest * MAX_SOURCES <= total:
-            rest += sizes.pop(min(sizes, key=lambda source: (sizes[source], repr(source))))
-        sizes[Pooled.OTHERS] = rest
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    wanted = {source: min(size, int(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
-    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
-    return {source: documents // periods for source, documents in wanted.items()}
+            rest += wanted.pop(min(wanted, key=lambda source: (wanted[source], repr(source))))
+        wanted[Pooled.OTHERS] = rest
+    periods = math.ceil(total / MAX_PERIOD)
+    return TemperedWeights({source: documents // periods for source, documents in wanted.items()}, tempering)
 
 
 def schedule_sources(
@@ -95,9 +117,12 @@ def schedule_sources(
     fill, since the weights hold no longer; later documents are not `in_mix`. Equal deadlines go to the
     first source by name.
 
-    A null source is a source like any other, and those that aren't named share the weight of Pooled.OTHERS.
-    Sources without a positive weight get null places, and a weighted one without documents ends the mix at
-    its first slot. Texts play no part. Rows that agree in `shuffle_by`, such as repeats, take consecutive ranks.
+    Sources that aren't named share the weight and the blocks of Pooled.OTHERS: by their tempered sizes under
+    `tempered_weights`, and otherwise by their sizes. Each keeps within one document of their common pace.
+
+    A null source is a source like any other. Sources without a positive weight get null places, and a
+    weighted one without documents ends the mix at its first slot. Texts play no part. Rows that agree in
+    `shuffle_by`, such as repeats, take consecutive ranks.
     """
     placed, spare = _placed(docs, weights, block_rows, epochs, seed, shuffle_by), spare_name()
     added = ("epoch", "target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
@@ -130,9 +155,16 @@ def _placed(
     draw = F.xxhash64(F.lit(seed), *shuffle_by)
     rows = docs.select(F.struct("*").alias("document"), number.alias("source"), draw.alias("draw"))
     sizes = dict(rows.where("source >= 0").groupBy("source").count().collect())
-    size = F.get(number_array([sizes.get(n, 0) for n in range(len(quotas))], "bigint"), "source")
     quota = F.get(number_array(quotas, "bigint"), "source")
     turns = _one_period(docs.sparkSession, quotas)
+    pool = sources.index(Pooled.OTHERS) if Pooled.OTHERS in sources else None
+    rows = rows.withColumns({"share": F.lit(1.0), "epochs": F.sequence(F.lit(0), F.lit(epochs - 1))})
+    usable = [sizes.get(n, 0) for n in range(len(quotas))]
+    if pool in sizes:
+        tempering = weights.tempering if isinstance(weights, TemperedWeights) else _Tempering()
+        paced, usable[pool] = _paced(rows.where(F.col("source") == pool), tempering, epochs)
+        rows = rows.where(F.col("source") != pool).unionByName(paced)
+    size = F.get(number_array(usable, "bigint"), "source")
 
     first_unfilled = F.floor(size * epochs / block_rows)
     unfilled = turns.where(F.col("turn") == first_unfilled % quota)
@@ -141,15 +173,15 @@ def _placed(
     blocks = (
         _ranked(rows, sizes, len(quotas))
         .withColumns({"size": size, "quota": quota})
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("rank", F.expr("rank + epoch * size"))
+        .withColumn("epoch", F.explode("epochs"))
+        .withColumn("rank", F.expr("rank + (epoch - epochs[0]) * size"))
         .withColumn("block", F.expr(f"rank DIV {block_rows}"))
         .withColumn("turn", F.expr("block % quota"))
     )
     slot = F.expr(f"block DIV quota * {period} + phase")
     return blocks.join(F.broadcast(turns), ["source", "turn"], "left").withColumns(
         {
-            "target_weight": F.coalesce(F.col("quota") / period, F.lit(0.0)),
+            "target_weight": F.coalesce(F.col("quota") / period * F.col("share"), F.lit(0.0)),
             "release": F.expr(f"block * {period} DIV quota"),
             "deadline": F.expr(f"((block + 1) * {period} + quota - 1) DIV quota"),
             "slot": slot,
@@ -166,6 +198,36 @@ def _one_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     return picks.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("phase")) - 1)
 
 
+def _paced(pooled: DataFrame, tempering: _Tempering, epochs: int) -> tuple[DataFrame, int]:
+    """The pool's rows, once per epoch, and the sum of its sources' targets, at which the smallest run dry.
+
+    Rows get their source's `share` of the pool and new draws that space each source's target evenly.
+    Documents beyond it come after all others. The draws stay uniform, and a large source is numbered in
+    slices, so neither this step nor the next puts it into one task.
+    """
+    n_slices = min(SLICES_PER_TASK * shuffle_partitions(pooled.sparkSession), MAX_SLICES)
+    # The prefix tells the null source from every other, and lets it be joined.
+    member = F.coalesce(F.concat(F.lit("="), F.col("document.source").cast("string")), F.lit(""))
+    sliced = pooled.withColumns({"member": member, "part": F.pmod("draw", n_slices)})
+    whole = Window.partitionBy("member")
+    before = F.sum("count").over(whole.orderBy("part")) - F.col("count")
+    stagger = F.pmod(F.xxhash64("member", F.min("lowest").over(whole)), 2**20) / 2**20
+    parts = sliced.groupBy("member", "part").agg(F.count("*").alias("count"), F.min("draw").alias("lowest"))
+    parts = parts.withColumns({"before": before, "size": F.sum("count").over(whole), "stagger": stagger})
+    size, target = F.col("size"), F.col("target")
+    parts = parts.withColumn("target", tempering.target(size))
+    all_rows, all_targets = parts.where("before = 0").agg(F.sum(size), F.sum(target)).first()
+
+    within = F.row_number().over(Window.partitionBy("member", "part").orderBy("draw")) - 1
+    numbered = sliced.join(parts, ["member", "part"]).withColumn("rank", F.col("before") + within)
+    place, wanted = F.expr("epoch * size + rank + stagger") / epochs, all_targets / all_rows
+    surplus = wanted + (1 - wanted) * (place - target) / (size - target)
+    moment = F.when(place < target, wanted * place / target).otherwise(surplus)
+    draw = F.least(F.floor(moment * 2**52) - 2**51, F.lit(2**51 - 1)) * 2**12
+    changed = {"draw": draw, "share": target / all_targets, "epochs": F.array("epoch")}
+    return numbered.withColumn("epoch", F.explode("epochs")).withColumns(changed).select(pooled.columns), all_targets
+
+
 def _ranked(rows: DataFrame, sizes: Mapping[int, int], n_sources: int) -> DataFrame:
     """Add each row's `rank` by `draw` within its source, from 0; null outside the weighted sources.
 

@@ -74,6 +74,27 @@ def test_a_source_too_small_for_a_weight_of_its_own_still_gets_its_places(spark)
     assert mix_sources(docs, weights).count() == 24_000
 
 
+def test_a_long_tail_is_not_damped_like_one_large_source(spark):
+    docs = corpus(spark, {"hot": 3_300, **{f"site{n}": 8 for n in range(600)}})
+    mixed = Counter(row.source for row in mix_sources(docs, tempered_weights(docs)).collect())
+    # The hot source's weight is 210, and it has the first slot of the second period before a site is due.
+    assert mixed == {"hot": 211, **{f"site{n}": 8 for n in range(600)}}
+
+
+@pytest.mark.parametrize("epochs", [1, 2])
+def test_each_pooled_source_has_its_own_weight_and_an_even_pace(spark, as_if_large, epochs):
+    tail = {None: 1, "": 1, **{f"site{n}": 1 for n in range(8_998)}}
+    docs = corpus(spark, tail | {f"forum{n}": 60 for n in range(20)})
+    mixed = schedule_sources(docs, tempered_weights(docs), epochs=epochs).where("in_mix").orderBy("position").collect()
+    targets = dict.fromkeys(tail, epochs) | {f"forum{n}": 8 * epochs for n in range(20)}
+    assert Counter(row.source for row in mixed) == targets
+    served = Counter()
+    for position, row in enumerate(mixed):
+        served[row.source] += 1
+        assert row.position == position and row.target_weight == pytest.approx(targets[row.source] / len(mixed))
+        assert abs(served[row.source] - (position + 1) * row.target_weight) < 1.25
+
+
 def test_a_hot_source_is_spread_over_the_tasks_and_no_python_runs(spark, in_sixteen_tasks):
     source = F.when(F.col("doc_id") % 10 > 0, "hot").otherwise(F.concat(F.lit("s"), F.col("doc_id") % 30))
     docs = spark.range(60_000).toDF("doc_id").withColumn("source", source)
