@@ -9,11 +9,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.llm.frames import hash_sample, settle, whole_text, with_fields
+from lendhouse.llm.frames import hash_sample, settle, spare_name, whole_text, with_fields
 from lendhouse.llm.kneser_ney import CharacterModel, gram_blocks
+from lendhouse.llm.stored_models import StoredModels, packed
 from lendhouse.llm.workers import by_chunks, concatenated, ship_library, text_chunks
 
 UNDETERMINED = "und"
@@ -34,9 +35,10 @@ class LanguageModels:
 
     `usual` is each model's median cross-entropy on those, and `excesses` lists in ascending order how far
     each lay above it. `sharpness` scales log-likelihoods so that their softmax is a fair probability.
+    A language's model is None where it is kept in tables.
     """
 
-    models: Mapping[str, CharacterModel]
+    models: Mapping[str, CharacterModel | None]
     usual: np.ndarray
     excesses: np.ndarray = field(default_factory=lambda: np.empty(0))
     sharpness: float = 1.0
@@ -63,17 +65,18 @@ class LanguageModels:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Calibrated models over n-grams of `order` characters."""
+    """Calibrated models over n-grams of `order` characters. Those too large to broadcast are `stored`."""
 
     languages: LanguageModels
     order: int
+    stored: StoredModels | None = None
 
-    def predict(self, texts: Sequence[str], reject_rate: float) -> list[tuple]:
-        """The fields of _PREDICTION for each text."""
+    def predict(self, texts: Sequence[str], reject_rate: float, measured: tuple | None = None) -> list[tuple]:
+        """The fields of _PREDICTION for each text. Stored models need its cross-entropies and length `measured`."""
         names, unknown = list(self.languages.models), (UNDETERMINED, 0.0, None, True)
         if not names:
             return [unknown] * len(texts)
-        entropies, lengths = self.languages.cross_entropies(texts, self.order)
+        entropies, lengths = measured or self.languages.cross_entropies(texts, self.order)
         best, lowest, known = entropies.argmin(axis=1), entropies.min(axis=1), self.languages.excesses
         as_strange = 1 - known.searchsorted(self.languages.excess(lowest, best, lengths)) / (len(known) + 1)
         chance = np.exp2(self.languages.log_chances(entropies, lengths).max(axis=1))
@@ -94,11 +97,20 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier, reject_ra
     """
     if not 0 < reject_rate < 1:
         raise ValueError("reject_rate must lie between 0 and 1")
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(identifier, stored=None))
 
     def predict(texts: pa.Array) -> list[tuple]:
         return shared.value.predict(texts.to_pylist(), reject_rate)
 
+    def judge(chunk: pa.StructArray) -> list[tuple]:
+        measured = np.array(chunk.field("entropies").to_pylist()), chunk.field("length").to_numpy()
+        return shared.value.predict(chunk.field("text").to_pylist(), reject_rate, measured)
+
+    if identifier.stored:
+        spare = spare_name()
+        fields = (F.col(spare)[name].alias(name) for name in ("entropies", "length"))
+        judged = by_chunks(docs.sparkSession, judge, _PREDICTION, F.struct(whole_text().alias("text"), *fields))
+        return with_fields(identifier.stored.with_entropies(docs, spare), judged).drop(spare)
     return with_fields(docs, by_chunks(docs.sparkSession, predict, _PREDICTION, whole_text(), _CHUNK_BYTES))
 
 
@@ -107,9 +119,9 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn a model for each non-null `lang` whose texts have a letter, from n-gram counts over all of them.
 
-    The models together hold at most `max_ngrams` n-grams of full length, which bounds their broadcast at
-    some tens of megabytes. A language with more than its equal share keeps its most frequent ones, and
-    smoothing covers the rest. Calibration uses at most `max_calibration_rows` texts, chosen by hash.
+    No n-gram is left out. Models with up to `max_ngrams` of full length between them, some tens of megabytes,
+    are broadcast. Larger ones stay in Spark tables and are joined to the texts' n-grams, which gives the
+    same results at a far higher cost. Calibration uses at most `max_calibration_rows` texts, chosen by hash.
     Copies count once there, so that a text with very many cannot set the bar for rejecting the others.
     """
     ship_library(docs.sparkSession)
@@ -118,18 +130,17 @@ def fit_identifier(
     labelled = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"), is_set_aside)
     partial_counts = labelled.mapInArrow(partial(_count, order=order), "lang string, gram binary, n long, aside long")
     counts = settle(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("aside").alias("aside")))
-    table = _most_frequent(counts, max_ngrams).toArrow()
+    if counts.count() <= max_ngrams:
+        final, provisional = _in_memory(counts, order)
+        stored = stored_trial = None
+    else:
+        names, stored, stored_trial = _in_tables(counts, order)
+        final = provisional = dict.fromkeys(names)
 
-    final, provisional = {}, {}
-    for language in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.field("lang") == language)
-        grams = concatenated(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, order)
-        seen = own["n"].to_numpy() - own["aside"].to_numpy()
-        final[language] = CharacterModel(grams, own["n"].to_numpy())
-        provisional[language] = CharacterModel(grams[seen > 0], seen[seen > 0]) if seen.any() else final[language]
     trial = LanguageModels(provisional, usual=np.zeros(len(final)))
     set_aside = labelled.where(F.col("set_aside") & F.col("lang").isin(list(final)) & F.col("text").rlike(r"\p{L}"))
-    return LanguageIdentifier(replace(_calibrated(trial, order, set_aside, max_calibration_rows), models=final), order)
+    calibrated = _calibrated(trial, stored_trial, order, set_aside, max_calibration_rows)
+    return LanguageIdentifier(replace(calibrated, models=final), order, stored)
 
 
 def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -139,40 +150,51 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         for group in numbered.group_by(["lang", "set_aside"], False).aggregate([("row", "list")]).to_pylist():
             for chunk in text_chunks([batch.take(group["row_list"])], _CHUNK_BYTES):
                 for block in gram_blocks(chunk["text"].to_pylist(), order):
-                    counts, content = np.bincount(block.gram), [None, pa.py_buffer(block.grams.tobytes())]
+                    counts = np.bincount(block.gram)
                     yield pa.record_batch(
                         {
                             "lang": pa.repeat(group["lang"], len(counts)),
-                            "gram": pa.Array.from_buffers(pa.binary(4 * order), len(counts), content).cast(pa.binary()),
+                            "gram": packed(block.grams),
                             "n": counts,
                             "aside": counts * group["set_aside"],
                         }
                     )
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Each language's most frequent n-grams, up to an equal share of `max_ngrams`.
+def _in_memory(counts: DataFrame, order: int) -> tuple[dict[str, CharacterModel], dict[str, CharacterModel]]:
+    """The models of all texts, and those of the texts that are not set aside if a language has any."""
+    table, final, provisional = counts.toArrow(), {}, {}
+    for language in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.field("lang") == language)
+        grams = concatenated(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, order)
+        seen = own["n"].to_numpy() - own["aside"].to_numpy()
+        final[language] = CharacterModel(grams, own["n"].to_numpy())
+        provisional[language] = CharacterModel(grams[seen > 0], seen[seen > 0]) if seen.any() else final[language]
+    return final, provisional
 
-    The cut is found in a histogram of the counts, so no language's n-grams are sorted in one task.
-    """
-    share = max_ngrams // max(counts.select("lang").distinct().count(), 1)
-    # The hash divides n-grams of equal count, so that the cut can fall among them.
-    graded = counts.withColumn("grade", F.col("n") * 64 + F.pmod(F.xxhash64("gram"), 64))
-    this_and_higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-    histogram = graded.groupBy("lang", "grade").count().withColumn("held", this_and_higher)
-    cuts = histogram.where(F.col("held") <= share).groupBy("lang").agg(F.min("grade").alias("cut"))
-    # A language has a cut only if it keeps an n-gram, so there are at most `max_ngrams`.
-    return graded.join(F.broadcast(cuts), "lang").where("grade >= cut").select(*counts.columns)
+
+def _in_tables(counts: DataFrame, order: int) -> tuple[list[str], StoredModels, StoredModels]:
+    """The languages by name, and the same models as Spark tables."""
+    seen = F.col("n") - F.col("aside")
+    totals = dict(counts.groupBy("lang").agg(F.sum(seen)).collect())
+    names, is_all_aside = sorted(totals), F.col("lang").isin([name for name, total in totals.items() if not total])
+    provisional = counts.withColumn("n", F.when(is_all_aside, F.col("n")).otherwise(seen)).where("n > 0")
+    return names, StoredModels(counts, names, order), StoredModels(provisional, names, order)
 
 
-def _calibrated(trial: LanguageModels, order: int, unseen: DataFrame, max_rows: int) -> LanguageModels:
+def _calibrated(
+    trial: LanguageModels, stored: StoredModels | None, order: int, unseen: DataFrame, max_rows: int
+) -> LanguageModels:
     shared = unseen.sparkSession.sparkContext.broadcast(trial)
 
     def measure(texts: pa.Array) -> list[tuple]:
         return list(zip(*(values.tolist() for values in shared.value.cross_entropies(texts.to_pylist(), order))))
 
-    returns = "struct<entropies: array<double>, length: double>"
-    measured = with_fields(unseen, by_chunks(unseen.sparkSession, measure, returns, F.col("text"), _CHUNK_BYTES))
+    if stored:
+        measured = stored.with_entropies(unseen, "measured").select("lang", "text", "measured.*")
+    else:
+        returns = "struct<entropies: array<double>, length: double>"
+        measured = with_fields(unseen, by_chunks(unseen.sparkSession, measure, returns, F.col("text"), _CHUNK_BYTES))
     drawn = measured.withColumn("draw", F.xxhash64("text", "lang")).drop("text").dropDuplicates(["draw"])
     sample = hash_sample(drawn, F.col("draw"), max_rows).toArrow().to_pydict()
     shared.unpersist()

@@ -86,12 +86,22 @@ def test_copies_of_a_text_count_once_in_the_calibration(training):
     assert len(copied.excesses) == len(plain.excesses) > 0
 
 
-def test_models_cut_down_to_few_grams_still_tell_the_languages_apart(spark, training):
+def test_models_too_large_to_broadcast_still_tell_the_languages_apart(spark, training):
     docs = documents(spark, [text_in(Random(16), language) for language in LANGUAGES])
     identified = identify_language(docs, fit_identifier(training, max_ngrams=150))
     assert [row["lang_pred"] for row in by_id(identified)] == list(LANGUAGES)
 
 
+def test_the_broadcast_bound_changes_no_prediction(spark, training):
+    draw = Random(17)
+    texts = [text_in(draw, language, length) for language in LANGUAGES for length in (1, 5, 60)]
+    docs = documents(spark, [*texts, texts[0], "bo ki la me αβ 𐐷", None, "", "12 ?!"])
+    whole, joined = (by_id(identify_language(docs, fit_identifier(training, max_ngrams=n))) for n in (10**6, 150))
+    for found, expected in zip(joined, whole, strict=True):
+        numbers = {name: pytest.approx(value, rel=1e-9) for name, value in expected.items() if isinstance(value, float)}
+        assert found == expected | numbers
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([(1, "same", "zz"), (2, "same", "mm")], "mm")])
 def test_nothing_learned_gives_no_language_and_a_tie_the_first(spark, rows, expected):
     identifier = fit_identifier(frame(spark, SCHEMA, rows))
