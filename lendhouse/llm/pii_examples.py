@@ -39,6 +39,8 @@ _PHONES = ("+# (###) ###-####", "+## ### #######", "+## # ## ## ## ##", "+######
 _QUANTITIES = ("$###.##", "#,###,###", "##%", "##:##", "##:##:##", "#.######", "##-##", "#/#", "#th", "^#", "[##]")
 _SERIES = ("## ## ### #", "{year} {year} {year}", "### #### ##", "9##.{octet}.3##.{octet}", "978-#-###-#####-#")
 _KEYS = ("~" * 32, "~" * 40, "~" * 64, "*" * 19 + "#", "*" * 35 + "#")
+_PASSPHRASES = ("{word}{word}", "{word}{Word}", "{Word}{word}")
+_LONG_NAMES = ("{Word} {Word} {Word}", "{Word} {Word} {Word}", "{Word} {Word} {Word} {Word}", "{Word}-{Word} {Word}")
 _ASSIGNMENTS = ('{secret} = "{}"', "{secret}={}", "{secret}: {}", "{word}_{secret} = '{}'", '"{secret}": "{}"')
 
 TEMPLATES = (
@@ -54,9 +56,11 @@ TEMPLATES = (
     Template("identity", ("^########", "#########"), ("passport {}", "passport number {}", "SSN: {}")),
     Template("secret", _KEYS, (*_ASSIGNMENTS, "Bearer {}")),
     Template("secret", (*_KEYS, "{word}##", "{Word}####", "*********#"), _ASSIGNMENTS),
+    Template("secret", _PASSPHRASES, ('{secret} = "{}"', "{secret} = {}", "{secret}={}", '"{secret}": "{}"')),
     Template("secret", ("AKIA" + "^^^#" * 4, "ghp_#" + "*" * 35, "sk-#" + "*" * 31)),
     Template("person", ("{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"), ("{title}. {}", "{title} {}")),
     Template("person", ("{Word} {Word}", "{Word} ^. {Word}"), ("my name is {}", "Name: {}", "Dear {},", "{title}. {}")),
+    Template("person", _LONG_NAMES, ("{title}. {}", "{title} {}", "my name is {}", "Dear {},")),
     Template("address", ("{small} {Word} {Street}", "{small} {Word} {Word} {Street}")),
     Template("address", ("{small} {Word} {Street}, {Word}, ^^ #####", "{small} rue {Word}", "{small} {Word} {Street}")),
     Template("birthdate", _DATES, ("born {}", "born on {}", "DOB: {}", "date of birth: {}")),

@@ -1,8 +1,8 @@
 """A semi-Markov conditional random field that finds the personal data that no fixed pattern settles.
 
-A candidate is a run of up to LONGEST_ENTITY tokens whose rough outline, such as number-number-number, some
-labelled entity had. It is scored as a whole: by its exact shape, its numbers of digits and letters, its ends
-and the words around it. One dynamic program then chooses all boundaries and kinds together, so
+A candidate is any run of up to LONGEST_ENTITY tokens within a line, from a word or an opening sign to a word.
+It is scored as a whole: by its exact shape, its rough outline such as number-number-number, its numbers of digits
+and letters, its ends and the words around it. One dynamic program then chooses all boundaries and kinds together, so
 `born 1 May 1980` holds a birth date and `on 1 May 1980` nothing.
 """
 
@@ -51,7 +51,6 @@ class Tagger:
     """
 
     kinds: tuple[str, ...]
-    outlines: _Outlines
     known: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
@@ -67,7 +66,7 @@ class Tagger:
     def _scores(self, tokens: _Tokens) -> Iterator[np.ndarray]:
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
             stop = min(start + _TOKENS_AT_ONCE, len(tokens))
-            candidates = self.outlines.narrow(tokens.candidates(start, stop))
+            candidates = tokens.candidates(start, stop)
             evidence = self.weights[_places_among(self.known, candidates.features)].sum(axis=1)
             scores = np.full((stop - start, LONGEST_ENTITY, len(self.transitions)), crf.FORBIDDEN)
             scores[candidates.last - start, candidates.extent] = candidates.restricted(evidence)
@@ -90,9 +89,8 @@ def fit_tagger(examples: Iterable[tuple[str, Sequence[Span]]], passes: int = 4,
     labelled.sort(key=lambda example: len(example[0]))
     runs = [tokens.candidates(0, len(tokens)) for tokens, _ in labelled]
     truths = [_true_labels(tokens, spans, kinds) for tokens, spans in labelled]
-    outlines = _Outlines(runs, truths, len(kinds) + 1)
     cuts = [slice(at, at + batch_size) for at in range(0, len(labelled), batch_size)]
-    batches = [_Batch([outlines.narrow(own) for own in runs[cut]], truths[cut]) for cut in cuts]
+    batches = [_Batch(runs[cut], truths[cut], len(kinds) + 1) for cut in cuts]
     # As is usual, only the features of true segments get weights.
     known, seen = np.unique(np.concatenate([batch.true_features() for batch in batches]), return_counts=True)
     known = known[seen > 1]
@@ -102,7 +100,7 @@ def fit_tagger(examples: Iterable[tuple[str, Sequence[Span]]], passes: int = 4,
     for _ in range(passes):
         for n in draw.permutation(len(batches)):
             ascent.step(*batches[n].gradients(rows[n], weights, transitions))
-    return Tagger(kinds, outlines, known, weights.astype(np.float32), transitions)
+    return Tagger(kinds, known, weights.astype(np.float32), transitions)
 
 
 class _Candidates(NamedTuple):
@@ -110,30 +108,14 @@ class _Candidates(NamedTuple):
 
     last: np.ndarray
     extent: np.ndarray
-    outline: np.ndarray
     features: np.ndarray
-    possible_labels: np.ndarray | None = None
+    may_be_entity: np.ndarray
 
     def restricted(self, scores: np.ndarray) -> np.ndarray:
-        return np.where(self.possible_labels, scores, crf.FORBIDDEN)
-
-
-class _Outlines:
-    """The outlines of the labelled entities, and which kinds had each."""
-
-    def __init__(self, runs: Sequence[_Candidates], truths: Sequence[np.ndarray], n_labels: int) -> None:
-        labels = np.concatenate([truth[own.last, own.extent] for own, truth in zip(runs, truths)])
-        is_entity = labels > _OUTSIDE
-        self._hashes, which = np.unique(np.concatenate([own.outline for own in runs])[is_entity], return_inverse=True)
-        self._labels = np.zeros((len(self._hashes) + 1, n_labels), bool)
-        self._labels[which, labels[is_entity]] = True
-
-    def narrow(self, runs: _Candidates) -> _Candidates:
-        """The runs that can have a label. Outside an entity, every token is a segment of its own."""
-        possible = self._labels[_places_among(self._hashes, runs.outline)]
-        possible[:, _OUTSIDE] = runs.extent == 0
-        kept = np.flatnonzero(possible.any(axis=1))
-        return _Candidates(*(column[kept] for column in runs._replace(possible_labels=possible)))
+        """Outside an entity, every token is a segment of its own."""
+        allowed = np.where(self.may_be_entity[:, None], scores, crf.FORBIDDEN)
+        allowed[:, _OUTSIDE] = np.where(self.extent == 0, scores[:, _OUTSIDE], crf.FORBIDDEN)
+        return allowed
 
 
 class _Tokens:
@@ -197,15 +179,14 @@ class _Tokens:
         features = np.empty((len(head), len(templates)), np.uint64)
         for number, parts in enumerate(templates):
             features[:, number] = parts[0] * _MULTIPLIER + parts[-1] + np.uint64(number << 32)
-        return _Candidates(last[chosen], extent[chosen], whole_outline, features)
+        return _Candidates(last[chosen], extent[chosen], features, may_be_entity[chosen])
 
 
 class _Batch:
     """The candidates of several labelled texts, and which of them are true."""
 
-    def __init__(self, parts: Sequence[_Candidates], truths: Sequence[np.ndarray]) -> None:
+    def __init__(self, parts: Sequence[_Candidates], truths: Sequence[np.ndarray], n_labels: int) -> None:
         self.candidates = _Candidates(*map(np.concatenate, zip(*parts)))
-        n_labels = self.candidates.possible_labels.shape[1]
         self._lengths = np.array([len(truth) for truth in truths])
         example = np.repeat(np.arange(len(parts)), [len(part.last) for part in parts])
         self._places = example, self.candidates.last, self.candidates.extent

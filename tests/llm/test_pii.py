@@ -81,6 +81,23 @@ def test_the_tagger_chooses_boundaries_and_kinds_in_ordinary_sentences(text, ent
     assert [(kind, text[start:end]) for kind, start, end in default_tagger().spans(text)] == entities
 
 
+@pytest.mark.parametrize(
+    ("setting", "kind", "value"),
+    [
+        ("Please ask Dr. {} about it.", "person", "Alma Rose Quill"),
+        ("Please ask Mrs. {} about it.", "person", "Alma-Rose Quill"),
+        ('Set password = "{}" first.', "secret", "tulipgarden"),
+    ],
+)
+def test_long_names_and_secrets_of_letters_alone_are_found_whole(setting, kind, value):
+    text = setting.format(value)
+    assert [(found, text[start:end]) for found, start, end in default_tagger().spans(text)] == [(kind, value)]
+
+
+def test_an_entity_may_have_an_outline_that_no_training_sentence_has():
+    assert list(default_tagger().spans("Please ask Dr. Quill-Marsh about it.")) == [("person", 15, 26)]
+
+
 def test_entities_are_found_all_through_a_text_that_is_one_long_region():
     assert len(list(default_tagger().spans("so call (202) 555-0147 and then " * 700))) == 700
 
