@@ -1,6 +1,6 @@
 """The three merge strategies, and the repair and compaction of histories."""
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import datetime
 
 import pytest
@@ -10,11 +10,12 @@ from lendhouse.model.spec import VALID_FROM
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, JOB_CATEGORIES
 from lendhouse.operators.batches import Batches
 from lendhouse.operators.versions import FOLDED_VERSIONS, OPEN_END
-from lendhouse.plans.merging import archived_batches, merge_batch, merge_pending
+from lendhouse.plans.merging import archived_batches, merge_batch, merge_pending, staged_batches
 from lendhouse.sources.source import FolderSource
+from lendhouse.sources.store import Revision
 from lendhouse.warehouse import detail
 from lendhouse.warehouse.detail import InsertOnlyTable, LatestStateTable, VersionedTable
-from tests.support.frames import frame, in_order, tuples
+from tests.support.frames import frame, in_order, plan_of, tuples
 from tests.support.messy_bank import LOADS
 from tests.support.small_bank import application
 
@@ -48,6 +49,18 @@ def batches(spark):
     return lambda rows: Batches.of_archive(frame(spark, JOB_CATEGORIES.stage_schema, rows))
 
 
+@pytest.fixture
+def staged_scores(spark, warehouse):
+    """Stages credit scores with the given keys, null and repeated ones included, and returns their batch."""
+
+    def stage(keys, load_time):
+        rows = frame(spark, CREDIT_SCORES.schema, [(key, 500) for key in keys])
+        warehouse.stage(CREDIT_SCORES).refresh(rows, warehouse.staged, load_time, enforce=False)
+        return staged_batches(replace(warehouse, tables=(CREDIT_SCORES,)), load_time)[CREDIT_SCORES]
+
+    return stage
+
+
 @pytest.fixture
 def history(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path), JOB_CATEGORIES)
@@ -117,6 +130,27 @@ def test_a_large_snapshot_adds_only_its_new_keys(spark, tmp_path, as_if_large):
     assert tuples(target.read()) == [(key, "old" if key < 50 else "new") for key in range(52)]
 
 
+def test_a_repeated_snapshot_is_neither_counted_nor_read_whole(warehouse, staged_scores, as_if_large, monkeypatch):
+    target, batch = warehouse.detail(CREDIT_SCORES), staged_scores(range(50), T1)
+    target.merge(batch)
+    plans, append = [], Revision.append
+    monkeypatch.setattr(Revision, "append", lambda into, rows: plans.append(plan_of(rows)) or append(into, rows))
+    monkeypatch.setattr(type(batch.rows), "count", lambda rows: pytest.fail("A table of known size was counted"))
+    assert astuple(*target.merge(batch)) == (T1, 50, 0, 50)
+    (plan,) = plans
+    assert "PushedFilters: [IsNull(creditscoreid)]" in plan and "Join" not in plan
+
+
+def test_a_large_staged_snapshot_with_repeated_null_or_no_keys(warehouse, staged_scores, as_if_large):
+    target = warehouse.detail(CREDIT_SCORES)
+    target.merge(staged_scores(range(50), T1))
+    with pytest.raises(BatchRefused, match="2 rows for credit_scores lack a key"):
+        target.merge(staged_scores([*range(50), None, None], T2))
+    assert astuple(*target.merge(staged_scores([*range(50), 0, 50, 50], T2))) == (T2, 53, 2, 52)
+    assert astuple(*target.merge(staged_scores([], T3))) == (T3, 0, 0, 52)
+    assert tuples(target.read(), "creditscoreid") == list(zip([*range(50), 50, 50]))
+
+
 def test_a_return_to_an_earlier_value_is_a_new_version_and_closed_files_stay(history, batches):
     history.merge(batches([(1, "A", T1), (1, "a", T2)]))
     closed_files = set(history.read().inputFiles()) - set(history.open_versions().inputFiles())

@@ -7,7 +7,7 @@ from lendhouse.operators.joins import lookup, narrowed_to, set_aside, with_membe
 from lendhouse.operators.skew import hot_keys, is_small, sampled_join, thin_repeats
 from lendhouse.session import run_together
 from lendhouse.sources.scratch import materialize
-from tests.support.frames import largest_share, plan_of, settings, tuples
+from tests.support.frames import frame, in_order, largest_share, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -50,6 +50,22 @@ def test_membership_is_the_same_whichever_side_is_listed(spark, children, limit)
         assert tuples(marked) == [(key, k, k in range(10, 900)) for key, k in tuples(children)]
 
 
+@pytest.mark.parametrize("known", [range(900), range(10, 900)], ids=["a hot member", "a hot stranger"])
+def test_membership_spreads_hot_keys_without_a_pass_to_count(spark, children, in_sixteen_tasks, monkeypatch, known):
+    monkeypatch.setattr(type(children), "count", lambda rows: pytest.fail("The rows were read again to count them"))
+    members = spark.range(known.start, known.stop).toDF("k")
+    marked = with_membership(children, members.union(members), "k", "known", keys_from=children)
+    assert tuples(marked) == [(key, k, k in known) for key, k in tuples(children)]
+    assert largest_share(marked) < 1 / 8
+
+
+@pytest.mark.parametrize(("keys", "known"), [([], [1]), ([1, None], []), ([1, 1], [1])])
+def test_membership_without_rows_members_or_strangers(spark, as_if_large, keys, known):
+    rows, members = (materialize(frame(spark, "k bigint", zip(values))) for values in (keys, known))
+    marked = with_membership(rows, members, "k", "known", keys_from=rows)
+    assert tuples(marked) == in_order((k, k in known) for k in keys)
+
+
 def test_a_hot_parent_makes_its_own_reference_hot(spark, children, as_if_large):
     parents = spark.range(1_000).selectExpr("id AS k", "id + 1000 AS grandparent")
     assert hot_keys(sampled_join(children, parents, "k"), "grandparent") == [1_007]
