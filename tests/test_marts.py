@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -6,6 +7,7 @@ import pytest
 from lendhouse.marts.clients import clients_monthly, profiles, reconcile, with_application_counts
 from lendhouse.marts.monthly import application_volume, applications_monthly, loans_monthly
 from lendhouse.marts.queries import applications_monthly_adhoc, dm_applications_monthly, dm_clients_monthly
+from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART
 from lendhouse.model.statuses import APPLICATION_OUTCOMES
 from lendhouse.model.tables import (
     APPLICATIONS,
@@ -18,7 +20,7 @@ from lendhouse.model.tables import (
 )
 from lendhouse.operators import joins
 from lendhouse.operators.batches import Batches
-from lendhouse.plans.refreshing import refresh_touched_months
+from lendhouse.plans.refreshing import rebuild_marts, refresh_touched_months
 from lendhouse.sources.store import ROWS, Store
 from tests.support.frames import frame, plan_of, tuples
 from tests.support.small_bank import (
@@ -112,6 +114,21 @@ def test_a_stored_mart_is_replaced_whole_and_in_month_order(spark, source_with,
     assert tuples(dm_applications_monthly(spark, source_with().folder, warehouse.path)) == APPLICATIONS_MART_ROWS
 
 
+@pytest.mark.parametrize(("overlapping", "profiled"), [(False, 4), (True, 2)])
+def test_rebuilt_marts_count_applicants_with_several_profiles_or_none(source_with, warehouse, overlapping, profiled):
+    long_ago = datetime(2022, 12, 1)
+    applied = [(1, JANUARY), (1, JANUARY), (9, JANUARY), (None, JANUARY), (9, FEBRUARY), (None, long_ago), (1, None)]
+    source = source_with(
+        bank_clients=[client(1), client(1, jobcategoryid=2), client(None)] * 2,
+        applications=[application(1, clientid=by, applicationdate=at) for by, at in applied],
+    )
+    rebuild_marts(replace(warehouse, keep_unchanged=overlapping), AS_OF, source.read)
+    stored = warehouse.marts.read(APPLICATIONS_MART)
+    assert tuples(stored, "month", "unique_clients") == [(None, 1), (long_ago, 0), (JANUARY, 2), (FEBRUARY, 1)]
+    assert tuples(stored) == tuples(applications_mart(source))
+    assert tuples(warehouse.marts.read(CLIENTS_MART), "month", "new_clients") == [(JANUARY, profiled)]
+
+
 def test_distinct_clients_are_counted_from_two_columns(spark, tiny_dir):
     plan = plan_of(applications_monthly_adhoc(spark, tiny_dir))
     assert "ReadSchema: struct<clientid:bigint,applicationdate:timestamp_ntz>" in plan

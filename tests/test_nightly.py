@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lendhouse.errors import LoadError, MergeFailed, SourceNotReady, StageFailed
 from lendhouse.model.marts import APPLICATIONS_MART, CLIENTS_MART, MART_SCHEMAS
@@ -12,6 +13,7 @@ from lendhouse.model.spec import VALID_FROM, VALID_TO, Field, ForeignKey, Table
 from lendhouse.model.statuses import APPROVED, UNDER_REVIEW
 from lendhouse.model.tables import APPLICATIONS, CLIENTS, CREDIT_SCORES, JOB_CATEGORIES, KEY, LOANS, TABLES
 from lendhouse.operators.versions import OPEN_END
+from lendhouse.plans import refreshing
 from lendhouse.plans.merging import merge_all, staged_batches
 from lendhouse.plans.nightly import resume_night, run_night
 from lendhouse.plans.queries import nightly_warehouse_run
@@ -20,7 +22,7 @@ from lendhouse.plans.staging import load_stage
 from lendhouse.warehouse.audit import AuditLog
 from lendhouse.warehouse.catalog import register_views
 from lendhouse.warehouse.detail import InsertOnlyTable
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, plan_of, tuples
 from tests.support.small_bank import (
     APPLICATIONS_MART_ROWS,
     AS_OF,
@@ -139,6 +141,25 @@ def test_a_night_catches_up_only_on_the_batches_before_it(spark, source_with, wa
     assert warehouse.detail(JOB_CATEGORIES).merged_loads() == [NIGHT, NEXT_NIGHT]
 
 
+def test_a_night_reuses_the_counts_that_it_has(spark, source_with, warehouse, as_if_large, monkeypatch):
+    source, plans, replace_marts = source_with(), {}, refreshing.replace_marts
+    counted, count = [], DataFrame.count
+
+    def note_plans(target, marts):
+        plans.update({name: plan_of(rows) for name, rows in marts.items()})
+        replace_marts(target, marts)
+
+    monkeypatch.setattr(refreshing, "replace_marts", note_plans)
+    monkeypatch.setattr(DataFrame, "count", lambda rows: counted.append(rows.columns) or count(rows))
+    source.append(JOB_CATEGORIES.archive_name, frame(spark, JOB_CATEGORIES.stage_schema, [(1, "Doctor", NIGHT)] * 2))
+    nightly_warehouse_run(spark, source.folder, warehouse.path, AS_OF)
+    assert marts_of(warehouse) == [APPLICATIONS_MART_ROWS, LOANS_MART_ROWS, CLIENTS_MART_ROWS]
+    scans = [plans[name].count("applicationdate:timestamp_ntz") for name in (APPLICATIONS_MART, CLIENTS_MART)]
+    assert scans == [1, 0]
+    # Nothing records how many client versions are in force.
+    assert counted == [CLIENTS.columns]
+
+
 def test_an_eighth_declared_table_is_staged_merged_and_audited(spark, source_with, warehouse):
     fields = (Field("pledgeid", KEY), Field("loanid", KEY))
     pledges, source = Table("pledges", fields, rules=(ForeignKey("pledge_loan_fk", LOANS),)), source_with()
