duplicate_client_pairs: drop unmatched names before shuffling hashes

Symptom: The query shuffled about 14 times the size of the client table.
Evidence: For 297,900 clients, 4.2M hashes of one-letter deletions were shuffled twice, 137 of the 190 MB, although only 11,088 clients share a hash with anyone.
Fix: Clients are shuffled once by birth date and screened there, and only those who share a hash go on to the tiled pairing. The number of tasks grows with the rows, and a birth date too large for one task skips the screening and is spread as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 473 s, shuffle 1.93 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.08 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 344 -> 84 MB; at 6 GB of input CPU 3054 -> 1050 s, shuffle 11.29 -> 0.96 GB, spill 10.51 -> 0.00 GB, read 3.15 -> 0.47 GB, longest task 92 -> 7 s, peak JVM execution memory of a task 1141 -> 138 MB; with hot keys, at 1 GB of input CPU 747 -> 453 s, shuffle 1.93 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.08 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 344 -> 84 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lendhouse.operators.joins import lookup
@@ -12,6 +12,9 @@ from lendhouse.sources.scratch import materialize
 # A larger group is cut into tiles of about this many members, and each two tiles are paired up on their own.
 MEMBERS_PER_TILE = 64
 
+# A task screens about this many rows for matches. A block with more is not screened, so no task gets all of it.
+ROWS_PER_TASK = 50_000
+
 _IS_SHARED = "tiles > 1 OR size(members) > 1"
 
 
@@ -22,18 +25,13 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -
 
     Two such texts become equal when at most one character is deleted from each. So every distinct text
     is hashed whole and with each character left out, and only texts that share a hash are compared. The
-    work follows the number of similar texts, not the size of a block. Only hashes are shuffled until the
-    last step, which checks the real values, so a collision cannot add a pair. The pairs of a common text,
-    or of many texts that share a hash, are spread over all tasks.
+    work follows the number of similar texts, not the size of a block. Rows that share no hash are dropped
+    within their block, before any hash is shuffled. The last step checks the real values, so a collision cannot
+    add a pair. The pairs of a common text, or of many texts that share a hash, are spread over all tasks.
     """
-    hashed = materialize(rows.select(row_id, block, text, F.xxhash64(block, text).alias("spelling")))
-    texts = hashed.where(F.col(text) != "")
-    # The position after the last character leaves nothing out, and a run of one letter needs only its first.
-    positions = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
-    starts_run = F.expr(f"position = 1 OR substr({text}, position, 1) <> substr({text}, position - 1, 1)")
-    variant = F.xxhash64(block, F.overlay(text, F.lit(""), "position", 1))
+    texts = materialize(_candidates(rows, row_id, block, text)).where(F.col(text) != "")
     spellings = texts.select(block, text, "spelling").distinct()
-    variants = spellings.withColumn("position", positions).where(starts_run).select("spelling", variant)
+    variants = _with_variants(spellings, block, text).select("spelling", "variant")
     by_variant = materialize(_tiles(variants).where(_IS_SHARED))
     similar = _member_pairs(by_variant, _each_with_itself(by_variant)).where("a < b").select("a", "b").distinct()
 
@@ -52,6 +50,42 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: str, text: str) -
     )
 
 
+def _candidates(rows: DataFrame, row_id: str, block: str, text: str) -> DataFrame:
+    """The rows that may have a match, each with its `spelling`: the hash of its block and text."""
+    rows, counted = rows.select(row_id, block, text).where(F.isnotnull(block)), Observation()
+    sizes = rows.groupBy(block).agg(F.count("*").alias("block_rows"))
+    sizes = sizes.observe(counted, F.sum("block_rows").alias("rows"))
+    crowded = materialize(sizes.where(F.col("block_rows") > ROWS_PER_TASK).select(block))
+    tasks = max(shuffle_partitions(rows.sparkSession), (counted.get["rows"] or 0) // ROWS_PER_TASK)
+    spelling = F.xxhash64(block, text).alias("spelling")
+    by_block = lookup(rows, crowded, block, "left_anti").repartition(tasks, block).select("*", spelling)
+    unscreened = lookup(rows, crowded, block, "left_semi").select("*", spelling)
+    return _sharing_a_variant(by_block, row_id, block, text).unionByName(unscreened)
+
+
+def _sharing_a_variant(rows: DataFrame, row_id: str, block: str, text: str) -> DataFrame:
+    """The rows that have a variant in common with another. If they are partitioned by block, nothing is shuffled."""
+    # Only the variant that leaves nothing out carries the text, which keeps the others small.
+    whole_text = F.when(F.col("position") > F.length(text), F.col(text))
+    variants = _with_variants(rows, block, text).withColumn(text, whole_text)
+    return (
+        variants.withColumn("is_shared", F.count("*").over(Window.partitionBy("variant", block)) > 1)
+        .where(F.col("is_shared") | F.isnotnull(text))
+        .withColumn("has_shared", F.bool_or("is_shared").over(Window.partitionBy("spelling", block)))
+        .where(F.col("has_shared") & F.isnotnull(text))
+        .select(*rows.columns)
+    )
+
+
+def _with_variants(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """Each row for every `position` in its text, with the `variant`: the hash without the character there."""
+    # The position after the last character leaves nothing out, and a run of one letter needs only its first.
+    positions = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
+    starts_run = F.expr(f"position = 1 OR substr({text}, position, 1) <> substr({text}, position - 1, 1)")
+    variant = F.xxhash64(block, F.overlay(text, F.lit(""), "position", 1))
+    return rows.withColumn("position", positions).where(starts_run).withColumn("variant", variant)
+
+
 def _tiles(memberships: DataFrame) -> DataFrame:
     """From rows of a member and its group, the `members` of each `tile` of a `group`, which has `tiles` of them."""
     memberships = memberships.toDF("member", "group")

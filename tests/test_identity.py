@@ -10,7 +10,7 @@ from lendhouse.operators import graph, near_matches
 from lendhouse.operators.graph import connected_groups, nearest_origins
 from lendhouse.operators.near_matches import pairs_within_one_edit
 from lendhouse.sources.scratch import materialize
-from tests.support.frames import frame, in_order, largest_share, tuples
+from tests.support.frames import frame, in_order, largest_share, plan_of, tuples
 
 SCHEMA = "node bigint, link string"
 
@@ -99,3 +99,26 @@ def test_pairs_within_one_edit(spark, monkeypatch, members_per_tile):
     ]
     found = pairs_within_one_edit(frame(spark, "id bigint, born int, name string", rows), "id", "born", "name")
     assert tuples(found) == expected
+
+
+def test_names_without_a_match_are_dropped_after_one_shuffle(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(near_matches, "materialize", lambda rows: writes.append(rows) or materialize(rows))
+    rows = spark.range(500).selectExpr("id", "id % 2 AS born", "if(id < 4, concat('ann', id), md5(string(id))) AS name")
+    assert tuples(pairs_within_one_edit(rows, "id", "born", "name")) == [(0, 2, 0, 1), (1, 3, 1, 1)]
+    candidates = next(written for written in writes if "name" in written.columns)
+    assert plan_of(candidates).count("hashpartitioning") == 1
+    assert tuples(candidates, "id") == list(zip(range(4)))
+
+
+@pytest.mark.parametrize("rows_per_task", [3, near_matches.ROWS_PER_TASK], ids=["a crowded block", "all screened"])
+def test_pairs_among_repeated_null_and_empty_values(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(near_matches, "ROWS_PER_TASK", rows_per_task)
+    # The names are made up for the test.
+    repeated = [(1, 0, "anna"), (1, 0, "anna"), (2, 0, "anna"), (3, 0, "ann")]
+    without_id = [(None, 1, "bob"), (4, 1, "rob"), (5, 1, "bob")]
+    unmatched = [(6, None, "eve"), (7, None, "eve"), (8, 0, None), (9, 0, None), (10, 0, ""), (11, 0, ""), (12, 0, "x")]
+    rows = frame(spark, "id bigint, born int, name string", repeated + without_id + unmatched)
+    expected = [*[(1, 2, 0, 0), (1, 3, 0, 1)] * 2, (2, 3, 0, 1), (4, 4, 1, 1), (4, 5, 1, 1)]
+    assert tuples(pairs_within_one_edit(rows, "id", "born", "name")) == in_order(expected)
+    assert tuples(pairs_within_one_edit(rows.limit(0), "id", "born", "name")) == []
